@@ -1,0 +1,61 @@
+"""Marker files and folder listings on any file system that Spark can reach."""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import SparkSession
+
+
+class SharedPath:
+    """A path on HDFS, an object store or the local disk. Table rows never pass through this class."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._spark = spark
+        self._location = location.rstrip("/")
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def __str__(self) -> str:
+        return self._location
+
+    def __truediv__(self, name: str) -> SharedPath:
+        return SharedPath(self._spark, f"{self._location}/{name}")
+
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
+    def child_names(self) -> list[str]:
+        if not self.exists():
+            return []
+        return sorted(child.getPath().getName() for child in self._files.listStatus(self._path))
+
+    def write_text(self, text: str) -> None:
+        stream = self._files.create(self._path)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+
+    def read_text(self) -> str:
+        stream = self._files.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def touch(self) -> None:
+        self.write_text("")
+
+    @contextmanager
+    def new_working_folder(self, marker: str) -> Iterator[SharedPath]:
+        """A new subfolder that is removed if the block succeeds, and left for recovery if it does not.
+
+        The file `marker` goes first, so that a half-removed folder never passes for a whole one.
+        """
+        folder = self / uuid.uuid4().hex
+        yield folder
+        self._files.delete((folder / marker)._path, False)
+        self._files.delete(folder._path, True)
