@@ -1,0 +1,61 @@
+"""Jobs on single events: replays, payloads, the entities they concern and the personal data they leak."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from wayledger.events import deliveries, links, payloads, privacy
+from wayledger.plans.inputs import Inputs
+from wayledger.sources.event_log import EventLog
+from wayledger.sources.scratch import output_folder
+from wayledger.sources.tables import publish_table
+
+
+def event_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each event once, as it was first delivered."""
+    return deliveries.event_dedup(Inputs(spark, data_dir).log())
+
+
+def payload_promote(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Rebuild the table `stg_events`, which has the much-used payload fields as typed columns."""
+    promoted = payloads.promote_fields(Inputs(spark, data_dir).log())
+    return publish_table(promoted, f"{output_folder(spark, output_dir)}/stg_events")
+
+
+def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The payload fields and types that each event type really sends, and whether they are registered."""
+    inputs = Inputs(spark, data_dir)
+    return payloads.field_profile(inputs.log(), inputs.read("payload_registry"))
+
+
+def entity_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each event with the details of the hotel, user, booking or payment that it happened to."""
+    inputs = Inputs(spark, data_dir)
+    bookings = inputs.history().where("is_current").withColumnRenamed("new_status", "entity_status")
+    payments = inputs.payments_with_company().withColumnRenamed("final_status", "entity_status")
+    return links.entity_enrich(
+        deliveries.event_dedup(inputs.log(), "entity_type", "entity_id"),
+        {
+            "hotel": inputs.read("hotels").select("hotel_id", "hotel_name", "city"),
+            "user": inputs.read("app_users").select("user_id", "company_id", "user_role"),
+            "booking": bookings.select("reservation_id", "company_id", "entity_status", "amount_usd"),
+            "payment": payments.select("payment_key", "company_id", "entity_status", "amount_usd"),
+        },
+    )
+
+
+def charge_booking_link(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each charge with its booking and the delay between them, which is long under pay-later."""
+    return links.charge_booking_link(Inputs(spark, data_dir).log())
+
+
+def user_pii_tokenize(spark: SparkSession, data_dir: str, salt: str = "example-salt") -> DataFrame:
+    """Each user's name, email and phone as stable tokens. Real data needs a secret `salt`."""
+    users = Inputs(spark, data_dir).read("app_users")
+    return privacy.pii_tokenize(users.select("user_id", "company_id", *privacy.PERSONAL_FIELDS), salt)
+
+
+def subject_erasure_rewrite(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Remove leaked personal fields of users who asked to be forgotten from the stored log."""
+    inputs, log = Inputs(spark, data_dir), EventLog(spark, output_folder(spark, output_dir))
+    log.start_from(inputs.log())
+    changed = privacy.erase_subjects(log, inputs.read("app_users"))
+    return changed.select("event_id", "occurred_at", "received_at", "removed_fields", "payload")

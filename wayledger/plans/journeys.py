@@ -1,0 +1,38 @@
+"""Jobs on travelers' journeys from search to payment."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from wayledger.events import journeys
+from wayledger.plans.inputs import Inputs
+
+
+def journey_timeline(spark: SparkSession, data_dir: str, correlation_id: str | None = None) -> DataFrame:
+    """The steps of every journey, or of one, in order and across services."""
+    return journeys.journey_timeline(Inputs(spark, data_dir).log(), correlation_id)
+
+
+def journey_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per journey: its traveler, its span and the path it took."""
+    return journeys.journey_summary(Inputs(spark, data_dir).log())
+
+
+def journey_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The journeys that reach search, booking, approval and payment, and the conversion between them."""
+    return journeys.journey_funnel(Inputs(spark, data_dir).log())
+
+
+def journey_funnel_by_company(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The funnel for each corporate customer and week."""
+    inputs = Inputs(spark, data_dir)
+    return journeys.weekly_company_funnel(inputs.log(), inputs.read("app_users"))
+
+
+def hotel_click_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often a click on each hotel in the search results leads to a booking of it."""
+    inputs = Inputs(spark, data_dir)
+    return journeys.hotel_conversion(inputs.log(), inputs.read("hotels"))
+
+
+def journey_stitching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each event's whole journey, also where the correlation id was lost or changed on the way."""
+    return journeys.stitch_journeys(Inputs(spark, data_dir).log())

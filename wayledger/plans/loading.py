@@ -1,0 +1,111 @@
+"""Jobs that bring data in and out: CSV exports, the stored event log and the raw-layer export."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wayledger.functions.times import utc_day
+from wayledger.operators.joins import lookup
+from wayledger.plans.defaults import SCAN_FIRST_DAY, SCAN_LAST_DAY
+from wayledger.reservations.nightly import snapshot_table
+from wayledger.schemas import RAW_PAYMENTS
+from wayledger.sources.csv_exports import PAYMENT_EXPORT, REJECTED_LINES, RESERVATION_EXPORT
+from wayledger.sources.event_feed import FeedIngest
+from wayledger.sources.event_log import REJECTED_EVENTS, EventLog, load_deliveries
+from wayledger.sources.export import export_raw_layer
+from wayledger.sources.landing import restore_files
+from wayledger.sources.raw import RawLayer
+from wayledger.sources.scratch import output_folder, scratch_folder
+from wayledger.sources.tables import Table
+
+
+def payments_csv_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load payment CSV files into a typed raw table and a quarantine; returns every line's verdict."""
+    folder = output_folder(spark, output_dir)
+    lines = restore_files(RawLayer(spark, data_dir).read("payment_csv_lines"), scratch_folder(spark, "files"))
+    return PAYMENT_EXPORT.load(
+        lines,
+        target=Table(spark, f"{folder}/raw_payments", RAW_PAYMENTS),
+        quarantine=Table(spark, f"{folder}/rejected_payment_lines", REJECTED_LINES),
+    )
+
+
+def reservations_csv_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load snapshot CSV files into a typed table by night and a quarantine; returns every line's verdict."""
+    folder = output_folder(spark, output_dir)
+    lines = restore_files(RawLayer(spark, data_dir).read("reservation_csv_lines"), scratch_folder(spark, "files"))
+    return RESERVATION_EXPORT.load(
+        lines,
+        target=snapshot_table(spark, f"{folder}/raw_reservations"),
+        quarantine=Table(spark, f"{folder}/rejected_reservation_lines", REJECTED_LINES),
+    )
+
+
+def event_log_create(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Create the event log from raw deliveries; counts stored and rejected rows by day, domain and name."""
+    folder = output_folder(spark, output_dir)
+    log, quarantine = EventLog(spark, folder), Table(spark, f"{folder}/rejected_events", REJECTED_EVENTS)
+    load_deliveries(RawLayer(spark, data_dir).read("bi_events"), log, quarantine)
+
+    rejected = quarantine.read().withColumn("event_date", utc_day("occurred_at"))
+    is_stored = F.isnull("reason")
+    return (
+        log.read_all()
+        .unionByName(rejected, allowMissingColumns=True)
+        .groupBy("event_date", "event_domain", "event_name")
+        .agg(
+            F.count_if(is_stored).alias("stored_rows"),
+            F.count_distinct(F.when(is_stored, F.col("event_id"))).alias("stored_events"),
+            F.count("reason").alias("rejected_rows"),
+        )
+    )
+
+
+def event_log_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Append the feed's good JSON lines to the log and quarantine the rest; returns every line's fate."""
+    raw = RawLayer(spark, data_dir)
+    outputs = FeedIngest(spark, output_folder(spark, output_dir))
+    outputs.log.start_from(raw.read("bi_events"))
+    outputs.ingest(raw.read("event_feed"))
+
+    lines = outputs.stored_lines()
+    resent = raw.read("bi_events").join(lines, "event_id", "left_semi").select("event_id").distinct()
+    marked = lookup(lines, resent.withColumn("is_resent", F.lit(True)), ["event_id"])
+    return marked.select(
+        "line_id",
+        "verdict",
+        "event_id",
+        "event_name",
+        "entity_id",
+        "occurred_at",
+        "received_at",
+        "sequence_number",
+        "event_date",
+        F.when(F.isnotnull("event_id"), F.isnotnull("is_resent")).alias("already_logged"),
+    )
+
+
+def event_range_scan(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    first_day: date = SCAN_FIRST_DAY,
+    last_day: date = SCAN_LAST_DAY,
+) -> DataFrame:
+    """Read a range of days from the stored log, without opening the files of any other day."""
+    log = EventLog(spark, output_folder(spark, output_dir))
+    log.start_from(RawLayer(spark, data_dir).read("bi_events"))
+    return log.scan(first_day, last_day)
+
+
+def raw_layer_export(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    first_day: date | None = None,
+    last_day: date | None = None,
+) -> DataFrame:
+    """Export events, payments and snapshots to Parquet day folders, and verify each day's row count."""
+    folder = f"{output_folder(spark, output_dir)}/export"
+    return export_raw_layer(RawLayer(spark, data_dir), folder, first_day, last_day)

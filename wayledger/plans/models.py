@@ -1,0 +1,43 @@
+"""Jobs that fit a risk model on earlier data, save it, and score earlier and held-out rows with it."""
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from wayledger.learning.examples import booking_examples, journey_examples, payment_examples
+from wayledger.learning.training import train_and_score
+from wayledger.payments.facts import prior_failure_flag
+from wayledger.plans.defaults import MODEL_TEST_FROM
+from wayledger.plans.inputs import Inputs
+from wayledger.sources.scratch import output_folder
+
+
+def payment_failure_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, test_from: datetime = MODEL_TEST_FROM
+) -> DataFrame:
+    """The probability that each settled payment would fail, from what was known when it started."""
+    examples = payment_examples(prior_failure_flag(Inputs(spark, data_dir).payments()))
+    folder = f"{output_folder(spark, output_dir)}/payment_failure"
+    scored = train_and_score(examples, test_from, folder, "failure_probability")
+    return scored.select("payment_key", "data_split", "label", "failure_probability")
+
+
+def booking_cancellation_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, test_from: datetime = MODEL_TEST_FROM
+) -> DataFrame:
+    """The probability that each closed booking would be cancelled, from what was known at its creation."""
+    examples = booking_examples(Inputs(spark, data_dir).log())
+    folder = f"{output_folder(spark, output_dir)}/booking_cancellation"
+    scored = train_and_score(examples, test_from, folder, "cancel_probability")
+    booked_at = scored["known_at"].alias("booked_at")
+    return scored.select("reservation_id", booked_at, "data_split", "label", "cancel_probability")
+
+
+def automated_traffic_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, test_from: datetime = MODEL_TEST_FROM
+) -> DataFrame:
+    """How much each journey behaves like those tagged synthetic, to find untagged bots in production."""
+    examples = journey_examples(Inputs(spark, data_dir).log())
+    folder = f"{output_folder(spark, output_dir)}/automated_traffic"
+    scored = train_and_score(examples, test_from, folder, "automation_score")
+    return scored.select("correlation_id", "data_split", "label", "automation_score")

@@ -1,0 +1,47 @@
+"""Jobs that watch event delivery: lag, replays, volume and who produces it."""
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+
+from wayledger.events import monitoring, sketches
+from wayledger.events.monitoring import LATE_AFTER
+from wayledger.plans.inputs import Inputs
+from wayledger.sources.scratch import output_folder
+from wayledger.sources.tables import publish_table
+
+
+def event_arrival_lag(spark: SparkSession, data_dir: str, late_after: timedelta = LATE_AFTER) -> DataFrame:
+    """How long each delivery took to be received and then to be loaded."""
+    return monitoring.arrival_lag(Inputs(spark, data_dir).log(), late_after)
+
+
+def service_lag_report(spark: SparkSession, data_dir: str, late_after: timedelta = LATE_AFTER) -> DataFrame:
+    """Per service: late events and the exact median, 95th percentile and maximum of the receipt lag."""
+    return monitoring.service_lag(Inputs(spark, data_dir).log(), late_after)
+
+
+def service_lag_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate receipt-lag percentiles per service, daily and overall, in a single pass."""
+    return sketches.lag_quantiles(Inputs(spark, data_dir).log())
+
+
+def event_traffic_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily deliveries and replays by service and environment, which show retry storms and test traffic."""
+    return monitoring.daily_traffic(Inputs(spark, data_dir).log())
+
+
+def feed_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a service landed far more or fewer events than in the two weeks before."""
+    return monitoring.volume_anomalies(Inputs(spark, data_dir).log())
+
+
+def active_travelers_approx(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Approximate distinct travelers and journeys per day, week and month, from stored daily sketches."""
+    daily = sketches.daily_activity_sketches(Inputs(spark, data_dir).log())
+    return sketches.activity_by_period(publish_table(daily, f"{output_folder(spark, output_dir)}/daily_activity"))
+
+
+def heavy_subjects_approx(spark: SparkSession, data_dir: str, share: float = 0.005) -> DataFrame:
+    """The accounts, journeys and entities that flood the log, a sign of a bot or a stuck id."""
+    return sketches.heavy_keys(Inputs(spark, data_dir).log(), share=share)

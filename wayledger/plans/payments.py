@@ -1,0 +1,81 @@
+"""Reports on payments: the governed metrics, failures and retries, and money still outstanding."""
+
+from collections.abc import Sequence
+from datetime import datetime, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+
+from wayledger.events.reconcile import outstanding_pay_later
+from wayledger.payments import metrics as governed
+from wayledger.payments import retries
+from wayledger.payments.facts import RETRY_WINDOW, payment_level
+from wayledger.payments.staging import staged_after_extracts
+from wayledger.plans.defaults import REPORT_AS_OF
+from wayledger.plans.inputs import Inputs
+from wayledger.sources.scratch import materialize, output_folder
+from wayledger.sources.tables import publish_table
+
+
+def payment_metrics_overall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, payments, failures, revenue per attempt and failure rate, over all payments."""
+    return governed.query_metrics(Inputs(spark, data_dir).payments())
+
+
+def payment_metrics_by_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five metrics by company, policy, method, final status and reservation in turn."""
+    return governed.metrics_by_dimension(Inputs(spark, data_dir).payments_with_company())
+
+
+def payment_metrics_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five metrics by the day, week and month in which payments began."""
+    return governed.metrics_by_time(Inputs(spark, data_dir).payments())
+
+
+def payment_metrics_filtered(
+    spark: SparkSession,
+    data_dir: str,
+    metrics: Sequence[str] = ("total_revenue", "payment_count", "avg_payment_value"),
+    by: Sequence[str] = ("company_id", "payment_policy"),
+    where: str = "final_status = 'succeeded'",
+) -> DataFrame:
+    """Answer a metric request; by default, the value of successful payments by company and policy."""
+    return governed.query_metrics(Inputs(spark, data_dir).payments_with_company(), metrics, by, where)
+
+
+def payment_metrics_cube(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the five metrics for every combination of month, company, policy and method, for dashboards."""
+    cube = governed.metrics_cube(Inputs(spark, data_dir).payments_with_company())
+    return publish_table(cube, f"{output_folder(spark, output_dir)}/payment_metrics_cube")
+
+
+def revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the refunds, corrections and back-fills in new extracts change each day's reported revenue."""
+    inputs = Inputs(spark, data_dir)
+    merged = staged_after_extracts(inputs.read("raw_payments"), inputs.read("raw_payment_updates"))
+    return governed.restatement(inputs.payments(), payment_level(merged))
+
+
+def prior_failure_window(spark: SparkSession, data_dir: str, within: timedelta = RETRY_WINDOW) -> DataFrame:
+    """For each payment, the number of attempts on its reservation that failed shortly before it."""
+    return retries.prior_failure_counts(_attempts(spark, data_dir), within)
+
+
+def failed_payment_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each failed payment with the next successful one on its reservation, if there ever was one."""
+    return retries.failure_recoveries(_attempts(spark, data_dir))
+
+
+def payment_retry_chains(spark: SparkSession, data_dir: str, within: timedelta = RETRY_WINDOW) -> DataFrame:
+    """Each payment's place in a chain of retries: the failure it follows, the first attempt, its number."""
+    return retries.retry_chains(_attempts(spark, data_dir), within)
+
+
+def pay_later_outstanding(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_AS_OF) -> DataFrame:
+    """Approved or completed pay-later bookings that no payment has settled, so are not yet revenue."""
+    inputs = Inputs(spark, data_dir)
+    return outstanding_pay_later(inputs.log(), inputs.payments(), as_of)
+
+
+def _attempts(spark: SparkSession, data_dir: str) -> DataFrame:
+    columns = ["payment_key", "reservation_id", "final_status", "amount_usd", "initiated_at", "resolved_at"]
+    return materialize(Inputs(spark, data_dir).payments().select(columns), "payments")

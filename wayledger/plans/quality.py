@@ -1,0 +1,89 @@
+"""Data tests by layer, and the lists of offenders behind them."""
+
+from datetime import datetime, timedelta
+from functools import partial, reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wayledger.events.chains import illegal_transitions
+from wayledger.events.payloads import contract_violations
+from wayledger.functions.times import utc_midnight
+from wayledger.payments.facts import fct_payments
+from wayledger.plans.defaults import REPORT_AS_OF
+from wayledger.plans.inputs import Inputs
+from wayledger.quality import findings, suites
+
+
+def source_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six tests of the raw feeds. They need no model, so a failure here lies upstream."""
+    inputs = Inputs(spark, data_dir)
+    return suites.source_tests(inputs.read("raw_payments"), inputs.snapshots()).drop("table_rows")
+
+
+def staging_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sixteen tests of staged payments and the status history, two of which only warn."""
+    inputs = Inputs(spark, data_dir)
+    return suites.staging_tests(inputs.staged_payments(), inputs.history()).drop("table_rows")
+
+
+def fact_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nine tests of the fact table's grain, statuses and amounts."""
+    inputs = Inputs(spark, data_dir)
+    return suites.fact_tests(fct_payments(inputs.staged_payments(), inputs.history())).drop("table_rows")
+
+
+def check_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated keys in the raw tables, and whether their rows agree or conflict."""
+    inputs = Inputs(spark, data_dir)
+    payments = inputs.read("raw_payments").withColumnRenamed("id", "key_id")
+    snapshots = inputs.snapshots().withColumnRenamed("reservation_id", "key_id")
+    return _by_table(
+        raw_reservations=findings.duplicate_keys(snapshots, ["key_id", "snapshot_date"]),
+        raw_payments=findings.duplicate_keys(payments, ["key_id"]),
+    )
+
+
+def check_payment_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged payment rows with a missing, unknown or negative value, once for each rule they break."""
+    broken = findings.broken_rules(Inputs(spark, data_dir).staged_payments(), suites.PAYMENT_ROW_RULES)
+    return broken.select(
+        "payment_event_id", "rule_name", "severity", "payment_id", "reservation_id", "action", "status", "amount_usd"
+    )
+
+
+def check_orphan_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payment interactions on a reservation without a status history, whose revenue reaches no company."""
+    inputs = Inputs(spark, data_dir)
+    orphans = suites.known_reservation(inputs.history()).violations(inputs.staged_payments())
+    return orphans.select("payment_event_id", "payment_id", "reservation_id", "status", "amount_usd", "created_at")
+
+
+def check_allowed_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lifecycle events that claim a status change which their entity type does not allow."""
+    inputs = Inputs(spark, data_dir)
+    return illegal_transitions(inputs.log(), inputs.read("allowed_transitions"))
+
+
+def check_payload_contract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payloads that break the registered contract of their event name and version, or have none."""
+    inputs = Inputs(spark, data_dir)
+    return contract_violations(inputs.log(), inputs.read("payload_registry"))
+
+
+def check_feed_freshness(
+    spark: SparkSession, data_dir: str, as_of: datetime = REPORT_AS_OF, max_age: timedelta = timedelta(hours=24)
+) -> DataFrame:
+    """When each feed and each event service last landed data, and whether it has gone quiet."""
+    inputs = Inputs(spark, data_dir)
+    freshness = partial(findings.check_freshness, as_of=as_of, max_age=max_age)
+    return _by_table(
+        bi_events=freshness(inputs.log(), F.col("loaded_at"), by=["source_service"]),
+        raw_payments=freshness(inputs.read("raw_payments"), F.col("updated_at")),
+        raw_reservations=freshness(inputs.snapshots(), utc_midnight("snapshot_date")),
+    )
+
+
+def _by_table(**results: DataFrame) -> DataFrame:
+    named = [rows.select(F.lit(name).alias("table_name"), "*") for name, rows in results.items()]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named)

@@ -1,0 +1,89 @@
+"""Jobs on reservation snapshots: nightly capture and merge, status reports, and audits of what they miss."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wayledger.functions.times import utc_day
+from wayledger.plans.inputs import Inputs
+from wayledger.reservations import audits, history, nightly
+from wayledger.sources.scratch import materialize, output_folder
+
+
+def snapshot_history_capture(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Add each exported night to the kept snapshots; a night exported again replaces only itself."""
+    inputs = Inputs(spark, data_dir)
+    table = nightly.snapshot_table(spark, f"{output_folder(spark, output_dir)}/reservation_snapshots")
+    if not table.is_built():
+        table.replace(inputs.snapshots())
+    for night, reservations in nightly.each_night(inputs.exported_snapshots()):
+        nightly.snapshot_capture(table, night, reservations)
+    return table.rows()
+
+
+def scd2_incremental_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Extend the stored status history by each new night, without reading older snapshots again."""
+    inputs = Inputs(spark, data_dir)
+    table = nightly.history_table(spark, f"{output_folder(spark, output_dir)}/reservation_history")
+    if not table.is_built():
+        table.replace(inputs.history())
+    last_kept = inputs.snapshots().agg(F.max("snapshot_date").cast("string")).first()[0]
+    for night, snapshot in nightly.each_night(inputs.exported_snapshots()):
+        if last_kept is None or night > last_kept:
+            nightly.merge_night(table, night, snapshot)
+    return table.rows()
+
+
+def snapshot_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each status change between snapshots, and how many unobserved days blur its date."""
+    return audits.snapshot_transitions(Inputs(spark, data_dir).snapshots())
+
+
+def snapshot_days_in_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The length of each stay in a reservation status, and the number of snapshots that support it."""
+    return history.days_in_status(Inputs(spark, data_dir).snapshots())
+
+
+def reservation_status_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The status that each payment's reservation had on the day the payment began."""
+    inputs = Inputs(spark, data_dir)
+    starts = inputs.payments().select("payment_key", "reservation_id", utc_day("initiated_at").alias("initiated_date"))
+    intervals = inputs.history().select("reservation_id", "valid_from", "new_status")
+    return history.status_as_of(materialize(starts, "payments"), materialize(intervals, "history"), "initiated_date")
+
+
+def reservation_status_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reservations in each status on every calendar day, with those that entered and left it."""
+    inputs = Inputs(spark, data_dir)
+    return history.daily_status_counts(inputs.history(), inputs.snapshots())
+
+
+def cancellation_rate_by_company(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cancellation rate and cancelled value, by company and the month a reservation first appeared."""
+    return history.cancellation_rates(Inputs(spark, data_dir).history())
+
+
+def snapshot_exits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reservations that are in one snapshot and not in the next, and when they came back."""
+    return audits.snapshot_exits(Inputs(spark, data_dir).snapshots())
+
+
+def snapshot_exit_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each vanished reservation was completed or cancelled, by its last snapshot or the log."""
+    inputs = Inputs(spark, data_dir)
+    return audits.exit_reasons(inputs.snapshots(), inputs.log())
+
+
+def snapshot_missing_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nights without a snapshot, and the number of transitions whose dates they may have shifted."""
+    return audits.snapshot_missing_days(Inputs(spark, data_dir).snapshots())
+
+
+def snapshot_blind_spots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logged booking transitions that nightly snapshots missed, such as moves and reverts within a day."""
+    inputs = Inputs(spark, data_dir)
+    return audits.snapshot_blind_spots(inputs.log(), inputs.snapshots())
+
+
+def snapshot_attribute_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changes of a reservation's company, traveler or amount, which the status history does not track."""
+    return audits.attribute_drift(Inputs(spark, data_dir).snapshots())

@@ -1,0 +1,24 @@
+"""Plain SQL definitions of the jobs' results, in DuckDB's dialect over the raw tables.
+
+They say what a job computes with no regard for scale, and the tests compare each job with its own.
+A file may read another by name after listing it in a line `-- uses: first, second`.
+"""
+
+import re
+from importlib.resources import files
+
+_USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+
+
+def has_portable_sql(name: str) -> bool:
+    return (files(__name__) / f"{name}.sql").is_file()
+
+
+def portable_sql(name: str) -> str:
+    """One self-contained statement for the file `<name>.sql`."""
+    text = (files(__name__) / f"{name}.sql").read_text(encoding="utf-8")
+    used = _USES.search(text)
+    if not used:
+        return text
+    definitions = ",\n".join(f"{other} AS (\n{portable_sql(other)})" for other in used[1].split(", "))
+    return f"WITH {definitions}\nSELECT * FROM (\n{text})\n"

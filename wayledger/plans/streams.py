@@ -1,0 +1,81 @@
+"""Backfills of the streaming jobs: each replays a raw table in several batches and returns what it stored.
+
+For a live feed, start the job's class on `sources.landing.watch_folder` instead.
+"""
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+
+from wayledger.events.stays import APPROVAL_TARGET
+from wayledger.sources.landing import replay_table
+from wayledger.sources.raw import RawLayer
+from wayledger.sources.scratch import output_folder
+from wayledger.streaming import alerts, events, payments
+from wayledger.streaming.alerts import OUT_OF_ORDER_WAIT
+from wayledger.streaming.job import StreamJob
+
+
+def stream_event_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Validate landing JSON lines and store each exactly once, in the log or in the quarantine."""
+    job = events.FeedIngestStream(spark, f"{output_folder(spark, output_dir)}/feed_ingest")
+    lines = _replay(job, data_dir, "event_feed")
+    return lines.select("line_id", "verdict", "event_id", "occurred_at", "event_date", "loaded_at")
+
+
+def stream_event_dedup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Turn the at-least-once stream into a table with each event once, however late a replay comes."""
+    job = events.EventDedupStream(spark, f"{output_folder(spark, output_dir)}/event_dedup")
+    return _replay(job, data_dir, "bi_events")
+
+
+def stream_current_state(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Keep each booking's and payment's status current, whatever order its events arrive in."""
+    job = events.CurrentStateStream(spark, f"{output_folder(spark, output_dir)}/current_state")
+    return _replay(job, data_dir, "bi_events")
+
+
+def stream_service_lag_hourly(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Track each service's deliveries and lateness by hour of receipt."""
+    job = events.HourlyLagStream(spark, f"{output_folder(spark, output_dir)}/hourly_lag")
+    return _replay(job, data_dir, "bi_events")
+
+
+def stream_charge_booking_link(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Match charges to the creation of their bookings up to a week before, as soon as both have arrived."""
+    job = events.ChargeLinkStream(spark, f"{output_folder(spark, output_dir)}/charge_links")
+    return _replay(job, data_dir, "bi_events")
+
+
+def stream_chain_gaps(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, wait: timedelta = OUT_OF_ORDER_WAIT
+) -> DataFrame:
+    """Alert on lost lifecycle events after waiting for stragglers, and withdraw alerts they disprove."""
+    job = alerts.ChainGapAlerts(spark, f"{output_folder(spark, output_dir)}/chain_gap_alerts", wait)
+    return _replay(job, data_dir, "bi_events")
+
+
+def stream_approval_timeouts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, target: timedelta = APPROVAL_TARGET
+) -> DataFrame:
+    """Alert on booking requests that wait too long for a decision, by the stream's own clock."""
+    job = alerts.ApprovalTimeoutAlerts(spark, f"{output_folder(spark, output_dir)}/approval_alerts", target)
+    return _replay(job, data_dir, "bi_events")
+
+
+def stream_payment_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Upsert payment changes into a staging table, keeping late updates and ignoring stale ones."""
+    job = payments.PaymentUpsertStream(spark, f"{output_folder(spark, output_dir)}/payment_upsert")
+    job.seed(RawLayer(spark, data_dir).read("raw_payments"))
+    return _replay(job, data_dir, "raw_payment_updates")
+
+
+def stream_daily_payment_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Keep daily revenue and failure metrics current, restating past days as their payments change."""
+    job = payments.DailyMetricsStream(spark, f"{output_folder(spark, output_dir)}/daily_payment_metrics")
+    job.seed(RawLayer(spark, data_dir).read("raw_payments"))
+    return _replay(job, data_dir, "raw_payment_updates")
+
+
+def _replay(job: StreamJob, data_dir: str, table: str) -> DataFrame:
+    return job.drain(replay_table(RawLayer(job.spark, data_dir), table, f"{job.folder}/landing", job.reads))

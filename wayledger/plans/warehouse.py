@@ -1,0 +1,63 @@
+"""Jobs that build the payment warehouse: staging, the status history and the fact table."""
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+
+from wayledger.payments.staging import LOOKBACK, missed_updates, staged_after_extracts, stg_payments
+from wayledger.payments.warehouse import Warehouse
+from wayledger.reservations.history import stg_reservations
+from wayledger.sources.raw import RawLayer
+from wayledger.sources.scratch import output_folder
+from wayledger.sources.tables import publish_view
+
+
+def warehouse_build_and_test(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The first run: build both staging models and the fact table, then report all 31 data tests."""
+    raw, warehouse = RawLayer(spark, data_dir), Warehouse(spark, output_folder(spark, output_dir))
+    return warehouse.build_and_test(raw.read("raw_payments"), raw.read("raw_reservations"))
+
+
+def warehouse_incremental_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The daily run: merge new payment extracts into staging, then rebuild, test and return the facts."""
+    raw, warehouse = RawLayer(spark, data_dir), Warehouse(spark, output_folder(spark, output_dir))
+    return warehouse.run_daily(
+        raw.read("raw_payments"), raw.read("raw_payment_updates"), raw.read("raw_reservations")
+    )
+
+
+def stg_payments_full_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Rebuild the staging table: the newest cleaned version of each payment-provider interaction."""
+    raw, warehouse = RawLayer(spark, data_dir), Warehouse(spark, output_folder(spark, output_dir))
+    warehouse.refresh_staging(raw.read("raw_payments"))
+    return warehouse.staging.rows()
+
+
+def stg_payments_incremental_merge(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, lookback: timedelta = LOOKBACK
+) -> DataFrame:
+    """Upsert each new daily extract into the staging table, reading back far enough for late rows."""
+    raw, warehouse = RawLayer(spark, data_dir), Warehouse(spark, output_folder(spark, output_dir))
+    warehouse.update_staging(raw.read("raw_payments"), raw.read("raw_payment_updates"), lookback)
+    return warehouse.staging.rows()
+
+
+def stg_reservations_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the view `stg_reservations`: a type-2 status history read from the nightly snapshots."""
+    return publish_view(stg_reservations(RawLayer(spark, data_dir).read("raw_reservations")), "stg_reservations")
+
+
+def fct_payments_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Rebuild the fact table: how each payment ended, for which company, and whether it follows a failure."""
+    raw, warehouse = RawLayer(spark, data_dir), Warehouse(spark, output_folder(spark, output_dir))
+    return warehouse.publish_facts(
+        stg_payments(raw.read("raw_payments")), stg_reservations(raw.read("raw_reservations"))
+    )
+
+
+def lookback_missed_updates(spark: SparkSession, data_dir: str, lookback: timedelta = LOOKBACK) -> DataFrame:
+    """The interactions that daily merges with this lookback lose or leave stale, against a full refresh."""
+    raw = RawLayer(spark, data_dir)
+    payments, extracts = raw.read("raw_payments"), raw.read("raw_payment_updates")
+    refreshed = stg_payments(payments.unionByName(extracts.drop("extract_date")))
+    return missed_updates(staged_after_extracts(payments, extracts, lookback), refreshed)
