@@ -1,0 +1,48 @@
+"""Comparison of job results with their plain SQL definitions."""
+
+from collections import Counter
+from math import isclose
+
+import duckdb
+import pyarrow as pa
+
+from wayledger.sources.raw import RAW_SCHEMAS
+
+
+def open_tables(data_dir: str) -> duckdb.DuckDBPyConnection:
+    """An in-process DuckDB with a view for each raw table."""
+    connection = duckdb.connect()
+    connection.execute("SET TimeZone = 'UTC'")
+    for name in RAW_SCHEMAS:
+        connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+    return connection
+
+
+def differences(connection: duckdb.DuckDBPyConnection, actual: pa.Table, sql: str) -> dict:
+    """Empty if `actual` has the statement's columns and rows, in any order and up to float rounding."""
+    cursor = connection.execute(sql)
+    expected_columns = [column[0] for column in cursor.description]
+    if actual.column_names != expected_columns:
+        return {"columns": actual.column_names, "expected columns": expected_columns}
+
+    expected = Counter(map(_comparable, cursor.fetchall()))
+    found = Counter(map(_comparable, zip(*(column.to_pylist() for column in actual.columns))))
+    missing, surplus = (sorted(rows.elements(), key=_exact_part) for rows in (expected - found, found - expected))
+    if len(missing) == len(surplus) and all(map(_are_close, missing, surplus)):
+        return {}
+    return {f"{len(missing)} missing": missing[:3], f"{len(surplus)} surplus": surplus[:3]}
+
+
+def _comparable(row: tuple) -> tuple:
+    return tuple("NaN" if isinstance(value, float) and value != value else value for value in row)
+
+
+def _exact_part(row: tuple) -> list[str]:
+    return [str(value) for value in row if not isinstance(value, float)]
+
+
+def _are_close(left: tuple, right: tuple) -> bool:
+    return all(
+        a == b or (isinstance(a, float) and isinstance(b, float) and isclose(a, b, rel_tol=1e-9))
+        for a, b in zip(left, right)
+    )

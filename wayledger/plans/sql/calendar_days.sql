@@ -1,0 +1,2 @@
+SELECT unnest(generate_series(min(snapshot_date), max(snapshot_date), INTERVAL 1 DAY))::DATE AS day
+FROM raw_reservations

@@ -1,0 +1,2 @@
+-- uses: fact_versions
+SELECT * EXCLUDE (version) FROM fact_versions WHERE version = 'built'

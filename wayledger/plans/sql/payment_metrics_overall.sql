@@ -1,0 +1,9 @@
+-- uses: payment_measures
+SELECT
+    sum(revenue) AS total_revenue,
+    count(*) AS payment_count,
+    count(failure) AS failed_payment_count,
+    total_revenue::DOUBLE / nullif(payment_count, 0) AS avg_payment_value,
+    failed_payment_count / nullif(payment_count, 0) AS failed_payment_rate
+FROM payment_measures
+WHERE version = 'built'

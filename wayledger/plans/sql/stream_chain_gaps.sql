@@ -1,0 +1,2 @@
+-- uses: status_chain_gaps
+SELECT * FROM status_chain_gaps

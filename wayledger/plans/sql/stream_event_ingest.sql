@@ -1,0 +1,2 @@
+-- uses: judged_feed
+SELECT line_id, verdict, event_id, occurred_at, event_date, loaded_at FROM judged_feed

@@ -1,0 +1,3 @@
+-- uses: payment_versions
+SELECT * EXCLUDE (run, newness) FROM payment_versions
+QUALIFY newness = max(newness) OVER (PARTITION BY payment_event_id)
