@@ -5,10 +5,10 @@ service's distinct counters, and need no thought. The rest are contested: their
 status in which the entity enters them, and a small Python walk settles each of those.
 """
 
-from collections import defaultdict
+from collections import defaultdict, deque, namedtuple
+from collections.abc import Iterator
 from heapq import heappop, heappush
-from itertools import groupby
-from operator import itemgetter
+from itertools import groupby, islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -21,7 +21,7 @@ from wayledger.operators.ordered import OrderedGroups, following, previous, sum_
 from wayledger.schemas import INT, STRING, schema_of
 from wayledger.sources.scratch import materialize
 
-_TIED_EVENT = ("source_service", "sequence_number", "event_id", "previous_status", "new_status")
+_Event = namedtuple("_Event", "source_service sequence_number event_id previous_status new_status")
 # The status in which an instant is left for each status in which it may be entered. The first
 # element stands for every entry that no other element names.
 _OUTCOMES = ArrayType(schema_of(entry=STRING, exit=STRING))
@@ -30,7 +30,8 @@ _OUTCOMES = ArrayType(schema_of(entry=STRING, exit=STRING))
 def causal_order(log: DataFrame) -> DataFrame:
     """Number each entity's lifecycle events from 1. Counters of different services are never compared."""
     instants = materialize(_instants(log), "instants")
-    contested = instants.where("is_contested")
+    # Contested instants cluster in the files of a few entities, and walking them is the costly part.
+    contested = instants.where("is_contested").repartition(*ENTITY, "occurred_at")
     exits = _exit_statuses(contested.where("precedes_contested"))
     entered = lookup(contested, exits.withColumnRenamed("occurred_at", "depends_on"), [*ENTITY, "depends_on"])
     order = _untied_positions("events", F.coalesce("exit_status", "entry_status"))
@@ -50,11 +51,11 @@ def causal_order(log: DataFrame) -> DataFrame:
 
 def _instants(log: DataFrame) -> DataFrame:
     """Each instant with its `entry_status`, or else the time of the contested instant that it `depends_on`."""
-    services, counters = (F.size(F.array_distinct(f"events.{name}")) for name in _TIED_EVENT[:2])
+    services, counters = (F.size(F.array_distinct(f"events.{name}")) for name in _Event._fields[:2])
     instants = (
         lifecycle_events(log, "previous_status", "source_service")
         .groupBy(*ENTITY, "occurred_at")
-        .agg(F.sort_array(F.collect_list(F.struct(*_TIED_EVENT))).alias("events"))
+        .agg(F.sort_array(F.collect_list(F.struct(*_Event._fields))).alias("events"))
         .withColumn("is_contested", (services > 1) | (counters < F.size("events")))
     )
     handover = F.struct(
@@ -103,49 +104,57 @@ def _carried_on(earlier: Column) -> Column:
 
 @F.arrow_udf(ArrayType(INT))
 def _untied_positions(instants: pa.Array, entries: pa.Array) -> pa.Array:
-    return pa.array(list(map(_untie, instants.to_pylist(), entries.to_pylist())), pa.list_(pa.int32()))
+    return pa.array(list(map(_untie, _tied_events(instants), entries.to_pylist())), pa.list_(pa.int32()))
 
 
 @F.arrow_udf(_OUTCOMES)
 def _possible_outcomes(instants: pa.Array, entries: pa.Array, entry_is_unknown: pa.Array) -> pa.Array:
-    def outcomes(events: list[dict], entry: str | None, is_unknown: bool) -> list[dict]:
+    def outcomes(events: list[_Event], entry: str | None, is_unknown: bool) -> list[dict]:
         def exit_from(status: object) -> str:
-            return events[_untie(events, status)[-1]]["new_status"]
+            return events[_untie(events, status)[-1]].new_status
 
         if not is_unknown:
             return [{"exit": exit_from(entry)}]
-        claimed = {event["previous_status"] for event in events} - {None}
-        return [{"exit": exit_from(object())}, *({"entry": s, "exit": exit_from(s)} for s in sorted(claimed))]
+        claimed = sorted({event.previous_status for event in events} - {None})
+        return [{"exit": exit_from(object())}, *({"entry": s, "exit": exit_from(s)} for s in claimed)]
 
-    found = map(outcomes, instants.to_pylist(), entries.to_pylist(), entry_is_unknown.to_pylist())
+    found = map(outcomes, _tied_events(instants), entries.to_pylist(), entry_is_unknown.to_pylist())
     return pa.array(list(found), pa.list_(pa.struct({"entry": pa.string(), "exit": pa.string()})))
 
 
-def _untie(events: list[dict], status: object) -> list[int]:
-    """The positions of an instant's events, given sorted by service and counter, in causal order."""
-    tiers = defaultdict(list)
-    service_and_counter = itemgetter("source_service", "sequence_number")
-    for (service, _), tier in groupby(reversed(range(len(events))), lambda at: service_and_counter(events[at])):
-        tiers[service].append(set(tier))
+def _tied_events(instants: pa.Array) -> Iterator[list[_Event]]:
+    """Convert column by column, which is many times faster than value by value. Counters become text."""
+    columns = (column.cast(pa.string()).to_numpy(zero_copy_only=False) for column in instants.flatten().flatten())
+    events = map(_Event._make, zip(*columns))
+    return (list(islice(events, size)) for size in instants.value_lengths().to_numpy())
+
+
+def _untie(events: list[_Event], status: object) -> list[int]:
+    """The positions of an instant's events, given sorted by service and counter, in causal order.
 
+    The candidates are the events with their service's lowest remaining counter. The next one is the
+    least id among those that claim to follow `status`, or among all if none does.
+    """
+    tiers = defaultdict(deque)
+    for (service, _), tier in groupby(range(len(events)), lambda position: events[position][:2]):
+        tiers[service].append(set(tier))
     candidates, claiming, order = [], defaultdict(list), {}
 
     def admit_lowest_tier(service: str | None) -> None:
-        for position in tiers[service][-1] if tiers[service] else ():
-            for heap in (candidates, claiming[events[position]["previous_status"]]):
-                heappush(heap, (events[position]["event_id"], position))
+        for position in tiers[service][0] if tiers[service] else ():
+            event = events[position]
+            heappush(candidates, (event.event_id, position))
+            heappush(claiming[event.previous_status], (event.event_id, position))
 
     for service in tiers:
         admit_lowest_tier(service)
     while len(order) < len(events):
-        for heap in (candidates, claiming[status]):
-            while heap and heap[0][0] in order:
-                heappop(heap)
-        event_id, position = (claiming[status] or candidates)[0]
-        order[event_id] = position
-        status, service = events[position]["new_status"], events[position]["source_service"]
-        tiers[service][-1].remove(position)
-        if not tiers[service][-1]:
-            tiers[service].pop()
-            admit_lowest_tier(service)
+        event_id, position = heappop(claiming[status] or candidates)
+        if event_id not in order:
+            order[event_id] = position
+            status, service = events[position].new_status, events[position].source_service
+            tiers[service][0].remove(position)
+            if not tiers[service][0]:
+                tiers[service].popleft()
+                admit_lowest_tier(service)
     return list(order.values())

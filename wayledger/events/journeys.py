@@ -154,20 +154,32 @@ def stitch_journeys(log: DataFrame) -> DataFrame:
     labelled = event_dedup(deliveries, "correlation_id", F.array(*things).alias("labels"))
     events = materialize(labelled.withColumn("anchor", anchor), "labels")
 
-    mentions = events.select("anchor", F.explode("labels").alias("label")).dropna().distinct()
+    mentions = events.select("anchor", F.explode("labels").alias("label")).where(F.isnotnull("label"))
     shared = (
         mentions.groupBy("label")
-        .agg(F.min("anchor").alias("neighbor"), F.count("*").alias("anchors"))
-        .where(F.col("anchors") > 1)
+        .agg(F.min("anchor").alias("neighbor"), F.max("anchor").alias("farthest"))
+        .where(F.col("neighbor") != F.col("farthest"))
     )
     edges = lookup(mentions, shared, ["label"], "inner").select(F.col("anchor").alias("node"), "neighbor")
     components = connected_components(edges).withColumnRenamed("node", "anchor")
 
-    placed = lookup(events, components, ["anchor"]).withColumn("component", F.coalesce("component", "anchor"))
-    journeys = placed.groupBy("component").agg(
-        F.min("event_id").alias("journey_id"), F.count("*").alias("journey_events")
+    pieces = (
+        events.groupBy("anchor")
+        .agg(F.min("event_id").alias("first_event"), F.count("*").alias("events"))
+        .join(components, "anchor", "left")
     )
-    return lookup(placed, journeys, ["component"]).select("event_id", "correlation_id", *journeys.columns[1:])
+    pieces = materialize(pieces, "pieces")
+    reunited = (
+        pieces.where(F.isnotnull("component"))
+        .groupBy("component")
+        .agg(F.min("first_event").alias("journey_id"), F.sum("events").alias("journey_events"))
+    )
+    journeys = lookup(pieces, reunited, ["component"]).select(
+        "anchor",
+        F.coalesce("journey_id", "first_event").alias("journey_id"),
+        F.coalesce("journey_events", "events").alias("journey_events"),
+    )
+    return lookup(events.drop("labels"), journeys, ["anchor"]).drop("anchor")
 
 
 def _journey_events(log: DataFrame, *columns: str) -> DataFrame:

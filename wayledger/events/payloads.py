@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wayledger.events.deliveries import event_dedup, payload_member, with_parsed_payload
+from wayledger.events.deliveries import event_dedup
 from wayledger.functions import json_values as js
 from wayledger.operators.joins import lookup
 
@@ -34,17 +34,26 @@ def promote_fields(
     log: DataFrame, fields: Mapping[str, tuple[str, Callable[[Column], Column]]] = PROMOTED_FIELDS
 ) -> DataFrame:
     """One row per event with the given payload fields as typed columns. A bad field alone becomes null."""
-    events = with_parsed_payload(event_dedup(log, "event_name", "environment", "payload"))
-    promoted = [read(payload_member(path)).alias(name) for name, (path, read) in fields.items()]
-    return events.select("event_id", "event_name", "environment", *promoted)
+    paths = {name: path.partition(".") for name, (path, _) in fields.items()}
+    # Taking all members in one step is much cheaper than searching the payload for each.
+    members = js.named_members(js.parse_document(F.col("payload")), sorted({top for top, _, _ in paths.values()}))
+    events = event_dedup(log, "event_name", "environment", "payload").withColumn("members", members)
+
+    def promoted(name: str) -> Column:
+        (top, _, nested), (_, read) = paths[name], fields[name]
+        value = F.col("members")[top]
+        return read(js.member(value, nested) if nested else value).alias(name)
+
+    return events.select("event_id", "event_name", "environment", *map(promoted, fields))
 
 
 def field_profile(log: DataFrame, registry: DataFrame) -> DataFrame:
     """Which top-level fields each event type really sends, as which JSON types, and since when."""
-    events = event_dedup(log, *_CONTRACT, "occurred_at", "payload")
-    members = F.explode(js.all_members(js.parse_document(F.col("payload")))).alias("field_name", "value")
+    # For a plain explode, Spark would add a filter that parses every payload again.
     profile = (
-        events.select(*_CONTRACT, "occurred_at", members)
+        _with_members(event_dedup(log, *_CONTRACT, "occurred_at", "payload"))
+        .select(*_CONTRACT, "occurred_at", F.explode_outer("members").alias("field_name", "value"))
+        .where(F.isnotnull("field_name"))
         .groupBy(*_CONTRACT, "field_name", js.json_type(F.col("value")).alias("json_type"))
         .agg(
             F.count("*").alias("event_count"),
@@ -64,29 +73,33 @@ def contract_violations(log: DataFrame, registry: DataFrame) -> DataFrame:
     """
     field = F.struct("field_path", F.split("field_path", r"\.").alias("steps"), "field_type", "is_required")
     contracts = registry.groupBy(_CONTRACT).agg(F.collect_list(field).alias("fields"))
-    events = lookup(event_dedup(log, *_CONTRACT, "payload"), contracts, _CONTRACT)
-    events = events.withColumn("members", js.all_members(js.parse_document(F.col("payload"))))
-    fatal = F.when(F.isnull("fields"), "no_contract").when(F.isnull("members"), "not_object")
-    to_check = F.inline_outer(F.when(F.isnotnull("members"), F.col("fields")))
-    fields = events.select("event_id", *_CONTRACT, "members", fatal.alias("fatal"), to_check)
+    events = _with_members(lookup(event_dedup(log, *_CONTRACT, "payload"), contracts, _CONTRACT))
+
+    def with_value(field: Column) -> Column:
+        return field.withField("value", _descend(F.col("members"), field["steps"])).dropFields("steps")
 
-    value = F.col("value")
+    fatal = F.when(F.isnull("fields"), "no_contract").when(F.isnull("members"), "not_object")
+    to_check = F.when(F.isnotnull("members"), F.transform("fields", with_value))
+    fields = events.withColumns({"fatal": fatal, "fields": to_check}).select("*", F.inline_outer("fields"))
     problem = (
         F.when(F.isnotnull("fatal"), F.col("fatal"))
-        .when(js.is_missing(value), F.when(F.col("is_required"), "missing"))
-        .when(~_fits(value, F.col("field_type")), "wrong_type")
+        .when(js.is_missing(F.col("value")), F.when(F.col("is_required"), "missing"))
+        .when(~_fits(F.col("value"), F.col("field_type")), "wrong_type")
     )
-    checked = fields.withColumn("value", _descend(F.col("members"), F.col("steps")))
-    # Exploding keeps the filter above the lookup of `value`; pushed below, it would repeat it for each use.
-    problems = checked.select("event_id", *_CONTRACT, "field_path", F.explode(F.array(problem)).alias("problem"))
-    return problems.where(F.isnotnull("problem"))
+    judged = fields.select("event_id", *_CONTRACT, "field_path", problem.alias("problem"))
+    return judged.where(F.isnotnull("problem"))
+
+
+def _with_members(events: DataFrame) -> DataFrame:
+    return events.withColumn("members", js.all_members(js.parse_document(F.col("payload"))))
 
 
 def _descend(members: Column, steps: Column) -> Column:
     def step_into(value: Column, name: Column) -> Column:
         return F.try_element_at(js.all_members(value), name)
 
-    return F.aggregate(F.slice(steps, 2, F.array_size(steps)), F.try_element_at(members, F.get(steps, 0)), step_into)
+    top_level = F.try_element_at(members, F.get(steps, 0))
+    return F.aggregate(F.slice(steps, 2, F.array_size(steps)), top_level, step_into)
 
 
 def _fits(value: Column, field_type: Column) -> Column:

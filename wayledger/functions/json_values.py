@@ -32,9 +32,9 @@ def parse_document(text: Column) -> Column:
     that hash if the text ended where its value did.
     """
     end_mark = F.xxhash64(text)
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), end_mark.cast("string"), F.lit("]")))
-    is_complete = F.try_variant_get(pair, "$[1]", "bigint") == end_mark
-    return F.get(pair.try_cast("array<variant>"), F.when(is_complete, 0))
+    marked = F.concat(F.lit("["), text, F.lit(","), end_mark.cast("string"), F.lit("]"))
+    elements = F.try_parse_json(marked).try_cast("array<variant>")
+    return F.get(elements, F.when(F.get(elements, 1).try_cast("long") == end_mark, 0))
 
 
 def may_name(text: Column, *names: str) -> Column:

@@ -25,8 +25,9 @@ def parse_number(text: Column, as_type: DataType) -> Column:
 
 def parse_whole_number(text: Column) -> Column:
     """A 64-bit integer from a number whose value is whole, such as 7, 7.0 or 7e2."""
+    plain = F.regexp_substr(text, F.lit(r"\A[+-]?\d+(?=(\.0*)?\z)")).try_cast("long")
     number = parse_number(text, _ANY_LONG_WITH_FRACTION)
-    return F.when(number % 1 == 0, number.try_cast("long"))
+    return F.coalesce(plain, F.when(number % 1 == 0, number.try_cast("long")))
 
 
 def parse_boolean(text: Column) -> Column:

@@ -4,31 +4,52 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-REQUIRED_SETTINGS = {
-    # Joins on hot keys rely on Spark splitting oversized partitions at run time.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+# Settings that can change at run time, so that they also reach a session built elsewhere.
+SQL_DEFAULTS = {
     # An object that repeats a member name is valid JSON; its last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Unlike the legacy INT96 encoding, this one has statistics to skip by and is read by every engine.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Joins on hot keys rely on adaptive execution to split partitions; have it step in early.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    # The JVM only interprets longer methods, and wide payload projections generate such.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
-
-RECOMMENDED_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
+# On one machine, listing folders needs no job, and even small inputs should keep all cores busy.
+LOCAL_SQL_DEFAULTS = {
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+}
+# On a cluster, one status per entity is more streaming state than executors should keep on their heaps.
+CLUSTER_SQL_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Merges and micro-batches repeat the same few hundred plan fragments, so keep them compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column expression makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
-def apply_required_settings(spark: SparkSession) -> None:
-    """Prepare a session that was built elsewhere. All of these settings can change at run time."""
-    for name, value in REQUIRED_SETTINGS.items():
-        spark.conf.set(name, value)
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def apply_defaults(spark: SparkSession) -> SparkSession:
+    """Fill in the SQL settings above, leaving alone any that the session's owner has chosen."""
+    for name, value in (SQL_DEFAULTS | (LOCAL_SQL_DEFAULTS if is_local(spark) else CLUSTER_SQL_DEFAULTS)).items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Leave `master` out under spark-submit, which supplies it."""
-    builder = SparkSession.builder.appName("wayledger")
-    if master:
-        builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **REQUIRED_SETTINGS, **(settings or {})}).getOrCreate()
+    builder = SparkSession.builder.appName("wayledger").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    return apply_defaults((builder.master(master) if master else builder).getOrCreate())

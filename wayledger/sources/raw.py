@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wayledger import schemas
-from wayledger.session import apply_required_settings
+from wayledger.session import apply_defaults
 
 RAW_SCHEMAS = {
     "bi_events": schemas.EVENTS,
@@ -24,7 +24,7 @@ class RawLayer:
     """Where every job starts: it prepares the session and reads tables with their declared schemas."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        apply_required_settings(spark)
+        apply_defaults(spark)
         self.spark = spark
         self.folder = folder
 

@@ -33,7 +33,7 @@ def publish_table(rows: DataFrame, path: str) -> DataFrame:
 def publish_view(rows: DataFrame, name: str) -> DataFrame:
     """Make `rows` available to SQL under `name`. They are computed whenever the view is read."""
     rows.createOrReplaceTempView(name)
-    return rows.sparkSession.table(name)
+    return rows
 
 
 def distinct_days(rows: DataFrame, day: Column | str) -> list[Day]:
