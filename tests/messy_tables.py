@@ -11,6 +11,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 
 from tests.rows import arrow_table
+from wayledger.events.journeys import FUNNEL_STEPS
 from wayledger.schemas import RAW_PAYMENTS, RAW_RESERVATIONS
 from wayledger.sources.raw import RAW_SCHEMAS
 
@@ -18,7 +19,7 @@ from wayledger.sources.raw import RAW_SCHEMAS
 IDS = ["hot", "hot", "hot", "a", "A", "b ", "", "7", "p10", "p9", "～", "\U0001f600"]
 BOOKING_STATUSES = ["initialized", "requested", "requested", "approved", "completed", "cancelled", "pending"]
 PAYMENT_STATUSES = ["initiated", "processing", "processing", "failed", "failed", "succeeded", "refunded"]
-EVENT_NAMES = ["search_performed", "search_result_clicked", "booking_initialized", "booking_approved", "payment_charged"]
+EVENT_NAMES = ["search_result_clicked", *FUNNEL_STEPS.values()]
 AMOUNTS = [0.0, -3.5, 19.99, 0.1 + 0.2, 1.0000000005, 120.0, 120.01, 1e30, float("nan"), float("-inf")]
 BROKEN_PAYLOADS = ["", "null", "[]", '"text"', '{"hotel_id":', '{"amount_usd":1} trailing', "{}{}", "1,2"]
 MEMBER_VALUES = {
@@ -49,8 +50,8 @@ REGISTERED_FIELDS = [
     ("search_id", "array", False),
 ]
 ALLOWED = {
-    "booking": ["initialized>requested", "requested>approved", "requested>pending", "pending>completed", "approved>completed"],
-    "payment": ["initiated>processing", "processing>failed", "failed>processing", "processing>succeeded"],
+    "booking": "initialized>requested requested>approved requested>pending pending>completed approved>completed",
+    "payment": "initiated>processing processing>failed failed>processing processing>succeeded",
 }
 
 
@@ -64,14 +65,14 @@ def write_messy_tables(folder: Path, seed: int = 1) -> str:
     tables = {
         "bi_events": draw.with_repeats(list(deliveries.values())),
         "event_feed": [(n, f"feed-{n % 2}.jsonl", draw.instant(), draw.feed_line()) for n in range(150)],
-        "raw_payments": draw.with_repeats([draw.interaction() for _ in range(300)]),
+        "raw_payments": draw.with_repeats([draw.interaction() for _ in range(500)]),
         "raw_payment_updates": [draw.interaction() | {"extract_date": date(2026, 8, 1 + n % 3)} for n in range(150)],
         "raw_reservations": draw.with_repeats([draw.sighting([-52, -51, -9, -8, -6, -5, 0]) for _ in range(70)]),
         "payment_csv_lines": draw.csv_lines(RAW_PAYMENTS.names, [draw.interaction() for _ in range(80)]),
         "reservation_csv_lines": draw.csv_lines(RAW_RESERVATIONS.names, [draw.sighting([0, 1, 3]) for _ in range(80)]),
         "app_users": [draw.user(user_id) for user_id in sorted(set(IDS))[1:]],
         "hotels": [("hot", "Hotel", "Zürich", 4), ("a", None, None, None)],
-        "allowed_transitions": [(kind, *edge.split(">")) for kind, edges in ALLOWED.items() for edge in edges],
+        "allowed_transitions": [(kind, *edge.split(">")) for kind, edges in ALLOWED.items() for edge in edges.split()],
         "payload_registry": [(name, 1, *field) for name in EVENT_NAMES[1:] for field in REGISTERED_FIELDS],
     }
     return _write(folder, tables)
@@ -140,11 +141,11 @@ class _Draw(random.Random):
 
     def interaction(self) -> dict:
         return {
-            "id": "copied" if self.random() < 0.1 else f"t{self.randrange(250)}",
-            "payment_id": self.maybe(self.key(200)),
+            "id": "copied" if self.random() < 0.1 else f"t{self.randrange(400)}",
+            "payment_id": self.maybe(self.key(600)),
             "reservation_id": self.any_of(*IDS, "unseen"),
             "action": self.any_of("initiation", "callback", "resolution", "void"),
-            "status": self.any_of(*PAYMENT_STATUSES, "pending", "Failed"),
+            "status": self.any_of(*PAYMENT_STATUSES, *["succeeded", "succeeded", "failed"] * 3, "pending", "Failed"),
             "amount_usd": self.any_of(*AMOUNTS),
             "payment_method": self.any_of("wallet", 'card, "lodged"'),
             "payment_policy": self.any_of("pay_now", "pay_later"),

@@ -73,6 +73,12 @@ def test_a_displaced_retry_loop_is_spliced_back_in(spark):
     assert values(order_by_status_links(log).orderBy("true_no"), "clock_no") == [1, 4, 2, 3, 5]
 
 
+def test_a_swap_across_the_edge_of_a_block_is_undone_too(spark):
+    steps = [0, 1, 2, 4, 3, 5, 6, 8, 7, 9]
+    relinked = order_by_status_links(in_clock_order(spark, *(f"s{n}>s{n + 1}" for n in steps)), block_events=4)
+    assert values(relinked.orderBy("clock_no"), "true_no", "is_linked") == [(n + 1, True) for n in steps]
+
+
 def test_a_lost_event_moves_nothing_and_shows_as_a_missing_link(spark):
     log = in_clock_order(spark, ">trying", "failed>trying", "trying>failed", "failed>trying", "trying>paid")
     relinked = order_by_status_links(log).orderBy("true_no")

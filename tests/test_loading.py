@@ -8,6 +8,7 @@ import pytest
 
 from tests.rows import at, bag, by_key, data_files, day, event, events, frame, interaction, interactions, values
 from tests.stops import stopped_after
+from wayledger.plans import loading as jobs
 from wayledger.schemas import EVENT_FEED, RAW_RESERVATIONS
 from wayledger.sources.csv_exports import REJECTED_LINES, RESERVATION_EXPORT
 from wayledger.sources.event_feed import FeedIngest, judge_lines
@@ -72,9 +73,9 @@ def test_loading_a_folder_again_replaces_both_outputs(spark, tmp_path):
 
 def test_archived_lines_survive_the_trip_through_files(spark, folder):
     names, lines = ["a b+50%.csv", "in/side=1.csv", "_hidden", "nächte.csv", ""], ["x", " é ", "two\nlines", "end\r"]
-    rows = [(name, n, line) for name in names for n, line in enumerate(["﻿marked", *lines])]
+    rows = [(name, n, line) for name in names for n, line in enumerate(["\N{BYTE ORDER MARK}marked", *lines])]
     archived = frame(spark, "file_name string, line_no long, raw_line string", rows)
-    assert bag(restore_files(archived, folder)) == bag(archived.drop("line_no"))
+    assert bag(restore_files(archived, f"{folder}/files")) == bag(archived.drop("line_no"))
 
 
 def test_a_feed_line_gets_the_first_verdict_that_applies(spark):
@@ -115,7 +116,8 @@ def test_loading_deliveries_twice_keeps_repeats_and_quarantines_bad_rows_once(sp
     for _ in range(2):
         load_deliveries(deliveries, log, quarantine)
     assert bag(log.read_all(), "event_id") == {"plain": 2, "scalar": 1}
-    assert by_key(quarantine.read(), "event_id", "reason") == {"blank": "invalid_payload", "undated": "missing_required"}
+    reasons = by_key(quarantine.read(), "event_id", "reason")
+    assert reasons == {"blank": "invalid_payload", "undated": "missing_required"}
 
 
 def test_the_log_refuses_an_event_without_a_required_value(spark, folder):
@@ -145,6 +147,17 @@ def test_a_scan_takes_whole_utc_days_and_needs_both_bounds(spark, folder):
         log.scan(day(0), None)
 
 
+@pytest.mark.parametrize("tables", ["messy_dir", "empty_dir"])
+def test_a_compacted_log_holds_the_same_rows_in_one_file_per_day(request, spark, folder, tables):
+    data_dir, log = request.getfixturevalue(tables), EventLog(spark, folder)
+    jobs.event_log_ingest(spark, data_dir, folder)
+    rows = bag(log.read_all())
+    report = jobs.event_log_compact(spark, data_dir, folder)
+    assert bag(log.read_all()) == rows
+    assert by_key(report, "event_date", "stored_rows") == bag(log.read_all(), "event_date")
+    assert len(data_files(f"{folder}/event_log")) == report.count()
+
+
 def test_exporting_days_again_replaces_only_those(spark, folder):
     first = [interaction(f"day{n}", created_at=at(days=n)) for n in range(3)] + [interaction("x", created_at=None)]
     raw_export(interactions(spark, *first), "created_at", folder)

@@ -4,7 +4,7 @@ from decimal import Decimal
 import pytest
 
 from tests.rows import at, by_key, interaction, interactions, records, sighting, sightings, values
-from wayledger.payments import metrics, retries
+from wayledger.payments import audits, metrics, retries
 from wayledger.payments.facts import PRIOR_FAILURE_FLAG, fct_payments, payment_level, prior_failure_flag
 from wayledger.payments.staging import stg_payments
 from wayledger.reservations.history import stg_reservations
@@ -123,6 +123,30 @@ def test_a_retry_chain_has_no_length_limit_and_breaks_after_a_quiet_day(spark):
     assert chains["later"] == (None, "later", 1)
 
 
+def test_a_second_success_of_the_same_amount_within_a_day_is_a_repeated_charge(spark):
+    charges = payments(
+        spark,
+        interaction("first"),
+        interaction("again", created_at=at(hours=24)),
+        interaction("other amount", created_at=at(hours=25), amount_usd=99.0),
+        interaction("next stay", created_at=at(hours=49)),
+        failure("declined", at(hours=50)),
+    )
+    assert by_key(audits.repeated_charges(charges), "payment_key", "earlier_key") == {"again": "first"}
+
+
+def test_an_unassigned_initiation_is_matched_only_to_a_payment_that_lacks_one(spark):
+    raw = interactions(
+        spark,
+        interaction("half", payment_id=None, action="initiation"),
+        interaction("abandoned", payment_id=None, action="initiation", created_at=at(hours=-2)),
+        interaction("whole", action="initiation", created_at=at(seconds=1)),
+        interaction("headless", created_at=at(seconds=2)),
+    )
+    matches = by_key(audits.missed_back_fills(stg_payments(raw)), "payment_key", "likely_payment_key")
+    assert matches == {"unassigned_half": "headless", "unassigned_abandoned": None}
+
+
 @pytest.fixture
 def ledger(spark):
     return payments(

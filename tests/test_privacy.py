@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 
 from tests.brute_force import read_rows
-from tests.rows import at, bag, data_files, event, events, frame, records, values
+from tests.rows import at, bag, data_files, event, events, frame, values
 from tests.stops import stopped_while_swapping_days
 from wayledger.events.privacy import PERSONAL_FIELDS, erase_subjects, pii_tokenize
 from wayledger.plans.events import subject_erasure_rewrite
@@ -87,12 +87,10 @@ def test_erasure_equals_brute_force(request, spark, tables):
     for row in read_rows(data_dir, "bi_events"):
         members = members_of(row["payload"])
         removed = ",".join(sorted({name.lower() for name in members} & set(PERSONAL_FIELDS)))
-        if removed and (row["subject_user_id"] in erased or (row["entity_type"] == "user" and row["entity_id"] in erased)):
+        concerned = {row["subject_user_id"], row["entity_id"] if row["entity_type"] == "user" else None}
+        if removed and concerned & erased:
             kept = {name: value for name, value in members.items() if name.lower() not in PERSONAL_FIELDS}
             expected[row["event_id"], row["received_at"], removed, json.dumps(kept, sort_keys=True)] += 1
 
-    found = Counter(
-        (row["event_id"], row["received_at"], row["removed_fields"], json.dumps(members_of(row["payload"]), sort_keys=True))
-        for row in records(subject_erasure_rewrite(spark, data_dir))
-    )
-    assert found == expected
+    changed = values(subject_erasure_rewrite(spark, data_dir).drop("occurred_at"))
+    assert Counter((*row, json.dumps(members_of(payload), sort_keys=True)) for *row, payload in changed) == expected

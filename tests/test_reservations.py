@@ -1,4 +1,5 @@
 import random
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -40,7 +41,7 @@ def test_a_missed_night_is_no_exit_but_blurs_the_next_change(spark):
 
 
 def test_a_revert_within_a_day_is_a_blind_spot(spark):
-    changes = [">initialized", "initialized>requested", "requested>approved", "approved>requested", "requested>approved"]
+    changes = map(">".join, pairwise(["", "initialized", "requested", "approved", "requested", "approved"]))
     log = events(spark, *(event(str(n), c, occurred_at=at(hours=22 + n)) for n, c in enumerate(changes)))
     missed = audits.snapshot_blind_spots(log, sightings(spark, sighting(0, "pending"), sighting(1, "approved")))
     assert by_key(missed, "new_status", "logged_count", "missed_count") == {"approved": (2, 1), "pending": (1, 1)}

@@ -4,8 +4,6 @@ import json
 from datetime import timedelta
 from decimal import Decimal
 
-import pytest
-
 from tests.rows import at, bag, by_key, data_files, day, event, frame, interaction, interactions, values
 from tests.stops import stopped_after, stopped_while_swapping_days
 from wayledger.schemas import EVENT_FEED, EVENTS, RAW_PAYMENTS

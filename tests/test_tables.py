@@ -2,10 +2,12 @@ from pathlib import Path
 
 import pytest
 
-from tests.rows import at, bag, by_key, data_files, frame, values
+from tests.rows import at, bag, by_key, data_files, day, frame, values
 from tests.stops import stopped_after, stopped_while_swapping_days
 from wayledger.schemas import LONG, STRING, TIMESTAMP, schema_of
 from wayledger.sources import scratch
+from wayledger.sources.compaction import compact_days
+from wayledger.sources.paths import SharedPath
 from wayledger.sources.tables import DayTable, Table
 from wayledger.sources.upsert import merge_upsert
 
@@ -92,6 +94,25 @@ def test_an_append_does_not_commit_the_files_of_a_killed_job(spark, folder):
     assert plain.read().count() == len(STORED)
 
 
+def test_compaction_merges_fragmented_days_and_keeps_every_row(spark, table, folder):
+    table.append(frame(spark, ITEMS, [STORED[0], STORED[3]]))
+    rows, files = bag(table.rows()), data_files(folder)
+    report = by_key(compact_days(table), "day", "stored_rows", "files_before", "was_compacted")
+
+    assert report == {day(0): (3, 2, True), day(1): (1, 1, False), None: (2, 2, True)}
+    assert bag(table.rows()) == rows
+    assert len(data_files(folder)) == 3 and len(data_files(folder) & files) == 1
+    assert compact_days(table).where("was_compacted").isEmpty()
+
+
+def test_short_lived_scratch_discards_only_what_its_block_made(spark):
+    kept = scratch.materialize(spark.range(3), "kept")
+    with scratch.short_lived_scratch(spark):
+        discarded = scratch.materialize(spark.range(3), "discarded").inputFiles()
+    assert not any(SharedPath(spark, name).exists() for name in discarded)
+    assert kept.count() == 3
+
+
 def test_intermediate_results_go_to_the_sessions_checkpoint_folder(spark, folder, monkeypatch):
     monkeypatch.setattr(spark.conf, "get", lambda name, default: {scratch.CHECKPOINT_SETTING: folder}.get(name))
     assert scratch.scratch_folder(spark, "label").startswith(f"{folder}/")

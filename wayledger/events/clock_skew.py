@@ -14,50 +14,59 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from wayledger.events.deliveries import ENTITY, EVENT_ORDER, lifecycle_events, lifecycle_filter
-from wayledger.operators.ordered import OrderedGroups
+from wayledger.operators.ordered import OrderedGroups, previous
 from wayledger.schemas import INT
+from wayledger.sources.scratch import materialize
 
-# A lifecycle longer than this, which takes a stuck id, is relinked in consecutive blocks of this size.
-BLOCK_EVENTS = 10_000
+# The most events that one task relinks at a time. Only a stuck id has a longer lifecycle.
+BLOCK_EVENTS = 20_000
 
 Link = tuple[str | None, str]
 
+_EVENT = ("event_id", "occurred_at", "previous_status", "new_status", "clock_no")
+
 
 def order_by_status_links(log: DataFrame, block_events: int = BLOCK_EVENTS) -> DataFrame:
     """Every lifecycle event with its place by the clock (`clock_no`) and by the links (`true_no`).
 
-    `is_linked` is false where even the recovered order has a gap, because an event was lost.
+    `is_linked` is false where even the recovered order has a gap, because an event was lost. A lifecycle
+    of several blocks is relinked once more in blocks that straddle the edges of the first ones.
     """
-    chains = OrderedGroups(lifecycle_filter(log), ENTITY, EVENT_ORDER)
-    event = F.struct("clock_no", "event_id", "occurred_at", "previous_status", "new_status")
-    blocks = (
-        chains.number(lifecycle_events(log, "previous_status"), "clock_no")
-        .groupBy(*ENTITY, (F.col("clock_no") - (F.col("clock_no") - 1) % block_events).alias("first_no"))
-        .agg(F.sort_array(F.collect_list(event)).alias("events"))
-    )
-    claims, statuses, steps = F.col("events.previous_status"), F.col("events.new_status"), F.size("events") - 1
-    is_broken = F.slice(claims, 2, steps) != F.slice(statuses, 1, steps)
-    order = _relinked_positions(F.when(is_broken, claims), F.when(is_broken, statuses))
-    relinked = F.coalesce(F.transform(order, lambda position: F.get("events", position)), "events")
-    status_before = F.array_prepend(F.slice(statuses, 1, steps), F.get(claims, 0)).alias("status_before")
-    placed = blocks.withColumn("events", relinked).select(
-        *ENTITY, "first_no", F.posexplode(F.arrays_zip("events", status_before)).alias("position", "step")
-    )
-    true_no = F.col("first_no") + F.col("position")
-    return placed.select("*", "step.events.*").select(
+    by_clock = OrderedGroups(lifecycle_filter(log), ENTITY, EVENT_ORDER)
+    events = by_clock.number(lifecycle_events(log, "previous_status"), "clock_no")
+    events = materialize(_relink_blocks(events.withColumn("true_no", F.col("clock_no")), 1, block_events), "order")
+    by_links = OrderedGroups(events, ENTITY, ["true_no"])
+    if not events.where(F.col("true_no") > block_events).isEmpty():
+        middle = block_events // 2 + 1
+        straddling = _relink_blocks(events.where(F.col("true_no") >= middle), middle, block_events)
+        events = materialize(events.where(F.col("true_no") < middle).unionByName(straddling), "order")
+
+    linked = by_links.annotate(events, status_before=previous(F.col("new_status")))
+    return linked.select(
         "entity_type",
         "entity_id",
-        "event_id",
-        "occurred_at",
-        "previous_status",
-        "new_status",
-        "clock_no",
-        true_no.alias("true_no"),
-        (true_no != F.col("clock_no")).alias("was_moved"),
-        F.equal_null("previous_status", "step.status_before").alias("is_linked"),
+        *_EVENT,
+        "true_no",
+        (F.col("true_no") != F.col("clock_no")).alias("was_moved"),
+        (F.isnull("status_before") | F.equal_null("previous_status", "status_before")).alias("is_linked"),
     )
 
 
+def _relink_blocks(events: DataFrame, start_no: int, size: int) -> DataFrame:
+    """Renumber `true_no` within blocks of `size` events. Only a block with a gap is sent to Python."""
+    first_no = (F.col("true_no") - (F.col("true_no") - start_no) % size).alias("first_no")
+    blocks = events.groupBy(*ENTITY, first_no).agg(
+        F.sort_array(F.collect_list(F.struct("true_no", *_EVENT))).alias("events")
+    )
+    claims, statuses, steps = F.col("events.previous_status"), F.col("events.new_status"), F.size("events") - 1
+    has_gap = F.slice(claims, 2, steps) != F.slice(statuses, 1, steps)
+    order = _relinked_positions(F.when(has_gap, claims), F.when(has_gap, statuses))
+    relinked = F.coalesce(F.transform(order, lambda position: F.get("events", position)), "events")
+    placed = blocks.select(*ENTITY, "first_no", F.posexplode(relinked).alias("position", "event"))
+    true_no = (F.col("first_no") + F.col("position")).alias("true_no")
+    return placed.select(*ENTITY, *(f"event.{name}" for name in _EVENT), true_no)
+
+
 @F.arrow_udf(ArrayType(INT))
 def _relinked_positions(claims: pa.Array, statuses: pa.Array) -> pa.Array:
     blocks = zip(claims.to_pylist(), statuses.to_pylist())
@@ -65,7 +74,7 @@ def _relinked_positions(claims: pa.Array, statuses: pa.Array) -> pa.Array:
 
 
 def _relink(links: list[Link]) -> list[int]:
-    """The positions of `links` in an order with the fewest gaps; clock order if that has no more."""
+    """The positions of `links` in an order with the fewest gaps; the given order if that has no more."""
 
     def gaps(order: list[int]) -> int:
         return sum(links[cause][1] != links[effect][0] for cause, effect in pairwise(order))

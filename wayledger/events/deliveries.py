@@ -8,12 +8,16 @@ from pyspark.sql import functions as F
 
 from wayledger.functions.json_values import member, parse_document
 from wayledger.operators.latest import first_per_key
+from wayledger.schemas import EVENTS
 
 # The id comes first because sorts compare the first key fastest.
 ENTITY = ("entity_id", "entity_type")
 EVENT_ORDER = ("occurred_at", "sequence_number", "event_id")
+# What a replay changes, and what it repeats.
+ARRIVAL = ("received_at", "loaded_at")
+CONTENT = tuple(name for name in EVENTS.names if name not in ARRIVAL)
 # `line_id` only exists in a stored log, where bulk-loaded rows (null) come before feed lines.
-DELIVERY_ORDER = ("received_at", "loaded_at", "line_id")
+DELIVERY_ORDER = (*ARRIVAL, "line_id")
 
 
 def production(log: DataFrame, environment: str = "prod") -> DataFrame:
@@ -46,6 +50,11 @@ def booking_events(events: DataFrame) -> DataFrame:
     return events.where(F.col("entity_type") == "booking").withColumnRenamed("entity_id", "reservation_id")
 
 
+def content_hash() -> Column:
+    """Equal for a delivery and its faithful replays. The hash skips nulls, so their places are hashed too."""
+    return F.xxhash64(*CONTENT, *map(F.isnull, CONTENT))
+
+
 def is_named(event_name: str) -> Column:
     return F.col("event_name") == event_name
 

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wayledger.events.deliveries import event_dedup
+from wayledger.events.deliveries import content_hash, event_dedup
 from wayledger.functions.times import millis, millis_between, utc_day
 from wayledger.operators.calendars import fill_quiet_days
 from wayledger.operators.percentiles import exact_percentiles
@@ -72,6 +72,20 @@ def daily_traffic(log: DataFrame) -> DataFrame:
     )
 
 
+def replayed_events(log: DataFrame) -> DataFrame:
+    """Events delivered more than once: how often, over how long, and whether all deliveries agree.
+
+    Deliveries that disagree mean that a producer reuses ids, so deduplication is dropping real events.
+    """
+    events = log.withColumn("content", content_hash()).groupBy("event_id").agg(
+        F.count("*").alias("deliveries"),
+        F.min("received_at").alias("first_received_at"),
+        millis_between(F.min("received_at"), F.max("received_at")).alias("replay_span_ms"),
+        (F.min("content") == F.max("content")).alias("is_consistent"),
+    )
+    return events.where(F.col("deliveries") > 1)
+
+
 def volume_anomalies(log: DataFrame, baseline_days: int = 14, deviations: float = 3.0) -> DataFrame:
     """Each service's daily landed volume against the days before, silent days included."""
     daily = (

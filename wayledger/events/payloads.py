@@ -1,6 +1,6 @@
 """The schemaless half of an event: promoting its fields, profiling them and holding them to a contract."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,42 +9,44 @@ from wayledger.events.deliveries import event_dedup
 from wayledger.functions import json_values as js
 from wayledger.operators.joins import lookup
 
+READERS = {
+    "text": js.as_text,
+    "integer": js.as_integer,
+    "money": js.as_money,
+    "boolean": js.as_boolean,
+    "day": js.as_day,
+    "instant": js.as_instant,
+}
+
 # The fields that analysts use often enough to deserve a column: its name, the payload path and the type.
 PROMOTED_FIELDS = {
-    "destination": ("destination", js.as_text),
-    "check_in": ("check_in", js.as_day),
-    "check_out": ("check_out", js.as_day),
-    "results_count": ("results_count", js.as_integer),
-    "filter_stars": ("filters.stars", js.as_integer),
-    "search_id": ("search_id", js.as_text),
-    "position_in_results": ("position_in_results", js.as_integer),
-    "price_shown_usd": ("price_shown_usd", js.as_money),
-    "hotel_id": ("hotel_id", js.as_text),
-    "total_usd": ("total_usd", js.as_money),
-    "approval_required": ("approval_required", js.as_boolean),
-    "reservation_id": ("reservation_id", js.as_text),
-    "amount_usd": ("amount_usd", js.as_money),
-    "payment_policy": ("payment_policy", js.as_text),
+    "destination": ("destination", "text"),
+    "check_in": ("check_in", "day"),
+    "check_out": ("check_out", "day"),
+    "results_count": ("results_count", "integer"),
+    "filter_stars": ("filters.stars", "integer"),
+    "search_id": ("search_id", "text"),
+    "position_in_results": ("position_in_results", "integer"),
+    "price_shown_usd": ("price_shown_usd", "money"),
+    "hotel_id": ("hotel_id", "text"),
+    "total_usd": ("total_usd", "money"),
+    "approval_required": ("approval_required", "boolean"),
+    "reservation_id": ("reservation_id", "text"),
+    "amount_usd": ("amount_usd", "money"),
+    "payment_policy": ("payment_policy", "text"),
 }
 
 _CONTRACT = ["event_name", "schema_version"]
 
 
-def promote_fields(
-    log: DataFrame, fields: Mapping[str, tuple[str, Callable[[Column], Column]]] = PROMOTED_FIELDS
-) -> DataFrame:
+def promote_fields(log: DataFrame, fields: Mapping[str, tuple[str, str]] = PROMOTED_FIELDS) -> DataFrame:
     """One row per event with the given payload fields as typed columns. A bad field alone becomes null."""
-    paths = {name: path.partition(".") for name, (path, _) in fields.items()}
     # Taking all members in one step is much cheaper than searching the payload for each.
-    members = js.named_members(js.parse_document(F.col("payload")), sorted({top for top, _, _ in paths.values()}))
+    top_level = sorted({path.partition(".")[0] for path, _ in fields.values()})
+    members = js.named_members(js.parse_document(F.col("payload")), top_level)
     events = event_dedup(log, "event_name", "environment", "payload").withColumn("members", members)
-
-    def promoted(name: str) -> Column:
-        (top, _, nested), (_, read) = paths[name], fields[name]
-        value = F.col("members")[top]
-        return read(js.member(value, nested) if nested else value).alias(name)
-
-    return events.select("event_id", "event_name", "environment", *map(promoted, fields))
+    promoted = [_typed_member(path, as_type).alias(name) for name, (path, as_type) in fields.items()]
+    return events.select("event_id", "event_name", "environment", *promoted)
 
 
 def field_profile(log: DataFrame, registry: DataFrame) -> DataFrame:
@@ -90,6 +92,14 @@ def contract_violations(log: DataFrame, registry: DataFrame) -> DataFrame:
     return judged.where(F.isnotnull("problem"))
 
 
+def _typed_member(path: str, as_type: str) -> Column:
+    if as_type not in READERS:
+        raise ValueError(f"Unknown type {as_type!r}; choose from {', '.join(READERS)}")
+    top_level, _, nested = path.partition(".")
+    value = F.col("members")[top_level]
+    return READERS[as_type](js.member(value, nested) if nested else value)
+
+
 def _with_members(events: DataFrame) -> DataFrame:
     return events.withColumn("members", js.all_members(js.parse_document(F.col("payload"))))
 

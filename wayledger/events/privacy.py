@@ -22,6 +22,17 @@ def pii_tokenize(rows: DataFrame, salt: str, fields: Sequence[str] = PERSONAL_FI
     return rows.withColumns({f"{name}_token": t for name, t in tokens.items()} | {"payload": payload}).drop(*fields)
 
 
+def leak_sources(log: DataFrame) -> DataFrame:
+    """Which services put which personal fields into which events, and how many users that exposes."""
+    members = js.all_members(js.parse_document(F.col("payload")))
+    leaks = log.where(_may_leak()).withColumn("field_name", F.explode(_personal_fields_in(members)))
+    return leaks.groupBy("source_service", "event_name", "field_name").agg(
+        F.count("*").alias("deliveries"),
+        F.count_distinct("subject_user_id").alias("subjects"),
+        F.max("occurred_at").alias("last_seen_at"),
+    )
+
+
 def erase_subjects(log: EventLog, users: DataFrame) -> DataFrame:
     """Strip personal fields from the payloads of users who asked to be forgotten; return the rows changed.
 
@@ -44,6 +55,12 @@ def _may_leak() -> Column:
     return F.coalesce(js.may_name(F.lower("payload"), *PERSONAL_FIELDS), F.lit(False))
 
 
+def _personal_fields_in(members: Column) -> Column:
+    """The personal fields that are members in any letter case, in alphabetical order."""
+    names = F.transform(F.map_keys(members), lambda name: F.lower(name))
+    return F.array_intersect(F.lit(sorted(PERSONAL_FIELDS)), names)
+
+
 def _scrubbed(deliveries: DataFrame, erased: DataFrame) -> DataFrame:
     """All `deliveries`, with `removed_fields` filled where the payload had to change."""
     as_subject = erased.select(F.col("user_id").alias("subject_user_id"), F.lit(True).alias("is_subject"))
@@ -52,7 +69,7 @@ def _scrubbed(deliveries: DataFrame, erased: DataFrame) -> DataFrame:
     is_erased = F.col("is_subject") | (F.col("is_entity") & (F.col("entity_type") == "user"))
     parsed = marked.withColumn("members", js.all_members(js.parse_document(F.when(is_erased, F.col("payload")))))
 
-    found = F.array_intersect(F.lit(sorted(PERSONAL_FIELDS)), F.transform(F.map_keys("members"), lambda n: F.lower(n)))
+    found = _personal_fields_in(F.col("members"))
     kept = F.map_filter("members", lambda name, _: ~F.lower(name).isin(*PERSONAL_FIELDS))
     payload = F.when(F.isnull("removed_fields"), F.col("payload")).otherwise(F.to_json(kept))
     return (

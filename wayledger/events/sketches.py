@@ -63,7 +63,8 @@ def heavy_keys(log: DataFrame, columns: Sequence[str] = FLOODING_KEYS, share: fl
         F.count("*").alias("rows"),
         *(F.call_function("approx_top_k_accumulate", F.col(c), tracked).alias(c) for c in columns),
     )
-    merged = partial.agg(
+    # Grouping by a constant yields no row for an empty log, where a global merge would fail.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.sum("rows").alias("total_rows"),
         *(F.call_function("approx_top_k_combine", F.col(c), tracked).alias(c) for c in columns),
     )

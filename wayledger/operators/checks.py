@@ -4,7 +4,7 @@ Nulls offend only `NotNull`. A test's severity is "error", or "warn" for one tha
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from typing import ClassVar
 
@@ -73,6 +73,17 @@ class AcceptedRange(RowCheck):
         return (value <= minimum) | (value >= maximum)
 
 
+@dataclass(frozen=True, eq=False)
+class Matches(RowCheck):
+    """The whole text matches a regular expression."""
+
+    test = "matches"
+    pattern: str
+
+    def is_violated(self) -> Column:
+        return ~F.col(self.column).rlike(rf"\A(?:{self.pattern})\z")
+
+
 class Unique(Check):
     """No value of a column, or combination of a tuple of columns, occurs twice."""
 
@@ -108,6 +119,21 @@ class OneCurrent(Check):
         return counts.where(F.col("current_intervals") != 1)
 
 
+@dataclass(frozen=True, eq=False)
+class FindsNothing(Check):
+    """A test of its own `name`, which passes if the query `find` returns no row."""
+
+    name: str
+    find: Callable[[DataFrame], DataFrame]
+
+    @property
+    def test(self) -> str:
+        return self.name
+
+    def violations(self, rows: DataFrame) -> DataFrame:
+        return self.find(rows)
+
+
 def quality_report(table_name: str, rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """One row per test with its violation count and outcome: "pass", or else the test's severity."""
     counted_as = {f"violations_{index}": check for index, check in enumerate(checks)}

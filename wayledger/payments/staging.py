@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wayledger.functions.money import to_money
-from wayledger.functions.times import shifted
+from wayledger.functions.times import micros, shifted
 from wayledger.operators.latest import last_per_key
 from wayledger.schemas import STAGED_PAYMENTS
 from wayledger.sources.tables import DayTable
@@ -55,24 +55,25 @@ def upsert_of_changes(table: DayTable, changes: DataFrame) -> Upsert:
 
 
 def staged_after_extracts(raw: DataFrame, extracts: DataFrame, lookback: timedelta = LOOKBACK) -> DataFrame:
-    """What merging every extract in date order leaves in staging, in one pass and without a table.
+    """What merging every extract in date order leaves in staging, in one pass and without a table."""
+    admitted = _with_newest_stored(raw, extracts).where(_is_admitted(F.col("newest_stored"), lookback))
+    versions = clean_payments(admitted).select(*STAGED_PAYMENTS.names, "extract_date")
+    return last_per_key(versions, _KEY, ["updated_at", "extract_date"]).drop("extract_date")
 
-    The newest update is always admitted and never replaced by an older one. So each run's cutoff follows
-    from the newest update delivered before it, without carrying out the earlier runs.
-    """
-    deliveries = clean_payments(raw).unionByName(clean_payments(extracts), allowMissingColumns=True)
-    earlier_runs = Window.orderBy("extract_date").rowsBetween(Window.unboundedPreceding, -1)
-    runs = (
-        deliveries.groupBy("extract_date")
-        .agg(F.max("updated_at").alias("newest"))
-        .select("extract_date", F.max("newest").over(earlier_runs).alias("newest_stored"))
-    )
-    # One row per daily extract, so the calendar bounds both the window above and this broadcast.
-    admitted = deliveries.join(F.broadcast(runs), "extract_date", "left").where(
-        _is_admitted(F.col("newest_stored"), lookback)
+
+def lookback_needs(raw: DataFrame, extracts: DataFrame) -> DataFrame:
+    """The extracts' rows by the shortest lookback, in whole days, that admits them; null if none does."""
+    days_behind = F.floor((F.unix_micros("newest_stored") - F.unix_micros("updated_at")) / micros(timedelta(days=1)))
+    needed = F.when(_is_admitted(F.col("newest_stored"), timedelta(0)), 0).otherwise(days_behind + 1)
+    counts = (
+        _with_newest_stored(raw, extracts)
+        .where(F.isnotnull("extract_date"))
+        .groupBy(needed.alias("lookback_days"))
+        .agg(F.count("*").alias("extract_rows"))
     )
-    versions = admitted.select(*STAGED_PAYMENTS.names, "extract_date")
-    return last_per_key(versions, _KEY, ["updated_at", "extract_date"]).drop("extract_date")
+    admitted = F.sum("extract_rows").over(Window.orderBy(F.asc_nulls_last("lookback_days")))
+    share = admitted / F.sum("extract_rows").over(Window.partitionBy())
+    return counts.withColumn("admitted_share", F.when(F.isnotnull("lookback_days"), share))
 
 
 def missed_updates(merged: DataFrame, refreshed: DataFrame) -> DataFrame:
@@ -92,5 +93,22 @@ def missed_updates(merged: DataFrame, refreshed: DataFrame) -> DataFrame:
     )
 
 
+def _with_newest_stored(raw: DataFrame, extracts: DataFrame) -> DataFrame:
+    """All delivered rows, each with the newest update time that staging holds when its run begins.
+
+    The newest update is always admitted and never replaced by an older one. So that time follows from
+    the earlier deliveries alone, without carrying out their runs.
+    """
+    deliveries = raw.unionByName(extracts, allowMissingColumns=True)
+    earlier_runs = Window.orderBy("extract_date").rowsBetween(Window.unboundedPreceding, -1)
+    runs = (
+        deliveries.groupBy("extract_date")
+        .agg(F.max("updated_at").alias("newest"))
+        .select("extract_date", F.max("newest").over(earlier_runs).alias("newest_stored"))
+    )
+    # One row per daily extract, so the calendar bounds both the window above and this broadcast.
+    return deliveries.join(F.broadcast(runs), "extract_date", "left")
+
+
 def _is_admitted(newest_stored: Column, lookback: timedelta) -> Column:
     return newest_stored.isNull() | (F.col("updated_at") > shifted(newest_stored, -lookback))

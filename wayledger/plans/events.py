@@ -20,6 +20,13 @@ def payload_promote(spark: SparkSession, data_dir: str, output_dir: str | None =
     return publish_table(promoted, f"{output_folder(spark, output_dir)}/stg_events")
 
 
+def payload_extract(
+    spark: SparkSession, data_dir: str, path: str = "price.amount", as_type: str = "money"
+) -> DataFrame:
+    """Any one payload field of each event, read as text, integer, money, boolean, day or instant."""
+    return payloads.promote_fields(Inputs(spark, data_dir).log(), {"value": (path, as_type)})
+
+
 def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payload fields and types that each event type really sends, and whether they are registered."""
     inputs = Inputs(spark, data_dir)
@@ -53,6 +60,11 @@ def user_pii_tokenize(spark: SparkSession, data_dir: str, salt: str = "example-s
     return privacy.pii_tokenize(users.select("user_id", "company_id", *privacy.PERSONAL_FIELDS), salt)
 
 
+def payload_pii_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The services and events that put personal fields into payloads, which should never hold any."""
+    return privacy.leak_sources(Inputs(spark, data_dir).log())
+
+
 def subject_erasure_rewrite(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Remove leaked personal fields of users who asked to be forgotten from the stored log."""
     inputs, log = Inputs(spark, data_dir), EventLog(spark, output_folder(spark, output_dir))

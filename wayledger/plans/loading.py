@@ -10,6 +10,7 @@ from wayledger.operators.joins import lookup
 from wayledger.plans.defaults import SCAN_FIRST_DAY, SCAN_LAST_DAY
 from wayledger.reservations.nightly import snapshot_table
 from wayledger.schemas import RAW_PAYMENTS
+from wayledger.sources.compaction import compact_days
 from wayledger.sources.csv_exports import PAYMENT_EXPORT, REJECTED_LINES, RESERVATION_EXPORT
 from wayledger.sources.event_feed import FeedIngest
 from wayledger.sources.event_log import REJECTED_EVENTS, EventLog, load_deliveries
@@ -65,11 +66,7 @@ def event_log_create(spark: SparkSession, data_dir: str, output_dir: str | None
 def event_log_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append the feed's good JSON lines to the log and quarantine the rest; returns every line's fate."""
     raw = RawLayer(spark, data_dir)
-    outputs = FeedIngest(spark, output_folder(spark, output_dir))
-    outputs.log.start_from(raw.read("bi_events"))
-    outputs.ingest(raw.read("event_feed"))
-
-    lines = outputs.stored_lines()
+    lines = _ingest_feed(raw, output_folder(spark, output_dir)).stored_lines()
     resent = raw.read("bi_events").join(lines, "event_id", "left_semi").select("event_id").distinct()
     marked = lookup(lines, resent.withColumn("is_resent", F.lit(True)), ["event_id"])
     return marked.select(
@@ -86,6 +83,11 @@ def event_log_ingest(spark: SparkSession, data_dir: str, output_dir: str | None
     )
 
 
+def event_log_compact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Bring the stored log up to date, then merge the small files that late events left in its days."""
+    return compact_days(_ingest_feed(RawLayer(spark, data_dir), output_folder(spark, output_dir)).log.table)
+
+
 def event_range_scan(
     spark: SparkSession,
     data_dir: str,
@@ -109,3 +111,10 @@ def raw_layer_export(
     """Export events, payments and snapshots to Parquet day folders, and verify each day's row count."""
     folder = f"{output_folder(spark, output_dir)}/export"
     return export_raw_layer(RawLayer(spark, data_dir), folder, first_day, last_day)
+
+
+def _ingest_feed(raw: RawLayer, folder: str) -> FeedIngest:
+    outputs = FeedIngest(raw.spark, folder)
+    outputs.log.start_from(raw.read("bi_events"))
+    outputs.ingest(raw.read("event_feed"))
+    return outputs

@@ -31,6 +31,11 @@ def event_traffic_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.daily_traffic(Inputs(spark, data_dir).log())
 
 
+def event_replay_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each replayed event: how late its replays came, and whether they really repeat it."""
+    return monitoring.replayed_events(Inputs(spark, data_dir).log())
+
+
 def feed_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days on which a service landed far more or fewer events than in the two weeks before."""
     return monitoring.volume_anomalies(Inputs(spark, data_dir).log())

@@ -6,8 +6,8 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from wayledger.events.reconcile import outstanding_pay_later
+from wayledger.payments import audits, retries
 from wayledger.payments import metrics as governed
-from wayledger.payments import retries
 from wayledger.payments.facts import RETRY_WINDOW, payment_level
 from wayledger.payments.staging import staged_after_extracts
 from wayledger.plans.defaults import REPORT_AS_OF
@@ -70,6 +70,16 @@ def payment_retry_chains(spark: SparkSession, data_dir: str, within: timedelta =
     return retries.retry_chains(_attempts(spark, data_dir), within)
 
 
+def repeated_charges(spark: SparkSession, data_dir: str, within: timedelta = RETRY_WINDOW) -> DataFrame:
+    """Likely double charges: a success soon after another of the same reservation and amount."""
+    return audits.repeated_charges(Inputs(spark, data_dir).payments(), within)
+
+
+def missed_back_fills(spark: SparkSession, data_dir: str, within: timedelta = audits.CALLBACK_WINDOW) -> DataFrame:
+    """Initiations that never got a payment id, telling abandoned ones from halves of a real payment."""
+    return audits.missed_back_fills(Inputs(spark, data_dir).staged_payments(), within)
+
+
 def pay_later_outstanding(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_AS_OF) -> DataFrame:
     """Approved or completed pay-later bookings that no payment has settled, so are not yet revenue."""
     inputs = Inputs(spark, data_dir)

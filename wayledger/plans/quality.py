@@ -13,6 +13,7 @@ from wayledger.payments.facts import fct_payments
 from wayledger.plans.defaults import REPORT_AS_OF
 from wayledger.plans.inputs import Inputs
 from wayledger.quality import findings, suites
+from wayledger.quality.log_suite import event_log_tests
 
 
 def source_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +34,13 @@ def fact_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return suites.fact_tests(fct_payments(inputs.staged_payments(), inputs.history())).drop("table_rows")
 
 
+def event_log_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tests of the event log: its envelope, its status chains and its payload contracts."""
+    inputs = Inputs(spark, data_dir)
+    report = event_log_tests(inputs.log(), inputs.read("allowed_transitions"), inputs.read("payload_registry"))
+    return report.drop("table_rows")
+
+
 def check_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated keys in the raw tables, and whether their rows agree or conflict."""
     inputs = Inputs(spark, data_dir)

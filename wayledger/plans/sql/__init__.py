@@ -17,8 +17,8 @@ def has_portable_sql(name: str) -> bool:
 def portable_sql(name: str) -> str:
     """One self-contained statement for the file `<name>.sql`."""
     text = (files(__name__) / f"{name}.sql").read_text(encoding="utf-8")
-    used = _USES.search(text)
+    used = [other for line in _USES.findall(text) for other in line.split(", ")]
     if not used:
         return text
-    definitions = ",\n".join(f"{other} AS (\n{portable_sql(other)})" for other in used[1].split(", "))
+    definitions = ",\n".join(f"{other} AS (\n{portable_sql(other)})" for other in used)
     return f"WITH {definitions}\nSELECT * FROM (\n{text})\n"

@@ -1,4 +1,5 @@
--- uses: stg_payments_full_refresh, stg_reservations_scd2, fct_payments_build, check_duplicate_keys, check_orphan_payments
+-- uses: stg_payments_full_refresh, stg_reservations_scd2, fct_payments_build
+-- uses: check_duplicate_keys, check_orphan_payments
 -- Each table's violations are keyed by "<test> <column_name>".
 WITH counts(table_name, table_rows, found) AS (
     SELECT 'raw_payments', count(*), MAP {

@@ -4,7 +4,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wayledger.payments.staging import LOOKBACK, missed_updates, staged_after_extracts, stg_payments
+from wayledger.payments.staging import LOOKBACK, lookback_needs, missed_updates, staged_after_extracts, stg_payments
 from wayledger.payments.warehouse import Warehouse
 from wayledger.reservations.history import stg_reservations
 from wayledger.sources.raw import RawLayer
@@ -61,3 +61,9 @@ def lookback_missed_updates(spark: SparkSession, data_dir: str, lookback: timede
     payments, extracts = raw.read("raw_payments"), raw.read("raw_payment_updates")
     refreshed = stg_payments(payments.unionByName(extracts.drop("extract_date")))
     return missed_updates(staged_after_extracts(payments, extracts, lookback), refreshed)
+
+
+def lookback_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of the extracts' rows that each length of lookback would admit, for choosing one."""
+    raw = RawLayer(spark, data_dir)
+    return lookback_needs(raw.read("raw_payments"), raw.read("raw_payment_updates"))

@@ -54,6 +54,7 @@ def merge_night(table: DayTable, night: str, snapshot: DataFrame) -> None:
         .withColumns({"valid_to": F.lit(None).cast(DATE), "is_current": F.lit(True)})
         .select(STATUS_HISTORY.names)
     )
+    opened = materialize(opened, "intervals")
     closes = F.col("is_current") & F.isnotnull("changed")
     continued = (
         stored.join(opened.select("reservation_id", F.lit(True).alias("changed")), "reservation_id", "left")
@@ -61,8 +62,9 @@ def merge_night(table: DayTable, night: str, snapshot: DataFrame) -> None:
         .withColumn("is_current", F.col("is_current") & ~closes)
         .drop("changed")
     )
-    merged = materialize(continued.unionByName(opened), "history")
+    merged = continued.unionByName(opened)
     broken = OneCurrent("reservation_id").violations(merged).first()
     if broken:
         raise BrokenHistory(f"Merging {night} would leave {broken.asDict()}")
-    table.rewrite_days(merged)
+    if not opened.isEmpty():
+        table.rewrite_days(merged)

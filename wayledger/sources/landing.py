@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -12,7 +12,7 @@ from wayledger.sources.raw import RAW_SCHEMAS, RawLayer
 from wayledger.sources.tables import Table
 
 # What a text file cannot hold inside a line: a line break, or a byte-order mark at the start.
-_UNWRITABLE = r"[\r\n]|\A﻿"
+_UNWRITABLE = r"[\r\n]|\A\uFEFF"
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -21,22 +21,21 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     A large export may come as a subfolder `file=<name>` of parts, and then goes by that name.
     """
     files = spark.read.option("recursiveFileLookup", True).text(folder)
-    # Spark escapes the name once for the folder and once more for the path's URI.
-    escaped = F.nullif(F.regexp_extract("_metadata.file_path", "/file=([^/]*)/[^/]*$", 1), F.lit(""))
-    export_name = F.url_decode(F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%252B"))))
-    file_name = F.coalesce(export_name, "_metadata.file_name")
+    path = _unescaped(F.col("_metadata.file_path"))
+    subfolder = F.substring_index(F.substring_index(path, "/", -2), "/", 1)
+    export_name = F.when(subfolder.startswith("file="), _unescaped(F.substring_index(subfolder, "=", -1)))
+    file_name = F.coalesce(export_name, F.substring_index(path, "/", -1))
     return files.select(file_name.alias("file_name"), F.col("value").alias("raw_line"))
 
 
 def restore_files(lines: DataFrame, folder: str) -> DataFrame:
-    """Write archived (file_name, line_no, raw_line) rows back out as text files, and read the folder.
+    """Write archived (file_name, line_no, raw_line) rows to a new folder of text files, and read it.
 
     Lines that would not come back from a file as they are bypass it.
     """
     is_writable = ~F.col("raw_line").rlike(_UNWRITABLE) & (F.col("file_name") != "")
     in_order = lines.where(is_writable).sortWithinPartitions("file_name", "line_no")
-    files = in_order.select(F.col("file_name").alias("file"), "raw_line")
-    files.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("file").text(folder)
+    in_order.select(F.col("file_name").alias("file"), "raw_line").write.partitionBy("file").text(folder)
     bypassing = lines.where(~is_writable).select("file_name", "raw_line")
     return read_lines(lines.sparkSession, folder).unionByName(bypassing)
 
@@ -62,3 +61,8 @@ def replay_table(
             writer.mode("overwrite").parquet(landing_folder)
         rows, folder = landing.read(), landing_folder
     return watch_folder(raw.spark, folder, schema, max(1, len(rows.inputFiles()) // batches))
+
+
+def _unescaped(text: Column) -> Column:
+    """Undo percent escapes. Unlike in a URL's query, a plus sign stands for itself."""
+    return F.when(text.contains("%"), F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))).otherwise(text)

@@ -50,12 +50,14 @@ class SharedPath:
         self.write_text("")
 
     @contextmanager
-    def new_working_folder(self, marker: str) -> Iterator[SharedPath]:
+    def new_working_folder(self, marker: str | None = None) -> Iterator[SharedPath]:
         """A new subfolder that is removed if the block succeeds, and left for recovery if it does not.
 
-        The file `marker` goes first, so that a half-removed folder never passes for a whole one.
+        This is the only place where the package deletes anything itself. The file `marker` goes first,
+        so that a half-removed folder never passes for a whole one.
         """
         folder = self / uuid.uuid4().hex
         yield folder
-        self._files.delete((folder / marker)._path, False)
+        if marker:
+            self._files.delete((folder / marker)._path, False)
         self._files.delete(folder._path, True)

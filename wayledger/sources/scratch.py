@@ -2,13 +2,19 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wayledger.session import is_local
+from wayledger.sources.paths import SharedPath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SHORT_LIVED_FOLDER: ContextVar[str | None] = ContextVar("short_lived_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints. Only a local session may go without one."""
@@ -23,9 +29,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new path, grouped by application so that a finished application's leftovers are easy to expire."""
-    application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark).rstrip('/')}/wayledger/{application}/{label}-{uuid.uuid4().hex}"
+    """A new path in the working space."""
+    return f"{_SHORT_LIVED_FOLDER.get() or _application_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Discard what the block materializes when it ends. For steps that repeat, such as micro-batches."""
+    with SharedPath(spark, _application_folder(spark)).new_working_folder() as folder:
+        outer = _SHORT_LIVED_FOLDER.set(str(folder))
+        try:
+            yield
+        finally:
+            _SHORT_LIVED_FOLDER.reset(outer)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -42,3 +58,8 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     """Where a job stores its tables: the folder that the caller chose, or a new one for a trial run."""
     return output_dir or scratch_folder(spark, "output")
+
+
+def _application_folder(spark: SparkSession) -> str:
+    """Lazy results read from here until the application ends; after that the folder can expire."""
+    return f"{shared_folder(spark).rstrip('/')}/wayledger/{spark.sparkContext.applicationId}"

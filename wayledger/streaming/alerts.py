@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wayledger.events.chains import chain_gaps
-from wayledger.events.deliveries import ENTITY, EVENT_ORDER, lifecycle_filter
+from wayledger.events.deliveries import ARRIVAL, ENTITY, EVENT_ORDER, lifecycle_filter
 from wayledger.events.stays import APPROVAL_TARGET, approval_requests
 from wayledger.functions.times import shifted
 from wayledger.functions.values import differs
@@ -29,16 +29,7 @@ OUT_OF_ORDER_WAIT = timedelta(hours=1)
 class AlertStream(StreamJob):
     """Runs the rule in `findings`, which yields at most one finding per event, with `details` as columns."""
 
-    reads = (
-        "received_at",
-        "loaded_at",
-        *ENTITY,
-        *EVENT_ORDER,
-        "event_name",
-        "previous_status",
-        "new_status",
-        "environment",
-    )
+    reads = (*ARRIVAL, *ENTITY, *EVENT_ORDER, "event_name", "previous_status", "new_status", "environment")
     details: StructType
 
     def __init__(self, spark: SparkSession, folder: str):

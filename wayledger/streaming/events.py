@@ -10,8 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayledger.events.deliveries import (
+    ARRIVAL,
+    CONTENT,
     ENTITY,
     EVENT_ORDER,
+    content_hash,
     event_dedup,
     is_named,
     lifecycle_filter,
@@ -32,9 +35,6 @@ from wayledger.streaming.job import BatchLog, StreamJob
 
 CHARGE_HORIZON = timedelta(days=7)
 
-_ARRIVAL = ("received_at", "loaded_at")
-_CONTENT = subset(EVENTS, *(name for name in EVENTS.names if name not in _ARRIVAL))
-
 
 class FeedIngestStream(StreamJob):
     """Validates landing JSON lines and stores each exactly once, in the event log or in the quarantine."""
@@ -59,22 +59,22 @@ class EventDedupStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.events = event_table(spark, f"{folder}/events", _CONTENT)
+        self.events = event_table(spark, f"{folder}/events", subset(EVENTS, *CONTENT))
         self.receipts = BatchLog(
-            spark, f"{folder}/receipts", schema_of(subset(EVENTS, "event_id", *_ARRIVAL), content_hash=LONG)
+            spark, f"{folder}/receipts", schema_of(subset(EVENTS, "event_id", *ARRIVAL), content_hash=LONG)
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # The hash skips nulls, so their places are hashed as well.
-        content_hash = F.xxhash64(*_CONTENT.names, *map(F.isnull, _CONTENT.names))
         receipts = event_dedup(self.receipts.before(batch_id).join(batch, "event_id", "left_semi"))
-        known = receipts.select("event_id", F.struct(*_ARRIVAL).alias("known_arrival"), F.col("content_hash").alias("known_hash"))
+        known = receipts.select(
+            "event_id", F.struct(*ARRIVAL).alias("known_arrival"), F.col("content_hash").alias("known_hash")
+        )
         is_new = F.isnull("known_hash")
         earliest = materialize(
             event_dedup(batch)
-            .withColumn("content_hash", content_hash)
+            .withColumn("content_hash", content_hash())
             .join(known, "event_id", "left")
-            .where(is_new | (F.struct(*_ARRIVAL) < F.col("known_arrival"))),
+            .where(is_new | (F.struct(*ARRIVAL) < F.col("known_arrival"))),
             "earliest",
         )
 

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from wayledger.operators.latest import last_per_key
 from wayledger.schemas import LONG, schema_of
+from wayledger.sources.scratch import short_lived_scratch
 from wayledger.sources.tables import Table
 
 
@@ -37,7 +38,13 @@ class StreamJob(ABC):
         """What the job has published so far."""
 
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
-        writer = self.transform(stream).writeStream.outputMode(self.output_mode).foreachBatch(self.write_batch)
+        """Run in the background; `trigger` is passed on to Spark, as in `processingTime="5 minutes"`."""
+
+        def run_batch(batch: DataFrame, batch_id: int) -> None:
+            with short_lived_scratch(self.spark):
+                self.write_batch(batch, batch_id)
+
+        writer = self.transform(stream).writeStream.outputMode(self.output_mode).foreachBatch(run_batch)
         if trigger:
             writer = writer.trigger(**trigger)
         return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wayledger.operators.joins import lookup
 from wayledger.payments.facts import payment_key, payment_level
 from wayledger.payments.metrics import MEASURES, METRICS, measures, metric
 from wayledger.payments.staging import staging_table, stg_payments, upsert_of_changes
-from wayledger.operators.joins import lookup
 from wayledger.schemas import DATE, DOUBLE, LONG, MONEY, RAW_PAYMENTS, schema_of
 from wayledger.sources.scratch import materialize
 from wayledger.sources.tables import Table
@@ -14,6 +14,7 @@ from wayledger.sources.upsert import Upsert
 from wayledger.streaming.job import BatchLog, StreamJob
 
 _DAILY_TOTALS = schema_of(initiated_date=DATE, total_revenue=MONEY, payment_count=LONG, failed_payment_count=LONG)
+_DAILY_METRICS = schema_of(_DAILY_TOTALS, avg_payment_value=DOUBLE, failed_payment_rate=DOUBLE)
 
 
 class PaymentUpsertStream(StreamJob):
@@ -48,9 +49,7 @@ class DailyMetricsStream(PaymentUpsertStream):
         super().__init__(spark, folder)
         # `revenue_amounts` counts the amounts in the revenue, which tells a sum of 0 from no sum at all.
         self.ledger = BatchLog(spark, f"{folder}/ledger", schema_of(_DAILY_TOTALS, revenue_amounts=LONG))
-        self.metrics = Table(
-            spark, f"{folder}/daily_metrics", schema_of(_DAILY_TOTALS, avg_payment_value=DOUBLE, failed_payment_rate=DOUBLE)
-        )
+        self.metrics = Table(spark, f"{folder}/daily_metrics", _DAILY_METRICS)
 
     def seed(self, payments: DataFrame) -> None:
         super().seed(payments)
