@@ -92,7 +92,7 @@ def test_flag_and_count_equal_brute_force_on_a_busy_reservation(spark):
     rows = [
         interaction(
             str(n),
-            reservation_id=draw.choice(["busy", f"r{n % 25}", f"r{n % 25}"]),
+            reservation_id=draw.choice(["busy", "busy", None, *[f"r{n % 25}"] * 3]),
             status=draw.choice(["failed", "succeeded"]),
             created_at=at(hours=6 * draw.randrange(24)),
             updated_at=at(hours=6 * draw.randrange(24)),
@@ -102,6 +102,7 @@ def test_flag_and_count_equal_brute_force_on_a_busy_reservation(spark):
     expected = {
         row["id"]: sum(
             other is not row
+            and row["reservation_id"] is not None
             and (other["reservation_id"], other["status"]) == (row["reservation_id"], "failed")
             and 0 < (row["created_at"] - other["updated_at"]).total_seconds() <= 86_400
             for other in rows

@@ -19,7 +19,8 @@ def prior_failure_counts(payments: DataFrame, within: timedelta = RETRY_WINDOW)
     """For each payment, how many others on its reservation failed up to `within` before it started."""
     started_at, resolved_at = F.col("initiated_at"), F.col("resolved_at")
     # Bad clocks can date a payment's own failure before its start.
-    counts_itself = is_failed() & (resolved_at >= shifted(started_at, -within)) & (resolved_at < started_at)
+    is_in_own_window = (resolved_at >= shifted(started_at, -within)) & (resolved_at < started_at)
+    counts_itself = is_failed() & F.isnotnull("reservation_id") & is_in_own_window
     starts = payments.select(
         "payment_key", "reservation_id", "initiated_at", F.when(counts_itself, 1).otherwise(0).alias("own")
     )
