@@ -4,7 +4,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tests.rows import at, frame, values
+from tests.rows import at, day, frame, values
 from wayledger.functions import json_values as js
 from wayledger.functions import parsing, times
 from wayledger.functions.money import money_change, to_money
@@ -85,6 +85,12 @@ def test_days_and_buckets_round_down_also_before_the_epoch(check):
     check(lambda instant: times.time_bucket(instant, timedelta(hours=1)), {last_instant: -1}, "timestamp")
 
 
+def test_a_range_of_days_includes_both_ends_and_may_be_open(check):
+    cases = {at(microseconds=-1): False, at(): True, at(days=2, microseconds=-1): True, at(days=2): False}
+    check(lambda instant: times.is_within_days(instant, day(0), day(1)), cases, "timestamp")
+    check(lambda instant: times.is_within_days(instant, day(0), None), cases | {at(days=2): True}, "timestamp")
+
+
 def test_a_day_has_24_hours_when_clocks_change(check):
     check(lambda instant: times.shifted(instant, timedelta(days=2)), {at(): at(hours=48)}, "timestamp")
 

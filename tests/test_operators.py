@@ -14,7 +14,13 @@ from tests.rows import at, bag, by_key, day, frame, values
 from wayledger.operators import ordered
 from wayledger.operators.calendars import fill_quiet_days
 from wayledger.operators.graphs import connected_components, follow_parents
-from wayledger.operators.joins import count_in_trailing_window, join_earliest_after, join_latest_before, lookup
+from wayledger.operators.joins import (
+    count_in_trailing_window,
+    join_earliest_after,
+    join_latest_before,
+    lookup,
+    prefilter,
+)
 from wayledger.operators.latest import first_per_key, last_per_key
 from wayledger.operators.percentiles import exact_percentiles
 from wayledger.operators.reconcile import state_reconcile
@@ -98,6 +104,13 @@ def test_lookup_keeps_every_row_and_matches_no_null(spark):
     assert bag(lookup(rows, table, ["key"])) == {(1, "a", "yes"): 2, (2, None, None): 1, (3, "b", None): 1}
 
 
+@pytest.mark.parametrize(("words", "most_passed"), [(1, 10_000), (1024, 550)])
+def test_a_prefilter_of_any_size_passes_every_wanted_row(spark, words, most_passed):
+    passed = values(prefilter(spark.range(10_000), spark.range(0, 10_000, 25), ["id"], words))
+    assert set(range(0, 10_000, 25)) <= set(passed)
+    assert len(set(passed)) == len(passed) <= most_passed
+
+
 @pytest.mark.usefixtures("any_slicing")
 def test_exact_percentiles_equal_numpy(spark):
     draw = random.Random(6)

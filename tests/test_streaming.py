@@ -4,6 +4,8 @@ import json
 from datetime import timedelta
 from decimal import Decimal
 
+import pytest
+
 from tests.rows import at, bag, by_key, data_files, day, event, frame, interaction, interactions, values
 from tests.stops import stopped_after, stopped_while_swapping_days
 from wayledger.schemas import EVENT_FEED, EVENTS, RAW_PAYMENTS
@@ -19,7 +21,7 @@ class Feeder:
         self.job, self.schema, self.landing = job, schema, f"{job.folder}/landing"
 
     def stream(self):
-        return watch_folder(self.job.spark, self.landing, self.schema, files_per_batch=1)
+        return watch_folder(self.job.spark, self.landing, self.schema)
 
     def deliver(self, *rows):
         frame(self.job.spark, self.schema, rows).coalesce(1).write.mode("append").parquet(self.landing)
@@ -41,8 +43,10 @@ def tick(**offset) -> dict:
     return event(f"tick {offset}", ">initialized", entity_id=f"tick {offset}", occurred_at=at(**offset))
 
 
-def test_a_replay_has_several_batches_and_every_row(spark, messy_dir, folder):
-    raw, sizes = RawLayer(spark, messy_dir), []
+@pytest.mark.parametrize("files", [1, 9])
+def test_a_replay_has_several_batches_and_every_row(spark, messy_dir, folder, files):
+    raw, sizes = RawLayer(spark, folder), []
+    RawLayer(spark, messy_dir).read("bi_events").repartition(files).write.parquet(raw.path("bi_events"))
     writer = replay_table(raw, "bi_events", f"{folder}/landing").writeStream.trigger(availableNow=True)
     writer = writer.foreachBatch(lambda batch, _: sizes.append(batch.count()))
     writer.option("checkpointLocation", f"{folder}/checkpoint").start().awaitTermination()

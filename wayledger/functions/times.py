@@ -1,6 +1,6 @@
 """Calendar and duration arithmetic in UTC, done on epoch numbers so that no time zone can interfere."""
 
-from datetime import timedelta
+from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,6 +25,14 @@ def utc_midnight(day: Column | str) -> Column:
     return F.timestamp_seconds(F.unix_date(day).cast("long") * _SECONDS_PER_DAY)
 
 
+def is_within_days(instant: Column | str, first_day: date | None, last_day: date | None) -> Column:
+    """Whether `instant` lies in a range of UTC days, as plain comparisons that a scan can skip files by."""
+    instant = F.col(instant) if isinstance(instant, str) else instant
+    from_start = instant >= datetime.combine(first_day, time.min, UTC) if first_day else F.lit(True)
+    until_end = instant <= datetime.combine(last_day, time.max, UTC) if last_day else F.lit(True)
+    return from_start & until_end
+
+
 def utc_day_fraction(instant: Column | str) -> Column:
     """How much of its UTC day had passed at `instant`, from 0 up to 1."""
     return F.pmod(F.unix_seconds(instant), F.lit(_SECONDS_PER_DAY)) / _SECONDS_PER_DAY

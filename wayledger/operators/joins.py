@@ -23,6 +23,20 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "le
     return joined.select(*rows.columns, *(name for name in joined.columns if name not in rows.columns))
 
 
+def prefilter(rows: DataFrame, wanted: DataFrame, key: Sequence[str], words: int = 2**21) -> DataFrame:
+    """All rows whose key is in `wanted` and a few others, found without shuffling `rows`.
+
+    The wanted keys are hashed into a bitmap of at most `words` 64-bit words, which is broadcast. However
+    many keys there are, it grows no larger; it only lets more of the other rows through.
+    """
+    digest = F.xxhash64(*key)
+    word = F.pmod(F.shiftright(digest, 6), F.lit(words))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(digest, F.lit(64)).cast("int"))
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+
+
 def join_latest_before(
     rows: DataFrame, candidates: DataFrame, key: str, at: str, candidate_at: str, inclusive: bool = False
 ) -> DataFrame:

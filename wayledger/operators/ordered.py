@@ -17,7 +17,7 @@ from pyspark.sql.types import ArrayType
 # Groups with fewer rows than this setting are left whole.
 SLICE_ROWS_SETTING = "spark.wayledger.sliceRows"
 DEFAULT_SLICE_ROWS = 100_000
-# Slices grow with the input so that there are never more cuts than this.
+# Slices grow with the input so as to need about half this many cuts. Leaving one out only merges two slices.
 MAX_CUTS = 16_384
 
 _SAMPLES_PER_SLICE = 16
@@ -27,7 +27,11 @@ _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone"
 
 @dataclass(frozen=True)
 class Scan:
-    """A calculation over the other rows of a group that can be done slice by slice."""
+    """A calculation over the other rows of a group that can be done slice by slice.
+
+    `over` computes it from a value and a window. `summarize` reduces a slice's values, given their
+    positions, to the one that other slices need. `combine` joins the results from within and beyond a slice.
+    """
 
     value: Column
     over: Callable[[Column, WindowSpec], Column]
@@ -126,6 +130,7 @@ def _slice_number(positions: DataFrame, key: list[str], order: list[str]) -> Col
         positions.sample(samples_per_slice / slice_rows, seed=0)
         .withColumn("_rank", F.row_number().over(Window.partitionBy(key).orderBy(order)))
         .where(F.col("_rank") % samples_per_slice == 0)
+        .limit(MAX_CUTS)
         .agg(
             F.count("*").alias("size"),
             F.collect_set(group).alias("groups"),

@@ -1,5 +1,7 @@
 """Jobs on single events: replays, payloads, the entities they concern and the personal data they leak."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wayledger.events import deliveries, links, payloads, privacy
@@ -9,9 +11,11 @@ from wayledger.sources.scratch import output_folder
 from wayledger.sources.tables import publish_table
 
 
-def event_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_dedup(
+    spark: SparkSession, data_dir: str, first_day: date | None = None, last_day: date | None = None
+) -> DataFrame:
     """Each event once, as it was first delivered."""
-    return deliveries.event_dedup(Inputs(spark, data_dir).log())
+    return deliveries.event_dedup(Inputs(spark, data_dir).log(first_day, last_day))
 
 
 def payload_promote(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,7 +1,10 @@
 """The raw and derived tables that several jobs start from, as lazy DataFrames."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 
+from wayledger.functions.times import is_within_days
 from wayledger.payments.facts import company_enrich, payment_level
 from wayledger.payments.staging import stg_payments
 from wayledger.reservations.history import stg_reservations
@@ -11,8 +14,9 @@ from wayledger.sources.raw import RawLayer
 
 
 class Inputs(RawLayer):
-    def log(self) -> DataFrame:
-        return self.read("bi_events")
+    def log(self, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
+        """All deliveries, or those of the events that occurred within a range of UTC days."""
+        return self.read("bi_events").where(is_within_days("occurred_at", first_day, last_day))
 
     def snapshots(self) -> DataFrame:
         return self.read("raw_reservations")

@@ -1,14 +1,22 @@
 """Jobs on travelers' journeys from search to payment."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wayledger.events import journeys
 from wayledger.plans.inputs import Inputs
 
 
-def journey_timeline(spark: SparkSession, data_dir: str, correlation_id: str | None = None) -> DataFrame:
+def journey_timeline(
+    spark: SparkSession,
+    data_dir: str,
+    correlation_id: str | None = None,
+    first_day: date | None = None,
+    last_day: date | None = None,
+) -> DataFrame:
     """The steps of every journey, or of one, in order and across services."""
-    return journeys.journey_timeline(Inputs(spark, data_dir).log(), correlation_id)
+    return journeys.journey_timeline(Inputs(spark, data_dir).log(first_day, last_day), correlation_id)
 
 
 def journey_summary(spark: SparkSession, data_dir: str) -> DataFrame:

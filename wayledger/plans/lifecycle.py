@@ -1,6 +1,6 @@
 """Jobs on booking and payment lifecycles in the event log: state, history, order, gaps and repair."""
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,9 +15,12 @@ from wayledger.sources.scratch import output_folder
 from wayledger.sources.tables import publish_table
 
 
-def entity_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def entity_current_state(
+    spark: SparkSession, data_dir: str, first_day: date | None = None, last_day: date | None = None
+) -> DataFrame:
     """The status that each booking and payment is in, and since when."""
-    return state.current_state(Inputs(spark, data_dir).log()).drop("last_event_id", "last_sequence_number")
+    log = Inputs(spark, data_dir).log(first_day, last_day)
+    return state.current_state(log).drop("last_event_id", "last_sequence_number")
 
 
 def current_state_incremental_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -70,9 +73,11 @@ def clock_skew_event_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_by_status_links(Inputs(spark, data_dir).log())
 
 
-def status_chain_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def status_chain_gaps(
+    spark: SparkSession, data_dir: str, first_day: date | None = None, last_day: date | None = None
+) -> DataFrame:
     """Where lifecycle events were lost: transitions from another status than the one last logged."""
-    return chains.chain_gaps(Inputs(spark, data_dir).log())
+    return chains.chain_gaps(Inputs(spark, data_dir).log(first_day, last_day))
 
 
 def missing_transition_inference(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wayledger.functions.times import utc_day
+from wayledger.functions.times import is_within_days, utc_day
 from wayledger.schemas import DATE
 from wayledger.sources.raw import RawLayer
 from wayledger.sources.tables import DayTable, distinct_days, publish_table
@@ -26,9 +26,11 @@ def raw_export(
 
     Rows without a date form a day of their own, which only an unbounded export covers.
     """
-    day = F.col(dated_by) if rows.schema[dated_by].dataType == DATE else utc_day(dated_by)
     in_range = _between(F.col("export_date"), first_day, last_day)
-    source = rows.withColumn("export_date", day).where(in_range)
+    if rows.schema[dated_by].dataType == DATE:
+        source = rows.withColumn("export_date", F.col(dated_by)).where(in_range)
+    else:
+        source = rows.withColumn("export_date", utc_day(dated_by)).where(is_within_days(dated_by, first_day, last_day))
     export = DayTable(rows.sparkSession, path, source.schema, "export_date")
     earlier_days = distinct_days(export.read().where(in_range), "export_date") if export.folder.exists() else ()
     export.replace_days(source, earlier_days)

@@ -13,6 +13,8 @@ from wayledger.sources.tables import Table
 
 # What a text file cannot hold inside a line: a line break, or a byte-order mark at the start.
 _UNWRITABLE = r"[\r\n]|\A\uFEFF"
+# Files never add up to exactly a batch; without some slack, the remainders would make one more.
+_BATCH_SLACK = 1.2
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,27 +42,28 @@ def restore_files(lines: DataFrame, folder: str) -> DataFrame:
     return read_lines(lines.sparkSession, folder).unionByName(bypassing)
 
 
-def watch_folder(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int) -> DataFrame:
+def watch_folder(spark: SparkSession, folder: str, schema: StructType, bytes_per_batch: int | None = None) -> DataFrame:
     """A stream of the Parquet files that land in `folder`, oldest first."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    reader = spark.readStream.schema(schema)
+    return (reader.option("maxBytesPerTrigger", bytes_per_batch) if bytes_per_batch else reader).parquet(folder)
 
 
 def replay_table(
     raw: RawLayer, name: str, landing_folder: str, columns: Sequence[str] = (), batches: int = 3
 ) -> DataFrame:
-    """Stream a raw table, or some of its `columns`, in at least `batches` batches if it has the rows.
+    """Stream a raw table, or some of its `columns`, in about as many `batches`.
 
     A table of many files is streamed where it lies. One of too few is split into `landing_folder` once.
     """
     schema = subset(RAW_SCHEMAS[name], *columns) if columns else RAW_SCHEMAS[name]
-    rows, folder = raw.read(name).select(schema.names), raw.path(name)
-    if len(rows.inputFiles()) < max(batches, 2):
-        landing = Table(raw.spark, landing_folder, schema)
-        if not landing.is_built():
-            writer = rows.write.option("maxRecordsPerFile", ceil(rows.count() / batches))
-            writer.mode("overwrite").parquet(landing_folder)
-        rows, folder = landing.read(), landing_folder
-    return watch_folder(raw.spark, folder, schema, max(1, len(rows.inputFiles()) // batches))
+    source = Table(raw.spark, raw.path(name), schema)
+    rows = source.read()
+    if len(rows.inputFiles()) <= batches:
+        source = Table(raw.spark, landing_folder, schema)
+        if not source.is_built():
+            source.replace(rows, rows_per_file=ceil(rows.count() / batches))
+    bytes_per_batch = ceil(_BATCH_SLACK * source.folder.total_bytes() / batches)
+    return watch_folder(raw.spark, str(source.folder), schema, bytes_per_batch)
 
 
 def _unescaped(text: Column) -> Column:

@@ -27,6 +27,9 @@ class SharedPath:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def total_bytes(self) -> int:
+        return self._files.getContentSummary(self._path).getLength() if self.exists() else 0
+
     def child_names(self) -> list[str]:
         if not self.exists():
             return []

@@ -12,12 +12,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wayledger.functions.times import utc_day
+from wayledger.operators.joins import lookup, prefilter
 from wayledger.schemas import DATE, schema_of
 from wayledger.sources.paths import SharedPath
 
 # A day as it names a folder, yyyy-MM-dd; None stands for the rows that have no day.
 Day = str | None
 
+PREFILTER_BYTES_SETTING = "spark.wayledger.prefilterBytes"
+DEFAULT_PREFILTER_BYTES = 256 * 1024 * 1024
+
 _NULL_DAY_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _STAGED = "_STAGED"
 _PUBLISHED = "_PUBLISHED"
@@ -59,8 +63,19 @@ class Table:
             return self._no_rows()
         return self.spark.read.schema(self.schema).parquet(str(self.folder))
 
-    def replace(self, rows: DataFrame) -> None:
-        self._write(rows, "overwrite", {"partitionOverwriteMode": "static"})
+    def matching(self, stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Those of the `stored` rows, read from this table, whose key occurs in `batch`.
+
+        A large table is prefiltered, so that a batch too big to broadcast does not make Spark shuffle it all.
+        """
+        threshold = int(self.spark.conf.get(PREFILTER_BYTES_SETTING, str(DEFAULT_PREFILTER_BYTES)))
+        if self.folder.total_bytes() > threshold:
+            stored = prefilter(stored, batch, key)
+        return lookup(stored, batch.select(*key), key, "left_semi")
+
+    def replace(self, rows: DataFrame, rows_per_file: int | None = None) -> None:
+        file_size = {"maxRecordsPerFile": str(rows_per_file)} if rows_per_file else {}
+        self._write(rows, "overwrite", {"partitionOverwriteMode": "static", **file_size})
 
     def append(self, rows: DataFrame) -> None:
         # Under Hadoop's default attempt id, this job would also commit the files a killed one left.
@@ -126,11 +141,6 @@ class DayTable(Table):
         """A filter that prunes the scan to the folders of `days`."""
         return F.coalesce(F.col(self.day_column).cast("string"), F.lit("")).isin([day or "" for day in days])
 
-    def stored_days(self) -> list[Day]:
-        prefix = f"{self.day_column}="
-        names = [name.removeprefix(prefix) for name in self.folder.child_names() if name.startswith(prefix)]
-        return [None if name == _NULL_DAY_FOLDER else name for name in names]
-
     def replace_days(self, rows: DataFrame, days: Collection[Day] = ()) -> None:
         """Replace the days of `rows`, which come from another table; those of `days` without rows end empty."""
         self._write(rows, "overwrite", {"partitionOverwriteMode": "dynamic"})

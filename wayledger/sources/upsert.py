@@ -24,9 +24,7 @@ class Upsert:
         self.stored = table.read_for_rewrite()
 
         columns = self.stored.columns
-        # The semi join lets Spark broadcast a small batch, which it cannot for the outer join's left side.
-        matches = self.stored.join(rows.select(self.key), self.key, "left_semi")
-        matches = matches.select(*self.key, F.struct(*columns).alias("replaced"))
+        matches = table.matching(self.stored, rows, key).select(*key, F.struct(*columns).alias("replaced"))
         replaces = F.struct(*columns) != F.col("replaced")
         if version:
             replaces &= F.struct(*version) >= F.struct(*(f"replaced.{name}" for name in version))

@@ -56,7 +56,7 @@ class AlertStream(StreamJob):
         self.history.batch(batch_id).replace(self._new_originals(batch, batch_id))
 
         touched = self.history.batch(batch_id).read().select("filed_under").distinct()
-        histories = lookup(self.history.read(), touched, ["filed_under"], "left_semi")
+        histories = self.history.table.matching(self.history.read(), touched, ["filed_under"])
         entities = touched.select("filed_under.*")
         standing = self._standing(self.alerts.before(batch_id))
         found = lookup(self.findings(histories), entities, ENTITY, "left_semi").select(self._finding.names)
@@ -79,7 +79,8 @@ class AlertStream(StreamJob):
         One that displaces a delivery for another entity is filed under that entity too, so that the
         event leaves its history.
         """
-        known = self.history.before(batch_id).join(batch, "event_id", "left_semi")
+        event_ids = batch.select("event_id").distinct()
+        known = self.history.table.matching(self.history.before(batch_id), event_ids, ["event_id"])
         contenders = known.unionByName(batch, allowMissingColumns=True)
         delivery, is_known = F.struct(*self.reads), F.isnotnull("filed_under")
         events = contenders.groupBy("event_id").agg(

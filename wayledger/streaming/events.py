@@ -65,14 +65,14 @@ class EventDedupStream(StreamJob):
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        receipts = event_dedup(self.receipts.before(batch_id).join(batch, "event_id", "left_semi"))
+        arrived = event_dedup(batch)
+        receipts = event_dedup(self.receipts.table.matching(self.receipts.before(batch_id), arrived, ["event_id"]))
         known = receipts.select(
             "event_id", F.struct(*ARRIVAL).alias("known_arrival"), F.col("content_hash").alias("known_hash")
         )
         is_new = F.isnull("known_hash")
         earliest = materialize(
-            event_dedup(batch)
-            .withColumn("content_hash", content_hash())
+            arrived.withColumn("content_hash", content_hash())
             .join(known, "event_id", "left")
             .where(is_new | (F.struct(*ARRIVAL) < F.col("known_arrival"))),
             "earliest",
@@ -175,10 +175,10 @@ class ChargeLinkStream(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         names = self._SIDES.names
-        earlier = self.sides.before(batch_id).select(names)
         arrived = materialize(batch.dropna().distinct(), "sides")
-        replayed = earlier.join(arrived, names, "left_semi")
-        self.sides.batch(batch_id).replace(arrived.join(replayed, names, "left_anti"))
+        reservations = arrived.select("reservation_id").distinct()
+        earlier = self.sides.table.matching(self.sides.before(batch_id).select(names), reservations, ["reservation_id"])
+        self.sides.batch(batch_id).replace(arrived.join(earlier, names, "left_anti"))
 
         new = self.sides.batch(batch_id).read()
         matches = self._match(new, earlier.unionByName(new)).unionByName(self._match(earlier, new))

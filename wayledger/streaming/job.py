@@ -64,19 +64,19 @@ class BatchLog:
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self._schema = schema
-        self._table = Table(spark, path, schema_of(schema, batch_id=LONG))
+        self.table = Table(spark, path, schema_of(schema, batch_id=LONG))
 
     def batch(self, batch_id: int) -> Table:
-        return Table(self._table.spark, f"{self._table.folder}/batch_id={batch_id}", self._schema)
+        return Table(self.table.spark, f"{self.table.folder}/batch_id={batch_id}", self._schema)
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self.table.read()
 
     def before(self, batch_id: int) -> DataFrame:
         return self.read().where(F.col("batch_id") < batch_id)
 
     def last_batch_id(self) -> int | None:
-        return max((int(name.removeprefix("batch_id=")) for name in self._table.folder.child_names()), default=None)
+        return max((int(name.removeprefix("batch_id=")) for name in self.table.folder.child_names()), default=None)
 
     def latest(self, key: Sequence[str]) -> DataFrame:
         """The last row that any batch wrote for each key."""

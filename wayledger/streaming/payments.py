@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayledger.operators.joins import lookup
 from wayledger.payments.facts import payment_key, payment_level
 from wayledger.payments.metrics import MEASURES, METRICS, measures, metric
 from wayledger.payments.staging import staging_table, stg_payments, upsert_of_changes
@@ -89,7 +88,7 @@ def _daily_sums(contributions: DataFrame) -> DataFrame:
 def _difference(upsert: Upsert) -> DataFrame:
     """What an upsert adds to each day. A back-filled row leaves one payment and joins another."""
     keys = upsert.changes.select(payment_key()).union(upsert.changes.select("replaced.*").select(payment_key()))
-    touched = lookup(upsert.stored.select("*", payment_key()), keys.distinct(), ["payment_key"], "left_semi")
+    touched = upsert.table.matching(upsert.stored.select("*", payment_key()), keys.distinct(), ["payment_key"])
     before = materialize(touched.drop("payment_key"), "touched")
     reversals = _contributions(before).withColumns({c: -F.col(c) for c in (*MEASURES, "revenue_amounts")})
     return _daily_sums(_contributions(upsert.applied_to(before)).unionByName(reversals))
