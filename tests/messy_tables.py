@@ -19,8 +19,8 @@ from wayledger.sources.raw import RAW_SCHEMAS
 IDS = ["hot", "hot", "hot", "a", "A", "b ", "", "7", "p10", "p9", "～", "\U0001f600"]
 BOOKING_STATUSES = ["initialized", "requested", "requested", "approved", "completed", "cancelled", "pending"]
 PAYMENT_STATUSES = ["initiated", "processing", "processing", "failed", "failed", "succeeded", "refunded"]
-EVENT_NAMES = ["search_result_clicked", *FUNNEL_STEPS.values()]
-AMOUNTS = [0.0, -3.5, 19.99, 0.1 + 0.2, 1.0000000005, 120.0, 120.01, 1e30, float("nan"), float("-inf")]
+EVENT_NAMES = ["search_result_clicked", *FUNNEL_STEPS.values(), "booking_initialized"]
+AMOUNTS = [0.0, -3.5, 19.99, 0.1 + 0.2, 1.0000000005, *[120.0] * 8, 120.01, 1e30, float("nan"), float("-inf")]
 BROKEN_PAYLOADS = ["", "null", "[]", '"text"', '{"hotel_id":', '{"amount_usd":1} trailing', "{}{}", "1,2"]
 MEMBER_VALUES = {
     "reservation_id": [*IDS, 7, None, ["hot"]],
@@ -61,7 +61,8 @@ def write_empty_tables(folder: Path) -> str:
 
 def write_messy_tables(folder: Path, seed: int = 1) -> str:
     draw = _Draw(seed)
-    deliveries = {(e["event_id"], e["received_at"], e["loaded_at"]): e for e in (draw.event() for _ in range(900))}
+    drawn = [draw.event() for _ in range(900)] + [row for n in range(40) for row in draw.journey(f"k{n}")]
+    deliveries = {(row["event_id"], row["received_at"], row["loaded_at"]): row for row in drawn}
     tables = {
         "bi_events": draw.with_repeats(list(deliveries.values())),
         "event_feed": [(n, f"feed-{n % 2}.jsonl", draw.instant(), draw.feed_line()) for n in range(150)],
@@ -73,7 +74,7 @@ def write_messy_tables(folder: Path, seed: int = 1) -> str:
         "app_users": [draw.user(user_id) for user_id in sorted(set(IDS))[1:]],
         "hotels": [("hot", "Hotel", "Zürich", 4), ("a", None, None, None)],
         "allowed_transitions": [(kind, *edge.split(">")) for kind, edges in ALLOWED.items() for edge in edges.split()],
-        "payload_registry": [(name, 1, *field) for name in EVENT_NAMES[1:] for field in REGISTERED_FIELDS],
+        "payload_registry": [(name, 1, *field) for name in FUNNEL_STEPS.values() for field in REGISTERED_FIELDS],
     }
     return _write(folder, tables)
 
@@ -116,7 +117,7 @@ class _Draw(random.Random):
             "event_domain": self.choice(["booking", "search"]),
             "event_name": self.choice(EVENT_NAMES),
             "entity_type": entity_type,
-            "entity_id": self.key(60),
+            "entity_id": self.key(150),
             "subject_user_id": self.any_of(*IDS),
             "correlation_id": self.maybe(self.key(60)),
             "actor_type": self.any_of("traveler", "system"),
@@ -132,6 +133,15 @@ class _Draw(random.Random):
             "payload": self.any_of(*BROKEN_PAYLOADS) if self.random() < 0.15 else json.dumps(self.payload()),
         }
 
+    def journey(self, key: str) -> list[dict]:
+        """Events that go through the funnel in order, which chance alone hardly ever produces."""
+        statuses = [None, "initialized", "approved", None]
+        shared = {"entity_type": "booking", "entity_id": key, "correlation_id": f"flow {key}"}
+        return [
+            self.event() | shared | {"event_id": key + name, "event_name": name, "new_status": new, "occurred_at": at}
+            for name, new, at in zip(FUNNEL_STEPS.values(), statuses, sorted(self.instant() for _ in statuses))
+        ]
+
     def feed_line(self) -> str | None:
         members = self.event() | {"payload": self.payload(), "unknown": 1}
         if self.random() < 0.3:
@@ -143,7 +153,7 @@ class _Draw(random.Random):
         return {
             "id": "copied" if self.random() < 0.1 else f"t{self.randrange(400)}",
             "payment_id": self.maybe(self.key(600)),
-            "reservation_id": self.any_of(*IDS, "unseen"),
+            "reservation_id": self.any_of(*IDS, *IDS, *(f"k{n}" for n in range(0, 40, 3))),
             "action": self.any_of("initiation", "callback", "resolution", "void"),
             "status": self.any_of(*PAYMENT_STATUSES, *["succeeded", "succeeded", "failed"] * 3, "pending", "Failed"),
             "amount_usd": self.any_of(*AMOUNTS),

@@ -27,13 +27,13 @@ def stopped_after(owner: type, method: str, calls: int = 1) -> Iterator[None]:
 
 @contextmanager
 def stopped_while_swapping_days() -> Iterator[None]:
-    """Expect the block to end in a `replace_days` that has put just one row in place of that row's day."""
-    original = DayTable.replace_days
+    """Expect the block to end in a swap of days that has left just one row of the first day it touched."""
+    original = DayTable._swap_days
 
-    def lose_rows(table, rows, days=()):
+    def lose_rows(table, rows):
         original(table, rows.limit(1))
         raise RuntimeError("stopped by the test")
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
-        patch.setattr(DayTable, "replace_days", lose_rows)
+        patch.setattr(DayTable, "_swap_days", lose_rows)
         yield

@@ -7,7 +7,7 @@ from tests.brute_force import causal_numbers, grouped, lifecycles, read_rows
 from tests.rows import at, by_key, event, events, records, values
 from wayledger.events.causal_order import causal_order
 from wayledger.events.clock_skew import order_by_status_links
-from wayledger.plans import lifecycle as jobs
+from wayledger.plans.lifecycle import jobs
 
 
 def in_clock_order(spark, *changes: str):

@@ -5,7 +5,7 @@ import pytest
 from tests.brute_force import components_of, production_events, read_rows
 from tests.rows import at, by_key, event, events, values
 from wayledger.events import journeys
-from wayledger.plans.journeys import journey_stitching
+from wayledger.plans.journeys.jobs import journey_stitching
 
 
 def journey(flow: str, *names: str) -> list[dict]:

@@ -7,8 +7,8 @@ from tests.rows import at, by_key, event, events, frame, records, values
 from tests.sql_comparison import differences, open_tables
 from wayledger.learning.examples import booking_examples
 from wayledger.learning.training import score, train_and_score
-from wayledger.plans import models as jobs
-from wayledger.plans.sql import portable_sql
+from wayledger.plans.models import jobs
+from wayledger.plans.portable_sql import portable_sql
 
 # Each job with the SQL of its labelled rows and the least area under the ROC curve worth having.
 MODELS = {

@@ -11,8 +11,8 @@ from tests.rows import at, bag, by_key, data_files, event, events, frame, sighti
 from tests.sql_comparison import differences, open_tables
 from wayledger.events import chains, reconcile, state, stays
 from wayledger.events.deliveries import event_dedup
-from wayledger.plans import lifecycle as jobs
-from wayledger.plans.sql import portable_sql
+from wayledger.plans.lifecycle import jobs
+from wayledger.plans.portable_sql import portable_sql
 from wayledger.schemas import ALLOWED_TRANSITIONS
 from wayledger.sources.event_log import EventLog
 

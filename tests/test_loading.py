@@ -8,14 +8,14 @@ import pytest
 
 from tests.rows import at, bag, by_key, data_files, day, event, events, frame, interaction, interactions, values
 from tests.stops import stopped_after
-from wayledger.plans import loading as jobs
+from wayledger.plans.loading import jobs
 from wayledger.schemas import EVENT_FEED, RAW_RESERVATIONS
 from wayledger.sources.csv_exports import REJECTED_LINES, RESERVATION_EXPORT
 from wayledger.sources.event_feed import FeedIngest, judge_lines
 from wayledger.sources.event_log import REJECTED_EVENTS, EventLog, load_deliveries
-from wayledger.sources.export import raw_export
+from wayledger.sources.export import ExportMismatch, raw_export
 from wayledger.sources.landing import read_lines, restore_files
-from wayledger.sources.tables import Table
+from wayledger.sources.tables import DayTable, Table
 
 HEADER = ",".join(RAW_RESERVATIONS.names)
 
@@ -158,13 +158,19 @@ def test_a_compacted_log_holds_the_same_rows_in_one_file_per_day(request, spark,
     assert len(data_files(f"{folder}/event_log")) == report.count()
 
 
-def test_exporting_days_again_replaces_only_those(spark, folder):
+def test_exporting_days_again_replaces_only_those_in_range_that_the_source_holds(spark, folder):
     first = [interaction(f"day{n}", created_at=at(days=n)) for n in range(3)] + [interaction("x", created_at=None)]
     raw_export(interactions(spark, *first), "created_at", folder)
-    second = interactions(spark, interaction("new"), interaction("new"))
+    second = interactions(spark, interaction("new"), interaction("new"), interaction("out", created_at=at(days=2)))
     counts = raw_export(second, "created_at", folder, day(0), day(1))
 
     assert values(counts) == [(day(0), 2, 2, 1)]
     exported = spark.read.parquet(folder).drop("export_date")
     assert exported.dtypes == second.dtypes
-    assert bag(exported, "id") == {"new": 2, "day2": 1, "x": 1}
+    assert bag(exported, "id") == {"new": 2, "day1": 1, "day2": 1, "x": 1}
+
+
+def test_an_export_that_lost_rows_fails(spark, messy_dir, folder, monkeypatch):
+    monkeypatch.setattr(DayTable, "replace_days", lambda table, rows: table.replace(rows.limit(5)))
+    with pytest.raises(ExportMismatch):
+        jobs.raw_layer_export(spark, messy_dir, folder)

@@ -10,7 +10,7 @@ from tests.brute_force import read_rows
 from tests.rows import at, bag, data_files, event, events, frame, values
 from tests.stops import stopped_while_swapping_days
 from wayledger.events.privacy import PERSONAL_FIELDS, erase_subjects, pii_tokenize
-from wayledger.plans.events import subject_erasure_rewrite
+from wayledger.plans.events.jobs import subject_erasure_rewrite
 from wayledger.schemas import USERS
 from wayledger.sources.event_log import EventLog
 

@@ -51,10 +51,11 @@ def test_capturing_a_night_replaces_that_night_alone(spark, folder):
     table = nightly.snapshot_table(spark, folder)
     table.replace(sightings(spark, *(sighting(n, "pending") for n in range(3))))
     source = sightings(spark, sighting(9, "approved", reservation_id="other")).drop("snapshot_date")
+    with stopped_while_swapping_days():
+        nightly.snapshot_capture(table, str(day(1)), source)
     for _ in range(2):
         nightly.snapshot_capture(table, str(day(1)), source)
-    nightly.snapshot_capture(table, str(day(2)), source.limit(0))
-    assert by_key(table.rows(), "snapshot_date", "reservation_id") == {day(0): "trip", day(1): "other"}
+    assert by_key(table.rows(), "snapshot_date", "reservation_id") == {day(0): "trip", day(1): "other", day(2): "trip"}
 
 
 def test_merging_night_by_night_equals_a_rebuild_despite_stops_and_repeats(spark, folder):

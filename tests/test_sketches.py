@@ -9,7 +9,7 @@ import pytest
 from tests.brute_force import read_rows
 from tests.rows import values
 from wayledger.events.sketches import FLOODING_KEYS, LAG_QUANTILES
-from wayledger.plans import monitoring as jobs
+from wayledger.plans.monitoring import jobs
 
 
 @pytest.fixture(scope="module", params=["large_sample_dir", "messy_dir", "empty_dir"])

@@ -67,10 +67,17 @@ def test_a_stop_while_days_are_swapped_loses_no_row(table):
     assert by_key(table.rows(), "id", "version") == {"a": 3, "b": 2, "c": 2, "d": None}
 
 
+def test_rows_appended_after_a_stopped_rewrite_survive_its_recovery(spark, table):
+    with stopped_while_swapping_days():
+        upsert(table, ("a", 2, at()))
+    table.append_missing(frame(spark, ITEMS, [("b", 1, at()), ("e", 1, at())]), narrow_by=["day"])
+    assert by_key(table.read_for_update(), "id", "version") == {"a": 2, "b": 1, "c": 1, "d": None, "e": 1}
+
+
 def test_a_stop_before_staging_is_complete_changes_nothing(table):
     with stopped_after(Table, "replace"):
         upsert(table, ("a", 2, at()))
-    assert set(values(table.read_for_rewrite().drop("day"))) == set(STORED)
+    assert set(values(table.read_for_update().drop("day"))) == set(STORED)
 
 
 def test_a_finished_rewrite_leaves_no_staged_copy(table, folder):

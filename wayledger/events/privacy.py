@@ -40,7 +40,7 @@ def erase_subjects(log: EventLog, users: DataFrame) -> DataFrame:
     and no row is deleted.
     """
     erased = users.where(F.isnotnull("erasure_requested_at")).select("user_id")
-    stored = log.table.read_for_rewrite()
+    stored = log.table.read_for_update()
     suspects = stored.where(_may_leak())
     changed = materialize(_scrubbed(suspects, erased).where(F.isnotnull("removed_fields")), "erased")
     days = distinct_days(changed, "event_date")

@@ -45,7 +45,7 @@ def incremental_lookback(extract: DataFrame, target: DataFrame, lookback: timede
 
 def merge_extract(table: DayTable, extract: DataFrame, lookback: timedelta = LOOKBACK) -> None:
     """Upsert a daily extract's rows within the lookback. On equal update times the extract wins."""
-    admitted = incremental_lookback(extract, table.read_for_rewrite(), lookback)
+    admitted = incremental_lookback(extract, table.read_for_update(), lookback)
     merge_upsert(table, stg_payments(admitted), _KEY, version=["updated_at"])
 
 

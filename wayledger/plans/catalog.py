@@ -5,19 +5,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from wayledger.plans import (
-    events,
-    journeys,
-    lifecycle,
-    loading,
-    models,
-    monitoring,
-    payments,
-    quality,
-    reservations,
-    streams,
-    warehouse,
-)
+from wayledger.plans.events import jobs as events
+from wayledger.plans.journeys import jobs as journeys
+from wayledger.plans.lifecycle import jobs as lifecycle
+from wayledger.plans.loading import jobs as loading
+from wayledger.plans.models import jobs as models
+from wayledger.plans.monitoring import jobs as monitoring
+from wayledger.plans.payments import jobs as payments
+from wayledger.plans.quality import jobs as quality
+from wayledger.plans.reservations import jobs as reservations
+from wayledger.plans.streams import jobs as streams
+from wayledger.plans.warehouse import jobs as warehouse
 
 AREAS = (loading, warehouse, payments, reservations, quality, events, lifecycle, journeys, monitoring, models, streams)
 

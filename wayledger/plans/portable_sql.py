@@ -1,22 +1,23 @@
-"""Plain SQL definitions of the jobs' results, in DuckDB's dialect over the raw tables.
+"""Plain SQL definitions of the jobs' results, which lie beside the jobs, in DuckDB's dialect.
 
-They say what a job computes with no regard for scale, and the tests compare each job with its own.
-A file may read another by name after listing it in a line `-- uses: first, second`.
+They say what a job computes from the raw tables with no regard for scale, and the tests compare each
+job with its own. A file may read others by name after listing them in a line `-- uses: first, second`.
 """
 
 import re
-from importlib.resources import files
+from pathlib import Path
 
+_FILES = {path.stem: path for path in Path(__file__).parent.glob("*/*.sql")}
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
 def has_portable_sql(name: str) -> bool:
-    return (files(__name__) / f"{name}.sql").is_file()
+    return name in _FILES
 
 
 def portable_sql(name: str) -> str:
     """One self-contained statement for the file `<name>.sql`."""
-    text = (files(__name__) / f"{name}.sql").read_text(encoding="utf-8")
+    text = _FILES[name].read_text(encoding="utf-8")
     used = [other for line in _USES.findall(text) for other in line.split(", ")]
     if not used:
         return text

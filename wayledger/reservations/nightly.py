@@ -33,7 +33,7 @@ def each_night(snapshots: DataFrame) -> Iterator[tuple[str, DataFrame]]:
 
 def snapshot_capture(table: DayTable, night: str, reservations: DataFrame) -> None:
     """Keep the source's rows, which it overwrites daily, as the snapshot of `night` and of no other."""
-    table.replace_days(reservations.withColumn("snapshot_date", F.lit(night).cast(DATE)), [night])
+    table.replace_days(reservations.withColumn("snapshot_date", F.lit(night).cast(DATE)))
 
 
 def merge_night(table: DayTable, night: str, snapshot: DataFrame) -> None:
@@ -42,7 +42,7 @@ def merge_night(table: DayTable, night: str, snapshot: DataFrame) -> None:
     Nights must come in order. One that was merged before changes nothing.
     """
     tonight = F.lit(night).cast(DATE)
-    stored = table.read_for_rewrite().where(table.on_days([None, night]))
+    stored = table.read_for_update().where(table.on_days([None, night]))
     current = stored.where("is_current").select(
         "reservation_id", F.col("new_status").alias("previous_status"), F.col("valid_from").alias("since")
     )

@@ -32,6 +32,8 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Merges and micro-batches repeat the same few hundred plan fragments, so keep them compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Each stream gets a session of its own, whose separate class loader would compile everything anew.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

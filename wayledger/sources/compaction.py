@@ -14,7 +14,7 @@ def compact_days(table: DayTable, small_file_bytes: int = SMALL_FILE_BYTES) -> D
 
     Returns each day's rows and files as they were, and whether it `was_compacted`.
     """
-    stored, day = table.read_for_rewrite(), table.day_column
+    stored, day = table.read_for_update(), table.day_column
     files = stored.groupBy(day, "_metadata.file_path", "_metadata.file_size").count()
     days = files.groupBy(day).agg(
         F.sum("count").alias("stored_rows"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wayledger.functions.times import is_within_days, utc_day
 from wayledger.schemas import DATE
 from wayledger.sources.raw import RawLayer
-from wayledger.sources.tables import DayTable, distinct_days, publish_table
+from wayledger.sources.tables import DayTable, publish_table
 
 # The exported tables and the column that dates their rows.
 DATED_BY = {"bi_events": "occurred_at", "raw_payments": "created_at", "raw_reservations": "snapshot_date"}
@@ -24,27 +24,28 @@ def raw_export(
 ) -> DataFrame:
     """Replace a range of days in the export at `path`, and count each day's rows on both sides.
 
-    Rows without a date form a day of their own, which only an unbounded export covers.
+    Rows without a date form a day of their own, which only an unbounded export covers. A day that the
+    source no longer holds stays in the export, which may by now be its only copy.
     """
-    in_range = _between(F.col("export_date"), first_day, last_day)
     if rows.schema[dated_by].dataType == DATE:
-        source = rows.withColumn("export_date", F.col(dated_by)).where(in_range)
+        day, in_range = F.col(dated_by), _between(F.col(dated_by), first_day, last_day)
     else:
-        source = rows.withColumn("export_date", utc_day(dated_by)).where(is_within_days(dated_by, first_day, last_day))
+        day, in_range = utc_day(dated_by), is_within_days(dated_by, first_day, last_day)
+    source = rows.where(in_range).withColumn("export_date", day)
     export = DayTable(rows.sparkSession, path, source.schema, "export_date")
-    earlier_days = distinct_days(export.read().where(in_range), "export_date") if export.folder.exists() else ()
-    export.replace_days(source, earlier_days)
+    export.replace_days(source)
 
     expected = source.groupBy("export_date").agg(F.count("*").alias("source_rows"))
     read_back = (
         export.read()
-        .where(in_range)
+        .where(_between(F.col("export_date"), first_day, last_day))
         .groupBy("export_date")
         .agg(F.count("*").alias("exported_rows"), F.count_distinct(rows.columns[0]).alias("exported_keys"))
     )
     counts = ("source_rows", "exported_rows", "exported_keys")
     both = expected.unionByName(read_back, allowMissingColumns=True).fillna(0, counts)
-    return both.groupBy("export_date").agg(*(F.sum(name).alias(name) for name in counts))
+    per_day = both.groupBy("export_date").agg(*(F.sum(name).alias(name) for name in counts))
+    return per_day.where(F.col("source_rows") > 0)
 
 
 def export_raw_layer(

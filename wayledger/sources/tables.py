@@ -23,6 +23,9 @@ PREFILTER_BYTES_SETTING = "spark.wayledger.prefilterBytes"
 DEFAULT_PREFILTER_BYTES = 256 * 1024 * 1024
 
 _NULL_DAY_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+# A rewrite's folder within the table, which Spark's readers skip, and the files that record its progress.
+_PENDING = "_pending"
+_VACATED = "vacated.json"
 _STAGED = "_STAGED"
 _PUBLISHED = "_PUBLISHED"
 
@@ -63,6 +66,10 @@ class Table:
             return self._no_rows()
         return self.spark.read.schema(self.schema).parquet(str(self.folder))
 
+    def read_for_update(self) -> DataFrame:
+        """The table as a writer must see it, with any write that was stopped halfway brought to its end."""
+        return self.read()
+
     def matching(self, stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
         """Those of the `stored` rows, read from this table, whose key occurs in `batch`.
 
@@ -85,11 +92,11 @@ class Table:
         """Append what an earlier, perhaps interrupted, call with the same rows has not stored yet.
 
         Rows are compared as multisets, so exact repeats within `rows` all stay. Only stored rows within
-        the new rows' range of each `narrow_by` column (dates or integers) are read.
+        the new rows' range of each `narrow_by` column (dates, integers or text) are read.
         """
         rows = self._conform(rows)
         if self.folder.exists():
-            stored = self.read().where(_within_ranges_of(rows, narrow_by)).select(rows.columns)
+            stored = self.read_for_update().where(_within_ranges_of(rows, narrow_by)).select(rows.columns)
             if not stored.isEmpty():
                 rows = rows.exceptAll(stored)
         self.append(rows)
@@ -141,41 +148,52 @@ class DayTable(Table):
         """A filter that prunes the scan to the folders of `days`."""
         return F.coalesce(F.col(self.day_column).cast("string"), F.lit("")).isin([day or "" for day in days])
 
-    def replace_days(self, rows: DataFrame, days: Collection[Day] = ()) -> None:
-        """Replace the days of `rows`, which come from another table; those of `days` without rows end empty."""
-        self._write(rows, "overwrite", {"partitionOverwriteMode": "dynamic"})
-        emptied = set(days) - set(distinct_days(self.with_day(rows), self.day_column)) if days else ()
-        for day in emptied:
-            day_folder = self.folder / f"{self.day_column}={day or _NULL_DAY_FOLDER}"
-            self._no_rows().drop(self.day_column).write.mode("overwrite").parquet(str(day_folder))
-
-    def read_for_rewrite(self) -> DataFrame:
-        """Finish a rewrite that was stopped while it replaced its days, then read the table."""
-        pending = self.folder / "_pending"
-        for name in pending.child_names():
-            staging = pending / name
-            if (staging / _STAGED).exists() and not (staging / _PUBLISHED).exists():
-                self._publish(staging)
-                (staging / _PUBLISHED).touch()
+    def append(self, rows: DataFrame) -> None:
+        self._finish_stopped_rewrite()
+        super().append(rows)
+
+    def replace_days(self, rows: DataFrame) -> None:
+        """Replace the days that occur in `rows`, which come from another table, and leave all others."""
+        self._finish_stopped_rewrite()
+        self._swap_days(rows)
+
+    def read_for_update(self) -> DataFrame:
+        self._finish_stopped_rewrite()
         return self.read()
 
-    def rewrite_days(self, rows: DataFrame, days: Collection[Day] = ()) -> None:
-        """Like `replace_days`, for rows computed from `read_for_rewrite`.
+    def rewrite_days(self, rows: DataFrame, vacated: Collection[Day] = ()) -> None:
+        """Like `replace_days`, for rows computed from `read_for_update`.
 
         Spark swaps day folders one by one, and a stop in between would lose rows that exist nowhere
-        else. So the new days are staged in full first, and the next run can finish the swap.
+        else. So the new days are staged in full first, and the next writer can finish the swap.
+        `vacated` names days that rows have moved out of, which end empty if `rows` has none for them.
         """
-        with (self.folder / "_pending").new_working_folder(marker=_STAGED) as staging:
+        with (self.folder / _PENDING).new_working_folder(marker=_STAGED) as staging:
             self._staged_rows(staging).replace(self.with_day(rows))
-            (staging / "days.json").write_text(json.dumps(list(days)))
+            (staging / _VACATED).write_text(json.dumps(list(vacated)))
             (staging / _STAGED).touch()
             self._publish(staging)
 
+    def _finish_stopped_rewrite(self) -> None:
+        for name in (self.folder / _PENDING).child_names():
+            staging = self.folder / _PENDING / name
+            if (staging / _STAGED).exists() and not (staging / _PUBLISHED).exists():
+                self._publish(staging)
+                (staging / _PUBLISHED).touch()
+
     def _staged_rows(self, staging: SharedPath) -> Table:
         return Table(self.spark, f"{staging}/rows", self.schema)
 
     def _publish(self, staging: SharedPath) -> None:
-        self.replace_days(self._staged_rows(staging).read(), json.loads((staging / "days.json").read_text()))
+        rows, vacated = self._staged_rows(staging).read(), set(json.loads((staging / _VACATED).read_text()))
+        self._swap_days(rows)
+        if vacated:
+            for day in vacated.difference(distinct_days(rows, self.day_column)):
+                day_folder = self.folder / f"{self.day_column}={day or _NULL_DAY_FOLDER}"
+                self._no_rows().drop(self.day_column).write.mode("overwrite").parquet(str(day_folder))
+
+    def _swap_days(self, rows: DataFrame) -> None:
+        self._write(rows, "overwrite", {"partitionOverwriteMode": "dynamic"})
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return super()._conform(self.with_day(rows))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayledger.sources.scratch import materialize
-from wayledger.sources.tables import DayTable
+from wayledger.sources.tables import Day, DayTable
 
 
 class Upsert:
@@ -21,7 +21,7 @@ class Upsert:
     def __init__(self, table: DayTable, rows: DataFrame, key: Sequence[str], version: Sequence[str] = ()):
         self.table = table
         self.key = list(key)
-        self.stored = table.read_for_rewrite()
+        self.stored = table.read_for_update()
 
         columns = self.stored.columns
         matches = table.matching(self.stored, rows, key).select(*key, F.struct(*columns).alias("replaced"))
@@ -38,9 +38,9 @@ class Upsert:
         gains_rows = self._changed_days()
         if gains_rows:
             rewritten = self.applied_to(self.stored.where(self.table.on_days(gains_rows)))
-            self.table.rewrite_days(rewritten, [day for day, gains in gains_rows.items() if not gains])
+            self.table.rewrite_days(rewritten, vacated=[day for day, gains in gains_rows.items() if not gains])
 
-    def _changed_days(self) -> dict[str | None, bool]:
+    def _changed_days(self) -> dict[Day, bool]:
         """Each day that changes, and whether it gains a row rather than only losing some."""
         day = self.table.day_column
         gain = F.struct(F.col(day).alias("day"), F.lit(True).alias("gains"))
