@@ -10,11 +10,11 @@ from tests.rows import at, bag, by_key, data_files, day, event, events, frame, i
 from tests.stops import stopped_after
 from wayledger.plans.loading import jobs
 from wayledger.schemas import EVENT_FEED, RAW_RESERVATIONS
-from wayledger.sources.csv_exports import REJECTED_LINES, RESERVATION_EXPORT
+from wayledger.sources.csv_exports import RESERVATION_EXPORT
 from wayledger.sources.event_feed import FeedIngest, judge_lines
 from wayledger.sources.event_log import REJECTED_EVENTS, EventLog, load_deliveries
 from wayledger.sources.export import ExportMismatch, raw_export
-from wayledger.sources.landing import read_lines, restore_files
+from wayledger.sources.landing import restore_files
 from wayledger.sources.tables import DayTable, Table
 
 HEADER = ",".join(RAW_RESERVATIONS.names)
@@ -60,15 +60,15 @@ def test_a_very_long_quoted_field_is_read_whole(spark):
     assert values(RESERVATION_EXPORT.judge(csv_lines(spark, [line])), "status") == ['a,"' * 50_000]
 
 
-def test_loading_a_folder_again_replaces_both_outputs(spark, tmp_path):
+def test_loading_a_folder_again_replaces_both_outputs(spark, empty_dir, tmp_path):
     (tmp_path / "in").mkdir()
-    target = Table(spark, f"{tmp_path}/raw", RAW_RESERVATIONS)
-    quarantine = Table(spark, f"{tmp_path}/rejected", REJECTED_LINES)
-    for name in ("first", "second"):
-        (tmp_path / "in" / "night 1.csv").write_text(f"{HEADER}\r\n{name},,,,,2026-03-07\r\n{name}\r\n")
-        RESERVATION_EXPORT.load(read_lines(spark, f"{tmp_path}/in"), target, quarantine)
-    assert values(target.read(), "reservation_id") == ["second"]
-    assert values(quarantine.read()) == [("night 1.csv", "bad_shape", "second")]
+    for night, name in enumerate(("first", "second")):
+        (tmp_path / "in" / "night 1.csv").write_text(f"{HEADER}\r\n{name},,,,,{day(night)}\r\n{name}\r\n")
+        jobs.reservations_csv_load(spark, empty_dir, f"{tmp_path}/out", csv_dir=f"{tmp_path}/in")
+    loaded = spark.read.parquet(f"{tmp_path}/out/raw_reservations")
+    rejected = spark.read.parquet(f"{tmp_path}/out/rejected_reservation_lines")
+    assert values(loaded, "reservation_id", "snapshot_date") == [("second", day(1))]
+    assert values(rejected) == [("night 1.csv", "bad_shape", "second")]
 
 
 def test_archived_lines_survive_the_trip_through_files(spark, folder):

@@ -2,12 +2,12 @@
 
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import date, timedelta
 
 import pytest
 
 from tests.brute_force import read_rows
-from tests.rows import values
+from tests.rows import bag, data_files, values
 from wayledger.events.sketches import FLOODING_KEYS, LAG_QUANTILES
 from wayledger.plans.monitoring import jobs
 
@@ -57,6 +57,13 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir, deliveries):
             assert estimate == pytest.approx(exact, rel=0.05)
 
 
+def test_a_refresh_of_recent_days_keeps_the_older_sketches(spark, messy_dir, folder):
+    whole = bag(jobs.active_travelers_approx(spark, messy_dir, folder))
+    files = data_files(f"{folder}/daily_activity")
+    assert bag(jobs.active_travelers_approx(spark, messy_dir, folder, refresh_from=date(2026, 7, 1))) == whole
+    assert files & data_files(f"{folder}/daily_activity") == {name for name in files if "=2026-06" in name} != set()
+
+
 def test_all_heavy_keys_are_found_and_no_light_one(spark, data_dir, deliveries):
     total = len(deliveries)
     exact = Counter((key, row[key]) for row in deliveries for key in FLOODING_KEYS if row[key] is not None)

@@ -4,10 +4,10 @@ import pytest
 
 from tests.rows import at, bag, by_key, data_files, day, frame, values
 from tests.stops import stopped_after, stopped_while_swapping_days
+from wayledger import scratch
+from wayledger.paths import SharedPath
 from wayledger.schemas import LONG, STRING, TIMESTAMP, schema_of
-from wayledger.sources import scratch
 from wayledger.sources.compaction import compact_days
-from wayledger.sources.paths import SharedPath
 from wayledger.sources.tables import DayTable, Table
 from wayledger.sources.upsert import merge_upsert
 

@@ -19,7 +19,7 @@ from wayledger.events.deliveries import ENTITY, lifecycle_events, lifecycle_filt
 from wayledger.operators.joins import lookup
 from wayledger.operators.ordered import OrderedGroups, following, previous, sum_before
 from wayledger.schemas import INT, STRING, schema_of
-from wayledger.sources.scratch import materialize
+from wayledger.scratch import materialize
 
 _Event = namedtuple("_Event", "source_service sequence_number event_id previous_status new_status")
 # The status in which an instant is left for each status in which it may be entered. The first

@@ -16,7 +16,7 @@ from pyspark.sql.types import ArrayType
 from wayledger.events.deliveries import ENTITY, EVENT_ORDER, lifecycle_events, lifecycle_filter
 from wayledger.operators.ordered import OrderedGroups, previous
 from wayledger.schemas import INT
-from wayledger.sources.scratch import materialize
+from wayledger.scratch import materialize
 
 # The most events that one task relinks at a time. Only a stuck id has a longer lifecycle.
 BLOCK_EVENTS = 20_000

@@ -13,13 +13,13 @@ from wayledger.events.deliveries import (
     production,
     with_parsed_payload,
 )
-from wayledger.events.stays import with_company
+from wayledger.events.links import with_company
 from wayledger.functions import json_values as js
 from wayledger.functions.times import period_start, utc_day
 from wayledger.operators.graphs import connected_components
 from wayledger.operators.joins import lookup
 from wayledger.operators.ordered import OrderedGroups
-from wayledger.sources.scratch import materialize
+from wayledger.scratch import materialize
 
 # The steps of the funnel in order, and the event that marks each.
 FUNNEL_STEPS = {

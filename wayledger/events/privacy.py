@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from wayledger.functions import json_values as js
 from wayledger.functions.values import token
 from wayledger.operators.joins import lookup
+from wayledger.scratch import materialize
 from wayledger.sources.event_log import EventLog
-from wayledger.sources.scratch import materialize
 from wayledger.sources.tables import distinct_days
 
 PERSONAL_FIELDS = ("full_name", "email", "phone")

@@ -22,8 +22,8 @@ from wayledger.functions.values import translated
 from wayledger.operators.reconcile import state_reconcile
 from wayledger.payments.facts import is_failed, is_succeeded
 from wayledger.schemas import EVENTS
+from wayledger.scratch import materialize
 from wayledger.sources.event_log import EventLog
-from wayledger.sources.scratch import materialize
 from wayledger.statuses import BOOKING_SYNONYMS, PAYMENT_SYNONYMS
 
 AMOUNT_TOLERANCE = Decimal("0.01")

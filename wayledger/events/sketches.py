@@ -3,12 +3,15 @@
 from collections.abc import Sequence
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from wayledger.events.deliveries import production
 from wayledger.events.monitoring import receipt_lag
 from wayledger.functions.times import periods, utc_day
+from wayledger.schemas import DATE, LONG, schema_of
+from wayledger.sources.tables import DayTable
 
 LAG_QUANTILES = {"p50_lag_ms": 0.5, "p95_lag_ms": 0.95, "p99_lag_ms": 0.99}
 FLOODING_KEYS = ("subject_user_id", "correlation_id", "entity_id")
@@ -34,6 +37,12 @@ def lag_quantiles(log: DataFrame, accuracy: int = 2_000) -> DataFrame:
     return summary.select(*keys, "deliveries", *quantiles)
 
 
+def activity_table(spark: SparkSession, path: str) -> DayTable:
+    """Divided by day, so that a daily run sketches only recent days and keeps the rest."""
+    schema = schema_of(event_date=DATE, deliveries=LONG, **dict.fromkeys(_COUNTED_IDS, BinaryType()))
+    return DayTable(spark, path, schema, "event_date")
+
+
 def daily_activity_sketches(log: DataFrame) -> DataFrame:
     """Per day, the production deliveries and a HyperLogLog sketch each of the travelers and the journeys."""
     # Ids are hashed first because the sketch would skip an empty text.

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayledger.events.deliveries import ENTITY, EVENT_ORDER, booking_events, lifecycle_events, lifecycle_filter
+from wayledger.events.links import with_company
 from wayledger.functions.times import millis, millis_between
-from wayledger.operators.joins import lookup
 from wayledger.operators.ordered import OrderedGroups, following
 from wayledger.operators.percentiles import exact_percentiles
 
@@ -38,11 +38,6 @@ def approval_requests(log: DataFrame, *columns: str) -> DataFrame:
     return booking_events(time_in_status(log, *columns)).where(F.col("status") == "requested")
 
 
-def with_company(rows: DataFrame, users: DataFrame) -> DataFrame:
-    """Add the `company_id` of the row's subject, never of its actor; null for guests."""
-    return lookup(rows, users.select(F.col("user_id").alias("subject_user_id"), "company_id"), ["subject_user_id"])
-
-
 def approval_latency(log: DataFrame, users: DataFrame, target: timedelta = APPROVAL_TARGET) -> DataFrame:
     """Per company: how long approvals take, how many miss the target, and the backlog of open requests."""
     requests = with_company(approval_requests(log, "subject_user_id"), users)

@@ -11,7 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayledger.sources.scratch import materialize
+from wayledger.scratch import materialize
 from wayledger.sources.tables import publish_table
 
 _LOG = logging.getLogger(__name__)

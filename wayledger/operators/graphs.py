@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayledger.operators.joins import lookup
-from wayledger.sources.scratch import materialize
+from wayledger.scratch import materialize
 
 _JUMPS_PER_PASS = 3
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wayledger.operators.joins import lookup
 from wayledger.operators.ordered import OrderedGroups, sum_before
-from wayledger.sources.scratch import materialize
+from wayledger.scratch import materialize
 
 # An aggregate that can be applied to its own results (F.sum, F.min or F.max), and its input.
 Rollup = tuple[Callable[[Column], Column], Column]

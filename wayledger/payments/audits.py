@@ -9,7 +9,7 @@ from wayledger.functions.times import millis_between, shifted
 from wayledger.operators.joins import join_earliest_after
 from wayledger.operators.ordered import OrderedGroups, previous
 from wayledger.payments.facts import RETRY_WINDOW, is_succeeded, payment_key
-from wayledger.sources.scratch import materialize
+from wayledger.scratch import materialize
 
 # How long after an initiation the provider's first answer may come.
 CALLBACK_WINDOW = timedelta(hours=1)

@@ -12,7 +12,7 @@ from wayledger.functions.times import millis_between, shifted
 from wayledger.operators.graphs import follow_parents
 from wayledger.operators.joins import count_in_trailing_window, join_earliest_after, join_latest_before, lookup
 from wayledger.payments.facts import PRIOR_FAILURE_FLAG, RETRY_WINDOW, is_failed, is_succeeded
-from wayledger.sources.scratch import materialize
+from wayledger.scratch import materialize
 
 
 def prior_failure_counts(payments: DataFrame, within: timedelta = RETRY_WINDOW) -> DataFrame:

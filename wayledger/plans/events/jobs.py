@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wayledger.events import deliveries, links, payloads, privacy
 from wayledger.plans.inputs import Inputs
+from wayledger.scratch import output_folder
 from wayledger.sources.event_log import EventLog
-from wayledger.sources.scratch import output_folder
 from wayledger.sources.tables import publish_table
 
 

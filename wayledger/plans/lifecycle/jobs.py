@@ -10,8 +10,8 @@ from wayledger.events.causal_order import causal_order
 from wayledger.events.clock_skew import order_by_status_links
 from wayledger.plans.defaults import LATE_DELIVERY_INCIDENT
 from wayledger.plans.inputs import Inputs
+from wayledger.scratch import output_folder
 from wayledger.sources.event_log import EventLog
-from wayledger.sources.scratch import output_folder
 from wayledger.sources.tables import publish_table
 
 

@@ -10,34 +10,36 @@ from wayledger.operators.joins import lookup
 from wayledger.plans.defaults import SCAN_FIRST_DAY, SCAN_LAST_DAY
 from wayledger.reservations.nightly import snapshot_table
 from wayledger.schemas import RAW_PAYMENTS
+from wayledger.scratch import output_folder, scratch_folder
 from wayledger.sources.compaction import compact_days
 from wayledger.sources.csv_exports import PAYMENT_EXPORT, REJECTED_LINES, RESERVATION_EXPORT
 from wayledger.sources.event_feed import FeedIngest
 from wayledger.sources.event_log import REJECTED_EVENTS, EventLog, load_deliveries
 from wayledger.sources.export import export_raw_layer
-from wayledger.sources.landing import restore_files
+from wayledger.sources.landing import read_lines, restore_files
 from wayledger.sources.raw import RawLayer
-from wayledger.sources.scratch import output_folder, scratch_folder
 from wayledger.sources.tables import Table
 
 
-def payments_csv_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load payment CSV files into a typed raw table and a quarantine; returns every line's verdict."""
+def payments_csv_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, csv_dir: str | None = None
+) -> DataFrame:
+    """Load the archived payment exports, or a folder of CSV files, into a typed table and a quarantine."""
     folder = output_folder(spark, output_dir)
-    lines = restore_files(RawLayer(spark, data_dir).read("payment_csv_lines"), scratch_folder(spark, "files"))
     return PAYMENT_EXPORT.load(
-        lines,
+        _csv_lines(RawLayer(spark, data_dir), "payment_csv_lines", csv_dir),
         target=Table(spark, f"{folder}/raw_payments", RAW_PAYMENTS),
         quarantine=Table(spark, f"{folder}/rejected_payment_lines", REJECTED_LINES),
     )
 
 
-def reservations_csv_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load snapshot CSV files into a typed table by night and a quarantine; returns every line's verdict."""
+def reservations_csv_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, csv_dir: str | None = None
+) -> DataFrame:
+    """Load the archived snapshot exports, or a folder of CSV files, into a table by night and a quarantine."""
     folder = output_folder(spark, output_dir)
-    lines = restore_files(RawLayer(spark, data_dir).read("reservation_csv_lines"), scratch_folder(spark, "files"))
     return RESERVATION_EXPORT.load(
-        lines,
+        _csv_lines(RawLayer(spark, data_dir), "reservation_csv_lines", csv_dir),
         target=snapshot_table(spark, f"{folder}/raw_reservations"),
         quarantine=Table(spark, f"{folder}/rejected_reservation_lines", REJECTED_LINES),
     )
@@ -113,6 +115,12 @@ def raw_layer_export(
     return export_raw_layer(RawLayer(spark, data_dir), folder, first_day, last_day)
 
 
+def _csv_lines(raw: RawLayer, archive: str, csv_dir: str | None) -> DataFrame:
+    if csv_dir:
+        return read_lines(raw.spark, csv_dir)
+    return restore_files(raw.read(archive), scratch_folder(raw.spark, "files"))
+
+
 def _ingest_feed(raw: RawLayer, folder: str) -> FeedIngest:
     outputs = FeedIngest(raw.spark, folder)
     outputs.log.start_from(raw.read("bi_events"))

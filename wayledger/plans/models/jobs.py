@@ -9,7 +9,7 @@ from wayledger.learning.training import train_and_score
 from wayledger.payments.facts import prior_failure_flag
 from wayledger.plans.defaults import MODEL_TEST_FROM
 from wayledger.plans.inputs import Inputs
-from wayledger.sources.scratch import output_folder
+from wayledger.scratch import output_folder
 
 
 def payment_failure_model(

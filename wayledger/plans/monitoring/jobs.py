@@ -1,14 +1,13 @@
 """Jobs that watch event delivery: lag, replays, volume and who produces it."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wayledger.events import monitoring, sketches
 from wayledger.events.monitoring import LATE_AFTER
 from wayledger.plans.inputs import Inputs
-from wayledger.sources.scratch import output_folder
-from wayledger.sources.tables import publish_table
+from wayledger.scratch import output_folder
 
 
 def event_arrival_lag(spark: SparkSession, data_dir: str, late_after: timedelta = LATE_AFTER) -> DataFrame:
@@ -41,10 +40,13 @@ def feed_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.volume_anomalies(Inputs(spark, data_dir).log())
 
 
-def active_travelers_approx(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Approximate distinct travelers and journeys per day, week and month, from stored daily sketches."""
-    daily = sketches.daily_activity_sketches(Inputs(spark, data_dir).log())
-    return sketches.activity_by_period(publish_table(daily, f"{output_folder(spark, output_dir)}/daily_activity"))
+def active_travelers_approx(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, refresh_from: date | None = None
+) -> DataFrame:
+    """Approximate distinct travelers and journeys per day, week and month, from sketches stored per day."""
+    table = sketches.activity_table(spark, f"{output_folder(spark, output_dir)}/daily_activity")
+    table.replace_days(sketches.daily_activity_sketches(Inputs(spark, data_dir).log(first_day=refresh_from)))
+    return sketches.activity_by_period(table.read())
 
 
 def heavy_subjects_approx(spark: SparkSession, data_dir: str, share: float = 0.005) -> DataFrame:

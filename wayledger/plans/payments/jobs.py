@@ -12,7 +12,7 @@ from wayledger.payments.facts import RETRY_WINDOW, payment_level
 from wayledger.payments.staging import staged_after_extracts
 from wayledger.plans.defaults import REPORT_AS_OF
 from wayledger.plans.inputs import Inputs
-from wayledger.sources.scratch import materialize, output_folder
+from wayledger.scratch import materialize, output_folder
 from wayledger.sources.tables import publish_table
 
 

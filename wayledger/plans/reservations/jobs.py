@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wayledger.functions.times import utc_day
 from wayledger.plans.inputs import Inputs
 from wayledger.reservations import audits, history, nightly
-from wayledger.sources.scratch import materialize, output_folder
+from wayledger.scratch import materialize, output_folder
 
 
 def snapshot_history_capture(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -8,9 +8,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from wayledger.events.stays import APPROVAL_TARGET
+from wayledger.scratch import output_folder
 from wayledger.sources.landing import replay_table
 from wayledger.sources.raw import RawLayer
-from wayledger.sources.scratch import output_folder
 from wayledger.streaming import alerts, events, payments
 from wayledger.streaming.alerts import OUT_OF_ORDER_WAIT
 from wayledger.streaming.job import StreamJob

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from wayledger.payments.staging import LOOKBACK, lookback_needs, missed_updates, staged_after_extracts, stg_payments
 from wayledger.payments.warehouse import Warehouse
 from wayledger.reservations.history import stg_reservations
+from wayledger.scratch import output_folder
 from wayledger.sources.raw import RawLayer
-from wayledger.sources.scratch import output_folder
 from wayledger.sources.tables import publish_view
 
 

@@ -9,7 +9,7 @@ from wayledger.functions.values import differs
 from wayledger.operators.checks import OneCurrent
 from wayledger.reservations.history import nightly_rows
 from wayledger.schemas import DATE, RAW_RESERVATIONS, STATUS_HISTORY
-from wayledger.sources.scratch import materialize
+from wayledger.scratch import materialize
 from wayledger.sources.tables import DayTable, distinct_days
 
 

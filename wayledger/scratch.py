@@ -8,8 +8,8 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wayledger.paths import SharedPath
 from wayledger.session import is_local
-from wayledger.sources.paths import SharedPath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

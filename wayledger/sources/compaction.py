@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayledger.sources.scratch import materialize
+from wayledger.scratch import materialize
 from wayledger.sources.tables import DayTable, distinct_days
 
 SMALL_FILE_BYTES = 8 * 1024 * 1024

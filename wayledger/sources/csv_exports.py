@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from wayledger.functions import parsing
 from wayledger.schemas import DATE, DOUBLE, RAW_PAYMENTS, RAW_RESERVATIONS, STRING, TIMESTAMP, schema_of
-from wayledger.sources.scratch import materialize
+from wayledger.scratch import materialize
 from wayledger.sources.tables import Table
 
 LOADED = "loaded"

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from wayledger.functions import json_values as js
 from wayledger.schemas import EVENT_FEED, EVENTS, LONG, REQUIRED_EVENT_COLUMNS, STRING, TIMESTAMP, schema_of
+from wayledger.scratch import materialize
 from wayledger.sources.event_log import LOGGED_EVENTS, EventLog
-from wayledger.sources.scratch import materialize
 from wayledger.sources.tables import Table
 
 APPENDED = "appended"

@@ -13,8 +13,8 @@ from pyspark.sql.types import StructType
 
 from wayledger.functions.times import utc_day
 from wayledger.operators.joins import lookup, prefilter
+from wayledger.paths import SharedPath
 from wayledger.schemas import DATE, schema_of
-from wayledger.sources.paths import SharedPath
 
 # A day as it names a folder, yyyy-MM-dd; None stands for the rows that have no day.
 Day = str | None

@@ -58,7 +58,7 @@ class AlertStream(StreamJob):
         touched = self.history.batch(batch_id).read().select("filed_under").distinct()
         histories = self.history.table.matching(self.history.read(), touched, ["filed_under"])
         entities = touched.select("filed_under.*")
-        standing = self._standing(self.alerts.before(batch_id))
+        standing = self._standing(self._alerts_to_revisit(entities, batch_id))
         found = lookup(self.findings(histories), entities, ENTITY, "left_semi").select(self._finding.names)
         untouched = lookup(standing, entities, ENTITY, "left_anti").select(self._finding.names)
         self.alerts.batch(batch_id).replace(self._changes(standing, found.unionByName(untouched)))
@@ -92,6 +92,13 @@ class AlertStream(StreamJob):
         originals = events.where(F.isnull("known") | (F.col("arrived") < F.col("known")))
         return originals.select("arrived.*", F.explode(files).alias("filed_under"))
 
+    def _alerts_to_revisit(self, entities: DataFrame, batch_id: int) -> DataFrame:
+        """The logged changes of the findings that this batch can affect: on its entities, or not yet due."""
+        logged = self.alerts.before(batch_id)
+        was_due = F.coalesce(F.col("due_at") < _latest(self.clock.before(batch_id)), F.lit(False))
+        affected = self.alerts.table.matching(logged, entities, ENTITY).unionByName(logged.where(~was_due))
+        return self.alerts.table.matching(logged, affected.select("event_id"), ["event_id"])
+
     def _standing(self, changes: DataFrame) -> DataFrame:
         # Within one batch, a release comes after the finding that it raises.
         ranked = changes.withColumn("is_final", F.col("alert_state") != "waiting")
@@ -105,7 +112,7 @@ class AlertStream(StreamJob):
             "event_id",
             "full",
         )
-        is_due = F.col("new.due_at") < self.clock.read().agg(F.max("now")).scalar()
+        is_due = F.col("new.due_at") < _latest(self.clock.read())
         was_raised = F.col("old_state") == "raised"
         state = (
             F.when(F.isnull("new"), F.when(was_raised, "withdrawn").otherwise("cleared"))
@@ -163,3 +170,7 @@ class ApprovalTimeoutAlerts(AlertStream):
     def result(self) -> DataFrame:
         alerts = self.raised().withColumnsRenamed({"entity_id": "reservation_id", "due_at": "deadline_at"})
         return alerts.select("event_id", "reservation_id", "requested_at", "deadline_at", "decided_at")
+
+
+def _latest(clock_readings: DataFrame) -> Column:
+    return clock_readings.agg(F.max("now")).scalar()

@@ -27,9 +27,9 @@ from wayledger.events.state import ENTITY_STATE, state_of
 from wayledger.functions import json_values as js
 from wayledger.functions.times import millis_between, shifted, time_bucket
 from wayledger.schemas import BOOLEAN, EVENTS, LONG, STRING, TIMESTAMP, schema_of, subset
+from wayledger.scratch import materialize
 from wayledger.sources.event_feed import FeedIngest
 from wayledger.sources.event_log import event_table
-from wayledger.sources.scratch import materialize
 from wayledger.sources.upsert import merge_upsert
 from wayledger.streaming.job import BatchLog, StreamJob
 

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from wayledger.operators.latest import last_per_key
 from wayledger.schemas import LONG, schema_of
-from wayledger.sources.scratch import short_lived_scratch
+from wayledger.scratch import short_lived_scratch
 from wayledger.sources.tables import Table
 
 

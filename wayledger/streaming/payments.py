@@ -7,7 +7,7 @@ from wayledger.payments.facts import payment_key, payment_level
 from wayledger.payments.metrics import MEASURES, METRICS, measures, metric
 from wayledger.payments.staging import staging_table, stg_payments, upsert_of_changes
 from wayledger.schemas import DATE, DOUBLE, LONG, MONEY, RAW_PAYMENTS, schema_of
-from wayledger.sources.scratch import materialize
+from wayledger.scratch import materialize
 from wayledger.sources.tables import Table
 from wayledger.sources.upsert import Upsert
 from wayledger.streaming.job import BatchLog, StreamJob
