@@ -1,4 +1,5 @@
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
 import pytest
 
@@ -11,6 +12,11 @@ def test_help_lists_every_job():
     assert set(JOBS) <= set(listed)
 
 
+def test_the_job_guide_describes_every_job_as_its_help_does():
+    guide = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert [name for name, job in JOBS.items() if f"### `{name}`\n\n{job.__doc__}" not in guide] == []
+
+
 def test_options_are_read_by_their_parameters_type():
     options = build_parser().parse_args(["check_feed_freshness", "raw", "--as-of", "2026-01-02", "--max-age", "36h"])
     assert (options.as_of, options.max_age) == (datetime(2026, 1, 2, tzinfo=UTC), timedelta(hours=36))

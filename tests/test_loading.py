@@ -11,7 +11,7 @@ from tests.stops import stopped_after
 from wayledger.plans.loading import jobs
 from wayledger.schemas import EVENT_FEED, RAW_RESERVATIONS
 from wayledger.sources.csv_exports import RESERVATION_EXPORT
-from wayledger.sources.event_feed import FeedIngest, judge_lines
+from wayledger.sources.event_feed import FeedIngest, validate_lines
 from wayledger.sources.event_log import REJECTED_EVENTS, EventLog, load_deliveries
 from wayledger.sources.export import ExportMismatch, raw_export
 from wayledger.sources.landing import restore_files
@@ -35,7 +35,7 @@ def json_line(**members) -> str:
 
 def test_csv_fields_keep_their_text_and_lose_only_their_quoting(spark):
     lines = [HEADER, "", None, '"r,1"," Held ","say ""hi""","",1e2,"2026-03-07"', HEADER]
-    loaded = RESERVATION_EXPORT.judge(csv_lines(spark, lines))
+    loaded = RESERVATION_EXPORT.validate(csv_lines(spark, lines))
     assert values(loaded) == [("night.csv", "loaded", "r,1", " Held ", 'say "hi"', None, 100.0, day(0), None)]
 
 
@@ -52,12 +52,12 @@ def test_a_csv_line_gets_the_first_verdict_that_applies(spark):
         '"",s,c,t,1,2026-03-07': "missing_key",
         "r,s,c,t,1,": "missing_key",
     }
-    assert by_key(RESERVATION_EXPORT.judge(csv_lines(spark, verdicts)), "rejected_line", "verdict") == verdicts
+    assert by_key(RESERVATION_EXPORT.validate(csv_lines(spark, verdicts)), "rejected_line", "verdict") == verdicts
 
 
 def test_a_very_long_quoted_field_is_read_whole(spark):
     line = 'r,"' + 'a,""' * 50_000 + '",c,t,1,2026-03-07'
-    assert values(RESERVATION_EXPORT.judge(csv_lines(spark, [line])), "status") == ['a,"' * 50_000]
+    assert values(RESERVATION_EXPORT.validate(csv_lines(spark, [line])), "status") == ['a,"' * 50_000]
 
 
 def test_loading_a_folder_again_replaces_both_outputs(spark, empty_dir, tmp_path):
@@ -90,7 +90,7 @@ def test_a_feed_line_gets_the_first_verdict_that_applies(spark):
         json_line(received_at="2026-03-07T00:00:00"): "bad_type",
         json_line(event_id="", actor_id=None, loaded_at="ignored", extra=[1], payload=3): "appended",
     }
-    assert by_key(judge_lines(feed(spark, verdicts)), "raw_line", "verdict") == verdicts
+    assert by_key(validate_lines(feed(spark, verdicts)), "raw_line", "verdict") == verdicts
 
 
 def test_ingest_after_a_stop_stores_each_line_once_and_leaves_the_log_alone(spark, folder):

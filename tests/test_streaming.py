@@ -5,6 +5,7 @@ from datetime import timedelta
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from tests.rows import at, bag, by_key, data_files, day, event, frame, interaction, interactions, values
 from tests.stops import stopped_after, stopped_while_swapping_days
@@ -53,6 +54,11 @@ def test_a_replay_has_several_batches_and_every_row(spark, messy_dir, folder, fi
     assert len(sizes) == 3 and sum(sizes) == raw.read("bi_events").count()
 
 
+def test_a_missing_table_is_an_error_rather_than_an_empty_stream(spark, folder):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        replay_table(RawLayer(spark, folder), "bi_events", f"{folder}/landing")
+
+
 def test_a_repeated_batch_ingests_no_line_twice(spark, folder):
     feeder = Feeder(events.FeedIngestStream(spark, folder), EVENT_FEED)
     line = json.dumps(event("e"), default=lambda instant: instant.isoformat())

@@ -88,8 +88,8 @@ def contract_violations(log: DataFrame, registry: DataFrame) -> DataFrame:
         .when(js.is_missing(F.col("value")), F.when(F.col("is_required"), "missing"))
         .when(~_fits(F.col("value"), F.col("field_type")), "wrong_type")
     )
-    judged = fields.select("event_id", *_CONTRACT, "field_path", problem.alias("problem"))
-    return judged.where(F.isnotnull("problem"))
+    validated = fields.select("event_id", *_CONTRACT, "field_path", problem.alias("problem"))
+    return validated.where(F.isnotnull("problem"))
 
 
 def _typed_member(path: str, as_type: str) -> Column:

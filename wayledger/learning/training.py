@@ -1,4 +1,4 @@
-"""How every risk model is fitted, saved, applied and judged."""
+"""How every risk model is fitted, saved, applied and evaluated."""
 
 import logging
 from datetime import datetime

@@ -30,7 +30,7 @@ class Check(ABC):
 
 
 class RowCheck(Check):
-    """A test that judges each row alone. A report runs all of a table's in one scan."""
+    """A test that looks at each row alone. A report runs all of a table's in one scan."""
 
     @abstractmethod
     def is_violated(self) -> Column: ...

@@ -9,7 +9,7 @@ from wayledger.payments.facts import company_enrich, payment_level
 from wayledger.payments.staging import stg_payments
 from wayledger.reservations.history import stg_reservations
 from wayledger.sources.csv_exports import RESERVATION_EXPORT
-from wayledger.sources.event_feed import accepted_events, judge_lines
+from wayledger.sources.event_feed import accepted_events, validate_lines
 from wayledger.sources.raw import RawLayer
 
 
@@ -36,8 +36,8 @@ class Inputs(RawLayer):
 
     def landed_events(self) -> DataFrame:
         """The good lines of the event feed. They are parsed when this is called."""
-        return accepted_events(judge_lines(self.read("event_feed")))
+        return accepted_events(validate_lines(self.read("event_feed")))
 
     def exported_snapshots(self) -> DataFrame:
         """The good lines of the reservation exports. They are parsed when this is called."""
-        return RESERVATION_EXPORT.loaded_rows(RESERVATION_EXPORT.judge(self.read("reservation_csv_lines")))
+        return RESERVATION_EXPORT.loaded_rows(RESERVATION_EXPORT.validate(self.read("reservation_csv_lines")))

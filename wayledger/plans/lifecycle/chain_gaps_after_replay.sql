@@ -1,7 +1,7 @@
--- uses: status_chain_gaps, judged_feed
+-- uses: status_chain_gaps, validated_feed
 WITH events AS (
     SELECT DISTINCT ON (event_id) *
-    FROM (FROM bi_events UNION ALL BY NAME FROM judged_feed)
+    FROM (FROM bi_events UNION ALL BY NAME FROM validated_feed)
     WHERE environment = 'prod' AND new_status IS NOT NULL
     ORDER BY event_id, received_at NULLS FIRST, loaded_at NULLS FIRST, line_id NULLS FIRST
 ),

@@ -1,10 +1,10 @@
--- uses: lifecycle_events, judged_feed
+-- uses: lifecycle_events, validated_feed
 WITH stored AS (
     SELECT * FROM lifecycle_events WHERE place = last_place
 ),
 merged AS (
     SELECT DISTINCT ON (entity_type, entity_id) *
-    FROM (FROM stored UNION ALL BY NAME FROM judged_feed WHERE environment = 'prod' AND new_status IS NOT NULL)
+    FROM (FROM stored UNION ALL BY NAME FROM validated_feed WHERE environment = 'prod' AND new_status IS NOT NULL)
     ORDER BY entity_type, entity_id, occurred_at DESC, sequence_number DESC NULLS LAST, event_id DESC, new_status DESC
 )
 SELECT

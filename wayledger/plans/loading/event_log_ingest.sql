@@ -1,5 +1,5 @@
--- uses: judged_feed
+-- uses: validated_feed
 SELECT
     line_id, verdict, event_id, event_name, entity_id, occurred_at, received_at, sequence_number, event_date,
     if(verdict = 'appended', event_id IN (SELECT event_id FROM bi_events), NULL) AS already_logged
-FROM judged_feed
+FROM validated_feed

@@ -1,5 +1,5 @@
 -- uses: csv_fields
-WITH judged AS (
+WITH validated AS (
     SELECT
         file_name,
         raw_line,
@@ -27,4 +27,4 @@ SELECT
     verdict,
     unnest(if(verdict = 'loaded', typed, NULL)),
     if(verdict = 'loaded', NULL, raw_line) AS rejected_line
-FROM judged
+FROM validated

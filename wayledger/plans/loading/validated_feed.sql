@@ -17,7 +17,7 @@ mistyped AS (
         )
     END
 ),
-judged AS (
+validated AS (
     SELECT
         *,
         CASE
@@ -45,4 +45,4 @@ SELECT
     if(verdict = 'appended', landed_at, NULL) AS loaded_at,
     (event ->> 'sequence_number')::BIGINT AS sequence_number,
     timezone('UTC', occurred_at)::DATE AS event_date
-FROM (SELECT *, if(verdict = 'appended', doc, NULL) AS event FROM judged)
+FROM (SELECT *, if(verdict = 'appended', doc, NULL) AS event FROM validated)

@@ -1,2 +1,2 @@
--- uses: judged_feed
-SELECT line_id, verdict, event_id, occurred_at, event_date, loaded_at FROM judged_feed
+-- uses: validated_feed
+SELECT line_id, verdict, event_id, occurred_at, event_date, loaded_at FROM validated_feed

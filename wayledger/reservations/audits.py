@@ -9,6 +9,7 @@ from wayledger.functions.times import utc_day
 from wayledger.functions.values import differs, translated
 from wayledger.operators.joins import lookup
 from wayledger.reservations.history import by_night, nightly_rows, nightly_statuses
+from wayledger.scratch import materialize
 from wayledger.statuses import BOOKING_SYNONYMS, CLOSED_BOOKING_STATUSES
 
 
@@ -48,7 +49,7 @@ def snapshot_exits(snapshots: DataFrame) -> DataFrame:
 
 def exit_reasons(snapshots: DataFrame, log: DataFrame) -> DataFrame:
     """Why each reservation left for good: its last snapshot says so, or the log did by then, or nothing does."""
-    exits = snapshot_exits(snapshots).where(F.isnull("returned_on"))
+    exits = materialize(snapshot_exits(snapshots).where(F.isnull("returned_on")), "exits")
     events = booking_events(lifecycle_events(log))
     logged = (
         lookup(events, exits, ["reservation_id"], "inner")

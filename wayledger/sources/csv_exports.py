@@ -1,7 +1,7 @@
 """Headed CSV exports with one record per line, loaded with pinned types.
 
 Spark's CSV reader repairs stray quotes and cannot tell a short line from a bad value, so lines are
-read as text and judged here.
+read as text and validated here.
 """
 
 from collections.abc import Sequence
@@ -38,7 +38,7 @@ class CsvExport:
     schema: StructType
     key: Sequence[str]
 
-    def judge(self, lines: DataFrame) -> DataFrame:
+    def validate(self, lines: DataFrame) -> DataFrame:
         """Turn (file_name, raw_line) into a verdict and either typed fields or the `rejected_line`.
 
         Empty lines and headers are skipped wherever they stand. The verdict is the first that applies of
@@ -59,23 +59,23 @@ class CsvExport:
             .otherwise(LOADED)
         )
         is_loaded = F.col("verdict") == LOADED
-        judged = typed.withColumn("verdict", verdict).select(
+        validated = typed.withColumn("verdict", verdict).select(
             "file_name",
             "verdict",
             *(F.when(is_loaded, F.col(name)).alias(name) for name in names),
             F.when(~is_loaded, line).alias("rejected_line"),
         )
-        return materialize(judged, "csv")
+        return materialize(validated, "csv")
 
-    def loaded_rows(self, judged: DataFrame) -> DataFrame:
-        return judged.where(F.col("verdict") == LOADED).select(self.schema.names)
+    def loaded_rows(self, validated: DataFrame) -> DataFrame:
+        return validated.where(F.col("verdict") == LOADED).select(self.schema.names)
 
     def load(self, lines: DataFrame, target: Table, quarantine: Table) -> DataFrame:
         """Replace `target` with the good records and `quarantine` with the rest; return all verdicts."""
-        judged = self.judge(lines)
-        target.replace(self.loaded_rows(judged))
-        quarantine.replace(judged.where(F.col("verdict") != LOADED))
-        return judged
+        validated = self.validate(lines)
+        target.replace(self.loaded_rows(validated))
+        quarantine.replace(validated.where(F.col("verdict") != LOADED))
+        return validated
 
 
 PAYMENT_EXPORT = CsvExport(RAW_PAYMENTS, key=("id",))

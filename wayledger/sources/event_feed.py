@@ -1,4 +1,4 @@
-"""Landed JSON lines: judge each against the event envelope, then log or quarantine it."""
+"""Landed JSON lines: validate each against the event envelope, then log or quarantine it."""
 
 from functools import reduce
 from operator import or_
@@ -19,7 +19,7 @@ _READERS = {STRING: js.string_only, LONG: js.integer_only, TIMESTAMP: js.as_inst
 _TYPED_MEMBERS = [field for field in EVENTS if field.name not in ("loaded_at", "payload")]
 
 
-def judge_lines(feed: DataFrame) -> DataFrame:
+def validate_lines(feed: DataFrame) -> DataFrame:
     """Add a `verdict` and the envelope's columns to each feed line; `landed_at` becomes `loaded_at`.
 
     The verdict is the first that applies of malformed (not one JSON object), missing_required,
@@ -43,9 +43,9 @@ def judge_lines(feed: DataFrame) -> DataFrame:
     return materialize(typed.select(*EVENT_FEED.names, verdict.alias("verdict"), *EVENTS.names), "feed")
 
 
-def accepted_events(judged: DataFrame) -> DataFrame:
-    """The good lines among those judged, as they enter the log."""
-    return judged.where(F.col("verdict") == APPENDED).select(LOGGED_EVENTS.names)
+def accepted_events(validated: DataFrame) -> DataFrame:
+    """The good lines among those validated, as they enter the log."""
+    return validated.where(F.col("verdict") == APPENDED).select(LOGGED_EVENTS.names)
 
 
 class FeedIngest:
@@ -56,9 +56,9 @@ class FeedIngest:
         self.quarantine = Table(spark, f"{folder}/rejected_event_lines", REJECTED_LINES)
 
     def ingest(self, feed: DataFrame) -> None:
-        judged = judge_lines(feed)
-        self.log.append(accepted_events(judged))
-        self.quarantine.append_missing(judged.where(F.col("verdict") != APPENDED), narrow_by=("line_id",))
+        validated = validate_lines(feed)
+        self.log.append(accepted_events(validated))
+        self.quarantine.append_missing(validated.where(F.col("verdict") != APPENDED), narrow_by=("line_id",))
 
     def stored_lines(self) -> DataFrame:
         """Each ingested line's `verdict`, with its row in the log if it has one."""

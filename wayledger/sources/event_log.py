@@ -55,9 +55,9 @@ def load_deliveries(deliveries: DataFrame, log: EventLog, quarantine: Table) ->
     lacks_required = reduce(or_, map(F.isnull, REQUIRED_EVENT_COLUMNS))
     is_not_json = F.isnotnull("payload") & parse_document(F.col("payload")).isNull()
     reason = F.when(lacks_required, "missing_required").when(is_not_json, "invalid_payload")
-    judged = deliveries.withColumn("reason", reason)
-    log.append(judged.where(F.isnull("reason")))
-    quarantine.append_missing(judged.where(F.isnotnull("reason")), narrow_by=("event_id",))
+    validated = deliveries.withColumn("reason", reason)
+    log.append(validated.where(F.isnull("reason")))
+    quarantine.append_missing(validated.where(F.isnotnull("reason")), narrow_by=("event_id",))
 
 
 def _required(name: str) -> Column:

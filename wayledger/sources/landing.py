@@ -56,8 +56,7 @@ def replay_table(
     A table of many files is streamed where it lies. One of too few is split into `landing_folder` once.
     """
     schema = subset(RAW_SCHEMAS[name], *columns) if columns else RAW_SCHEMAS[name]
-    source = Table(raw.spark, raw.path(name), schema)
-    rows = source.read()
+    source, rows = Table(raw.spark, raw.path(name), schema), raw.read(name)
     if len(rows.inputFiles()) <= batches:
         source = Table(raw.spark, landing_folder, schema)
         if not source.is_built():

@@ -119,8 +119,8 @@ class AlertStream(StreamJob):
             .when(is_due | (was_raised & (F.col("new.due_at") == F.col("old.due_at"))), "raised")
             .otherwise("waiting")
         )
-        judged = both.withColumns({"alert_state": state, "finding": F.coalesce("new", "old")})
-        return judged.where(differs("new", "old") | differs("alert_state", "old_state")).select(
+        updated = both.withColumns({"alert_state": state, "finding": F.coalesce("new", "old")})
+        return updated.where(differs("new", "old") | differs("alert_state", "old_state")).select(
             "finding.*", "alert_state"
         )
 
