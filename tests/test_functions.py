@@ -31,7 +31,8 @@ def of_json(read):
 def test_a_document_is_exactly_one_json_value(check):
     valid = ["{}", ' {"a": [1]} \n', "[]", "null", "0", '"text"', '{"a":1,"a":2}']
     invalid = ["", " ", "{", '{"a":1} x', '{"a":1}]', "{}{}", "1,2", "1,0]", "{'a':1}", '{"a":NaN}', "01", None]
-    check(of_json(F.isnotnull), dict.fromkeys(valid, True) | dict.fromkeys(invalid, False))
+    for is_valid in (js.is_document, of_json(F.isnotnull)):
+        check(is_valid, dict.fromkeys(valid, True) | dict.fromkeys(invalid, False))
 
 
 def test_json_types(check):

@@ -5,9 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tests.rows import values
 from wayledger.operators.joins import lookup
 from wayledger.operators.ordered import SLICE_ROWS_SETTING, OrderedGroups
 from wayledger.plans.catalog import JOBS
+from wayledger.sources.tables import DayTable
 
 ROWS = 60_000
 
@@ -47,6 +49,23 @@ def test_a_lookup_of_a_hot_key_in_an_aggregate_is_spread_over_many_tasks(skewed,
     assert largest_task_share(lookup(skewed, sizes, ["key"])) < 0.1
 
 
+def test_a_busy_day_is_written_by_several_tasks(spark, skewed, set_setting, folder):
+    set_setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    rows = skewed.withColumn("day", F.date_from_unix_date((F.col("key") == "hot").cast("int")))
+    table = DayTable(spark, folder, rows.schema, "day")
+    table.replace(rows)
+    assert max(values(table.read().groupBy("_metadata.file_path").count(), "count")) < 0.1 * ROWS
+
+
+def test_reading_some_days_opens_no_other(spark, folder, capsys):
+    rows = spark.range(3).withColumn("day", F.date_from_unix_date(F.nullif(F.col("id").cast("int"), F.lit(2))))
+    table = DayTable(spark, folder, rows.schema, "day")
+    table.replace(rows)
+    chosen = table.read().where(table.on_days([None, "1970-01-01"]))
+    assert "PartitionFilters" in plan_of(chosen, capsys)
+    assert sorted(values(chosen, "id")) == [0, 2]
+
+
 @pytest.mark.parametrize(
     ("job", "shuffles"),
     {

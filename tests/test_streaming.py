@@ -79,6 +79,15 @@ def test_dedup_ignores_replays_and_takes_up_an_earlier_delivery_that_differs(spa
     assert by_key(feeder.resume(), "event_id", "payload") == {"a": None, "b": "original", "c": None}
 
 
+def test_bounded_dedup_drops_recent_replays_but_no_late_event(spark, folder):
+    for rows in ([event("new", occurred_at=at(days=90))] * 2, [event("new", occurred_at=at(days=90)), event("late")]):
+        frame(spark, EVENTS, rows).write.mode("append").parquet(f"{folder}/landing")
+        stream = events.drop_recent_replays(watch_folder(spark, f"{folder}/landing", EVENTS), timedelta(hours=1))
+        writer = stream.writeStream.trigger(availableNow=True).option("checkpointLocation", f"{folder}/checkpoint")
+        writer.start(f"{folder}/events").awaitTermination()
+    assert bag(spark.read.parquet(f"{folder}/events"), "event_id") == {"new": 1, "late": 1}
+
+
 def test_a_late_older_event_never_turns_state_back(spark, folder):
     feeder = Feeder(events.CurrentStateStream(spark, folder))
     feeder.deliver(event("2", "requested>approved", occurred_at=at(days=40)))

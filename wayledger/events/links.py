@@ -1,7 +1,6 @@
 """From events to the things they concern."""
 
 from collections.abc import Mapping
-from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +16,7 @@ from wayledger.events.deliveries import (
 from wayledger.functions import json_values as js
 from wayledger.functions.times import millis_between
 from wayledger.operators.joins import lookup
+from wayledger.operators.unions import labelled_union
 
 
 def entity_enrich(events: DataFrame, tables_by_type: Mapping[str, DataFrame]) -> DataFrame:
@@ -24,13 +24,8 @@ def entity_enrich(events: DataFrame, tables_by_type: Mapping[str, DataFrame]) ->
 
     Each table has its key as first column, once per value. Columns of the same name are merged.
     """
-    tagged = [
-        table.withColumnRenamed(table.columns[0], "entity_id").select(
-            F.lit(entity_type).alias("entity_type"), F.lit(True).alias("is_matched"), "*"
-        )
-        for entity_type, table in tables_by_type.items()
-    ]
-    entities = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged)
+    keyed = {kind: table.withColumnRenamed(table.columns[0], "entity_id") for kind, table in tables_by_type.items()}
+    entities = labelled_union("entity_type", keyed).select(F.lit(True).alias("is_matched"), "*")
     return lookup(events, entities, ["entity_id", "entity_type"]).fillna({"is_matched": False})
 
 

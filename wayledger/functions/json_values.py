@@ -27,14 +27,15 @@ _JSON_TYPES = {
 def parse_document(text: Column) -> Column:
     """The value of a text that is exactly one valid JSON value, else null.
 
-    Spark's parser stops after the first value and ignores what follows. The text is therefore parsed
-    as the first element of an array whose second is the text's own hash: the parser only arrives at
-    that hash if the text ended where its value did.
+    Give the result a column of its own. Only in a projection does Spark see that it needs one parse.
     """
-    end_mark = F.xxhash64(text)
-    marked = F.concat(F.lit("["), text, F.lit(","), end_mark.cast("string"), F.lit("]"))
-    elements = F.try_parse_json(marked).try_cast("array<variant>")
-    return F.get(elements, F.when(F.get(elements, 1).try_cast("long") == end_mark, 0))
+    elements = _parse_with_end_mark(text).try_cast("array<variant>")
+    return F.get(elements, F.when(F.get(elements, 1).try_cast("long") == F.xxhash64(text), 0))
+
+
+def is_document(text: Column) -> Column:
+    """Whether a text is exactly one valid JSON value. Never null."""
+    return F.try_variant_get(_parse_with_end_mark(text), "$[1]", "long").eqNullSafe(F.xxhash64(text))
 
 
 def may_name(text: Column, *names: str) -> Column:
@@ -111,3 +112,12 @@ def as_day(value: Column) -> Column:
 
 def as_instant(value: Column) -> Column:
     return parsing.parse_instant(value.try_cast("string"))
+
+
+def _parse_with_end_mark(text: Column) -> Column:
+    """Parse `[<text>,<hash of text>]`.
+
+    Spark's parser stops after the first value and ignores whatever follows. Here it finds the hash as
+    the second element only if the text ended where its value did.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))

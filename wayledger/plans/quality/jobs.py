@@ -1,7 +1,7 @@
 """Data tests by layer, and the lists of offenders behind them."""
 
 from datetime import datetime, timedelta
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from wayledger.events.chains import illegal_transitions
 from wayledger.events.payloads import contract_violations
 from wayledger.functions.times import utc_midnight
+from wayledger.operators.unions import labelled_union
 from wayledger.payments.facts import fct_payments
 from wayledger.plans.defaults import REPORT_AS_OF
 from wayledger.plans.inputs import Inputs
@@ -46,10 +47,11 @@ def check_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     payments = inputs.read("raw_payments").withColumnRenamed("id", "key_id")
     snapshots = inputs.snapshots().withColumnRenamed("reservation_id", "key_id")
-    return _by_table(
-        raw_reservations=findings.duplicate_keys(snapshots, ["key_id", "snapshot_date"]),
-        raw_payments=findings.duplicate_keys(payments, ["key_id"]),
-    )
+    repeated = {
+        "raw_reservations": findings.duplicate_keys(snapshots, ["key_id", "snapshot_date"]),
+        "raw_payments": findings.duplicate_keys(payments, ["key_id"]),
+    }
+    return labelled_union("table_name", repeated)
 
 
 def check_payment_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,13 +87,9 @@ def check_feed_freshness(
     """When each feed and each event service last landed data, and whether it has gone quiet."""
     inputs = Inputs(spark, data_dir)
     freshness = partial(findings.check_freshness, as_of=as_of, max_age=max_age)
-    return _by_table(
-        bi_events=freshness(inputs.log(), F.col("loaded_at"), by=["source_service"]),
-        raw_payments=freshness(inputs.read("raw_payments"), F.col("updated_at")),
-        raw_reservations=freshness(inputs.snapshots(), utc_midnight("snapshot_date")),
-    )
-
-
-def _by_table(**results: DataFrame) -> DataFrame:
-    named = [rows.select(F.lit(name).alias("table_name"), "*") for name, rows in results.items()]
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named)
+    feeds = {
+        "bi_events": freshness(inputs.log(), F.col("loaded_at"), by=["source_service"]),
+        "raw_payments": freshness(inputs.read("raw_payments"), F.col("updated_at")),
+        "raw_reservations": freshness(inputs.snapshots(), utc_midnight("snapshot_date")),
+    }
+    return labelled_union("table_name", feeds)

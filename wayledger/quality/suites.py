@@ -1,7 +1,5 @@
 """The warehouse's 31 data tests: 6 on the sources, 16 on staging and 9 on the fact table."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +12,7 @@ from wayledger.operators.checks import (
     Unique,
     quality_report,
 )
+from wayledger.operators.unions import union_by_name
 from wayledger.payments.facts import PRIOR_FAILURE_FLAG
 from wayledger.statuses import PAYMENT_ACTIONS, PAYMENT_STATUSES, RESERVATION_STATUSES
 
@@ -84,4 +83,4 @@ def fact_tests(facts: DataFrame) -> DataFrame:
 def run_report(*reports: DataFrame) -> DataFrame:
     """The reports of a run, one row per test, with `run_ok`: no test ended in an error."""
     run_ok = F.bool_and(F.col("outcome") != "error").over(Window.partitionBy())
-    return reduce(DataFrame.unionByName, reports).withColumn("run_ok", run_ok)
+    return union_by_name(reports).withColumn("run_ok", run_ok)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wayledger.functions.json_values import parse_document
+from wayledger.functions.json_values import is_document
 from wayledger.schemas import EVENTS, LONG, REQUIRED_EVENT_COLUMNS, STRING, schema_of
 from wayledger.sources.tables import DayTable, Table
 
@@ -53,7 +53,7 @@ class EventLog:
 def load_deliveries(deliveries: DataFrame, log: EventLog, quarantine: Table) -> None:
     """Append typed deliveries to the log, setting aside those without a required value or valid JSON."""
     lacks_required = reduce(or_, map(F.isnull, REQUIRED_EVENT_COLUMNS))
-    is_not_json = F.isnotnull("payload") & parse_document(F.col("payload")).isNull()
+    is_not_json = F.isnotnull("payload") & ~is_document(F.col("payload"))
     reason = F.when(lacks_required, "missing_required").when(is_not_json, "invalid_payload")
     validated = deliveries.withColumn("reason", reason)
     log.append(validated.where(F.isnull("reason")))

@@ -1,12 +1,12 @@
 """A verified copy of the raw layer in day folders of plain Parquet, readable without this library."""
 
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayledger.functions.times import is_within_days, utc_day
+from wayledger.operators.unions import labelled_union
 from wayledger.schemas import DATE
 from wayledger.sources.raw import RawLayer
 from wayledger.sources.tables import DayTable, publish_table
@@ -52,13 +52,11 @@ def export_raw_layer(
     raw: RawLayer, folder: str, first_day: date | None = None, last_day: date | None = None
 ) -> DataFrame:
     """Export the three raw tables, store the run's counts, and fail if a day does not add up."""
-    counts = [
-        raw_export(raw.read(name), dated_by, f"{folder}/{name}", first_day, last_day).select(
-            F.lit(name).alias("table_name"), "*"
-        )
+    counts = {
+        name: raw_export(raw.read(name), dated_by, f"{folder}/{name}", first_day, last_day)
         for name, dated_by in DATED_BY.items()
-    ]
-    manifest = publish_table(reduce(DataFrame.unionByName, counts), f"{folder}/last_run")
+    }
+    manifest = publish_table(labelled_union("table_name", counts), f"{folder}/last_run")
     mismatch = manifest.where(F.col("source_rows") != F.col("exported_rows")).first()
     if mismatch:
         raise ExportMismatch(f"The export differs from its source: {mismatch.asDict()}")

@@ -19,8 +19,8 @@ from wayledger.schemas import DATE, schema_of
 # A day as it names a folder, yyyy-MM-dd; None stands for the rows that have no day.
 Day = str | None
 
-PREFILTER_BYTES_SETTING = "spark.wayledger.prefilterBytes"
-DEFAULT_PREFILTER_BYTES = 256 * 1024 * 1024
+LARGE_TABLE_SETTING = "spark.wayledger.largeTableBytes"
+DEFAULT_LARGE_TABLE_BYTES = 256 * 1024 * 1024
 
 _NULL_DAY_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 # A rewrite's folder within the table, which Spark's readers skip, and the files that record its progress.
@@ -70,15 +70,18 @@ class Table:
         """The table as a writer must see it, with any write that was stopped halfway brought to its end."""
         return self.read()
 
+    def is_large(self) -> bool:
+        """Whether it pays to spend an extra pass on reading or shuffling less of the table."""
+        threshold = int(self.spark.conf.get(LARGE_TABLE_SETTING, str(DEFAULT_LARGE_TABLE_BYTES)))
+        return self.folder.total_bytes() > threshold
+
     def matching(self, stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
         """Those of the `stored` rows, read from this table, whose key occurs in `batch`.
 
         A large table is prefiltered, so that a batch too big to broadcast does not make Spark shuffle it all.
         """
-        threshold = int(self.spark.conf.get(PREFILTER_BYTES_SETTING, str(DEFAULT_PREFILTER_BYTES)))
-        if self.folder.total_bytes() > threshold:
-            stored = prefilter(stored, batch, key)
-        return lookup(stored, batch.select(*key), key, "left_semi")
+        candidates = prefilter(stored, batch, key) if self.is_large() else stored
+        return lookup(candidates, batch.select(*key), key, "left_semi")
 
     def replace(self, rows: DataFrame, rows_per_file: int | None = None) -> None:
         file_size = {"maxRecordsPerFile": str(rows_per_file)} if rows_per_file else {}

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayledger.scratch import materialize
-from wayledger.sources.tables import Day, DayTable
+from wayledger.sources.tables import Day, DayTable, distinct_days
 
 
 class Upsert:
@@ -24,7 +24,7 @@ class Upsert:
         self.stored = table.read_for_update()
 
         columns = self.stored.columns
-        matches = table.matching(self.stored, rows, key).select(*key, F.struct(*columns).alias("replaced"))
+        matches = self._stored_versions_of(rows).select(*key, F.struct(*columns).alias("replaced"))
         replaces = F.struct(*columns) != F.col("replaced")
         if version:
             replaces &= F.struct(*version) >= F.struct(*(f"replaced.{name}" for name in version))
@@ -40,6 +40,14 @@ class Upsert:
             rewritten = self.applied_to(self.stored.where(self.table.on_days(gains_rows)))
             self.table.rewrite_days(rewritten, vacated=[day for day, gains in gains_rows.items() if not gains])
 
+    def _stored_versions_of(self, rows: DataFrame) -> DataFrame:
+        """A key may lie on any day, so a large table is searched by key before whole rows are read."""
+        table, candidates = self.table, self.stored
+        if table.is_large():
+            days = distinct_days(table.matching(candidates, rows, self.key), table.day_column)
+            candidates = candidates.where(table.on_days(days))
+        return table.matching(candidates, rows, self.key)
+
     def _changed_days(self) -> dict[Day, bool]:
         """Each day that changes, and whether it gains a row rather than only losing some."""
         day = self.table.day_column

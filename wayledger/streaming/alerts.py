@@ -2,10 +2,13 @@
 
 An event takes its place in its entity's history however late it comes, so histories are kept in a
 table. Each batch applies the batch rule again to the entities it touches, and logs only what changed.
+
 A finding is `waiting` until the stream's clock passes its `due_at`, and is then `raised`. If it ceases
-to hold it is `withdrawn`, or `cleared` if it was never raised. The clock is event time, never real time.
+to hold it is `withdrawn`, or `cleared` if it was never raised. One whose details change gives way to a
+new finding in the same batch. The clock is event time, never real time.
 """
 
+import json
 from abc import abstractmethod
 from datetime import timedelta
 
@@ -19,7 +22,8 @@ from wayledger.events.stays import APPROVAL_TARGET, approval_requests
 from wayledger.functions.times import shifted
 from wayledger.functions.values import differs
 from wayledger.operators.joins import lookup
-from wayledger.operators.latest import last_per_key
+from wayledger.operators.unions import union_by_name
+from wayledger.paths import SharedPath
 from wayledger.schemas import EVENTS, STRING, TIMESTAMP, schema_of, subset
 from wayledger.streaming.job import BatchLog, StreamJob
 
@@ -27,7 +31,7 @@ OUT_OF_ORDER_WAIT = timedelta(hours=1)
 
 
 class AlertStream(StreamJob):
-    """Runs the rule in `findings`, which yields at most one finding per event, with `details` as columns."""
+    """Runs the rule in `findings`, and logs each change of a finding's `alert_state` in `alerts`."""
 
     reads = (*ARRIVAL, *ENTITY, *EVENT_ORDER, "event_name", "previous_status", "new_status", "environment")
     details: StructType
@@ -36,13 +40,13 @@ class AlertStream(StreamJob):
         super().__init__(spark, folder)
         entity = subset(EVENTS, *ENTITY)
         self._finding = schema_of(entity, self.details, event_id=STRING, due_at=TIMESTAMP)
+        self._clock = SharedPath(spark, f"{folder}/clock")
         self.history = BatchLog(spark, f"{folder}/history", schema_of(subset(EVENTS, *self.reads), filed_under=entity))
-        self.clock = BatchLog(spark, f"{folder}/clock", schema_of(now=TIMESTAMP))
         self.alerts = BatchLog(spark, f"{folder}/alerts", schema_of(self._finding, alert_state=STRING))
 
     @abstractmethod
     def findings(self, deliveries: DataFrame) -> DataFrame:
-        """The entity, `event_id`, `due_at` and details of each finding in these histories."""
+        """The entity, `event_id`, `due_at` and `details` of each finding in these histories."""
 
     def clock_reading(self) -> Column:
         """The time that a lifecycle delivery proves to have passed."""
@@ -52,26 +56,38 @@ class AlertStream(StreamJob):
         return lifecycle_filter(stream).select(*self.reads)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.clock.batch(batch_id).replace(batch.agg(F.max(self.clock_reading()).alias("now")))
+        was_due, is_due = map(_is_due_at, self._advance_clock(batch, batch_id))
         self.history.batch(batch_id).replace(self._new_originals(batch, batch_id))
 
         touched = self.history.batch(batch_id).read().select("filed_under").distinct()
         histories = self.history.table.matching(self.history.read(), touched, ["filed_under"])
-        entities = touched.select("filed_under.*")
-        standing = self._standing(self._alerts_to_revisit(entities, batch_id))
-        found = lookup(self.findings(histories), entities, ENTITY, "left_semi").select(self._finding.names)
-        untouched = lookup(standing, entities, ENTITY, "left_anti").select(self._finding.names)
-        self.alerts.batch(batch_id).replace(self._changes(standing, found.unionByName(untouched)))
+        found = lookup(_filed(self.findings(histories)), touched, ["filed_under"], "left_semi")
+
+        logged = _filed(self.alerts.before(batch_id))
+        # Evidence for a finding: found now, logged for a touched entity, or logged and perhaps due by now.
+        evidence = [
+            found.select(*self._finding.names, F.lit(True).alias("holds")),
+            self.alerts.table.matching(logged, touched, ["filed_under"]).withColumn("holds", F.lit(False)),
+            logged.where(~was_due),
+        ]
+        self.alerts.batch(batch_id).replace(self._changes(union_by_name(evidence), is_due))
 
     def raised(self) -> DataFrame:
-        return self._standing(self.alerts.read()).where(F.col("alert_state") == "raised")
+        return self._in_state("raised")
 
     def release_waiting(self) -> None:
         """Raise every waiting finding now, as an addition to the last batch."""
         last_batch_id = self.alerts.last_batch_id()
         if last_batch_id is not None:
-            waiting = self._standing(self.alerts.read()).where(F.col("alert_state") == "waiting")
-            self.alerts.batch(last_batch_id).append(waiting.withColumn("alert_state", F.lit("raised")))
+            released = self._in_state("waiting").withColumn("alert_state", F.lit("raised"))
+            self.alerts.batch(last_batch_id).append(released)
+
+    def _advance_clock(self, batch: DataFrame, batch_id: int) -> tuple[int | None, int | None]:
+        """The clock before and after this batch, in epoch microseconds."""
+        before = json.loads((self._clock / str(batch_id - 1)).read_text()) if batch_id else None
+        after = batch.agg(F.greatest(F.unix_micros(F.max(self.clock_reading())), F.lit(before))).first()[0]
+        (self._clock / str(batch_id)).write_text(json.dumps(after))
+        return before, after
 
     def _new_originals(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The deliveries that are the earliest of their event so far; mere replays touch no entity.
@@ -92,37 +108,24 @@ class AlertStream(StreamJob):
         originals = events.where(F.isnull("known") | (F.col("arrived") < F.col("known")))
         return originals.select("arrived.*", F.explode(files).alias("filed_under"))
 
-    def _alerts_to_revisit(self, entities: DataFrame, batch_id: int) -> DataFrame:
-        """The logged changes of the findings that this batch can affect: on its entities, or not yet due."""
-        logged = self.alerts.before(batch_id)
-        was_due = F.coalesce(F.col("due_at") < _latest(self.clock.before(batch_id)), F.lit(False))
-        affected = self.alerts.table.matching(logged, entities, ENTITY).unionByName(logged.where(~was_due))
-        return self.alerts.table.matching(logged, affected.select("event_id"), ["event_id"])
-
-    def _standing(self, changes: DataFrame) -> DataFrame:
-        # Within one batch, a release comes after the finding that it raises.
-        ranked = changes.withColumn("is_final", F.col("alert_state") != "waiting")
-        latest = last_per_key(ranked, ["event_id"], ["batch_id", "is_final"])
-        return latest.where(F.col("alert_state").isin("waiting", "raised"))
-
-    def _changes(self, standing: DataFrame, findings: DataFrame) -> DataFrame:
-        finding = F.struct(*self._finding.names)
-        both = findings.select("event_id", finding.alias("new")).join(
-            standing.select("event_id", finding.alias("old"), F.col("alert_state").alias("old_state")),
-            "event_id",
-            "full",
+    def _in_state(self, state: str) -> DataFrame:
+        findings = self.alerts.read().groupBy(self._finding.names).agg(_last_state().alias("alert_state"))
+        return findings.where(F.col("alert_state") == state)
+
+    def _changes(self, evidence: DataFrame, is_due: Column) -> DataFrame:
+        findings = evidence.groupBy(self._finding.names).agg(
+            _last_state().alias("old_state"), F.max("holds").alias("holds")
         )
-        is_due = F.col("new.due_at") < _latest(self.clock.read())
-        was_raised = F.col("old_state") == "raised"
+        was_waiting, was_raised = (F.col("old_state") == state for state in ("waiting", "raised"))
+        holds = F.coalesce("holds", was_waiting | was_raised)
         state = (
-            F.when(F.isnull("new"), F.when(was_raised, "withdrawn").otherwise("cleared"))
-            .when(is_due | (was_raised & (F.col("new.due_at") == F.col("old.due_at"))), "raised")
-            .otherwise("waiting")
-        )
-        updated = both.withColumns({"alert_state": state, "finding": F.coalesce("new", "old")})
-        return updated.where(differs("new", "old") | differs("alert_state", "old_state")).select(
-            "finding.*", "alert_state"
+            F.when(holds & (is_due | was_raised), "raised")
+            .when(holds, "waiting")
+            .when(was_raised, "withdrawn")
+            .when(was_waiting, "cleared")
+            .otherwise(F.col("old_state"))
         )
+        return findings.withColumn("alert_state", state).where(differs("alert_state", "old_state"))
 
 
 class ChainGapAlerts(AlertStream):
@@ -172,5 +175,14 @@ class ApprovalTimeoutAlerts(AlertStream):
         return alerts.select("event_id", "reservation_id", "requested_at", "deadline_at", "decided_at")
 
 
-def _latest(clock_readings: DataFrame) -> Column:
-    return clock_readings.agg(F.max("now")).scalar()
+def _filed(findings: DataFrame) -> DataFrame:
+    return findings.withColumn("filed_under", F.struct(*ENTITY))
+
+
+def _is_due_at(clock_micros: int | None) -> Column:
+    return F.lit(False) if clock_micros is None else F.col("due_at") < F.timestamp_micros(F.lit(clock_micros))
+
+
+def _last_state() -> Column:
+    # Within one batch, a release comes after the finding that it raises.
+    return F.max(F.struct("batch_id", F.col("alert_state") != "waiting", "alert_state"))["alert_state"]

@@ -1,6 +1,6 @@
 """Tables kept current from the event stream.
 
-No watermark is set anywhere, since it would silently drop late events. Small state lives in Spark's
+No watermark is set on event time, since it would silently drop late events. Small state lives in Spark's
 state store. What would grow with every event lives in narrow Parquet tables instead.
 """
 
@@ -25,7 +25,7 @@ from wayledger.events.deliveries import (
 from wayledger.events.monitoring import LATE_AFTER, hourly_service_lag
 from wayledger.events.state import ENTITY_STATE, state_of
 from wayledger.functions import json_values as js
-from wayledger.functions.times import millis_between, shifted, time_bucket
+from wayledger.functions.times import millis, millis_between, shifted, time_bucket
 from wayledger.schemas import BOOLEAN, EVENTS, LONG, STRING, TIMESTAMP, schema_of, subset
 from wayledger.scratch import materialize
 from wayledger.sources.event_feed import FeedIngest
@@ -36,6 +36,17 @@ from wayledger.streaming.job import BatchLog, StreamJob
 CHARGE_HORIZON = timedelta(days=7)
 
 
+def drop_recent_replays(stream: DataFrame, horizon: timedelta) -> DataFrame:
+    """Drop the deliveries that faithfully repeat one processed within the last `horizon`.
+
+    State expires by processing time, so it stays bounded and no event is ever too late. The price is
+    that a later replay passes. `EventDedupStream` catches those too, but remembers every event.
+    """
+    stamped = stream.withColumns({"processed_at": F.current_timestamp(), "content_hash": content_hash()})
+    recent = stamped.withWatermark("processed_at", f"{millis(horizon)} milliseconds")
+    return recent.dropDuplicatesWithinWatermark(["event_id", "content_hash"]).select(stream.columns)
+
+
 class FeedIngestStream(StreamJob):
     """Validates landing JSON lines and stores each exactly once, in the event log or in the quarantine."""
 
