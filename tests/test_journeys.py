@@ -5,6 +5,7 @@ import pytest
 from tests.brute_force import components_of, production_events, read_rows
 from tests.rows import at, by_key, event, events, values
 from wayledger.events import journeys
+from wayledger.events.stitching import stitch_journeys
 from wayledger.plans.journeys.jobs import journey_stitching
 
 
@@ -62,7 +63,7 @@ def test_stitching_follows_shared_things_but_not_hotels_or_equal_ids_of_other_ki
         event("e", **hotel),
         event("f", correlation_id="trip", **hotel),
     )
-    stitched = by_key(journeys.stitch_journeys(log), "event_id", "journey_id", "journey_events")
+    stitched = by_key(stitch_journeys(log), "event_id", "journey_id", "journey_events")
     assert stitched == dict.fromkeys("abcd", ("a", 4)) | {"e": ("e", 1), "f": ("f", 1)}
 
 

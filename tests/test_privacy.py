@@ -14,8 +14,9 @@ from wayledger.plans.events.jobs import subject_erasure_rewrite
 from wayledger.schemas import USERS
 from wayledger.sources.event_log import EventLog
 
-LEAK = '{"EMAIL": "someone@example.invalid", "ph\\u006fne": null, "kept": {"email": "nested", "n": [1.25, null]}}'
-SCRUBBED = '{"kept":{"email":"nested","n":[1.25,null]}}'
+KEPT = '"kept" : {"email": "nested, \\"}", "n": [1.250, 1e400, 0.1234567890123456789012345678901234567890123]}'
+LEAK = ' {"EMAIL": "someone@example.invalid", ' + KEPT + ',\n"ph\\u006fne": null, "EMAIL": {}}'
+SCRUBBED = "{" + KEPT + "}"
 
 
 @pytest.fixture
@@ -40,7 +41,7 @@ def log(spark, folder) -> EventLog:
 
 ERASED_LOG = {
     ("subject", SCRUBBED): 2,
-    ("entity", '{"note":null}'): 1,
+    ("entity", '{"note": null}'): 1,
     ("clean", '{ "note": "email" }'): 1,
     ("other day", LEAK): 1,
 }

@@ -16,10 +16,7 @@ from wayledger.events.deliveries import (
 from wayledger.events.links import with_company
 from wayledger.functions import json_values as js
 from wayledger.functions.times import period_start, utc_day
-from wayledger.operators.graphs import connected_components
-from wayledger.operators.joins import lookup
 from wayledger.operators.ordered import OrderedGroups
-from wayledger.scratch import materialize
 
 # The steps of the funnel in order, and the event that marks each.
 FUNNEL_STEPS = {
@@ -30,10 +27,6 @@ FUNNEL_STEPS = {
 }
 _REACHED_NAMES = {"search": "searched", "book": "booked", "approve": "approved", "pay": "paid"}
 
-# Entities that belong to a single journey. A hotel or a user appears in many and links nothing.
-_LINKING_ENTITIES = ("search", "booking", "payment")
-_LINKING_MEMBERS = {"search_id": "search", "reservation_id": "booking"}
-
 
 def journey_timeline(log: DataFrame, correlation_id: str | None = None) -> DataFrame:
     """The numbered steps of every journey, or of one, in all environments and with payload amounts."""
@@ -134,54 +127,6 @@ def hotel_conversion(log: DataFrame, hotels: DataFrame) -> DataFrame:
     return per_hotel.join(hotels, "hotel_id", "left").select("hotel_id", "city", *per_hotel.columns[1:], conversion)
 
 
-def stitch_journeys(log: DataFrame) -> DataFrame:
-    """Reunite events that share a flow, search, booking or payment, directly or through other events.
-
-    Each event is anchored at one of its labels, its flow if it has one. Most labels meet a single
-    anchor and link nothing new, so only the anchors that do share a label enter the graph search.
-    """
-    own_entity = F.when(F.col("entity_type").isin(*_LINKING_ENTITIES), F.col("entity_id"))
-    things = [
-        _label(F.col("entity_type"), own_entity),
-        *(_label(F.lit(kind), js.string_only(payload_member(name))) for name, kind in _LINKING_MEMBERS.items()),
-    ]
-    deliveries = with_parsed_payload(production(log), only=js.may_name(F.col("payload"), *_LINKING_MEMBERS))
-    anchor = F.coalesce(
-        _label(F.lit("flow"), F.col("correlation_id")),
-        F.array_min("labels"),
-        _label(F.lit("event"), F.col("event_id")),
-    )
-    labelled = event_dedup(deliveries, "correlation_id", F.array(*things).alias("labels"))
-    events = materialize(labelled.withColumn("anchor", anchor), "labels")
-
-    mentions = events.select("anchor", F.explode("labels").alias("label")).where(F.isnotnull("label"))
-    shared = (
-        mentions.groupBy("label")
-        .agg(F.min("anchor").alias("neighbor"), F.max("anchor").alias("farthest"))
-        .where(F.col("neighbor") != F.col("farthest"))
-    )
-    edges = lookup(mentions, shared, ["label"], "inner").select(F.col("anchor").alias("node"), "neighbor")
-    components = connected_components(edges).withColumnRenamed("node", "anchor")
-
-    pieces = (
-        events.groupBy("anchor")
-        .agg(F.min("event_id").alias("first_event"), F.count("*").alias("events"))
-        .join(components, "anchor", "left")
-    )
-    pieces = materialize(pieces, "pieces")
-    reunited = (
-        pieces.where(F.isnotnull("component"))
-        .groupBy("component")
-        .agg(F.min("first_event").alias("journey_id"), F.sum("events").alias("journey_events"))
-    )
-    journeys = lookup(pieces, reunited, ["component"]).select(
-        "anchor",
-        F.coalesce("journey_id", "first_event").alias("journey_id"),
-        F.coalesce("journey_events", "events").alias("journey_events"),
-    )
-    return lookup(events.drop("labels"), journeys, ["anchor"]).drop("anchor")
-
-
 def _journey_events(log: DataFrame, *columns: str) -> DataFrame:
     events = event_dedup(production(log), "correlation_id", "event_name", "occurred_at", *columns)
     return events.where(F.isnotnull("correlation_id"))
@@ -202,7 +147,3 @@ def _reached(steps: Mapping[str, str]) -> dict[str, Column]:
     for step_before, step in zip(steps, later):
         reached[step] = reached[step_before] & (F.col(step) >= F.col(step_before))
     return reached
-
-
-def _label(kind: Column, identifier: Column) -> Column:
-    return F.concat(kind, F.lit(":"), identifier)

@@ -1,19 +1,26 @@
 """Personal data: keep it out of payloads, and take it out again where it leaked in."""
 
+import json
+import re
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayledger.functions import json_values as js
 from wayledger.functions.values import token
 from wayledger.operators.joins import lookup
+from wayledger.schemas import STRING
 from wayledger.scratch import materialize
 from wayledger.sources.event_log import EventLog
 from wayledger.sources.tables import distinct_days
 
 PERSONAL_FIELDS = ("full_name", "email", "phone")
 
+_BEFORE_NAME = re.compile(r'\s*[{,]\s*(?=")')
+_BEFORE_VALUE = re.compile(r"\s*:\s*")
+
 
 def pii_tokenize(rows: DataFrame, salt: str, fields: Sequence[str] = PERSONAL_FIELDS) -> DataFrame:
     """Replace each field by `<field>_token`, and add a JSON `payload` of the tokens that is safe to log."""
@@ -70,10 +77,26 @@ def _scrubbed(deliveries: DataFrame, erased: DataFrame) -> DataFrame:
     parsed = marked.withColumn("members", js.all_members(js.parse_document(F.when(is_erased, F.col("payload")))))
 
     found = _personal_fields_in(F.col("members"))
-    kept = F.map_filter("members", lambda name, _: ~F.lower(name).isin(*PERSONAL_FIELDS))
-    payload = F.when(F.isnull("removed_fields"), F.col("payload")).otherwise(F.to_json(kept))
+    to_cut = F.when(F.isnotnull("removed_fields"), F.col("payload"))
     return (
         parsed.withColumn("removed_fields", F.when(F.array_size(found) > 0, F.array_join(found, ",")))
-        .withColumn("payload", payload)
+        .withColumn("payload", F.coalesce(_without_personal_fields(to_cut), "payload"))
         .select(*deliveries.columns, "removed_fields")
     )
+
+
+@F.arrow_udf(STRING)
+def _without_personal_fields(payloads: pa.Array) -> pa.Array:
+    """Cut the members out of each object's text. Writing the rest back from parsed values could round numbers."""
+    read_value = json.JSONDecoder(parse_int=str).raw_decode
+
+    def cut(text: str) -> str:
+        kept, position = [], 0
+        while start := _BEFORE_NAME.match(text, position):
+            name, position = read_value(text, start.end())
+            _, position = read_value(text, _BEFORE_VALUE.match(text, position).end())
+            if name.lower() not in PERSONAL_FIELDS:
+                kept.append(text[start.end() : position])
+        return "{" + ",".join(kept) + "}"
+
+    return pa.array([text and cut(text) for text in payloads.to_pylist()], pa.string())

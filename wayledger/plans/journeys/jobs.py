@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from wayledger.events import journeys
+from wayledger.events.stitching import stitch_journeys
 from wayledger.plans.inputs import Inputs
 
 
@@ -43,4 +44,4 @@ def hotel_click_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def journey_stitching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event's whole journey, also where the correlation id was lost or changed on the way."""
-    return journeys.stitch_journeys(Inputs(spark, data_dir).log())
+    return stitch_journeys(Inputs(spark, data_dir).log())

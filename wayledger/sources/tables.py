@@ -4,6 +4,7 @@ Every write but `append` can be repeated after a stop. A table is assumed to hav
 """
 
 import json
+import logging
 import secrets
 from collections.abc import Collection, Sequence
 
@@ -22,6 +23,7 @@ Day = str | None
 LARGE_TABLE_SETTING = "spark.wayledger.largeTableBytes"
 DEFAULT_LARGE_TABLE_BYTES = 256 * 1024 * 1024
 
+_LOG = logging.getLogger(__name__)
 _NULL_DAY_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 # A rewrite's folder within the table, which Spark's readers skip, and the files that record its progress.
 _PENDING = "_pending"
@@ -183,6 +185,7 @@ class DayTable(Table):
             if (staging / _STAGED).exists() and not (staging / _PUBLISHED).exists():
                 self._publish(staging)
                 (staging / _PUBLISHED).touch()
+                _LOG.warning("Finished a stopped rewrite. Its copy of the rows, %s, is no longer needed.", staging)
 
     def _staged_rows(self, staging: SharedPath) -> Table:
         return Table(self.spark, f"{staging}/rows", self.schema)

@@ -58,9 +58,7 @@ class Upsert:
         return dict(per_day.collect())
 
 
-def merge_upsert(
-    table: DayTable, rows: DataFrame, key: Sequence[str], version: Sequence[str] = ()
-) -> DataFrame:
+def merge_upsert(table: DayTable, rows: DataFrame, key: Sequence[str], version: Sequence[str] = ()) -> DataFrame:
     """Apply an `Upsert` and return its changes. Nothing is deleted, and repeating it changes nothing."""
     upsert = Upsert(table, rows, key, version)
     upsert.apply()
