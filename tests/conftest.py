@@ -15,6 +15,8 @@ def spark() -> SparkSession:
     settings = {
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
+        # Hand-built tables of a few rows need several tasks, but not one per core.
+        "spark.sql.leafNodeDefaultParallelism": "3",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.ui.showConsoleProgress": "false",
     }
