@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 
 from tests.brute_force import read_rows
-from tests.rows import at, bag, data_files, event, events, frame, values
+from tests.rows import at, bag, data_files, event, events, frame, records, values
 from tests.stops import stopped_while_swapping_days
 from wayledger.events.privacy import PERSONAL_FIELDS, erase_subjects, pii_tokenize
 from wayledger.plans.events.jobs import subject_erasure_rewrite
@@ -67,6 +67,13 @@ def test_erasure_rewrites_only_affected_days_and_only_once(log, users, folder):
     assert data_files(f"{folder}/event_log") == after
 
 
+def test_loading_the_same_deliveries_again_does_not_bring_erased_fields_back(spark, log, users):
+    originals = records(log.read_all())
+    erase_subjects(log, users)
+    log.append(events(spark, *originals, event("new", payload="1"), event("new", payload="2")))
+    assert bag(log.read_all(), "event_id", "payload") == ERASED_LOG | {("new", "1"): 1, ("new", "2"): 1}
+
+
 def test_a_stopped_erasure_loses_no_row(log, users):
     with stopped_while_swapping_days():
         erase_subjects(log, users)

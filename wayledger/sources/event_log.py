@@ -37,7 +37,8 @@ class EventLog:
         if "line_id" not in events.columns:
             events = events.withColumn("line_id", F.lit(None).cast(LONG))
         checked = events.withColumns({name: _required(name) for name in REQUIRED_EVENT_COLUMNS})
-        self.table.append_missing(checked, narrow_by=("event_date", "line_id"))
+        # An erasure may have edited a stored payload, and must not be undone by loading its row again.
+        self.table.append_missing(checked, narrow_by=("event_date", "line_id"), editable=("payload",))
 
     def scan(self, first_day: date, last_day: date) -> DataFrame:
         """The deliveries of a range of UTC days, both ends included. No other day's files are opened."""

@@ -93,17 +93,18 @@ class Table:
         # Under Hadoop's default attempt id, this job would also commit the files a killed one left.
         self._write(rows, "append", {"mapreduce.job.application.attempt.id": str(secrets.randbits(30))})
 
-    def append_missing(self, rows: DataFrame, narrow_by: Sequence[str]) -> None:
+    def append_missing(self, rows: DataFrame, narrow_by: Sequence[str], editable: Sequence[str] = ()) -> None:
         """Append what an earlier, perhaps interrupted, call with the same rows has not stored yet.
 
-        Rows are compared as multisets, so exact repeats within `rows` all stay. Only stored rows within
-        the new rows' range of each `narrow_by` column (dates, integers or text) are read.
+        Rows are compared as multisets, so exact repeats within `rows` all stay. A row still counts as stored
+        if only its `editable` columns have changed since. Only stored rows within the new rows' range of
+        each `narrow_by` column (dates, integers or text) are read.
         """
         rows = self._conform(rows)
         if self.folder.exists():
             stored = self.read_for_update().where(_within_ranges_of(rows, narrow_by)).select(rows.columns)
             if not stored.isEmpty():
-                rows = rows.exceptAll(stored)
+                rows = _not_yet_stored(rows, stored, editable)
         self.append(rows)
 
     def _no_rows(self) -> DataFrame:
@@ -211,6 +212,15 @@ class DayTable(Table):
         return clustered.write.partitionBy(self.day_column)
 
 
+def _not_yet_stored(rows: DataFrame, stored: DataFrame, editable: Sequence[str]) -> DataFrame:
+    missing = rows.exceptAll(stored)
+    if not editable:
+        return missing
+    fixed_part = F.struct(*(name for name in rows.columns if name not in editable)).alias("_fixed_part")
+    perhaps_edited = stored.exceptAll(rows).select(fixed_part).distinct()
+    return lookup(missing.select("*", fixed_part), perhaps_edited, ["_fixed_part"], "left_anti").drop("_fixed_part")
+
+
 def _within_ranges_of(rows: DataFrame, columns: Sequence[str]) -> Column:
     ranges = rows.select(
         [F.struct(F.min(c).cast("string"), F.max(c).cast("string"), F.bool_or(F.isnull(c))) for c in columns]
