@@ -3,12 +3,15 @@
 Each pass is written to the shared folder, so plans stay short and a lost executor costs one task.
 """
 
+from collections.abc import Iterator
 from itertools import count
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayledger.operators.joins import lookup
+from wayledger.operators.ordered import slice_rows
 from wayledger.scratch import materialize
 
 _JUMPS_PER_PASS = 3
@@ -20,19 +23,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Nodes whose only edge leads to themselves are left out. In each pass every node takes the name of
     its lowest-hashed neighbor, which merges a constant share of the nodes, and edges within a merged
     node drop out (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    The last passes would be all overhead, so one task takes over once a single slice of edges is left.
     """
     renamings = []
     edges = materialize(_undirected(edges), "edges")
     for pass_no in count():
-        if edges.isEmpty():
-            break
         # A star collapses only if the same node ranks lowest twice, so each seed serves two passes.
         renaming = materialize(_lowest_neighbors(edges, seed=pass_no // 2), "renaming")
         renamings.append(renaming)
         renamed = _rename(_rename(edges, "node", renaming), "neighbor", renaming)
         edges = materialize(_undirected(renamed), "edges")
+        if edges.count() <= slice_rows(edges.sparkSession):
+            break
 
-    components = renamings.pop() if renamings else edges.toDF("node", "component")
+    components = edges.coalesce(1).mapInArrow(_union_find, edges.schema).toDF("node", "component")
     for renaming in reversed(renamings):
         components = _rename(renaming, "component", components)
     return components
@@ -76,6 +80,24 @@ def _lowest_neighbors(edges: DataFrame, seed: int) -> DataFrame:
     return ends.groupBy(F.col("end").alias("node")).agg(F.min("lower_end")["name"].alias("component"))
 
 
+def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace edges by one from each node to the root of its component."""
+    parents, schema = {}, None
+
+    def root(node: object) -> object:
+        while (parent := parents.setdefault(node, node)) != node:
+            parents[node] = parents[parent]
+            node = parents[node]
+        return node
+
+    for batch in batches:
+        schema = batch.schema
+        for node, neighbor in zip(*batch.to_pydict().values()):
+            parents[root(node)] = root(neighbor)
+    if parents:
+        yield pa.record_batch([list(parents), [root(node) for node in parents]], schema)
+
+
 def _rename(rows: DataFrame, column: str, renaming: DataFrame) -> DataFrame:
     found = lookup(rows, renaming.toDF(column, "_new_name"), [column])
     return found.withColumn(column, F.coalesce("_new_name", column)).drop("_new_name")

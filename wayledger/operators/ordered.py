@@ -10,7 +10,7 @@ fall. Without a large group, the plan is the plain window.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -25,6 +25,11 @@ _UNCUT = -1
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
+def slice_rows(spark: SparkSession) -> int:
+    """How many rows one task may be left to handle on its own."""
+    return int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+
+
 @dataclass(frozen=True)
 class Scan:
     """A calculation over the other rows of a group that can be done slice by slice.
@@ -118,16 +123,16 @@ def _earlier_rows(window: WindowSpec) -> WindowSpec:
 
 def _slice_number(positions: DataFrame, key: list[str], order: list[str]) -> Column | None:
     """An expression that rises along each large group, or None if there is no such group."""
-    least_slice_rows = int(positions.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+    least_slice_rows = slice_rows(positions.sparkSession)
     total_rows = positions.count()
     if total_rows <= 2 * least_slice_rows:
         return None
 
-    slice_rows = max(least_slice_rows, 2 * total_rows // MAX_CUTS)
-    samples_per_slice = min(_SAMPLES_PER_SLICE, slice_rows)
+    rows_per_slice = max(least_slice_rows, 2 * total_rows // MAX_CUTS)
+    samples_per_slice = min(_SAMPLES_PER_SLICE, rows_per_slice)
     position, group = F.struct(*key, *order), F.xxhash64(*key)
     cuts = (
-        positions.sample(samples_per_slice / slice_rows, seed=0)
+        positions.sample(samples_per_slice / rows_per_slice, seed=0)
         .withColumn("_rank", F.row_number().over(Window.partitionBy(key).orderBy(order)))
         .where(F.col("_rank") % samples_per_slice == 0)
         .limit(MAX_CUTS)
