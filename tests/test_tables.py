@@ -1,6 +1,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.rows import at, bag, by_key, data_files, day, frame, values
 from tests.stops import stopped_after, stopped_while_swapping_days
@@ -8,7 +9,7 @@ from wayledger import scratch
 from wayledger.paths import SharedPath
 from wayledger.schemas import LONG, STRING, TIMESTAMP, schema_of
 from wayledger.sources.compaction import compact_days
-from wayledger.sources.tables import DayTable, Table
+from wayledger.sources.tables import DayTable, Table, publish_table
 from wayledger.sources.upsert import merge_upsert
 
 ITEMS = schema_of(id=STRING, version=LONG, made_at=TIMESTAMP)
@@ -39,6 +40,19 @@ def test_replacing_drops_all_days_whatever_the_session_prefers(spark, table, set
     assert values(table.rows()) == STORED[:1]
 
 
+def test_a_failed_rebuild_leaves_the_last_build_readable(spark, folder):
+    table = Table(spark, f"{folder}/numbers", schema_of(id=LONG))
+    publish_table(spark.range(10), str(table.folder))
+    with pytest.raises(Exception, match="failed by the test"):
+        table.replace(spark.range(5).select(F.raise_error("failed by the test").cast("long").alias("id")))
+    assert spark.read.parquet(str(table.folder)).count() == 10
+    for renames in (1, 2):
+        with stopped_after(SharedPath, "move_to", calls=renames):
+            table.replace(spark.range(renames))
+        assert not table.read().isEmpty()
+        assert table.is_built() and table.read().count() == renames
+
+
 def test_an_upsert_inserts_replaces_and_ignores_older_versions(table):
     changes = upsert(table, ("a", 2, at()), ("b", 0, at()), ("d", 0, None), ("e", None, at()))
     assert by_key(table.rows(), "id", "version") == {"a": 2, "b": 1, "c": 1, "d": 0, "e": None}
@@ -75,14 +89,14 @@ def test_rows_appended_after_a_stopped_rewrite_survive_its_recovery(spark, table
 
 
 def test_a_stop_before_staging_is_complete_changes_nothing(table):
-    with stopped_after(Table, "replace"):
+    with stopped_after(Table, "overwrite"):
         upsert(table, ("a", 2, at()))
     assert set(values(table.read_for_update().drop("day"))) == set(STORED)
 
 
 def test_a_finished_rewrite_leaves_no_staged_copy(table, folder):
     upsert(table, ("a", 2, at()))
-    assert not list(Path(folder, "_pending").iterdir())
+    assert not Path(folder, "_pending").exists()
 
 
 def test_appending_again_completes_a_partial_append_and_keeps_repeats(spark, table):
@@ -112,6 +126,27 @@ def test_compaction_merges_fragmented_days_and_keeps_every_row(spark, table, fol
     assert compact_days(table).where("was_compacted").isEmpty()
 
 
+def test_compaction_merges_the_late_files_of_a_large_day_and_leaves_its_large_one(spark, table, folder):
+    table.replace(frame(spark, ITEMS, [(str(n), n, at()) for n in range(20_000)]))
+    large_file = data_files(folder)
+    for late in STORED[:2]:
+        table.append(frame(spark, ITEMS, [late]))
+    rows = bag(table.rows())
+    with stopped_while_swapping_days():
+        compact_days(table, small_file_bytes=10_000)
+    assert bag(table.read_for_update().drop("day")) == rows
+    assert len(data_files(folder)) == 2 and large_file < data_files(folder)
+
+
+def test_scratch_goes_when_the_application_stops(spark, folder, monkeypatch):
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: folder)
+    monkeypatch.setattr(spark.sparkContext, "stop", lambda: None)
+    Path(folder, "not ours").touch()
+    assert scratch.materialize(spark.range(3), "rows").count() == 3
+    spark.sparkContext.stop()
+    assert [path.name for path in Path(folder).iterdir()] == ["not ours"]
+
+
 def test_short_lived_scratch_discards_only_what_its_block_made(spark):
     kept = scratch.materialize(spark.range(3), "kept")
     with scratch.short_lived_scratch(spark):

@@ -2,10 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import SparkSession
 
 
@@ -24,6 +20,9 @@ class SharedPath:
     def __truediv__(self, name: str) -> SharedPath:
         return SharedPath(self._spark, f"{self._location}/{name}")
 
+    def beside(self, suffix: str) -> SharedPath:
+        return SharedPath(self._spark, f"{self._location}.{suffix}")
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -52,15 +51,19 @@ class SharedPath:
     def touch(self) -> None:
         self.write_text("")
 
-    @contextmanager
-    def new_working_folder(self, marker: str | None = None) -> Iterator[SharedPath]:
-        """A new subfolder that is removed if the block succeeds, and left for recovery if it does not.
-
-        This is the only place where the package deletes anything itself. The file `marker` goes first,
-        so that a half-removed folder never passes for a whole one.
-        """
-        folder = self / uuid.uuid4().hex
-        yield folder
-        if marker:
-            self._files.delete((folder / marker)._path, False)
-        self._files.delete(folder._path, True)
+    def move_to(self, target: SharedPath) -> None:
+        """Rename to a path that does not exist yet."""
+        self._files.mkdirs(self._files.makeQualified(target._path).getParent())
+        if target.exists() or not self._files.rename(self._path, target._path):
+            raise OSError(f"Cannot move {self} to {target}")
+
+    def discard(self) -> None:
+        """Remove a working folder that the caller made in this run. The package deletes nothing else itself."""
+        self._files.delete(self._path, True)
+
+    def make_temporary(self) -> None:
+        """Create a new folder that goes when the process ends, unless it is discarded before."""
+        if self.exists():
+            raise FileExistsError(str(self))
+        self._files.mkdirs(self._path)
+        self._files.deleteOnExit(self._path)

@@ -1,6 +1,7 @@
 """Working space in the cluster's shared checkpoint folder, which outlives any executor."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -14,6 +15,8 @@ from wayledger.session import is_local
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _SHORT_LIVED_FOLDER: ContextVar[str | None] = ContextVar("short_lived_folder", default=None)
+_APPLICATION_FOLDERS: dict[tuple[str, str], SharedPath] = {}
+_CREATING = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,13 +38,14 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 @contextmanager
 def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
-    """Discard what the block materializes when it ends. For steps that repeat, such as micro-batches."""
-    with SharedPath(spark, _application_folder(spark)).new_working_folder() as folder:
-        outer = _SHORT_LIVED_FOLDER.set(str(folder))
-        try:
-            yield
-        finally:
-            _SHORT_LIVED_FOLDER.reset(outer)
+    """Discard what the block materializes when it ends, well or not. For repeated steps and sensitive rows."""
+    folder = _application_folder(spark) / uuid.uuid4().hex
+    outer = _SHORT_LIVED_FOLDER.set(str(folder))
+    try:
+        yield
+    finally:
+        _SHORT_LIVED_FOLDER.reset(outer)
+        folder.discard()
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -60,6 +64,24 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return output_dir or scratch_folder(spark, "output")
 
 
-def _application_folder(spark: SparkSession) -> str:
-    """Lazy results read from here until the application ends; after that the folder can expire."""
-    return f"{shared_folder(spark).rstrip('/')}/wayledger/{spark.sparkContext.applicationId}"
+def _application_folder(spark: SparkSession) -> SharedPath:
+    """Lazy results read from here, so it lasts as long as the application and no longer."""
+    with _CREATING:
+        root, application = key = shared_folder(spark), spark.sparkContext.applicationId
+        if key not in _APPLICATION_FOLDERS:
+            folder = SharedPath(spark, root) / f"wayledger-{application}-{uuid.uuid4().hex[:8]}"
+            folder.make_temporary()
+            _discard_on_stop(spark, folder)
+            _APPLICATION_FOLDERS[key] = folder
+        return _APPLICATION_FOLDERS[key]
+
+
+def _discard_on_stop(spark: SparkSession, folder: SharedPath) -> None:
+    """PySpark has no listener for the end of an application, so the context's `stop` is extended."""
+    stop = spark.sparkContext.stop
+
+    def stop_and_discard() -> None:
+        stop()
+        folder.discard()
+
+    spark.sparkContext.stop = stop_and_discard

@@ -10,19 +10,22 @@ SMALL_FILE_BYTES = 8 * 1024 * 1024
 
 
 def compact_days(table: DayTable, small_file_bytes: int = SMALL_FILE_BYTES) -> DataFrame:
-    """Rewrite each day that has several files of a small average size, which also sorts it again.
+    """Merge the small files of each day that has several, and leave its other files as they are.
 
     Returns each day's rows and files as they were, and whether it `was_compacted`.
     """
     stored, day = table.read_for_update(), table.day_column
-    files = stored.groupBy(day, "_metadata.file_path", "_metadata.file_size").count()
+    name = F.substring_index("_metadata.file_path", "/", -2).alias("name")
+    is_small = F.col("_metadata.file_size") < small_file_bytes
+    files = materialize(stored.groupBy(day, name, is_small.alias("is_small")).count(), "files")
     days = files.groupBy(day).agg(
         F.sum("count").alias("stored_rows"),
         F.count("*").alias("files_before"),
-        ((F.count("*") > 1) & (F.avg("file_size") < small_file_bytes)).alias("was_compacted"),
+        (F.count_if("is_small") > 1).alias("was_compacted"),
     )
-    days = materialize(days, "days")
     fragmented = distinct_days(days.where("was_compacted"), day)
     if fragmented:
-        table.rewrite_days(stored.where(table.on_days(fragmented)))
+        large_files = files.where(table.on_days(fragmented) & ~F.col("is_small")).select("name").collect()
+        small_rows = stored.where(table.on_days(fragmented) & is_small)
+        table.rewrite_days(small_rows, kept_files=[file.name for file in large_files])
     return days

@@ -41,10 +41,14 @@ class EventLog:
         self.table.append_missing(checked, narrow_by=("event_date", "line_id"), editable=("payload",))
 
     def scan(self, first_day: date, last_day: date) -> DataFrame:
-        """The deliveries of a range of UTC days, both ends included. No other day's files are opened."""
+        """The deliveries of a range of UTC days, both ends included. No other day's files are listed."""
         if first_day is None or last_day is None:
             raise ValueError("A scan of the event log needs both a first and a last day")
-        return self.table.read().where(F.col("event_date").between(first_day, last_day)).select(EVENTS.names)
+        return self.between(first_day, last_day).select(EVENTS.names)
+
+    def between(self, first_day: date | None, last_day: date | None) -> DataFrame:
+        """Like `scan`, with `line_id` for ordering deliveries, and with ends that may be left open."""
+        return self.table.read_days(self.table.days_between(first_day, last_day)).select(LOGGED_EVENTS.names)
 
     def read_all(self) -> DataFrame:
         """The whole log with `line_id` and `event_date`, for jobs that need all of history."""

@@ -4,9 +4,9 @@ Every write but `append` can be repeated after a stop. A table is assumed to hav
 """
 
 import json
-import logging
 import secrets
 from collections.abc import Collection, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -23,13 +23,10 @@ Day = str | None
 LARGE_TABLE_SETTING = "spark.wayledger.largeTableBytes"
 DEFAULT_LARGE_TABLE_BYTES = 256 * 1024 * 1024
 
-_LOG = logging.getLogger(__name__)
 _NULL_DAY_FOLDER = "__HIVE_DEFAULT_PARTITION__"
-# A rewrite's folder within the table, which Spark's readers skip, and the files that record its progress.
+# A rewrite's folder within the table, which Spark's readers skip, and the names that its plan takes in turn.
 _PENDING = "_pending"
-_VACATED = "vacated.json"
-_STAGED = "_STAGED"
-_PUBLISHED = "_PUBLISHED"
+_PLANNED, _STAGED, _PUBLISHED = "_PLANNED", "_STAGED", "_PUBLISHED"
 
 
 def publish_table(rows: DataFrame, path: str) -> DataFrame:
@@ -51,6 +48,21 @@ def distinct_days(rows: DataFrame, day: Column | str) -> list[Day]:
     return sorted((row.day for row in found), key=lambda value: value or "")
 
 
+def is_large(stored: DataFrame) -> bool:
+    """Whether it pays to spend a pass on shuffling less of these rows, by the file sizes that Spark has listed."""
+    threshold = int(stored.sparkSession.conf.get(LARGE_TABLE_SETTING, str(DEFAULT_LARGE_TABLE_BYTES)))
+    return int(str(stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) > threshold
+
+
+def matching(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Those of the `stored` rows whose key occurs in `batch`.
+
+    Many rows are prefiltered, so that a batch too big to broadcast does not make Spark shuffle them all.
+    """
+    candidates = prefilter(stored, batch, key) if is_large(stored) else stored
+    return lookup(candidates, batch.select(*key), key, "left_semi")
+
+
 class Table:
     """A folder of Parquet files. One that does not exist yet reads as empty."""
 
@@ -61,31 +73,35 @@ class Table:
 
     def is_built(self) -> bool:
         """Whether a write has run to its end since the table was last replaced."""
+        self._finish_switch()
         return (self.folder / "_SUCCESS").exists()
 
     def read(self) -> DataFrame:
-        if not self.folder.exists():
-            return self._no_rows()
-        return self.spark.read.schema(self.schema).parquet(str(self.folder))
+        # A stop in the middle of a switch leaves only the new build.
+        for folder in (self.folder, self.folder.beside("next")):
+            if folder.exists():
+                return self.spark.read.schema(self.schema).parquet(str(folder))
+        return self._no_rows()
 
     def read_for_update(self) -> DataFrame:
         """The table as a writer must see it, with any write that was stopped halfway brought to its end."""
         return self.read()
 
-    def is_large(self) -> bool:
-        """Whether it pays to spend an extra pass on reading or shuffling less of the table."""
-        threshold = int(self.spark.conf.get(LARGE_TABLE_SETTING, str(DEFAULT_LARGE_TABLE_BYTES)))
-        return self.folder.total_bytes() > threshold
-
-    def matching(self, stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Those of the `stored` rows, read from this table, whose key occurs in `batch`.
+    def replace(self, rows: DataFrame) -> None:
+        """Rebuild the table beside the last build, which stays readable until the new one is whole.
 
-        A large table is prefiltered, so that a batch too big to broadcast does not make Spark shuffle it all.
+        The two then trade places, so `<name>.previous` holds the build before the current one.
         """
-        candidates = prefilter(stored, batch, key) if self.is_large() else stored
-        return lookup(candidates, batch.select(*key), key, "left_semi")
-
-    def replace(self, rows: DataFrame, rows_per_file: int | None = None) -> None:
+        if not self.is_built():
+            self.overwrite(rows)
+            return
+        spare = self.folder.beside("previous")
+        self._write(rows, "overwrite", {"partitionOverwriteMode": "static"}, spare)
+        spare.move_to(self.folder.beside("next"))
+        self._finish_switch()
+
+    def overwrite(self, rows: DataFrame, rows_per_file: int | None = None) -> None:
+        """Like `replace`, but in place: for working tables that nobody reads unless they are built."""
         file_size = {"maxRecordsPerFile": str(rows_per_file)} if rows_per_file else {}
         self._write(rows, "overwrite", {"partitionOverwriteMode": "static", **file_size})
 
@@ -107,6 +123,13 @@ class Table:
                 rows = _not_yet_stored(rows, stored, editable)
         self.append(rows)
 
+    def _finish_switch(self) -> None:
+        finished = self.folder.beside("next")
+        if finished.exists():
+            if self.folder.exists():
+                self.folder.move_to(self.folder.beside("previous"))
+            finished.move_to(self.folder)
+
     def _no_rows(self) -> DataFrame:
         return self.spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema])
 
@@ -116,9 +139,9 @@ class Table:
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write
 
-    def _write(self, rows: DataFrame, mode: str, options: dict[str, str]) -> None:
+    def _write(self, rows: DataFrame, mode: str, options: dict[str, str], folder: SharedPath | None = None) -> None:
         writer = self._writer(self._conform(rows)).mode(mode).options(**options)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(str(self.folder))
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(str(folder or self.folder))
 
 
 class DayTable(Table):
@@ -154,6 +177,25 @@ class DayTable(Table):
         """A filter that prunes the scan to the folders of `days`."""
         return F.coalesce(F.col(self.day_column).cast("string"), F.lit("")).isin([day or "" for day in days])
 
+    def days_between(self, first_day: date | None, last_day: date | None) -> list[Day]:
+        """The stored days in a range whose ends are included and may be open."""
+        prefix, first, last = f"{self.day_column}=", str(first_day or date.min), str(last_day or date.max)
+        days = (name.removeprefix(prefix) for name in self.folder.child_names() if name.startswith(prefix))
+        return [day for day in days if first <= day <= last]
+
+    def read_days(self, days: Collection[Day]) -> DataFrame:
+        """The rows of stored `days`. Unlike a filter, this does not even list the files of other days."""
+        if not days:
+            return self._no_rows()
+        reader = self.spark.read.schema(self.schema).option("basePath", str(self.folder))
+        return reader.parquet(*(f"{self.folder}/{self._folder_name(day)}" for day in days))
+
+    def rows_matching(self, stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Like `matching`. A key may lie on any day, so a large table is searched by key before rows are read."""
+        if is_large(stored):
+            stored = stored.where(self.on_days(distinct_days(matching(stored, batch, key), self.day_column)))
+        return matching(stored, batch, key)
+
     def append(self, rows: DataFrame) -> None:
         self._finish_stopped_rewrite()
         super().append(rows)
@@ -167,37 +209,46 @@ class DayTable(Table):
         self._finish_stopped_rewrite()
         return self.read()
 
-    def rewrite_days(self, rows: DataFrame, vacated: Collection[Day] = ()) -> None:
+    def rewrite_days(self, rows: DataFrame, vacated: Collection[Day] = (), kept_files: Collection[str] = ()) -> None:
         """Like `replace_days`, for rows computed from `read_for_update`.
 
         Spark swaps day folders one by one, and a stop in between would lose rows that exist nowhere
-        else. So the new days are staged in full first, and the next writer can finish the swap.
-        `vacated` names days that rows have moved out of, which end empty if `rows` has none for them.
+        else. So the new days are staged in full first, and the next writer can finish the swap. All rewrites
+        stage in the same folder, so none leaves the copy that a stopped one made.
+
+        `vacated` names days that rows have left, which end empty if `rows` has none for them.
+        `kept_files`, given as day folder and name, stay in their days unread.
         """
-        with (self.folder / _PENDING).new_working_folder(marker=_STAGED) as staging:
-            self._staged_rows(staging).replace(self.with_day(rows))
-            (staging / _VACATED).write_text(json.dumps(list(vacated)))
-            (staging / _STAGED).touch()
-            self._publish(staging)
+        staging = self._staging()
+        staging.overwrite(self.with_day(rows))
+        (staging.folder / _PLANNED).write_text(json.dumps([list(vacated), list(kept_files)]))
+        (staging.folder / _PLANNED).move_to(staging.folder / _STAGED)
+        self._publish(staging)
+        staging.folder.discard()
+
+    def _staging(self) -> Table:
+        return Table(self.spark, f"{self.folder}/{_PENDING}", self.schema)
 
     def _finish_stopped_rewrite(self) -> None:
-        for name in (self.folder / _PENDING).child_names():
-            staging = self.folder / _PENDING / name
-            if (staging / _STAGED).exists() and not (staging / _PUBLISHED).exists():
-                self._publish(staging)
-                (staging / _PUBLISHED).touch()
-                _LOG.warning("Finished a stopped rewrite. Its copy of the rows, %s, is no longer needed.", staging)
-
-    def _staged_rows(self, staging: SharedPath) -> Table:
-        return Table(self.spark, f"{staging}/rows", self.schema)
-
-    def _publish(self, staging: SharedPath) -> None:
-        rows, vacated = self._staged_rows(staging).read(), set(json.loads((staging / _VACATED).read_text()))
+        if (self.folder / _PENDING / _STAGED).exists():
+            self._publish(self._staging())
+
+    def _publish(self, staging: Table) -> None:
+        rows, (vacated, kept_files) = staging.read(), json.loads((staging.folder / _STAGED).read_text())
+        sheltered = [(self.folder / name, staging.folder / f"_kept/{name}") for name in kept_files]
+        for home, shelter in sheltered:
+            if not shelter.exists():
+                home.move_to(shelter)
         self._swap_days(rows)
-        if vacated:
-            for day in vacated.difference(distinct_days(rows, self.day_column)):
-                day_folder = self.folder / f"{self.day_column}={day or _NULL_DAY_FOLDER}"
-                self._no_rows().drop(self.day_column).write.mode("overwrite").parquet(str(day_folder))
+        for home, shelter in sheltered:
+            shelter.move_to(home)
+        for day in set(vacated).difference(distinct_days(rows, self.day_column) if vacated else ()):
+            no_rows = self._no_rows().drop(self.day_column)
+            no_rows.write.mode("overwrite").parquet(f"{self.folder}/{self._folder_name(day)}")
+        (staging.folder / _STAGED).move_to(staging.folder / _PUBLISHED)
+
+    def _folder_name(self, day: Day) -> str:
+        return f"{self.day_column}={day or _NULL_DAY_FOLDER}"
 
     def _swap_days(self, rows: DataFrame) -> None:
         self._write(rows, "overwrite", {"partitionOverwriteMode": "dynamic"})

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayledger.scratch import materialize
-from wayledger.sources.tables import Day, DayTable, distinct_days
+from wayledger.sources.tables import Day, DayTable, distinct_days, is_large
 
 
 class Upsert:
@@ -23,8 +23,11 @@ class Upsert:
         self.key = list(key)
         self.stored = table.read_for_update()
 
+        if is_large(self.stored):
+            # The search of a large table refers to the rows several times.
+            rows = materialize(rows, "batch")
         columns = self.stored.columns
-        matches = self._stored_versions_of(rows).select(*key, F.struct(*columns).alias("replaced"))
+        matches = table.rows_matching(self.stored, rows, key).select(*key, F.struct(*columns).alias("replaced"))
         replaces = F.struct(*columns) != F.col("replaced")
         if version:
             replaces &= F.struct(*version) >= F.struct(*(f"replaced.{name}" for name in version))
@@ -40,14 +43,6 @@ class Upsert:
             rewritten = self.applied_to(self.stored.where(self.table.on_days(gains_rows)))
             self.table.rewrite_days(rewritten, vacated=[day for day, gains in gains_rows.items() if not gains])
 
-    def _stored_versions_of(self, rows: DataFrame) -> DataFrame:
-        """A key may lie on any day, so a large table is searched by key before whole rows are read."""
-        table, candidates = self.table, self.stored
-        if table.is_large():
-            days = distinct_days(table.matching(candidates, rows, self.key), table.day_column)
-            candidates = candidates.where(table.on_days(days))
-        return table.matching(candidates, rows, self.key)
-
     def _changed_days(self) -> dict[Day, bool]:
         """Each day that changes, and whether it gains a row rather than only losing some."""
         day = self.table.day_column
@@ -63,3 +58,13 @@ def merge_upsert(table: DayTable, rows: DataFrame, key: Sequence[str], version:
     upsert = Upsert(table, rows, key, version)
     upsert.apply()
     return upsert.changes
+
+
+def synchronize(table: DayTable, rows: DataFrame) -> None:
+    """Make the table equal `rows`, deletes included. Only the days that differ are rewritten."""
+    wanted, stored = materialize(table.with_day(rows), "wanted"), table.read_for_update()
+    signed = wanted.withColumn("_sign", F.lit(1)).unionByName(stored.withColumn("_sign", F.lit(-1)))
+    unmatched = signed.groupBy(stored.columns).agg(F.sum("_sign").alias("_surplus")).where("_surplus != 0")
+    days = distinct_days(unmatched, table.day_column)
+    if days:
+        table.rewrite_days(wanted.where(table.on_days(days)), vacated=days)
