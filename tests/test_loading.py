@@ -11,7 +11,7 @@ from tests.stops import stopped_after
 from wayledger.plans.loading import jobs
 from wayledger.schemas import EVENT_FEED, RAW_RESERVATIONS
 from wayledger.sources.csv_exports import RESERVATION_EXPORT
-from wayledger.sources.event_feed import FeedIngest, validate_lines
+from wayledger.sources.event_feed import FeedIngest, accepted_events, validate_lines
 from wayledger.sources.event_log import REJECTED_EVENTS, EventLog, load_deliveries
 from wayledger.sources.export import ExportMismatch, raw_export
 from wayledger.sources.landing import restore_files
@@ -93,6 +93,12 @@ def test_a_feed_line_gets_the_first_verdict_that_applies(spark):
     assert by_key(validate_lines(feed(spark, verdicts)), "raw_line", "verdict") == verdicts
 
 
+def test_a_payload_enters_the_log_as_it_was_written(spark):
+    texts = ['{"n":1e400}', '{"z": ' + "1234567890" * 4 + ', "a": [1.2345678901234567891e5]}', '"}"', "null"]
+    lines = [json_line(payload="overridden")[:-1] + f', "payload" : {text} }}' for text in texts] + [json_line()]
+    assert values(accepted_events(validate_lines(feed(spark, lines))).orderBy("line_id"), "payload") == [*texts, None]
+
+
 def test_ingest_after_a_stop_stores_each_line_once_and_leaves_the_log_alone(spark, folder):
     outputs, payload = FeedIngest(spark, folder), {"city": "Zürich", "prices": [1.5, None, {"big": 2**70}]}
     outputs.log.start_from(events(spark, event("old", occurred_at=at(hours=-5))))

@@ -3,15 +3,19 @@
 import hashlib
 import json
 from collections import Counter
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.brute_force import read_rows
 from tests.rows import at, bag, data_files, event, events, frame, records, values
 from tests.stops import stopped_while_swapping_days
-from wayledger.events.privacy import PERSONAL_FIELDS, erase_subjects, pii_tokenize
+from wayledger import scratch
+from wayledger.events.privacy import PERSONAL_FIELDS, erase_subjects, leak_sources, pii_tokenize
 from wayledger.plans.events.jobs import subject_erasure_rewrite
-from wayledger.schemas import USERS
+from wayledger.schemas import EVENT_FEED, USERS
+from wayledger.sources.event_feed import FeedIngest
 from wayledger.sources.event_log import EventLog
 
 KEPT = '"kept" : {"email": "nested, \\"}", "n": [1.250, 1e400, 0.1234567890123456789012345678901234567890123]}'
@@ -81,6 +85,27 @@ def test_a_stopped_erasure_loses_no_row(log, users):
     assert bag(log.read_all(), "event_id", "payload") == ERASED_LOG
 
 
+def test_no_file_keeps_an_erased_value_after_a_stop_and_a_second_erasure(spark, log, users, folder, monkeypatch):
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: f"{folder}/scratch")
+    leak = event("fed", subject_user_id="later", payload={"email": "later@example.invalid"})
+    line = json.dumps(leak, default=lambda instant: instant.isoformat())
+    FeedIngest(spark, folder).ingest(frame(spark, EVENT_FEED, [(1, "feed.jsonl", at(), line)]))
+    with stopped_while_swapping_days():
+        erase_subjects(log, users)
+    erase_subjects(log, users)
+    assert erase_subjects(log, frame(spark, USERS, [{"user_id": "later", "erasure_requested_at": at()}])).count() == 1
+
+    contents = str([pq.ParquetFile(path).read().to_pylist() for path in Path(folder).rglob("*.parquet")])
+    assert "fed" in contents and "later@example.invalid" not in contents
+
+
+def test_a_leak_exposes_its_subject_and_the_user_it_is_about(spark):
+    leak = {"payload": '{"Phone": 1}', "subject_user_id": "traveler"}
+    about_user = {"entity_type": "user", "entity_id": "colleague"}
+    log = events(spark, event("a", **leak), event("b", **leak, **about_user), event("c", payload='{"note": "phone"}'))
+    assert values(leak_sources(log), "field_name", "deliveries", "subjects") == [("phone", 2, 2)]
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "messy_dir", "empty_dir"])
 def test_erasure_equals_brute_force(request, spark, tables):
     def members_of(payload: str | None) -> dict:

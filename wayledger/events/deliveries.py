@@ -6,7 +6,7 @@ Deliveries are filtered by environment before replays are dropped, and by anythi
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wayledger.functions.json_values import member, parse_document
+from wayledger.functions.json_values import member, parse_document, with_exact_numbers
 from wayledger.operators.latest import first_per_key
 from wayledger.schemas import EVENTS
 
@@ -59,10 +59,14 @@ def is_named(event_name: str) -> Column:
     return F.col("event_name") == event_name
 
 
-def with_parsed_payload(log: DataFrame, only: Column | None = None) -> DataFrame:
-    """Parse each payload once for `payload_member`, or `only` those of the rows that need it."""
-    text = F.col("payload") if only is None else F.when(only, F.col("payload"))
-    return log.withColumn("parsed_payload", parse_document(text))
+def with_parsed_payload(log: DataFrame, only: Column | None = None, for_amounts: bool = False) -> DataFrame:
+    """Parse each payload once for `payload_member`, or `only` those of the rows that need it.
+
+    Parsing `for_amounts` keeps every digit of every number, at the price that a few of them become strings.
+    """
+    text = with_exact_numbers(F.col("payload")) if for_amounts else F.col("payload")
+    selected = log.withColumn("parsed_payload", text if only is None else F.when(only, text))
+    return selected.withColumn("parsed_payload", parse_document(F.col("parsed_payload")))
 
 
 def payload_member(path: str) -> Column:

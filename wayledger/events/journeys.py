@@ -35,7 +35,7 @@ def journey_timeline(log: DataFrame, correlation_id: str | None = None) -> DataF
         deliveries = deliveries.where(F.col("correlation_id") == correlation_id)
     shown = ("occurred_at", "event_domain", "event_name", "entity_type", "entity_id", "source_service", "actor_type")
     amount = js.as_money(payload_member("amount_usd")).alias("amount_usd")
-    parsed = with_parsed_payload(deliveries, only=js.may_name(F.col("payload"), "amount_usd"))
+    parsed = with_parsed_payload(deliveries, only=js.may_name(F.col("payload"), "amount_usd"), for_amounts=True)
     events = event_dedup(parsed, "correlation_id", "sequence_number", *shown, amount)
     steps = OrderedGroups(deliveries, ["correlation_id"], EVENT_ORDER).number(events, "step_no")
     timeline = steps.select("correlation_id", "step_no", "event_id", *shown, "amount_usd")
@@ -70,7 +70,7 @@ def journey_summary(log: DataFrame) -> DataFrame:
 
 def journey_funnel(log: DataFrame, steps: Mapping[str, str] = FUNNEL_STEPS) -> DataFrame:
     """How many journeys reach each step, which they do if it first occurs no earlier than the step before."""
-    journeys = _journey_events(log).groupBy("correlation_id").agg(*_step_times(steps))
+    journeys = _journey_events(log).groupBy("correlation_id").agg(*step_times(steps))
     totals = journeys.agg(*(F.count_if(reached).alias(step) for step, reached in _reached(steps).items()))
     counts = [F.col(step) for step in steps]
     rows = [
@@ -91,12 +91,11 @@ def weekly_company_funnel(log: DataFrame, users: DataFrame) -> DataFrame:
     journeys = (
         _journey_events(log, "sequence_number", "subject_user_id")
         .groupBy("correlation_id")
-        .agg(F.min(_ranked_subject())["subject_user_id"].alias("subject_user_id"), *_step_times(FUNNEL_STEPS))
+        .agg(F.min(_ranked_subject())["subject_user_id"].alias("subject_user_id"), *step_times(FUNNEL_STEPS))
         .where(F.isnotnull("search"))
     )
-    counts = [F.count_if(reached).alias(_REACHED_NAMES[step]) for step, reached in _reached(FUNNEL_STEPS).items()]
     week = period_start(utc_day("search"), "week").alias("week_start")
-    funnel = with_company(journeys, users).groupBy("company_id", week).agg(*counts)
+    funnel = with_company(journeys, users).groupBy("company_id", week).agg(*funnel_counts())
     return funnel.withColumn("conversion", F.col("paid") / F.col("searched"))
 
 
@@ -127,6 +126,16 @@ def hotel_conversion(log: DataFrame, hotels: DataFrame) -> DataFrame:
     return per_hotel.join(hotels, "hotel_id", "left").select("hotel_id", "city", *per_hotel.columns[1:], conversion)
 
 
+def step_times(steps: Mapping[str, str]) -> list[Column]:
+    """Aggregates over a journey's events: when each step first occurred."""
+    return [F.min(F.when(is_named(name), F.col("occurred_at"))).alias(step) for step, name in steps.items()]
+
+
+def funnel_counts() -> list[Column]:
+    """Aggregates over journeys with the `step_times` of FUNNEL_STEPS: how many reached each."""
+    return [F.count_if(reached).alias(_REACHED_NAMES[step]) for step, reached in _reached(FUNNEL_STEPS).items()]
+
+
 def _journey_events(log: DataFrame, *columns: str) -> DataFrame:
     events = event_dedup(production(log), "correlation_id", "event_name", "occurred_at", *columns)
     return events.where(F.isnotnull("correlation_id"))
@@ -137,10 +146,6 @@ def _ranked_subject() -> Column:
     return F.when(F.isnotnull("subject_user_id"), F.struct(*EVENT_ORDER, "subject_user_id"))
 
 
-def _step_times(steps: Mapping[str, str]) -> list[Column]:
-    return [F.min(F.when(is_named(name), F.col("occurred_at"))).alias(step) for step, name in steps.items()]
-
-
 def _reached(steps: Mapping[str, str]) -> dict[str, Column]:
     first, *later = steps
     reached = {first: F.isnotnull(first)}

@@ -1,13 +1,17 @@
 """The schemaless half of an event: promoting its fields, profiling them and holding them to a contract."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wayledger.events.deliveries import event_dedup
+from wayledger.events.deliveries import event_dedup, payload_member, with_parsed_payload
 from wayledger.functions import json_values as js
+from wayledger.functions.json_paths import canonical_path, path_steps
+from wayledger.functions.json_text import leaves
+from wayledger.functions.parsing import parse_number
 from wayledger.operators.joins import lookup
+from wayledger.schemas import MONEY
 
 READERS = {
     "text": js.as_text,
@@ -42,13 +46,39 @@ _CONTRACT = ["event_name", "schema_version"]
 def promote_fields(log: DataFrame, fields: Mapping[str, tuple[str, str]] = PROMOTED_FIELDS) -> DataFrame:
     """One row per event with the given payload fields as typed columns. A bad field alone becomes null."""
     # Taking all members in one step is much cheaper than searching the payload for each.
-    top_level = sorted({path.partition(".")[0] for path, _ in fields.values()})
-    members = js.named_members(js.parse_document(F.col("payload")), top_level)
-    events = event_dedup(log, "event_name", "environment", "payload").withColumn("members", members)
-    promoted = [_typed_member(path, as_type).alias(name) for name, (path, as_type) in fields.items()]
+    top_level = sorted({step for path, _ in fields.values() for step in path_steps(path)[:1] if isinstance(step, str)})
+    events = with_parsed_payload(event_dedup(log, "event_name", "environment", "payload"), for_amounts=True)
+    events = events.withColumn("members", js.named_members(F.col("parsed_payload"), top_level))
+    promoted = [_reader(as_type)(_promoted_value(path)).alias(name) for name, (path, as_type) in fields.items()]
     return events.select("event_id", "event_name", "environment", *promoted)
 
 
+def extract_field(log: DataFrame, path: str, as_type: str) -> DataFrame:
+    """One row per event with the `value` at one payload path. It is read first, so no payload is shuffled."""
+    value = _reader(as_type)(payload_member(path)).alias("value")
+    return event_dedup(with_parsed_payload(log, for_amounts=True), "event_name", "environment", value)
+
+
+def flatten_payloads(log: DataFrame, path: str | None = None) -> DataFrame:
+    """One row per event and payload leaf, or just the leaf at `path`, with its value in the column of its type.
+
+    A leaf is a scalar, an empty object or an empty array. A null or invalid payload has none.
+    """
+    events = event_dedup(log, "event_name", F.when(js.is_document(F.col("payload")), F.col("payload")).alias("payload"))
+    found = events.select("event_id", "event_name", F.inline_outer(leaves("payload")))
+    is_wanted = F.isnotnull("json_path") if path is None else F.col("json_path") == canonical_path(path)
+
+    def text_of(json_type: str) -> Column:
+        return F.when(F.col("json_type") == json_type, F.col("text"))
+
+    return found.where(is_wanted).select(
+        *found.columns[:-1],
+        text_of("string").alias("string_value"),
+        parse_number(text_of("number"), MONEY).alias("number_value"),
+        (text_of("boolean") == "true").alias("boolean_value"),
+    )
+
+
 def field_profile(log: DataFrame, registry: DataFrame) -> DataFrame:
     """Which top-level fields each event type really sends, as which JSON types, and since when."""
     # For a plain explode, Spark would add a filter that parses every payload again.
@@ -73,31 +103,43 @@ def contract_violations(log: DataFrame, registry: DataFrame) -> DataFrame:
 
     Fields that the contract does not mention are allowed, so producers can add some without a new version.
     """
+    checked = with_contract_problems(event_dedup(log, *_CONTRACT, "payload"), registry)
+    return checked.select("event_id", *_CONTRACT, F.inline_outer("problems")).where(F.isnotnull("problem"))
+
+
+def with_contract_problems(events: DataFrame, registry: DataFrame) -> DataFrame:
+    """Add `problems`, the (field_path, problem) of each of a row's `contract_violations`."""
     field = F.struct("field_path", F.split("field_path", r"\.").alias("steps"), "field_type", "is_required")
     contracts = registry.groupBy(_CONTRACT).agg(F.collect_list(field).alias("fields"))
-    events = _with_members(lookup(event_dedup(log, *_CONTRACT, "payload"), contracts, _CONTRACT))
 
     def with_value(field: Column) -> Column:
         return field.withField("value", _descend(F.col("members"), field["steps"])).dropFields("steps")
 
+    def finding(field_path: Column, problem: Column) -> Column:
+        return F.struct(field_path.alias("field_path"), problem.alias("problem"))
+
+    def check(field: Column) -> Column:
+        absence = F.when(js.is_missing(field["value"]), F.when(field["is_required"], "missing"))
+        return finding(field["field_path"], absence.when(~_fits(field["value"], field["field_type"]), "wrong_type"))
+
     fatal = F.when(F.isnull("fields"), "no_contract").when(F.isnull("members"), "not_object")
-    to_check = F.when(F.isnotnull("members"), F.transform("fields", with_value))
-    fields = events.withColumns({"fatal": fatal, "fields": to_check}).select("*", F.inline_outer("fields"))
-    problem = (
-        F.when(F.isnotnull("fatal"), F.col("fatal"))
-        .when(js.is_missing(F.col("value")), F.when(F.col("is_required"), "missing"))
-        .when(~_fits(F.col("value"), F.col("field_type")), "wrong_type")
-    )
-    validated = fields.select("event_id", *_CONTRACT, "field_path", problem.alias("problem"))
-    return validated.where(F.isnotnull("problem"))
+    by_field = F.transform(F.transform("fields", with_value), check)
+    findings = F.when(fatal.isNull(), by_field).otherwise(F.array(finding(F.lit(None).cast("string"), fatal)))
+    problems = F.filter(findings, lambda found: found["problem"].isNotNull())
+    return _with_members(lookup(events, contracts, _CONTRACT)).select(*events.columns, problems.alias("problems"))
 
 
-def _typed_member(path: str, as_type: str) -> Column:
+def _reader(as_type: str) -> Callable[[Column], Column]:
     if as_type not in READERS:
         raise ValueError(f"Unknown type {as_type!r}; choose from {', '.join(READERS)}")
-    top_level, _, nested = path.partition(".")
-    value = F.col("members")[top_level]
-    return READERS[as_type](js.member(value, nested) if nested else value)
+    return READERS[as_type]
+
+
+def _promoted_value(path: str) -> Column:
+    steps = path_steps(path)
+    if steps and isinstance(steps[0], str):
+        return js.descend(F.col("members")[steps[0]], steps[1:])
+    return payload_member(path)
 
 
 def _with_members(events: DataFrame) -> DataFrame:

@@ -1,26 +1,20 @@
 """Personal data: keep it out of payloads, and take it out again where it leaked in."""
 
-import json
-import re
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayledger.functions import json_values as js
+from wayledger.functions.json_text import without_members
 from wayledger.functions.values import token
 from wayledger.operators.joins import lookup
-from wayledger.schemas import STRING
 from wayledger.scratch import materialize
 from wayledger.sources.event_log import EventLog
 from wayledger.sources.tables import distinct_days
 
 PERSONAL_FIELDS = ("full_name", "email", "phone")
 
-_BEFORE_NAME = re.compile(r'\s*[{,]\s*(?=")')
-_BEFORE_VALUE = re.compile(r"\s*:\s*")
-
 
 def pii_tokenize(rows: DataFrame, salt: str, fields: Sequence[str] = PERSONAL_FIELDS) -> DataFrame:
     """Replace each field by `<field>_token`, and add a JSON `payload` of the tokens that is safe to log."""
@@ -30,12 +24,16 @@ def pii_tokenize(rows: DataFrame, salt: str, fields: Sequence[str] = PERSONAL_FI
 
 
 def leak_sources(log: DataFrame) -> DataFrame:
-    """Which services put which personal fields into which events, and how many users that exposes."""
+    """Which services put which personal fields into which events, and how many users that exposes.
+
+    As for erasure, a row belongs to its subject, and also to its entity if that is a user.
+    """
     members = js.all_members(js.parse_document(F.col("payload")))
     leaks = log.where(_may_leak()).withColumn("field_name", F.explode(_personal_fields_in(members)))
-    return leaks.groupBy("source_service", "event_name", "field_name").agg(
-        F.count("*").alias("deliveries"),
-        F.count_distinct("subject_user_id").alias("subjects"),
+    owned = leaks.select("*", F.posexplode(F.array("subject_user_id", _entity_user())).alias("owner_no", "owner"))
+    return owned.groupBy("source_service", "event_name", "field_name").agg(
+        F.count_if(F.col("owner_no") == 0).alias("deliveries"),
+        F.count_distinct("owner").alias("subjects"),
         F.max("occurred_at").alias("last_seen_at"),
     )
 
@@ -58,6 +56,10 @@ def erase_subjects(log: EventLog, users: DataFrame) -> DataFrame:
     return changed
 
 
+def _entity_user() -> Column:
+    return F.when(F.col("entity_type") == "user", F.col("entity_id"))
+
+
 def _may_leak() -> Column:
     return F.coalesce(js.may_name(F.lower("payload"), *PERSONAL_FIELDS), F.lit(False))
 
@@ -73,30 +75,13 @@ def _scrubbed(deliveries: DataFrame, erased: DataFrame) -> DataFrame:
     as_subject = erased.select(F.col("user_id").alias("subject_user_id"), F.lit(True).alias("is_subject"))
     as_entity = erased.select(F.col("user_id").alias("entity_id"), F.lit(True).alias("is_entity"))
     marked = lookup(lookup(deliveries, as_subject, ["subject_user_id"]), as_entity, ["entity_id"])
-    is_erased = F.col("is_subject") | (F.col("is_entity") & (F.col("entity_type") == "user"))
+    is_erased = F.col("is_subject") | (F.col("is_entity") & _entity_user().isNotNull())
     parsed = marked.withColumn("members", js.all_members(js.parse_document(F.when(is_erased, F.col("payload")))))
 
     found = _personal_fields_in(F.col("members"))
     to_cut = F.when(F.isnotnull("removed_fields"), F.col("payload"))
     return (
         parsed.withColumn("removed_fields", F.when(F.array_size(found) > 0, F.array_join(found, ",")))
-        .withColumn("payload", F.coalesce(_without_personal_fields(to_cut), "payload"))
+        .withColumn("payload", F.coalesce(without_members(to_cut, PERSONAL_FIELDS), "payload"))
         .select(*deliveries.columns, "removed_fields")
     )
-
-
-@F.arrow_udf(STRING)
-def _without_personal_fields(payloads: pa.Array) -> pa.Array:
-    """Cut the members out of each object's text. Writing the rest back from parsed values could round numbers."""
-    read_value = json.JSONDecoder(parse_int=str).raw_decode
-
-    def cut(text: str) -> str:
-        kept, position = [], 0
-        while start := _BEFORE_NAME.match(text, position):
-            name, position = read_value(text, start.end())
-            _, position = read_value(text, _BEFORE_VALUE.match(text, position).end())
-            if name.lower() not in PERSONAL_FIELDS:
-                kept.append(text[start.end() : position])
-        return "{" + ",".join(kept) + "}"
-
-    return pa.array([text and cut(text) for text in payloads.to_pylist()], pa.string())

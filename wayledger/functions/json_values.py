@@ -1,6 +1,6 @@
 """JSON values held as Spark variants: parse a text once, then read typed members from it."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import or_
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, VariantType
 
 from wayledger.functions import parsing
+from wayledger.functions.json_paths import path_steps, spell_step
 from wayledger.schemas import MONEY
 
 # JSON types by the first two letters of the Spark type that holds them.
@@ -22,6 +23,10 @@ _JSON_TYPES = {
     "AR": "array",
     "VO": "null",
 }
+# Spark holds a number with an exponent, or with more than 38 digits, as a double.
+_MAY_HAVE_DOUBLE = r"\d(?:[eE][-+]?\d+\s*(?:[,\]}]|\z)|[\d.]{38})"
+_UP_TO_DOUBLE = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|-?[\d.]{1,38}+(?![\d.eE]))*+)'
+_NUMBER_VALUE = r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?)(?=\s*(?:[,\]}]|\z))"
 
 
 def parse_document(text: Column) -> Column:
@@ -33,6 +38,12 @@ def parse_document(text: Column) -> Column:
     return F.get(elements, F.when(F.get(elements, 1).try_cast("long") == F.xxhash64(text), 0))
 
 
+def with_exact_numbers(text: Column) -> Column:
+    """Put the numbers that parsing would round in quotes. The `as_` readers below then see all their digits."""
+    quoted = F.regexp_replace(text, _UP_TO_DOUBLE + _NUMBER_VALUE, '$1"$2"')
+    return F.when(text.rlike(_MAY_HAVE_DOUBLE), quoted).otherwise(text)
+
+
 def is_document(text: Column) -> Column:
     """Whether a text is exactly one valid JSON value. Never null."""
     return F.try_variant_get(_parse_with_end_mark(text), "$[1]", "long").eqNullSafe(F.xxhash64(text))
@@ -44,8 +55,19 @@ def may_name(text: Column, *names: str) -> Column:
 
 
 def member(document: Column, path: str) -> Column:
-    """The value at a dotted, case-sensitive path of member names; null if there is none."""
-    return F.try_variant_get(document, f"$.{path}", "variant")
+    """The value at a case-sensitive path, written as `json_paths` says; null if there is none."""
+    return descend(document, path_steps(path))
+
+
+def descend(value: Column, steps: Sequence[str | int]) -> Column:
+    for step in steps:
+        spelled = spell_step(step)
+        if spelled.endswith('"'):
+            # Spark's own paths have no escapes.
+            value = F.try_element_at(all_members(value), F.lit(step))
+        else:
+            value = F.try_variant_get(value, f"${spelled}", "variant")
+    return value
 
 
 def named_members(document: Column, names: Iterable[str]) -> Column:

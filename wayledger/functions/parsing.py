@@ -12,7 +12,7 @@ _DAY = r"\d{4}-\d\d-\d\d"
 _WALL_TIME = _DAY + r" \d\d:\d\d:\d\d"
 _ISO_INSTANT = _DAY + r"T\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)"
 _BEFORE_OMITTED_SECONDS = r"(?<=T\d\d:\d\d)(?!:)"
-_ANY_LONG_WITH_FRACTION = DecimalType(38, 19)
+_ANY_WHOLE = DecimalType(38, 0)
 
 
 def _matching(text: Column, pattern: str) -> Column:
@@ -20,14 +20,19 @@ def _matching(text: Column, pattern: str) -> Column:
 
 
 def parse_number(text: Column, as_type: DataType) -> Column:
-    return _matching(text, _NUMBER).try_cast(as_type)
+    # Rounding 1e-999999999 would take a power of ten of that many digits, and any such number is as good as 0.
+    return F.regexp_replace(_matching(text, _NUMBER), r"[eE]-0*[1-9]\d{4,}", "e-9999").try_cast(as_type)
 
 
 def parse_whole_number(text: Column) -> Column:
     """A 64-bit integer from a number whose value is whole, such as 7, 7.0 or 7e2."""
     plain = F.regexp_substr(text, F.lit(r"\A[+-]?\d+(?=(\.0*)?\z)")).try_cast("long")
-    number = parse_number(text, _ANY_LONG_WITH_FRACTION)
-    return F.coalesce(plain, F.when(number % 1 == 0, number.try_cast("long")))
+    digits = F.replace(F.regexp_extract(text, r"[\d.]+", 0), F.lit("."))
+    significant = F.length(F.rtrim(digits, F.lit("0")))
+    before_point = F.length(F.regexp_extract(text, r"\A[+-]?(\d*)", 1))
+    exponent = F.coalesce(F.regexp_extract(text, r"[eE](.*)", 1).try_cast("double"), F.lit(0))
+    whole = F.when((significant == 0) | (significant <= before_point + exponent), text)
+    return F.when(text.isNotNull(), F.coalesce(plain, parse_number(whole, _ANY_WHOLE).try_cast("long")))
 
 
 def parse_boolean(text: Column) -> Column:

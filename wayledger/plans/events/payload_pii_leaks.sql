@@ -3,7 +3,7 @@ SELECT
     event_name,
     field_name,
     count(*) AS deliveries,
-    count(DISTINCT subject_user_id) AS subjects,
+    len(list_distinct(list(subject_user_id) || list(if(entity_type = 'user', entity_id, NULL)))) AS subjects,
     max(occurred_at) AS last_seen_at
 FROM (
     SELECT *, unnest(list_distinct([lower(name) FOR name IN json_keys(try_cast(payload AS JSON))])) AS field_name

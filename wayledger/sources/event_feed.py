@@ -7,10 +7,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayledger.functions import json_values as js
+from wayledger.functions.json_text import member_text
+from wayledger.functions.times import utc_day
 from wayledger.schemas import EVENT_FEED, EVENTS, LONG, REQUIRED_EVENT_COLUMNS, STRING, TIMESTAMP, schema_of
-from wayledger.scratch import materialize
+from wayledger.scratch import materialize, short_lived_scratch
 from wayledger.sources.event_log import LOGGED_EVENTS, EventLog
-from wayledger.sources.tables import Table
+from wayledger.sources.tables import Day, Table, distinct_days
 
 APPENDED = "appended"
 REJECTED_LINES = schema_of(EVENT_FEED, verdict=STRING)
@@ -23,14 +25,15 @@ def validate_lines(feed: DataFrame) -> DataFrame:
     """Add a `verdict` and the envelope's columns to each feed line; `landed_at` becomes `loaded_at`.
 
     The verdict is the first that applies of malformed (not one JSON object), missing_required,
-    bad_type and appended. Unknown members are ignored. The result is materialized, because Spark would
-    push a filter on the verdict below the parsing and parse a line again for each of its members.
+    bad_type and appended. Unknown members are ignored, and the payload is left to `accepted_events`.
+    The result is materialized, because Spark would push a filter on the verdict below the parsing and
+    parse a line again for each of its members.
     """
     names = [field.name for field in _TYPED_MEMBERS]
-    members = js.named_members(js.parse_document(F.col("raw_line")), [*names, "payload"])
+    members = js.named_members(js.parse_document(F.col("raw_line")), names)
     typed = feed.withColumn("members", members).withColumns(
         {field.name: _READERS[field.dataType](_member(field.name)) for field in _TYPED_MEMBERS}
-        | {"loaded_at": F.col("landed_at"), "payload": F.to_json(_member("payload"))}
+        | {"loaded_at": F.col("landed_at")}
     )
     lacks_required = reduce(or_, (js.is_missing(_member(name)) for name in REQUIRED_EVENT_COLUMNS))
     has_bad_type = reduce(or_, (F.isnull(name) & ~js.is_missing(_member(name)) for name in names))
@@ -40,12 +43,13 @@ def validate_lines(feed: DataFrame) -> DataFrame:
         .when(has_bad_type, "bad_type")
         .otherwise(APPENDED)
     )
-    return materialize(typed.select(*EVENT_FEED.names, verdict.alias("verdict"), *EVENTS.names), "feed")
+    return materialize(typed.select(*EVENT_FEED.names, verdict.alias("verdict"), *names, "loaded_at"), "feed")
 
 
 def accepted_events(validated: DataFrame) -> DataFrame:
-    """The good lines among those validated, as they enter the log."""
-    return validated.where(F.col("verdict") == APPENDED).select(LOGGED_EVENTS.names)
+    """The good lines among those validated, as they enter the log: each with its payload's own text."""
+    accepted = validated.where(F.col("verdict") == APPENDED)
+    return accepted.withColumn("payload", member_text(F.col("raw_line"), "payload")).select(LOGGED_EVENTS.names)
 
 
 class FeedIngest:
@@ -55,10 +59,14 @@ class FeedIngest:
         self.log = EventLog(spark, folder)
         self.quarantine = Table(spark, f"{folder}/rejected_event_lines", REJECTED_LINES)
 
-    def ingest(self, feed: DataFrame) -> None:
-        validated = validate_lines(feed)
-        self.log.append(accepted_events(validated))
-        self.quarantine.append_missing(validated.where(F.col("verdict") != APPENDED), narrow_by=("line_id",))
+    def ingest(self, feed: DataFrame) -> list[Day]:
+        """Store the lines that are not stored yet. Returns the log's days on which the feed's events lie."""
+        with short_lived_scratch(feed.sparkSession):
+            validated = validate_lines(feed)
+            accepted = accepted_events(validated)
+            self.log.append(accepted)
+            self.quarantine.append_missing(validated.where(F.col("verdict") != APPENDED), narrow_by=("line_id",))
+            return distinct_days(accepted, utc_day("occurred_at"))
 
     def stored_lines(self) -> DataFrame:
         """Each ingested line's `verdict`, with its row in the log if it has one."""
