@@ -3,16 +3,20 @@
 import json
 from datetime import timedelta
 from decimal import Decimal
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
-from tests.rows import at, bag, by_key, data_files, day, event, frame, interaction, interactions, values
+from tests.rows import arrow_table, at, bag, by_key, data_files, day, event, frame, interaction, interactions, values
 from tests.stops import stopped_after, stopped_while_swapping_days
-from wayledger.schemas import EVENT_FEED, EVENTS, RAW_PAYMENTS
+from wayledger.plans.catalog import JOBS
+from wayledger.schemas import EVENT_FEED, EVENTS, LONG, RAW_PAYMENTS, schema_of
 from wayledger.sources.landing import replay_table, watch_folder
 from wayledger.sources.raw import RawLayer
 from wayledger.streaming import alerts, events, payments
+from wayledger.streaming.batch_log import BatchLog
 
 
 class Feeder:
@@ -44,14 +48,55 @@ def tick(**offset) -> dict:
     return event(f"tick {offset}", ">initialized", entity_id=f"tick {offset}", occurred_at=at(**offset))
 
 
-@pytest.mark.parametrize("files", [1, 9])
-def test_a_replay_has_several_batches_and_every_row(spark, messy_dir, folder, files):
+@pytest.mark.parametrize("files, max_batch_bytes, batches", [(1, 2**30, 3), (9, 2**30, 3), (9, 1, 9)])
+def test_a_replay_has_several_batches_and_every_row(
+    spark, messy_dir, folder, set_setting, files, max_batch_bytes, batches
+):
+    set_setting("spark.sql.files.minPartitionNum", files * 2)
     raw, sizes = RawLayer(spark, folder), []
     RawLayer(spark, messy_dir).read("bi_events").repartition(files).write.parquet(raw.path("bi_events"))
-    writer = replay_table(raw, "bi_events", f"{folder}/landing").writeStream.trigger(availableNow=True)
-    writer = writer.foreachBatch(lambda batch, _: sizes.append(batch.count()))
+    stream = replay_table(raw, "bi_events", f"{folder}/landing", max_batch_bytes=max_batch_bytes)
+    writer = stream.writeStream.trigger(availableNow=True).foreachBatch(lambda batch, _: sizes.append(batch.count()))
     writer.option("checkpointLocation", f"{folder}/checkpoint").start().awaitTermination()
-    assert len(sizes) == 3 and sum(sizes) == raw.read("bi_events").count()
+    assert len(sizes) == batches and sum(sizes) == raw.read("bi_events").count()
+
+
+def test_a_stream_equals_its_batch_twin_while_its_table_grows(spark, folder):
+    def write_file(number: int, rows: int) -> None:
+        created = [event(f"{number}-{n}", ">requested", entity_id=f"{number}-{n}") for n in range(rows)]
+        pq.write_table(arrow_table(EVENTS, created), f"{folder}/bi_events.parquet/{number}.parquet")
+
+    Path(folder, "bi_events.parquet").mkdir()
+    for new_files in ([1], [2], [3, 4, 5], []):
+        for number in new_files:
+            write_file(number, rows=6)
+        streamed = JOBS["stream_current_state"](spark, folder, f"{folder}/out").drop("last_event_id")
+        assert bag(streamed) == bag(JOBS["entity_current_state"](spark, folder))
+    write_file(1, rows=12)
+    with pytest.raises(ValueError, match="has changed since it was streamed"):
+        JOBS["stream_current_state"](spark, folder, f"{folder}/out")
+
+
+def test_twenty_batches_take_few_folders_and_a_repeated_one_replaces_its_own(spark, folder):
+    log = BatchLog(spark, folder, schema_of(id=LONG), ["id"])
+    for batch_id in range(20):
+        if batch_id in (2, 15):
+            log.write(batch_id, spark.range(100, 105))
+            assert log.before(batch_id).count() == 2 * batch_id
+        log.write(batch_id, spark.range(batch_id, batch_id + 2))
+    assert sorted(values(log.read(), "batch_id", "id")) == [(n, n + step) for n in range(20) for step in (0, 1)]
+    assert by_key(log.latest(), "id", "batch_id") == {n: min(n, 19) for n in range(21)}
+    assert len(list(Path(folder).iterdir())) == 7
+
+
+def test_dedup_reads_no_stored_event_for_new_events_and_replays(spark, folder):
+    feeder = Feeder(events.EventDedupStream(spark, folder))
+    feeder.deliver(event("old"))
+    (stored,) = data_files(f"{folder}/events")
+    Path(folder, "events", stored).write_text("unreadable, so opening it fails the test")
+    feeder.deliver(event("old", received_at=None), event("new", occurred_at=at(days=1)))
+    assert values(feeder.job.events.read_days([str(day(1))]), "event_id") == ["new"]
+    assert len(data_files(f"{folder}/events")) == 2
 
 
 def test_a_missing_table_is_an_error_rather_than_an_empty_stream(spark, folder):
@@ -79,15 +124,6 @@ def test_dedup_ignores_replays_and_takes_up_an_earlier_delivery_that_differs(spa
     assert by_key(feeder.resume(), "event_id", "payload") == {"a": None, "b": "original", "c": None}
 
 
-def test_bounded_dedup_drops_recent_replays_but_no_late_event(spark, folder):
-    for rows in ([event("new", occurred_at=at(days=90))] * 2, [event("new", occurred_at=at(days=90)), event("late")]):
-        frame(spark, EVENTS, rows).write.mode("append").parquet(f"{folder}/landing")
-        stream = events.drop_recent_replays(watch_folder(spark, f"{folder}/landing", EVENTS), timedelta(hours=1))
-        writer = stream.writeStream.trigger(availableNow=True).option("checkpointLocation", f"{folder}/checkpoint")
-        writer.start(f"{folder}/events").awaitTermination()
-    assert bag(spark.read.parquet(f"{folder}/events"), "event_id") == {"new": 1, "late": 1}
-
-
 def test_a_late_older_event_never_turns_state_back(spark, folder):
     feeder = Feeder(events.CurrentStateStream(spark, folder))
     feeder.deliver(event("2", "requested>approved", occurred_at=at(days=40)))

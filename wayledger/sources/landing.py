@@ -1,5 +1,6 @@
 """Landing folders, and backfills that feed archived raw tables to the jobs that watch such folders."""
 
+import json
 from collections.abc import Sequence
 from math import ceil
 
@@ -7,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wayledger.paths import SharedPath
 from wayledger.schemas import subset
 from wayledger.sources.raw import RAW_SCHEMAS, RawLayer
 from wayledger.sources.tables import Table
@@ -15,6 +17,10 @@ from wayledger.sources.tables import Table
 _UNWRITABLE = r"[\r\n]|\A\uFEFF"
 # Files never add up to exactly a batch; without some slack, the remainders would make one more.
 _BATCH_SLACK = 1.2
+# A stop costs the batch in progress, so a large table takes more batches rather than larger ones.
+MAX_BATCH_BYTES = 16 * 1024**3
+# Lists the raw files behind a folder of landed ones, and marks that folder as whole.
+_MANIFEST = "_raw_files.json"
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,27 +48,43 @@ def restore_files(lines: DataFrame, folder: str) -> DataFrame:
     return read_lines(lines.sparkSession, folder).unionByName(bypassing)
 
 
-def watch_folder(spark: SparkSession, folder: str, schema: StructType, bytes_per_batch: int | None = None) -> DataFrame:
+def watch_folder(
+    spark: SparkSession, folder: str, schema: StructType, bytes_per_batch: int = MAX_BATCH_BYTES
+) -> DataFrame:
     """A stream of the Parquet files that land in `folder`, oldest first."""
-    reader = spark.readStream.schema(schema)
-    return (reader.option("maxBytesPerTrigger", bytes_per_batch) if bytes_per_batch else reader).parquet(folder)
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch).parquet(folder)
 
 
 def replay_table(
-    raw: RawLayer, name: str, landing_folder: str, columns: Sequence[str] = (), batches: int = 3
+    raw: RawLayer,
+    name: str,
+    landing_folder: str,
+    columns: Sequence[str] = (),
+    batches: int = 3,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
 ) -> DataFrame:
-    """Stream a raw table, or some of its `columns`, in about as many `batches`.
+    """Stream a raw table, or some of its `columns`, in about as many `batches` of at most `max_batch_bytes`.
 
-    A table of many files is streamed where it lies. One of too few is split into `landing_folder` once.
+    Every raw file is copied into `landing_folder` once, by the first call that sees it, so a table may grow
+    between runs. A file that has changed since is an error, because its rows cannot be told from replays.
     """
     schema = subset(RAW_SCHEMAS[name], *columns) if columns else RAW_SCHEMAS[name]
-    source, rows = Table(raw.spark, raw.path(name), schema), raw.read(name)
-    if len(rows.inputFiles()) <= batches:
-        source = Table(raw.spark, landing_folder, schema)
-        if not source.is_built():
-            source.replace(rows, rows_per_file=ceil(rows.count() / batches))
-    bytes_per_batch = ceil(_BATCH_SLACK * source.folder.total_bytes() / batches)
-    return watch_folder(raw.spark, str(source.folder), schema, bytes_per_batch)
+    landing = SharedPath(raw.spark, landing_folder)
+    manifests = [path for run in landing.child_names() if (path := landing / run / _MANIFEST).exists()]
+    landed = {path: size for manifest in manifests for path, size in json.loads(manifest.read_text()).items()}
+    present = dict(raw.spark.read.format("binaryFile").load(raw.path(name)).select("path", "length").collect())
+    if changed := [path for path, size in present.items() if landed.get(path, size) != size]:
+        raise ValueError(f"{changed[0]} has changed since it was streamed; new rows must come in new files")
+
+    unseen = {path: size for path, size in present.items() if path not in landed}
+    if unseen or not manifests:
+        rows = raw.spark.read.schema(schema).parquet(*unseen)
+        run = Table(raw.spark, f"{landing}/run-{len(manifests)}", schema)
+        run.overwrite(rows, rows_per_file=ceil(rows.count() / batches))
+        (run.folder / "_unfinished.json").write_text(json.dumps(unseen))
+        (run.folder / "_unfinished.json").move_to(run.folder / _MANIFEST)
+    bytes_per_batch = min(max_batch_bytes, ceil(_BATCH_SLACK * landing.total_bytes() / batches))
+    return watch_folder(raw.spark, f"{landing}/run-*", schema, bytes_per_batch)
 
 
 def _unescaped(text: Column) -> Column:

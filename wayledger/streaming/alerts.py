@@ -2,6 +2,8 @@
 
 An event takes its place in its entity's history however late it comes, so histories are kept in a
 table. Each batch applies the batch rule again to the entities it touches, and logs only what changed.
+The state store tells it which deliveries are mere replays, and since when each entity has been known, so
+that it reads no history from before then.
 
 A finding is `waiting` until the stream's clock passes its `due_at`, and is then `raised`. If it ceases
 to hold it is `withdrawn`, or `cleared` if it was never raised. One whose details change gives way to a
@@ -25,7 +27,10 @@ from wayledger.operators.joins import lookup
 from wayledger.operators.unions import union_by_name
 from wayledger.paths import SharedPath
 from wayledger.schemas import EVENTS, STRING, TIMESTAMP, schema_of, subset
-from wayledger.streaming.job import BatchLog, StreamJob
+from wayledger.scratch import materialize
+from wayledger.sources.tables import matching
+from wayledger.streaming.batch_log import BatchLog
+from wayledger.streaming.job import StreamJob
 
 OUT_OF_ORDER_WAIT = timedelta(hours=1)
 
@@ -34,6 +39,7 @@ class AlertStream(StreamJob):
     """Runs the rule in `findings`, and logs each change of a finding's `alert_state` in `alerts`."""
 
     reads = (*ARRIVAL, *ENTITY, *EVENT_ORDER, "event_name", "previous_status", "new_status", "environment")
+    output_mode = "update"
     details: StructType
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -41,8 +47,10 @@ class AlertStream(StreamJob):
         entity = subset(EVENTS, *ENTITY)
         self._finding = schema_of(entity, self.details, event_id=STRING, due_at=TIMESTAMP)
         self._clock = SharedPath(spark, f"{folder}/clock")
-        self.history = BatchLog(spark, f"{folder}/history", schema_of(subset(EVENTS, *self.reads), filed_under=entity))
-        self.alerts = BatchLog(spark, f"{folder}/alerts", schema_of(self._finding, alert_state=STRING))
+        filed = schema_of(subset(EVENTS, *self.reads), seen_at=TIMESTAMP, filed_under=entity, known_since=TIMESTAMP)
+        self.history = BatchLog(spark, f"{folder}/history", filed, ["seen_at", *ENTITY])
+        changes = schema_of(self._finding, alert_state=STRING, seen_at=TIMESTAMP)
+        self.alerts = BatchLog(spark, f"{folder}/alerts", changes, ["seen_at", *ENTITY])
 
     @abstractmethod
     def findings(self, deliveries: DataFrame) -> DataFrame:
@@ -53,64 +61,71 @@ class AlertStream(StreamJob):
         return F.col("occurred_at")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return lifecycle_filter(stream).select(*self.reads)
+        """For each event and entity in a batch: since when it is known, and an event's earliest delivery."""
+        # A batch's start time names it, and stays the same when the batch is repeated.
+        now = F.current_timestamp()
+        deliveries = lifecycle_filter(stream).withColumns({"seen_at": now, "reading": self.clock_reading()})
+        by_event = deliveries.select("event_id", "seen_at", "reading", F.struct(*self.reads, "seen_at").alias("row"))
+        by_entity = _filed(deliveries).select("filed_under", "seen_at")
+        seen = union_by_name([by_event, by_entity]).groupBy("event_id", "filed_under")
+        return seen.agg(
+            F.min("row").alias("earliest"),
+            F.max("reading").alias("reading"),
+            F.min("seen_at").alias("known_since"),
+            (F.min("seen_at") == F.max("seen_at")).alias("is_new"),
+        ).withColumn("now", now)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        was_due, is_due = map(_is_due_at, self._advance_clock(batch, batch_id))
-        self.history.batch(batch_id).replace(self._new_originals(batch, batch_id))
+        seen = materialize(batch, "seen")
+        was_due, is_due = map(_is_due_at, self._advance_clock(seen, batch_id))
+        originals = materialize(self._new_originals(seen, batch_id), "originals")
+        self.history.write(batch_id, originals)
 
-        touched = self.history.batch(batch_id).read().select("filed_under").distinct()
-        histories = self.history.table.matching(self.history.read(), touched, ["filed_under"])
+        touched, is_recent = originals.select("filed_under").distinct(), _is_seen_since(originals)
+        histories = materialize(matching(self.history.read().where(is_recent), touched, ["filed_under"]), "histories")
         found = lookup(_filed(self.findings(histories)), touched, ["filed_under"], "left_semi")
 
         logged = _filed(self.alerts.before(batch_id))
         # Evidence for a finding: found now, logged for a touched entity, or logged and perhaps due by now.
         evidence = [
             found.select(*self._finding.names, F.lit(True).alias("holds")),
-            self.alerts.table.matching(logged, touched, ["filed_under"]).withColumn("holds", F.lit(False)),
+            matching(logged.where(is_recent), touched, ["filed_under"]).withColumn("holds", F.lit(False)),
             logged.where(~was_due),
         ]
-        self.alerts.batch(batch_id).replace(self._changes(union_by_name(evidence), is_due))
+        changes = self._changes(union_by_name(evidence), is_due)
+        self.alerts.write(batch_id, changes.withColumn("seen_at", seen.agg(F.max("now")).scalar()))
 
     def raised(self) -> DataFrame:
         return self._in_state("raised")
 
     def release_waiting(self) -> None:
         """Raise every waiting finding now, as an addition to the last batch."""
-        last_batch_id = self.alerts.last_batch_id()
-        if last_batch_id is not None:
-            released = self._in_state("waiting").withColumn("alert_state", F.lit("raised"))
-            self.alerts.batch(last_batch_id).append(released)
-
-    def _advance_clock(self, batch: DataFrame, batch_id: int) -> tuple[int | None, int | None]:
-        """The clock before and after this batch, in epoch microseconds."""
-        before = json.loads((self._clock / str(batch_id - 1)).read_text()) if batch_id else None
-        after = batch.agg(F.greatest(F.unix_micros(F.max(self.clock_reading())), F.lit(before))).first()[0]
-        (self._clock / str(batch_id)).write_text(json.dumps(after))
+        self.alerts.extend_last_batch(self._in_state("waiting").withColumn("alert_state", F.lit("raised")))
+
+    def _advance_clock(self, seen: DataFrame, batch_id: int) -> tuple[int | None, int | None]:
+        """The clock before and after this batch, in epoch microseconds. Two files take turns to hold it."""
+        before = json.loads((self._clock / str((batch_id - 1) % 2)).read_text()) if batch_id else None
+        after = seen.agg(F.greatest(F.unix_micros(F.max("reading")), F.lit(before))).first()[0]
+        (self._clock / str(batch_id % 2)).write_text(json.dumps(after))
         return before, after
 
-    def _new_originals(self, batch: DataFrame, batch_id: int) -> DataFrame:
+    def _new_originals(self, seen: DataFrame, batch_id: int) -> DataFrame:
         """The deliveries that are the earliest of their event so far; mere replays touch no entity.
 
         One that displaces a delivery for another entity is filed under that entity too, so that the
         event leaves its history.
         """
-        event_ids = batch.select("event_id").distinct()
-        known = self.history.table.matching(self.history.before(batch_id), event_ids, ["event_id"])
-        contenders = known.unionByName(batch, allowMissingColumns=True)
-        delivery, is_known = F.struct(*self.reads), F.isnotnull("filed_under")
-        events = contenders.groupBy("event_id").agg(
-            F.min(F.when(is_known, delivery)).alias("known"),
-            F.min(F.when(~is_known, delivery)).alias("arrived"),
-            F.collect_set("filed_under").alias("files"),
-        )
-        files = F.array_union("files", F.array(F.struct(*(f"arrived.{name}" for name in ENTITY))))
-        originals = events.where(F.isnull("known") | (F.col("arrived") < F.col("known")))
-        return originals.select("arrived.*", F.explode(files).alias("filed_under"))
+        events = seen.where(F.col("earliest.seen_at") == F.col("now"))
+        originals, displacing = events.select("earliest.*"), events.where(~F.col("is_new"))
+        own_files = _filed(originals).join(seen.select("filed_under", "known_since"), "filed_under")
+        displaced = matching(self.history.before(batch_id).where(_is_seen_since(displacing)), displacing, ["event_id"])
+        files = union_by_name(rows.select("event_id", "filed_under", "known_since") for rows in (own_files, displaced))
+        return originals.join(files.distinct(), "event_id")
 
     def _in_state(self, state: str) -> DataFrame:
-        findings = self.alerts.read().groupBy(self._finding.names).agg(_last_state().alias("alert_state"))
-        return findings.where(F.col("alert_state") == state)
+        findings = self.alerts.read().groupBy(self._finding.names)
+        last = findings.agg(_last_state().alias("alert_state"), F.max("seen_at").alias("seen_at"))
+        return last.where(F.col("alert_state") == state)
 
     def _changes(self, evidence: DataFrame, is_due: Column) -> DataFrame:
         findings = evidence.groupBy(self._finding.names).agg(
@@ -179,6 +194,12 @@ def _filed(findings: DataFrame) -> DataFrame:
     return findings.withColumn("filed_under", F.struct(*ENTITY))
 
 
+def _is_seen_since(keys: DataFrame) -> Column:
+    """A filter that skips the files written before any of `keys` was known."""
+    earliest = keys.agg(F.unix_micros(F.min("known_since"))).first()[0]
+    return F.lit(False) if earliest is None else F.col("seen_at") >= F.timestamp_micros(F.lit(earliest))
+
+
 def _is_due_at(clock_micros: int | None) -> Column:
     return F.lit(False) if clock_micros is None else F.col("due_at") < F.timestamp_micros(F.lit(clock_micros))
 

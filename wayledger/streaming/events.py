@@ -1,7 +1,7 @@
 """Tables kept current from the event stream.
 
-No watermark is set on event time, since it would silently drop late events. Small state lives in Spark's
-state store. What would grow with every event lives in narrow Parquet tables instead.
+No watermark is set on event time, since it would silently drop late events. What a job must remember lives
+in Spark's state store, where a batch looks up only its own keys.
 """
 
 from datetime import timedelta
@@ -25,26 +25,19 @@ from wayledger.events.deliveries import (
 from wayledger.events.monitoring import LATE_AFTER, hourly_service_lag
 from wayledger.events.state import ENTITY_STATE, state_of
 from wayledger.functions import json_values as js
-from wayledger.functions.times import millis, millis_between, shifted, time_bucket
-from wayledger.schemas import BOOLEAN, EVENTS, LONG, STRING, TIMESTAMP, schema_of, subset
+from wayledger.functions.times import millis_between, shifted, time_bucket
+from wayledger.paths import SharedPath
+from wayledger.schemas import EVENTS, LONG, STRING, TIMESTAMP, schema_of, subset
 from wayledger.scratch import materialize
 from wayledger.sources.event_feed import FeedIngest
 from wayledger.sources.event_log import event_table
 from wayledger.sources.upsert import merge_upsert
-from wayledger.streaming.job import BatchLog, StreamJob
+from wayledger.streaming.batch_log import BatchLog
+from wayledger.streaming.job import StreamJob
 
 CHARGE_HORIZON = timedelta(days=7)
-
-
-def drop_recent_replays(stream: DataFrame, horizon: timedelta) -> DataFrame:
-    """Drop the deliveries that faithfully repeat one processed within the last `horizon`.
-
-    State expires by processing time, so it stays bounded and no event is ever too late. The price is
-    that a later replay passes. `EventDedupStream` catches those too, but remembers every event.
-    """
-    stamped = stream.withColumns({"processed_at": F.current_timestamp(), "content_hash": content_hash()})
-    recent = stamped.withWatermark("processed_at", f"{millis(horizon)} milliseconds")
-    return recent.dropDuplicatesWithinWatermark(["event_id", "content_hash"]).select(stream.columns)
+# The charges of one reservation are spread over this many keys, and its creation is kept under each.
+_CHARGE_SALTS = 8
 
 
 class FeedIngestStream(StreamJob):
@@ -64,41 +57,42 @@ class FeedIngestStream(StreamJob):
 class EventDedupStream(StreamJob):
     """Keeps a table that holds each event once, with the content of its earliest delivery.
 
-    Replays are recognized from receipts: an event's id, its earliest arrival and a hash of its content.
-    New events are appended. A day is only rewritten if an earlier delivery turns up that also differs.
+    Replays are recognized from receipts in the state store: an event's earliest arrival, hashes of its content,
+    and the batches that brought it. New events are appended without a look at the table. It is only searched
+    if an earlier delivery turns up that also differs.
     """
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.events = event_table(spark, f"{folder}/events", subset(EVENTS, *CONTENT))
-        self.receipts = BatchLog(
-            spark, f"{folder}/receipts", schema_of(subset(EVENTS, "event_id", *ARRIVAL), content_hash=LONG)
-        )
+        self._last_attempt = SharedPath(spark, f"{folder}/last_attempt")
 
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = event_dedup(batch)
-        receipts = event_dedup(self.receipts.table.matching(self.receipts.before(batch_id), arrived, ["event_id"]))
-        known = receipts.select(
-            "event_id", F.struct(*ARRIVAL).alias("known_arrival"), F.col("content_hash").alias("known_hash")
-        )
-        is_new = F.isnull("known_hash")
-        earliest = materialize(
-            arrived.withColumn("content_hash", content_hash())
-            .join(known, "event_id", "left")
-            .where(is_new | (F.struct(*ARRIVAL) < F.col("known_arrival"))),
-            "earliest",
+    def transform(self, stream: DataFrame) -> DataFrame:
+        """The deliveries, and beside them a receipt for each event whose earliest delivery is among them."""
+        # A batch's start time names it, and stays the same when the batch is repeated.
+        now = F.current_timestamp()
+        receipts = stream.withColumns({"content": content_hash(), "seen_at": now}).groupBy("event_id").agg(
+            F.min(F.struct(*ARRIVAL, "seen_at")).alias("earliest"),
+            (F.min("seen_at") == F.max("seen_at")).alias("is_new"),
+            (F.min("content") != F.max("content")).alias("has_versions"),
         )
+        news = receipts.where(F.col("earliest.seen_at") == now).drop("earliest")
+        return stream.unionByName(news, allowMissingColumns=True)
 
-        own_receipts = self.receipts.batch(batch_id)
-        if own_receipts.is_built():
-            # An earlier attempt may have stored some of these, which only an upsert can tell.
-            to_merge = earliest
-        else:
-            own_receipts.replace(earliest)
-            self.events.append(earliest.where(is_new))
-            to_merge = earliest.where(F.col("content_hash") != F.col("known_hash"))
-        if not to_merge.isEmpty():
-            merge_upsert(self.events, to_merge, ["event_id"])
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        batch = materialize(batch, "batch")
+        receipts = batch.where("is_new OR has_versions").select("event_id", "is_new")
+        earliest = event_dedup(batch.where(F.isnull("is_new")).select(EVENTS.names)).join(receipts, "event_id")
+        # An earlier attempt may have stored some of the new events, which only an upsert can tell.
+        is_repeated = self._last_attempt.exists() and self._last_attempt.read_text() in ("", str(batch_id))
+        needs_upsert = ~F.col("is_new") | is_repeated
+        if not is_repeated:
+            self._last_attempt.write_text(str(batch_id))
+            self.events.append(earliest.where("is_new"))
+        if not receipts.where(needs_upsert).isEmpty():
+            merge_upsert(self.events, earliest.where(needs_upsert), ["event_id"])
 
     def result(self) -> DataFrame:
         return self.events.rows()
@@ -112,16 +106,16 @@ class CurrentStateStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.states = BatchLog(spark, f"{folder}/states", ENTITY_STATE)
+        self.states = BatchLog(spark, f"{folder}/states", ENTITY_STATE, ENTITY, latest_only=True)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return state_of(lifecycle_filter(stream))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.states.batch(batch_id).replace(batch)
+        self.states.write(batch_id, batch)
 
     def result(self) -> DataFrame:
-        return self.states.latest(ENTITY).drop("last_sequence_number")
+        return self.states.latest().drop("last_sequence_number")
 
 
 class HourlyLagStream(StreamJob):
@@ -136,28 +130,26 @@ class HourlyLagStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, late_after: timedelta = LATE_AFTER):
         super().__init__(spark, folder)
         self.late_after = late_after
-        self.hours = BatchLog(spark, f"{folder}/hours", self._HOURS)
+        self.hours = BatchLog(spark, f"{folder}/hours", self._HOURS, self._HOURS.names[:2], latest_only=True)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return hourly_service_lag(stream, self.late_after)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.hours.batch(batch_id).replace(batch)
+        self.hours.write(batch_id, batch)
 
     def result(self) -> DataFrame:
-        return self.hours.latest(["window_start", "source_service"])
+        return self.hours.latest()
 
 
 class ChargeLinkStream(StreamJob):
     """Matches charges to the creation of their booking up to `horizon` earlier, whichever arrives first.
 
-    Both sides of the stream are remembered in a table, and each batch joins only its new rows to the
-    other side. Spark's stream join would hold both sides in its state store forever, and all charges
-    of a busy reservation in one partition of it; a table join is split where it is skewed.
+    Both sides wait in the state of a stream join. Time and a salt are part of its key, so only rows at most two
+    horizons apart are ever compared, and the charges of a busy reservation do not all meet in one partition.
     """
 
     reads = ("event_id", "event_name", "entity_id", "occurred_at", "environment", "payload")
-    _SIDES = schema_of(is_charge=BOOLEAN, event_id=STRING, reservation_id=STRING, occurred_at=TIMESTAMP)
     _MATCHES = schema_of(
         charge_event_id=STRING,
         booking_event_id=STRING,
@@ -170,49 +162,30 @@ class ChargeLinkStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, horizon: timedelta = CHARGE_HORIZON):
         super().__init__(spark, folder)
         self.horizon = horizon
-        self.sides = BatchLog(spark, f"{folder}/sides", self._SIDES)
-        self.matches = BatchLog(spark, f"{folder}/matches", self._MATCHES)
+        self.matches = BatchLog(spark, f"{folder}/matches", self._MATCHES, ["reservation_id"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        charges = with_parsed_payload(production(stream).where(is_named("payment_charged"))).withColumns(
-            {"is_charge": F.lit(True), "reservation_id": js.string_only(payload_member("reservation_id"))}
-        )
-        creations = (
-            production(stream)
-            .where(is_named("booking_initialized"))
-            .withColumns({"is_charge": F.lit(False), "reservation_id": F.col("entity_id")})
-        )
-        return charges.select(self._SIDES.names).unionByName(creations.select(self._SIDES.names))
-
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        names = self._SIDES.names
-        arrived = materialize(batch.dropna().distinct(), "sides")
-        reservations = arrived.select("reservation_id").distinct()
-        earlier = self.sides.table.matching(self.sides.before(batch_id).select(names), reservations, ["reservation_id"])
-        self.sides.batch(batch_id).replace(arrived.join(earlier, names, "left_anti"))
-
-        new = self.sides.batch(batch_id).read()
-        matches = self._match(new, earlier.unionByName(new)).unionByName(self._match(earlier, new))
-        self.matches.batch(batch_id).replace(matches)
-
-    def result(self) -> DataFrame:
-        return self.matches.read().drop("batch_id")
-
-    def _match(self, charges_among: DataFrame, creations_among: DataFrame) -> DataFrame:
-        """Time is part of the join key, so only rows at most two horizons apart are ever compared."""
-        period = time_bucket("occurred_at", self.horizon)
-        charges = charges_among.where("is_charge").select(
-            "reservation_id",
-            period.alias("period"),
+        charges = with_parsed_payload(production(stream).where(is_named("payment_charged"))).select(
+            js.string_only(payload_member("reservation_id")).alias("reservation_id"),
             F.col("event_id").alias("charge_event_id"),
             F.col("occurred_at").alias("charged_at"),
+            time_bucket("occurred_at", self.horizon).alias("period"),
+            F.pmod(F.hash("event_id"), F.lit(_CHARGE_SALTS)).alias("salt"),
         )
-        creations = creations_among.where(~F.col("is_charge")).select(
-            "reservation_id",
-            F.explode(F.array(period, period + 1)).alias("period"),
+        creations = production(stream).where(is_named("booking_initialized")).select(
+            F.col("entity_id").alias("reservation_id"),
             F.col("event_id").alias("booking_event_id"),
             F.col("occurred_at").alias("booked_at"),
         )
+        period = time_bucket("booked_at", self.horizon)
+        creations = creations.dropDuplicates().withColumn("period", F.explode(F.array(period, period + 1)))
+        creations = creations.withColumn("salt", F.explode(F.lit(list(range(_CHARGE_SALTS)))))
         in_time = F.col("charged_at").between(F.col("booked_at"), shifted("booked_at", self.horizon))
-        matches = charges.join(creations, ["reservation_id", "period"]).where(in_time)
+        matches = charges.dropDuplicates().join(creations, ["reservation_id", "period", "salt"]).where(in_time)
         return matches.withColumn("delay_ms", millis_between("booked_at", "charged_at"))
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self.matches.write(batch_id, batch)
+
+    def result(self) -> DataFrame:
+        return self.matches.read().drop("batch_id")

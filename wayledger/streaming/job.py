@@ -1,17 +1,12 @@
-"""What all streaming jobs share: a checkpoint, and output that a repeated batch cannot double."""
+"""What all streaming jobs share: a checkpoint, and scratch space that lasts for one batch."""
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from wayledger.operators.latest import last_per_key
-from wayledger.schemas import LONG, schema_of
 from wayledger.scratch import short_lived_scratch
-from wayledger.sources.tables import Table
 
 
 class StreamJob(ABC):
@@ -57,27 +52,3 @@ class StreamJob(ABC):
         """Process an input that has ended, and return the result."""
         self.catch_up(stream)
         return self.result()
-
-
-class BatchLog:
-    """A table with one folder for each batch, read with its `batch_id`. A repeated batch replaces its own."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        self._schema = schema
-        self.table = Table(spark, path, schema_of(schema, batch_id=LONG))
-
-    def batch(self, batch_id: int) -> Table:
-        return Table(self.table.spark, f"{self.table.folder}/batch_id={batch_id}", self._schema)
-
-    def read(self) -> DataFrame:
-        return self.table.read()
-
-    def before(self, batch_id: int) -> DataFrame:
-        return self.read().where(F.col("batch_id") < batch_id)
-
-    def last_batch_id(self) -> int | None:
-        return max((int(name.removeprefix("batch_id=")) for name in self.table.folder.child_names()), default=None)
-
-    def latest(self, key: Sequence[str]) -> DataFrame:
-        """The last row that any batch wrote for each key."""
-        return last_per_key(self.read(), key, ["batch_id"]).drop("batch_id")

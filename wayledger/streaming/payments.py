@@ -10,7 +10,8 @@ from wayledger.schemas import DATE, DOUBLE, LONG, MONEY, RAW_PAYMENTS, schema_of
 from wayledger.scratch import materialize
 from wayledger.sources.tables import Table
 from wayledger.sources.upsert import Upsert
-from wayledger.streaming.job import BatchLog, StreamJob
+from wayledger.streaming.batch_log import BatchLog
+from wayledger.streaming.job import StreamJob
 
 _DAILY_TOTALS = schema_of(initiated_date=DATE, total_revenue=MONEY, payment_count=LONG, failed_payment_count=LONG)
 _DAILY_METRICS = schema_of(_DAILY_TOTALS, avg_payment_value=DOUBLE, failed_payment_rate=DOUBLE)
@@ -47,22 +48,21 @@ class DailyMetricsStream(PaymentUpsertStream):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         # `revenue_amounts` counts the amounts in the revenue, which tells a sum of 0 from no sum at all.
-        self.ledger = BatchLog(spark, f"{folder}/ledger", schema_of(_DAILY_TOTALS, revenue_amounts=LONG))
+        entries = schema_of(_DAILY_TOTALS, revenue_amounts=LONG)
+        self.ledger = BatchLog(spark, f"{folder}/ledger", entries, ["initiated_date"])
         self.metrics = Table(spark, f"{folder}/daily_metrics", _DAILY_METRICS)
 
     def seed(self, payments: DataFrame) -> None:
         super().seed(payments)
-        opening = self.ledger.batch(-1)
-        if not opening.is_built():
-            opening.replace(_daily_sums(_contributions(self.staging.rows())))
+        if self.ledger.last_batch_id() is None:
+            self.ledger.write(-1, _daily_sums(_contributions(self.staging.rows())))
         self._publish()
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         upsert = upsert_of_changes(self.staging, batch)
-        entry = self.ledger.batch(batch_id)
         # Booked before staging changes, and never again: a repeated batch might no longer see the difference.
-        if not entry.is_built():
-            entry.replace(_difference(upsert))
+        if self.ledger.last_batch_id() != batch_id:
+            self.ledger.write(batch_id, _difference(upsert))
         upsert.apply()
         self._publish()
 
@@ -88,7 +88,7 @@ def _daily_sums(contributions: DataFrame) -> DataFrame:
 def _difference(upsert: Upsert) -> DataFrame:
     """What an upsert adds to each day. A back-filled row leaves one payment and joins another."""
     keys = upsert.changes.select(payment_key()).union(upsert.changes.select("replaced.*").select(payment_key()))
-    touched = upsert.table.matching(upsert.stored.select("*", payment_key()), keys.distinct(), ["payment_key"])
+    touched = upsert.table.rows_matching(upsert.stored.select("*", payment_key()), keys.distinct(), ["payment_key"])
     before = materialize(touched.drop("payment_key"), "touched")
     reversals = _contributions(before).withColumns({c: -F.col(c) for c in (*MEASURES, "revenue_amounts")})
     return _daily_sums(_contributions(upsert.applied_to(before)).unionByName(reversals))
