@@ -7,6 +7,7 @@ from tests.brute_force import causal_numbers, grouped, lifecycles, read_rows
 from tests.rows import at, by_key, event, events, records, values
 from wayledger.events.causal_order import causal_order
 from wayledger.events.clock_skew import order_by_status_links
+from wayledger.operators.ordered import SLICE_ROWS_SETTING
 from wayledger.plans.lifecycle import jobs
 
 
@@ -73,10 +74,31 @@ def test_a_displaced_retry_loop_is_spliced_back_in(spark):
     assert values(order_by_status_links(log).orderBy("true_no"), "clock_no") == [1, 4, 2, 3, 5]
 
 
-def test_a_swap_across_the_edge_of_a_block_is_undone_too(spark):
-    steps = [0, 1, 2, 4, 3, 5, 6, 8, 7, 9]
-    relinked = order_by_status_links(in_clock_order(spark, *(f"s{n}>s{n + 1}" for n in steps)), block_events=4)
-    assert values(relinked.orderBy("clock_no"), "true_no", "is_linked") == [(n + 1, True) for n in steps]
+def test_a_long_lifecycle_is_relinked_like_a_short_one(spark, set_setting):
+    set_setting(SLICE_ROWS_SETTING, 2000)
+    steps = [*range(1, 19_999), 20_000, 19_999, *range(20_001, 25_000), 0]
+    log = in_clock_order(spark, *(f"s{n}>s{n + 1}" if n else ">s1" for n in steps))
+    relinked = order_by_status_links(log).orderBy("clock_no")
+    assert values(relinked, "true_no", "is_linked") == [(n + 1, True) for n in steps]
+
+
+def test_the_creation_leads_and_a_services_own_order_stands(spark):
+    def lifecycle(entity: str, counted: bool, *changes: str) -> list[dict]:
+        return [
+            event(f"{entity}{n}", change, entity_id=entity, occurred_at=at(seconds=n))
+            | {"sequence_number": n if counted else None}
+            for n, change in enumerate(changes, 1)
+        ]
+
+    retried = (">new", "new>trying", "failed>trying", "trying>failed")
+    rows = lifecycle("creation after a gap", False, "requested>approved", ">initialized", "approved>completed")
+    rows += lifecycle("lost in a retry loop", True, *retried) + lifecycle("skewed in a retry loop", False, *retried)
+    relinked = grouped(records(order_by_status_links(events(spark, *rows)).orderBy("true_no")), "entity_id")
+    assert {name: [(row["clock_no"], row["is_linked"]) for row in found] for (name,), found in relinked.items()} == {
+        "creation after a gap": [(2, True), (1, False), (3, True)],
+        "lost in a retry loop": [(1, True), (2, True), (3, False), (4, True)],
+        "skewed in a retry loop": [(1, True), (2, True), (4, True), (3, True)],
+    }
 
 
 def test_a_lost_event_moves_nothing_and_shows_as_a_missing_link(spark):

@@ -2,95 +2,111 @@
 
 Events of one entity at the same time form an instant. Nearly all instants hold one event, or one
 service's distinct counters, and need no thought. The rest are contested: their order depends on the
-status in which the entity enters them, and a small Python walk settles each of those.
+status in which the entity enters them, and a small Python walk settles each of those as its sorted rows stream by.
 """
 
 from collections import defaultdict, deque, namedtuple
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from heapq import heappop, heappush
 from itertools import groupby, islice
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
-from wayledger.events.deliveries import ENTITY, lifecycle_events, lifecycle_filter
+from wayledger.events.deliveries import ENTITY, EVENT_ORDER, lifecycle_events, lifecycle_filter
 from wayledger.operators.joins import lookup
-from wayledger.operators.ordered import OrderedGroups, following, previous, sum_before
-from wayledger.schemas import INT, STRING, schema_of
+from wayledger.operators.ordered import OrderedGroups, following, previous
 from wayledger.scratch import materialize
 
 _Event = namedtuple("_Event", "source_service sequence_number event_id previous_status new_status")
+# An instant goes by the least id among its events.
+_CONTEXT = ("instant", "entry_status", "depends_on")
 # The status in which an instant is left for each status in which it may be entered. The first
-# element stands for every entry that no other element names.
-_OUTCOMES = ArrayType(schema_of(entry=STRING, exit=STRING))
+# outcome stands for every entry that no other names.
+_OUTCOMES = "instant string, depends_on string, outcomes array<struct<entry: string, exit: string>>"
+_ROWS_PER_BATCH = 10_000
 
 
 def causal_order(log: DataFrame) -> DataFrame:
     """Number each entity's lifecycle events from 1. Counters of different services are never compared."""
-    instants = materialize(_instants(log), "instants")
-    # Contested instants cluster in the files of a few entities, and walking them is the costly part.
-    contested = instants.where("is_contested").repartition(*ENTITY, "occurred_at")
-    exits = _exit_statuses(contested.where("precedes_contested"))
-    entered = lookup(contested, exits.withColumnRenamed("occurred_at", "depends_on"), [*ENTITY, "depends_on"])
-    order = _untied_positions("events", F.coalesce("exit_status", "entry_status"))
-    untied = entered.withColumn("events", F.transform(order, lambda position: F.get("events", position)))
-
-    ordered = instants.where(~F.col("is_contested")).unionByName(untied.select(instants.columns))
-    return ordered.select("*", F.posexplode("events").alias("position", "event")).select(
-        "entity_type",
-        "entity_id",
-        "event.event_id",
-        "occurred_at",
-        "event.previous_status",
-        "event.new_status",
-        (F.col("events_before") + F.col("position") + 1).alias("causal_no"),
+    by_clock = OrderedGroups(lifecycle_filter(log), ENTITY, EVENT_ORDER)
+    events = by_clock.number(lifecycle_events(log, "previous_status", "source_service"), "clock_no")
+    events = materialize(events, "events")
+    contested = materialize(_contested_instants(events), "instants")
+
+    exits = _exit_statuses(_sorted_rows(events, contested.where("precedes_contested")))
+    entered = lookup(contested, exits.toDF("depends_on", "exit_status"), ["depends_on"])
+    entered = entered.withColumn("entry_status", F.coalesce("exit_status", "entry_status"))
+    untied = _per_instant(_sorted_rows(events, entered), _places, "instant string, event_id string, place long")
+    numbers = lookup(untied, contested, ["instant"]).selectExpr("event_id", "first_no + place AS causal_no")
+    return events.join(numbers, "event_id", "left").select(
+        *("entity_type", "entity_id", "event_id", "occurred_at", "previous_status", "new_status"),
+        F.coalesce("causal_no", "clock_no").alias("causal_no"),
     )
 
 
-def _instants(log: DataFrame) -> DataFrame:
-    """Each instant with its `entry_status`, or else the time of the contested instant that it `depends_on`."""
-    services, counters = (F.size(F.array_distinct(f"events.{name}")) for name in _Event._fields[:2])
-    instants = (
-        lifecycle_events(log, "previous_status", "source_service")
-        .groupBy(*ENTITY, "occurred_at")
-        .agg(F.sort_array(F.collect_list(F.struct(*_Event._fields))).alias("events"))
-        .withColumn("is_contested", (services > 1) | (counters < F.size("events")))
+def _contested_instants(events: DataFrame) -> DataFrame:
+    """Each with its `entry_status`, or else the contested instant just before it, which it `depends_on`."""
+    has_services = F.min(F.struct("source_service")) != F.max(F.struct("source_service"))
+    instants = events.groupBy(*ENTITY, "occurred_at").agg(
+        F.min("event_id").alias("instant"),
+        F.min("clock_no").alias("first_no"),
+        F.max_by("new_status", "clock_no").alias("last_status"),
+        (has_services | (F.count_distinct(F.struct("sequence_number")) < F.count("*"))).alias("is_contested"),
     )
     handover = F.struct(
-        F.when(F.col("is_contested"), F.col("occurred_at")).alias("depends_on"),
-        F.when(~F.col("is_contested"), F.element_at("events.new_status", -1)).alias("entry_status"),
+        F.when(F.col("is_contested"), F.col("instant")).alias("depends_on"),
+        F.when(~F.col("is_contested"), F.col("last_status")).alias("entry_status"),
     )
-    linked = OrderedGroups(lifecycle_filter(log), ENTITY, ["occurred_at"]).annotate(
-        instants,
-        handover=previous(handover),
-        events_before=sum_before(F.size("events")),
-        precedes_contested=following(F.col("is_contested")),
+    linked = OrderedGroups(events, ENTITY, ["occurred_at"]).annotate(
+        instants, handover=previous(handover), precedes_contested=following(F.col("is_contested"))
     )
-    return linked.select("*", "handover.*").drop("handover")
+    return linked.where("is_contested").select("*", "handover.*").drop("handover")
 
 
-def _exit_statuses(contested: DataFrame) -> DataFrame:
+def _sorted_rows(events: DataFrame, instants: DataFrame) -> DataFrame:
+    rows = lookup(events, instants, [*ENTITY, "occurred_at"], "inner").select(*_CONTEXT, *_Event._fields)
+    return rows.repartition("instant").sortWithinPartitions("instant", *_Event._fields)
+
+
+def _per_instant(rows: DataFrame, settle: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
+    """The rows that `settle` yields for each instant's events and context."""
+    row_type = to_arrow_type(StructType.fromDDL(schema))
+
+    def settle_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        values = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        results = (
+            result
+            for context, tied in groupby(values, itemgetter(slice(len(_CONTEXT))))
+            for result in settle([_Event._make(row[len(_CONTEXT) :]) for row in tied], *context)
+        )
+        while some := list(islice(results, _ROWS_PER_BATCH)):
+            yield pa.RecordBatch.from_struct_array(pa.array(some, row_type))
+
+    return rows.mapInArrow(settle_partition, schema)
+
+
+def _exit_statuses(rows: DataFrame) -> DataFrame:
     """The status in which each of these instants is left.
 
     A run of contested instants may be of any length, so it is not walked in one task. Each instant's
     outcomes are instead chained to those of the instant it depends on, which doubles the stretch they
     cover in every pass. They are settled as soon as all entries lead to the same exit.
     """
-    outcomes = _possible_outcomes("events", "entry_status", F.isnotnull("depends_on")).alias("outcomes")
-    chained = contested.select(*ENTITY, "occurred_at", "depends_on", outcomes)
+    chained = _per_instant(rows, _possible_outcomes, _OUTCOMES)
     is_settled = F.size(F.array_distinct("outcomes.exit")) == 1
     while True:
         chained = materialize(chained, "outcomes")
         unsettled = chained.where(~is_settled)
         if unsettled.isEmpty():
-            return chained.select(*ENTITY, "occurred_at", F.get("outcomes.exit", 0).alias("exit_status"))
-        earlier = chained.select(
-            *ENTITY, F.col("occurred_at").alias("depends_on"), F.struct("depends_on", "outcomes").alias("earlier")
-        )
-        extended = lookup(unsettled, earlier, [*ENTITY, "depends_on"]).select(
-            *ENTITY, "occurred_at", "earlier.depends_on", F.transform("earlier.outcomes", _carried_on).alias("outcomes")
+            return chained.select("instant", F.get("outcomes.exit", 0))
+        earlier = chained.selectExpr("instant AS depends_on", "struct(depends_on, outcomes) AS earlier")
+        extended = lookup(unsettled, earlier, ["depends_on"]).select(
+            "instant", "earlier.depends_on", F.transform("earlier.outcomes", _carried_on).alias("outcomes")
         )
         chained = chained.where(is_settled).unionByName(extended)
 
@@ -102,31 +118,20 @@ def _carried_on(earlier: Column) -> Column:
     return F.struct(earlier["entry"].alias("entry"), onward["exit"].alias("exit"))
 
 
-@F.arrow_udf(ArrayType(INT))
-def _untied_positions(instants: pa.Array, entries: pa.Array) -> pa.Array:
-    return pa.array(list(map(_untie, _tied_events(instants), entries.to_pylist())), pa.list_(pa.int32()))
-
-
-@F.arrow_udf(_OUTCOMES)
-def _possible_outcomes(instants: pa.Array, entries: pa.Array, entry_is_unknown: pa.Array) -> pa.Array:
-    def outcomes(events: list[_Event], entry: str | None, is_unknown: bool) -> list[dict]:
-        def exit_from(status: object) -> str:
-            return events[_untie(events, status)[-1]].new_status
-
-        if not is_unknown:
-            return [{"exit": exit_from(entry)}]
-        claimed = sorted({event.previous_status for event in events} - {None})
-        return [{"exit": exit_from(object())}, *({"entry": s, "exit": exit_from(s)} for s in claimed)]
+def _places(events: list[_Event], instant: str, entry: str | None, depends_on: str | None) -> Iterator[tuple]:
+    return ((instant, events[position].event_id, place) for place, position in enumerate(_untie(events, entry)))
 
-    found = map(outcomes, _tied_events(instants), entries.to_pylist(), entry_is_unknown.to_pylist())
-    return pa.array(list(found), pa.list_(pa.struct({"entry": pa.string(), "exit": pa.string()})))
 
+def _possible_outcomes(events: list[_Event], instant: str, entry: str | None, depends_on: str | None) -> list[tuple]:
+    def exit_from(status: object) -> str:
+        return events[_untie(events, status)[-1]].new_status
 
-def _tied_events(instants: pa.Array) -> Iterator[list[_Event]]:
-    """Convert column by column, which is many times faster than value by value. Counters become text."""
-    columns = (column.cast(pa.string()).to_numpy(zero_copy_only=False) for column in instants.flatten().flatten())
-    events = map(_Event._make, zip(*columns))
-    return (list(islice(events, size)) for size in instants.value_lengths().to_numpy())
+    if depends_on is None:
+        return [(instant, None, [(None, exit_from(entry))])]
+    # The entry only decides the first pick, which falls among the events with their service's lowest counter.
+    lowest = {event.source_service: event.sequence_number for event in reversed(events)}
+    claimed = sorted({e.previous_status for e in events if e.sequence_number == lowest[e.source_service]} - {None})
+    return [(instant, depends_on, [(None, exit_from(object())), *((status, exit_from(status)) for status in claimed)])]
 
 
 def _untie(events: list[_Event], status: object) -> list[int]:

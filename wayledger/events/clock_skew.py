@@ -1,110 +1,133 @@
 """True event order from status links, for services whose clocks put an effect before its cause.
 
-An entity's events are edges from `previous_status` to `new_status`, and its true history is a walk
-that uses each edge once. Clock order is kept wherever it already is such a walk, and otherwise only
-chooses among equal links, as in a retry loop.
+An entity's events are edges from `previous_status` to `new_status`, and its true history is a walk that uses
+each edge once. The walk is built by joins, so a lifecycle of any length gets the same treatment and none is
+left to one task: keep the links that clock order already has, pair the loose ends, and splice in the loops
+that this closes (Atallah and Vishkin, "Finding Euler tours in parallel", 1984).
 """
 
-from collections import Counter, defaultdict, deque
-from itertools import groupby, pairwise
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from wayledger.events.deliveries import ENTITY, EVENT_ORDER, lifecycle_events, lifecycle_filter
-from wayledger.operators.ordered import OrderedGroups, previous
-from wayledger.schemas import INT
+from wayledger.functions.values import differs
+from wayledger.operators.graphs import connected_components, follow_parents
+from wayledger.operators.joins import lookup
+from wayledger.operators.latest import first_per_key
+from wayledger.operators.ordered import OrderedGroups, following, max_before, previous
 from wayledger.scratch import materialize
 
-# The most events that one task relinks at a time. Only a stuck id has a longer lifecycle.
-BLOCK_EVENTS = 20_000
-
-Link = tuple[str | None, str]
-
-_EVENT = ("event_id", "occurred_at", "previous_status", "new_status", "clock_no")
+_STATUS = [*ENTITY, "status"]
 
 
-def order_by_status_links(log: DataFrame, block_events: int = BLOCK_EVENTS) -> DataFrame:
+def order_by_status_links(log: DataFrame) -> DataFrame:
     """Every lifecycle event with its place by the clock (`clock_no`) and by the links (`true_no`).
 
-    `is_linked` is false where even the recovered order has a gap, because an event was lost. A lifecycle
-    of several blocks is relinked once more in blocks that straddle the edges of the first ones.
+    Links overrule the clock only where that closes a gap or brings the creation to the front. They never
+    reverse events of one service on which its clock and its counter agree: that points to a lost event, so the
+    entity keeps its clock order. `is_linked` is false wherever a gap remains.
     """
     by_clock = OrderedGroups(lifecycle_filter(log), ENTITY, EVENT_ORDER)
-    events = by_clock.number(lifecycle_events(log, "previous_status"), "clock_no")
-    events = materialize(_relink_blocks(events.withColumn("true_no", F.col("clock_no")), 1, block_events), "order")
-    by_links = OrderedGroups(events, ENTITY, ["true_no"])
-    if not events.where(F.col("true_no") > block_events).isEmpty():
-        middle = block_events // 2 + 1
-        straddling = _relink_blocks(events.where(F.col("true_no") >= middle), middle, block_events)
-        events = materialize(events.where(F.col("true_no") < middle).unionByName(straddling), "order")
-
-    linked = by_links.annotate(events, status_before=previous(F.col("new_status")))
-    return linked.select(
-        "entity_type",
-        "entity_id",
-        *_EVENT,
-        "true_no",
-        (F.col("true_no") != F.col("clock_no")).alias("was_moved"),
-        (F.isnull("status_before") | F.equal_null("previous_status", "status_before")).alias("is_linked"),
+    neighbor = F.struct("event_id", "previous_status", "new_status")
+    events = by_clock.number(lifecycle_events(log, "previous_status", "source_service"), "clock_no")
+    events = by_clock.annotate(events, before=previous(neighbor), after=following(neighbor))
+    has_gap = F.isnotnull("before") & differs("previous_status", "before.new_status")
+    events = materialize(events.withColumn("has_gap", has_gap), "clock-order")
+
+    broken = lookup(events, events.where("has_gap").select(*ENTITY).distinct(), ENTITY, "left_semi")
+    placed = events.join(_accepted(_proposed_order(materialize(broken, "broken"))), "event_id", "left")
+    true_no = F.coalesce("true_no", "clock_no")
+    return placed.select(
+        *("entity_type", "entity_id", "event_id", "occurred_at", "previous_status", "new_status", "clock_no"),
+        true_no.alias("true_no"),
+        (true_no != F.col("clock_no")).alias("was_moved"),
+        F.coalesce("is_linked", ~F.col("has_gap")).alias("is_linked"),
     )
 
 
-def _relink_blocks(events: DataFrame, start_no: int, size: int) -> DataFrame:
-    """Renumber `true_no` within blocks of `size` events. Only a block with a gap is sent to Python."""
-    first_no = (F.col("true_no") - (F.col("true_no") - start_no) % size).alias("first_no")
-    blocks = events.groupBy(*ENTITY, first_no).agg(
-        F.sort_array(F.collect_list(F.struct("true_no", *_EVENT))).alias("events")
+def _proposed_order(events: DataFrame) -> DataFrame:
+    """`events` with a `true_no` that runs walk by walk: the creation's first, the others as they began."""
+    steps = _with_loops_spliced(_steps(events))
+    # A loop that touches no other walk is opened at its earliest event.
+    is_opened = F.col("walk.is_loop") & (F.col("clock_no") == F.col("walk.first_no"))
+    links = steps.where(F.isnotnull("parent") & ~is_opened).select("node", "parent", F.lit(1).alias("distance"))
+    places = steps.join(follow_parents(links), "node", "left").select(
+        "event_id", "walk.lacks_creation", "walk.first_no", "distance"
     )
-    claims, statuses, steps = F.col("events.previous_status"), F.col("events.new_status"), F.size("events") - 1
-    has_gap = F.slice(claims, 2, steps) != F.slice(statuses, 1, steps)
-    order = _relinked_positions(F.when(has_gap, claims), F.when(has_gap, statuses))
-    relinked = F.coalesce(F.transform(order, lambda position: F.get("events", position)), "events")
-    placed = blocks.select(*ENTITY, "first_no", F.posexplode(relinked).alias("position", "event"))
-    true_no = (F.col("first_no") + F.col("position")).alias("true_no")
-    return placed.select(*ENTITY, *(f"event.{name}" for name in _EVENT), true_no)
-
-
-@F.arrow_udf(ArrayType(INT))
-def _relinked_positions(claims: pa.Array, statuses: pa.Array) -> pa.Array:
-    blocks = zip(claims.to_pylist(), statuses.to_pylist())
-    return pa.array([old and _relink(list(zip(old, new))) for old, new in blocks], pa.list_(pa.int32()))
-
+    placed = materialize(events.join(places, "event_id"), "walks")
+    return OrderedGroups(placed, ENTITY, places.columns[1:]).number(placed, "true_no")
 
-def _relink(links: list[Link]) -> list[int]:
-    """The positions of `links` in an order with the fewest gaps; the given order if that has no more."""
 
-    def gaps(order: list[int]) -> int:
-        return sum(links[cause][1] != links[effect][0] for cause, effect in pairwise(order))
+def _steps(events: DataFrame) -> DataFrame:
+    """Each way out of a `status` as a `node`, with the `parent` event that led into that status, if any.
 
-    walked = [position for walk in sorted(_fewest_walks(links), key=min) for position in walk]
-    return min(list(range(len(links))), walked, key=gaps)
+    The n-th loose way out follows the n-th loose way in. A way in that is left over gets a node without an
+    event, so that a loop can also be spliced onto the end of a walk.
+    """
+    node, parent = (F.concat(F.lit("event "), name) for name in ("event_id", "before.event_id"))
+    is_linked = F.isnotnull("before") & ~F.col("has_gap")
+    way_out = [*ENTITY, F.col("previous_status").alias("status"), node.alias("node"), "event_id", "clock_no"]
+    ways_in = events.where(differs("new_status", "after.previous_status")).select(
+        *ENTITY, F.col("new_status").alias("status"), node.alias("parent"), "clock_no"
+    )
+    outs, ins = (
+        OrderedGroups(ways, _STATUS, ["clock_no"]).number(ways, "turn")
+        for ways in (events.where(~is_linked).select(way_out), ways_in)
+    )
+    paired = outs.join(ins.drop("clock_no"), [*_STATUS, "turn"], "full").drop("turn")
+    paired = paired.withColumn("node", F.coalesce("node", F.concat(F.lit("end after "), "parent")))
+    return events.where(is_linked).select(*way_out, parent.alias("parent")).unionByName(paired)
 
 
-def _fewest_walks(links: list[Link]) -> list[list[int]]:
-    """Cover the links with as few walks as possible, by Hierholzer's method for Euler circuits.
+def _with_loops_spliced(steps: DataFrame) -> DataFrame:
+    """The steps with their `walk`, once no loop shares a status with another walk.
 
-    An imaginary status, joined to every status that is left more or less often than it is entered,
-    closes the walks into a circuit. Cutting the circuit at the imaginary links gives them back.
+    In each pass, every loop joins the lowest-ranking walk that it meets. The steps that meet at one status
+    pass their parents on in a ring, which makes one walk of them all.
     """
-    outside = object()
-    exits = defaultdict(deque)
-    for position, (origin, target) in enumerate(links):
-        exits[origin].append((position, target))
-    left, entered = Counter(origin for origin, _ in links), Counter(target for _, target in links)
-    exits[outside].extend((None, status) for status in (left - entered).elements())
-    for status in (entered - left).elements():
-        exits[status].append((None, outside))
-
-    backwards = []
-    for start in (outside, *left):
-        path = [(None, start)]
-        while path:
-            onward = exits[path[-1][1]]
-            if onward:
-                path.append(onward.popleft())
-            else:
-                backwards.append(path.pop()[0])
-    return [list(walk) for is_cut, walk in groupby(reversed(backwards), lambda at: at is None) if not is_cut]
+    while True:
+        steps = _with_walks(materialize(steps, "steps"))
+        hosts = first_per_key(steps.select(*_STATUS, "walk", "node", "parent"), _STATUS)
+        visits = lookup(steps.where("walk.is_loop"), hosts.select(*_STATUS, F.col("walk").alias("host")), _STATUS)
+        guests = first_per_key(visits.where("host < walk"), ["walk"], ["host", "clock_no"]).select(hosts.columns)
+        guests = materialize(guests, "loops")
+        if guests.isEmpty():
+            return steps
+        rings = materialize(hosts.join(guests, _STATUS, "left_semi").unionByName(guests), "rings")
+        passed = OrderedGroups(rings, _STATUS, ["node"]).annotate(rings, passed=previous(F.struct("parent")))
+        last = rings.groupBy(_STATUS).agg(F.max_by(F.struct("parent"), "node").alias("last"))
+        rewired = lookup(passed, last, _STATUS).select("node", F.coalesce("passed", "last").alias("new"))
+        parent = F.when(F.isnull("new"), F.col("parent")).otherwise(F.col("new.parent"))
+        steps = steps.join(rewired, "node", "left").withColumn("parent", parent).drop("new", "walk")
+
+
+def _with_walks(steps: DataFrame) -> DataFrame:
+    """Add `walk`, a struct by which open walks rank below loops."""
+    components = connected_components(steps.select("node", F.col("parent").alias("neighbor")))
+    labelled = steps.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    labelled = materialize(labelled, "components")
+    walk = F.struct(
+        F.bool_and(F.isnotnull("parent")).alias("is_loop"),
+        F.bool_and(F.isnotnull("status")).alias("lacks_creation"),
+        F.min("clock_no").alias("first_no"),
+    )
+    walks = labelled.groupBy("component").agg(walk.alias("walk"))
+    return materialize(lookup(labelled, walks, ["component"]).drop("component"), "steps")
+
+
+def _accepted(proposed: DataFrame) -> DataFrame:
+    """(event_id, true_no, is_linked) for the entities whose proposed order is better than the clock's and credible."""
+    proposed = materialize(proposed, "proposed")
+    linked = OrderedGroups(proposed, ENTITY, ["true_no"]).annotate(proposed, status=previous(F.col("new_status")))
+    counted_no = F.when(F.isnotnull("source_service") & F.isnotnull("sequence_number"), F.col("clock_no"))
+    checked = OrderedGroups(proposed, [*ENTITY, "source_service"], ["true_no"]).annotate(
+        linked.withColumn("is_linked", F.isnull("status") | F.equal_null("previous_status", "status")),
+        latest_no=max_before(counted_no),
+        highest_counter=max_before(F.col("sequence_number")),
+    )
+    is_reversed = (F.col("latest_no") > counted_no) & (F.col("highest_counter") > F.col("sequence_number"))
+    closes_gap = F.count_if(~F.col("is_linked")) < F.count_if("has_gap")
+    creation_leads = F.bool_or(F.isnull("previous_status") & (F.col("true_no") == 1) & (F.col("clock_no") > 1))
+    is_accepted = (closes_gap | creation_leads) & (F.count_if(is_reversed) == 0)
+    accepted = checked.groupBy(*ENTITY).agg(is_accepted.alias("is_accepted")).where("is_accepted")
+    return lookup(checked, accepted, ENTITY, "left_semi").select("event_id", "true_no", "is_linked")
