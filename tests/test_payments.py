@@ -148,6 +148,13 @@ def test_an_unassigned_initiation_is_matched_only_to_a_payment_that_lacks_one(sp
     assert matches == {"unassigned_half": "headless", "unassigned_abandoned": None}
 
 
+def test_a_payment_takes_only_its_nearest_initiation(spark):
+    starts = [interaction(str(n), payment_id=None, action="initiation", created_at=at(minutes=n)) for n in (0, 30)]
+    staged = stg_payments(interactions(spark, *starts, interaction("headless", created_at=at(minutes=31))))
+    matches = by_key(audits.missed_back_fills(staged), "payment_key", "likely_payment_key")
+    assert matches == {"unassigned_0": None, "unassigned_30": "headless"}
+
+
 @pytest.fixture
 def ledger(spark):
     return payments(

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.rows import at, bag, by_key, data_files, day, event, events, sighting, sightings, values
 from tests.stops import stopped_while_swapping_days
+from wayledger.plans.reservations.jobs import scd2_incremental_merge
 from wayledger.reservations import audits, history, nightly
 from wayledger.reservations.history import stg_reservations
 
@@ -84,3 +85,23 @@ def test_a_merge_refuses_to_extend_a_broken_history(spark, folder):
     with pytest.raises(nightly.BrokenHistory, match="trip"):
         nightly.merge_night(table, str(day(2)), sightings(spark, sighting(2, "approved")))
     assert bag(table.rows(), "new_status") == {"pending": 2}
+
+
+def test_the_nightly_job_finds_a_reservation_without_a_current_interval(spark, empty_dir, folder):
+    intervals = stg_reservations(sightings(spark, sighting(0, "pending"), sighting(1, "approved")))
+    nightly.history_table(spark, f"{folder}/reservation_history").replace(intervals.where("NOT is_current"))
+    with pytest.raises(nightly.BrokenHistory, match="'current_intervals': 0"):
+        scd2_incremental_merge(spark, empty_dir, folder)
+
+
+def test_an_exit_is_explained_by_its_last_snapshot_or_by_the_log_up_to_then(spark):
+    last_seen = {"closed": "completed", "logged": "approved", "logged too late": "approved"}
+    first_night = [sighting(0, status, reservation_id=name) for name, status in last_seen.items()]
+    snapshots = sightings(spark, *first_night, sighting(1, "pending"))
+    days = {"logged": 1, "logged too late": 2}
+    log = events(spark, *(event(r, "approved>cancelled", entity_id=r, occurred_at=at(days=n)) for r, n in days.items()))
+    assert by_key(audits.exit_reasons(snapshots, log), "reservation_id", "exit_reason", "evidence") == {
+        "closed": ("completed", "snapshot"),
+        "logged": ("cancelled", "log"),
+        "logged too late": ("unexplained", None),
+    }

@@ -6,6 +6,8 @@ Nulls offend only `NotNull`. A test's severity is "error", or "warn" for one tha
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import and_
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
@@ -84,14 +86,30 @@ class Matches(RowCheck):
         return ~F.col(self.column).rlike(rf"\A(?:{self.pattern})\z")
 
 
-class Unique(Check):
+class KeyCheck(Check):
+    """A test that adds up a number over the rows of each key. A report runs those on nested keys in one scan."""
+
+    @abstractmethod
+    def addend(self) -> Column: ...
+
+    @abstractmethod
+    def is_violated_by(self, total: Column) -> Column: ...
+
+
+class Unique(KeyCheck):
     """No value of a column, or combination of a tuple of columns, occurs twice."""
 
     test = "unique"
 
+    def addend(self) -> Column:
+        return reduce(and_, map(F.isnotnull, self.columns)).cast("int")
+
+    def is_violated_by(self, total: Column) -> Column:
+        return total > 1
+
     def violations(self, rows: DataFrame) -> DataFrame:
-        counts = rows.dropna(subset=self.columns).groupBy(*self.columns).agg(F.count("*").alias("row_count"))
-        return counts.where(F.col("row_count") > 1)
+        counts = rows.groupBy(*self.columns).agg(F.sum(self.addend()).alias("row_count"))
+        return counts.where(self.is_violated_by(F.col("row_count")))
 
 
 @dataclass(frozen=True, eq=False)
@@ -107,16 +125,22 @@ class Relationship(Check):
         return lookup(rows.where(F.isnotnull(self.column)), known, self.columns, "left_anti")
 
 
-class OneCurrent(Check):
+class OneCurrent(KeyCheck):
     """Each key of a type-2 history has exactly one interval with `is_current`."""
 
     test = "one_current"
 
+    def addend(self) -> Column:
+        return F.when(F.col("is_current"), 1).otherwise(0)
+
+    def is_violated_by(self, total: Column) -> Column:
+        return total != 1
+
     def violations(self, rows: DataFrame) -> DataFrame:
         counts = rows.groupBy(*self.columns).agg(
-            F.count_if("is_current").alias("current_intervals"), F.count("*").alias("total_intervals")
+            F.sum(self.addend()).alias("current_intervals"), F.count("*").alias("total_intervals")
         )
-        return counts.where(F.col("current_intervals") != 1)
+        return counts.where(self.is_violated_by(F.col("current_intervals")))
 
 
 @dataclass(frozen=True, eq=False)
@@ -137,17 +161,9 @@ class FindsNothing(Check):
 def quality_report(table_name: str, rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """One row per test with its violation count and outcome: "pass", or else the test's severity."""
     counted_as = {f"violations_{index}": check for index, check in enumerate(checks)}
-    in_scan = {name: check for name, check in counted_as.items() if isinstance(check, RowCheck)}
-    counts = rows.agg(
-        F.count("*").alias("table_rows"),
-        *(F.count_if(check.is_violated()).alias(name) for name, check in in_scan.items()),
-    ).withColumns(
-        {
-            name: check.violations(rows).agg(F.count("*")).scalar()
-            for name, check in counted_as.items()
-            if name not in in_scan
-        }
-    )
+    counts = _count_in_one_scan(rows, counted_as)
+    others = {name: check for name, check in counted_as.items() if name not in counts.columns}
+    counts = counts.withColumns({name: c.violations(rows).agg(F.count("*")).scalar() for name, c in others.items()})
     results = [
         F.struct(
             F.lit(table_name).alias("table_name"),
@@ -160,3 +176,21 @@ def quality_report(table_name: str, rows: DataFrame, checks: Sequence[Check]) ->
         for name, check in counted_as.items()
     ]
     return counts.select(F.inline(F.array(*results)), "table_rows")
+
+
+def _count_in_one_scan(rows: DataFrame, checks: dict[str, Check]) -> DataFrame:
+    """One row with `table_rows` and the violations of all row checks and of one chain of ever coarser keys."""
+    key_checks = [name for name, check in checks.items() if isinstance(check, KeyCheck)]
+    chain = []
+    for name in sorted(key_checks, key=lambda name: -len(checks[name].columns)):
+        if not chain or set(checks[name].columns) <= set(checks[chain[-1]].columns):
+            chain.append(name)
+
+    addends = {name: check.is_violated().cast("int") for name, check in checks.items() if isinstance(check, RowCheck)}
+    addends |= {name: checks[name].addend() for name in chain} | {"table_rows": F.lit(1)}
+    sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in addends]
+    counts = rows.withColumns(addends)
+    for name in chain:
+        per_key = counts.groupBy(*checks[name].columns).agg(*sums)
+        counts = per_key.withColumn(name, checks[name].is_violated_by(F.col(name)).cast("int"))
+    return counts.agg(*sums)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayledger.functions.times import millis_between, shifted
-from wayledger.operators.joins import join_earliest_after
+from wayledger.operators.joins import join_earliest_after, lookup
 from wayledger.operators.ordered import OrderedGroups, previous
 from wayledger.payments.facts import RETRY_WINDOW, is_succeeded, payment_key
 from wayledger.scratch import materialize
@@ -34,7 +34,8 @@ def missed_back_fills(staged: DataFrame, within: timedelta = CALLBACK_WINDOW) ->
     """Each initiation without a payment id, and the payment to which it likely belongs.
 
     That is the first payment on the same reservation and amount that follows within `within` and has no
-    initiation of its own. Such a pair counts as two payments; an initiation without one was abandoned.
+    initiation of its own, unless a later initiation is nearer to it. Such a pair counts as two payments;
+    an initiation without one was abandoned.
     """
     payments = staged.groupBy(payment_key()).agg(
         F.min("created_at").alias("initiated_at"),
@@ -49,4 +50,7 @@ def missed_back_fills(staged: DataFrame, within: timedelta = CALLBACK_WINDOW) ->
     )
     matched = join_earliest_after(initiations, answers, "charge", "initiated_at", "answered_at", inclusive=True)
     likely = F.when(F.col("answered_at") <= shifted("initiated_at", within), F.col("answer_key"))
-    return matched.select("payment_key", "charge.*", "initiated_at", likely.alias("likely_payment_key"))
+    claims = materialize(matched.select("payment_key", "charge.*", "initiated_at", likely.alias("claimed")), "claims")
+    nearest = claims.groupBy("claimed").agg(F.max(F.struct("initiated_at", "payment_key")).alias("nearest"))
+    granted = F.when(F.col("payment_key") == F.col("nearest.payment_key"), F.col("claimed"))
+    return lookup(claims, nearest, ["claimed"]).select(*claims.columns[:-1], granted.alias("likely_payment_key"))

@@ -9,12 +9,19 @@ WITH payments AS (
         count(payment_id) AS ids
     FROM stg_payments_full_refresh
     GROUP BY payment_key
+),
+claims AS (
+    SELECT u.payment_key, u.reservation_id, u.amount_usd, u.initiated_at, p.payment_key AS claimed
+    FROM payments u
+    LEFT JOIN payments p
+        ON p.reservation_id = u.reservation_id AND p.amount_usd IS NOT DISTINCT FROM u.amount_usd
+        AND p.ids > 0 AND p.initiations = 0
+        AND p.initiated_at BETWEEN u.initiated_at AND u.initiated_at + INTERVAL 1 HOUR
+    WHERE u.ids = 0 AND u.initiations > 0
+    QUALIFY row_number() OVER (PARTITION BY u.payment_key ORDER BY p.initiated_at, p.payment_key) = 1
 )
-SELECT u.payment_key, u.reservation_id, u.amount_usd, u.initiated_at, p.payment_key AS likely_payment_key
-FROM payments u
-LEFT JOIN payments p
-    ON p.reservation_id = u.reservation_id AND p.amount_usd IS NOT DISTINCT FROM u.amount_usd
-    AND p.ids > 0 AND p.initiations = 0
-    AND p.initiated_at BETWEEN u.initiated_at AND u.initiated_at + INTERVAL 1 HOUR
-WHERE u.ids = 0 AND u.initiations > 0
-QUALIFY row_number() OVER (PARTITION BY u.payment_key ORDER BY p.initiated_at, p.payment_key) = 1
+SELECT
+    * EXCLUDE (claimed),
+    if(row_number() OVER nearest_first = 1, claimed, NULL) AS likely_payment_key
+FROM claims
+WINDOW nearest_first AS (PARTITION BY claimed ORDER BY initiated_at DESC, payment_key DESC)

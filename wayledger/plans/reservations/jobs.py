@@ -30,6 +30,7 @@ def scd2_incremental_merge(spark: SparkSession, data_dir: str, output_dir: str |
     for night, snapshot in nightly.each_night(inputs.exported_snapshots()):
         if last_kept is None or night > last_kept:
             nightly.merge_night(table, night, snapshot)
+    nightly.require_one_current(table.read_for_update())
     return table.rows()
 
 

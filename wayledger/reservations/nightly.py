@@ -14,7 +14,7 @@ from wayledger.sources.tables import DayTable, distinct_days
 
 
 class BrokenHistory(RuntimeError):
-    """A merge would leave a reservation with no current interval, or with several."""
+    """A reservation has no current interval or several, or would have after a merge."""
 
 
 def snapshot_table(spark: SparkSession, path: str) -> DayTable:
@@ -63,8 +63,13 @@ def merge_night(table: DayTable, night: str, snapshot: DataFrame) -> None:
         .drop("changed")
     )
     merged = continued.unionByName(opened)
-    broken = OneCurrent("reservation_id").violations(merged).first()
-    if broken:
-        raise BrokenHistory(f"Merging {night} would leave {broken.asDict()}")
+    require_one_current(merged)
     if not opened.isEmpty():
         table.rewrite_days(merged)
+
+
+def require_one_current(history: DataFrame) -> None:
+    """Raise unless each reservation has one current interval. Only a whole history shows one that has none."""
+    broken = OneCurrent("reservation_id").violations(history).first()
+    if broken:
+        raise BrokenHistory(f"Not exactly one current interval: {broken.asDict()}")
