@@ -75,6 +75,7 @@ def write_messy_tables(folder: Path, seed: int = 1) -> str:
         "hotels": [("hot", "Hotel", "Zürich", 4), ("a", None, None, None)],
         "allowed_transitions": [(kind, *edge.split(">")) for kind, edges in ALLOWED.items() for edge in edges.split()],
         "payload_registry": [(name, 1, *field) for name in FUNNEL_STEPS.values() for field in REGISTERED_FIELDS],
+        "raw_payments_reextract": draw.with_repeats([draw.interaction() for _ in range(500)]),
     }
     return _write(folder, tables)
 

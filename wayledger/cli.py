@@ -4,9 +4,10 @@ import argparse
 import inspect
 import logging
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from datetime import UTC, date, datetime, timedelta
 from types import UnionType
+from typing import get_args
 
 from pyspark.sql import functions as F
 
@@ -41,10 +42,10 @@ _OPTION_TYPES = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wayledger", description="Run a job over a folder of raw tables.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         summary = inspect.getdoc(job)
         command = commands.add_parser(name, help=summary, description=summary)
         command.add_argument("data_dir", help="folder with the raw tables")
@@ -53,10 +54,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> int:
     """Run one job. The exit code is 1 if its result is a test report that holds an error."""
-    options = vars(build_parser().parse_args(arguments))
-    job, save_to = JOBS[options.pop("job")], options.pop("save")
+    options = vars(build_parser(jobs).parse_args(arguments))
+    job, save_to = jobs[options.pop("job")], options.pop("save")
     logging.basicConfig()
     logging.getLogger("wayledger").setLevel(logging.INFO)
 
@@ -70,11 +71,19 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
-    for parameter in list(inspect.signature(job).parameters.values())[2:]:
-        kind = parameter.annotation
+    for name, kind, default in _job_options(job):
         command.add_argument(
-            f"--{parameter.name.replace('_', '-')}",
-            default=parameter.default,
+            f"--{name.replace('_', '-')}",
+            default=default,
             help="default: %(default)s",
-            **_OPTION_TYPES[kind.__args__[0] if isinstance(kind, UnionType) else kind],
+            **_OPTION_TYPES[get_args(kind)[0] if isinstance(kind, UnionType) else kind],
         )
+
+
+def _job_options(job: Callable) -> Iterator[tuple[str, type, object]]:
+    for parameter in list(inspect.signature(job).parameters.values())[2:]:
+        if parameter.kind is parameter.VAR_KEYWORD:
+            (options,) = get_args(parameter.annotation)
+            yield from ((name, kind, None) for name, kind in options.__annotations__.items())
+        else:
+            yield parameter.name, parameter.annotation, parameter.default

@@ -24,6 +24,7 @@ from wayledger.payments.facts import is_failed, is_succeeded
 from wayledger.schemas import EVENTS
 from wayledger.scratch import materialize
 from wayledger.sources.event_log import EventLog
+from wayledger.sources.tables import Table
 from wayledger.statuses import BOOKING_SYNONYMS, PAYMENT_SYNONYMS
 
 AMOUNT_TOLERANCE = Decimal("0.01")
@@ -35,20 +36,16 @@ def reconcile_bookings(log: DataFrame, snapshots: DataFrame) -> DataFrame:
 
     Snapshots hold active reservations only, so closed bookings are normally missing in the source.
     """
-    logged = booking_events(current_state(log)).select(
-        "reservation_id", "last_event_id", F.col("current_status").alias("log_status")
-    )
-    newest = snapshots.where(F.col("snapshot_date") == snapshots.agg(F.max("snapshot_date")).scalar())
-    source = newest.groupBy("reservation_id").agg(F.max("status").alias("source_status"))
-    return state_reconcile(logged, source, "reservation_id", BOOKING_SYNONYMS)
+    return _reconcile_states(booking_events(current_state(log)), snapshots)
 
 
 def reconcile_payments(log: DataFrame, payments: DataFrame, tolerance: Decimal = AMOUNT_TOLERANCE) -> DataFrame:
     """Each payment's status and last charged amount by the log, against the fact table."""
     is_charge, position = is_named("payment_charged"), F.struct(*EVENT_ORDER)
     amount = js.as_money(payload_member("amount_usd")).alias("amount_usd")
+    parsed = with_parsed_payload(log, only=is_charge, for_amounts=True)
     logged = (
-        lifecycle_events(with_parsed_payload(log, only=is_charge), is_charge.alias("is_charge"), amount)
+        lifecycle_events(parsed, is_charge.alias("is_charge"), amount)
         .where(F.col("entity_type") == "payment")
         .groupBy(F.col("entity_id").alias("payment_key"))
         .agg(
@@ -101,12 +98,29 @@ def state_corrections(reconciled: DataFrame, at: Column) -> DataFrame:
 
 def repair_forward(log: EventLog, snapshots: DataFrame) -> DataFrame:
     """Append corrections just after the log's last event, leaving history as it is, and return them."""
-    deliveries = log.read_all()
-    last_micros = deliveries.agg(F.unix_micros(F.max("occurred_at"))).first()[0]
-    at = shifted(F.timestamp_micros(F.lit(last_micros or 0)), timedelta(milliseconds=1))
-    corrections = materialize(state_corrections(reconcile_bookings(deliveries, snapshots), at), "corrections")
-    log.append(corrections)
-    return corrections
+    return _append_corrections(log, reconcile_bookings(log.table.read_for_update(), snapshots))
+
+
+def repair_and_confirm(log: EventLog, snapshots: DataFrame, alerts_path: str) -> DataFrame:
+    """Reconcile, add new mismatches to an alert table, repair, and reconcile again from the stored log."""
+    before = materialize(reconcile_bookings(log.table.read_for_update(), snapshots), "reconciled")
+    mismatches = before.where(F.col("outcome") == "mismatch")
+    Table(before.sparkSession, alerts_path, before.schema).append_missing(mismatches, narrow_by=("reservation_id",))
+    repaired = booking_events(_append_corrections(log, before)).select("reservation_id", "event_id")
+
+    states = materialize(booking_events(current_state(log.read_all())), "states")
+    after = _reconcile_states(states, snapshots).join(states, "reservation_id", "left")
+    after = after.select("reservation_id", F.struct("log_status", "status_since", "outcome").alias("after"))
+    return before.join(after, "reservation_id").join(repaired, "reservation_id", "left").select(
+        "reservation_id",
+        "source_status",
+        F.col("log_status").alias("status_before"),
+        F.col("outcome").alias("outcome_before"),
+        F.isnotnull("event_id").alias("was_repaired"),
+        F.col("after.log_status").alias("status_after"),
+        "after.status_since",
+        F.col("after.outcome").alias("outcome_after"),
+    )
 
 
 def outstanding_pay_later(
@@ -119,7 +133,8 @@ def outstanding_pay_later(
         js.as_money(payload_member("total_usd")).alias("total_usd"),
         js.string_only(payload_member("payment_policy")).alias("policy"),
     )
-    events = lifecycle_events(with_parsed_payload(log, only=is_creation), F.when(is_creation, terms).alias("terms"))
+    parsed = with_parsed_payload(log, only=is_creation, for_amounts=True)
+    events = lifecycle_events(parsed, F.when(is_creation, terms).alias("terms"))
     bookings = (
         booking_events(events)
         .groupBy("reservation_id")
@@ -144,3 +159,18 @@ def outstanding_pay_later(
         "failed_attempts",
         (F.col("terms.booked_at") < as_of - term).alias("is_due"),
     )
+
+
+def _reconcile_states(states: DataFrame, snapshots: DataFrame) -> DataFrame:
+    logged = states.select("reservation_id", "last_event_id", F.col("current_status").alias("log_status"))
+    newest = snapshots.where(F.col("snapshot_date") == snapshots.agg(F.max("snapshot_date")).scalar())
+    source = newest.groupBy("reservation_id").agg(F.max("status").alias("source_status"))
+    return state_reconcile(logged, source, "reservation_id", BOOKING_SYNONYMS)
+
+
+def _append_corrections(log: EventLog, reconciled: DataFrame) -> DataFrame:
+    last_micros = log.read_all().agg(F.unix_micros(F.max("occurred_at"))).first()[0]
+    at = shifted(F.timestamp_micros(F.lit(last_micros or 0)), timedelta(milliseconds=1))
+    corrections = materialize(state_corrections(reconciled, at), "corrections")
+    log.append(corrections)
+    return corrections

@@ -8,25 +8,27 @@ from pyspark.sql import functions as F
 from wayledger.functions.times import shifted, time_bucket
 from wayledger.operators.joins import lookup
 from wayledger.reservations.history import reservation_company
+from wayledger.schemas import BOOLEAN, MONEY, STRING, TIMESTAMP, schema_of
 
 # A failure this long before a payment starts still marks that payment as a retry.
 RETRY_WINDOW = timedelta(hours=24)
 PRIOR_FAILURE_FLAG = "had_failed_attempt_prior_24h"
 
-FACT_COLUMNS = (
-    "payment_key",
-    "reservation_id",
-    "company_id",
-    "final_status",
-    "final_action",
-    "amount_usd",
-    "payment_method",
-    "payment_policy",
-    "initiated_at",
-    "resolved_at",
-    "is_unresolved",
-    PRIOR_FAILURE_FLAG,
+FACTS = schema_of(
+    payment_key=STRING,
+    reservation_id=STRING,
+    company_id=STRING,
+    final_status=STRING,
+    final_action=STRING,
+    amount_usd=MONEY,
+    payment_method=STRING,
+    payment_policy=STRING,
+    initiated_at=TIMESTAMP,
+    resolved_at=TIMESTAMP,
+    is_unresolved=BOOLEAN,
+    **{PRIOR_FAILURE_FLAG: BOOLEAN},
 )
+FACT_COLUMNS = tuple(FACTS.names)
 
 
 def is_failed() -> Column:

@@ -42,6 +42,13 @@ def dimension(name: str) -> Column:
     raise ValueError(f"Unknown dimension {name!r}; choose from {', '.join([*CATEGORIES, *PERIODS])}")
 
 
+def period_dimension(grain: str) -> str:
+    """The name of the dimension that groups payments by day, week or month."""
+    if grain not in GRAINS:
+        raise ValueError(f"Unknown grain {grain!r}; choose from {', '.join(GRAINS)}")
+    return next(name for name, period in PERIODS.items() if period == grain)
+
+
 def measures(payments: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each payment's dimensions and its contribution to every additive metric."""
     return payments.select(*map(dimension, by), *(of().alias(name) for name, of in MEASURES.items()))

@@ -1,65 +1,119 @@
 """The payment warehouse: staging, the fact table and their test report, built in full or day by day."""
 
+import logging
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayledger.payments.facts import fct_payments
+from wayledger.paths import SharedPath
+from wayledger.payments.facts import FACTS, fct_payments
+from wayledger.payments.resync import fact_changes
 from wayledger.payments.staging import LOOKBACK, merge_extract, staging_table, stg_payments
 from wayledger.quality import suites
 from wayledger.reservations.history import stg_reservations
-from wayledger.sources.tables import distinct_days, publish_table, publish_view
+from wayledger.scratch import materialize
+from wayledger.sources.tables import Table, publish_table, publish_view
+from wayledger.sources.upsert import synchronize
+
+_LOG = logging.getLogger(__name__)
 
 
 class Warehouse:
     """The tables under `folder`. Each model is also published as a view of its name."""
 
     def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
         self.folder = folder
         self.staging = staging_table(spark, f"{folder}/stg_payments")
+        self.facts = Table(spark, f"{folder}/fct_payments", FACTS)
         # Kept inside the table, so that a full refresh also forgets which extracts were merged.
         self._merged_extracts = self.staging.folder / "_extracts"
 
     def build_and_test(self, payments: DataFrame, snapshots: DataFrame) -> DataFrame:
         """Rebuild everything from the raw tables and return the stored report of all tests."""
         self.refresh_staging(payments)
-        staged, history = self.publish_staging(snapshots)
-        facts = self.publish_facts(staged, history)
-        return self._publish_report(
-            suites.source_tests(payments, snapshots), suites.staging_tests(staged, history), suites.fact_tests(facts)
-        )
+        return self._publish_tested(snapshots, suites.source_tests(payments, snapshots))
 
     def run_daily(self, payments: DataFrame, extracts: DataFrame, snapshots: DataFrame) -> DataFrame:
         """Bring staging up to date, rebuild and test the fact table, and return it."""
         self.update_staging(payments, extracts)
-        staged, history = self.publish_staging(snapshots)
-        facts = self.publish_facts(staged, history)
-        self._publish_report(suites.staging_tests(staged, history), suites.fact_tests(facts))
-        return facts
+        self._publish_tested(snapshots)
+        return self.facts.read()
+
+    def record_runs(
+        self,
+        payments: DataFrame,
+        extracts: DataFrame,
+        snapshots: DataFrame,
+        report: Callable[[DataFrame], DataFrame],
+        name: str,
+    ) -> DataFrame:
+        """Publish the facts after the first build (run 0) and after each extract, and keep their `report` for each.
+
+        A stored report never changes. A run that the warehouse has already gone past cannot be reported any more.
+        """
+        self._ensure_staging(payments)
+        history, sizes = materialize(stg_reservations(snapshots), "history"), _extract_sizes(extracts)
+        last_merged, runs = max(self._merged_extracts.child_names(), default=""), []
+        for run_no, day in enumerate([None, *sizes]):
+            run = SharedPath(self.spark, f"{self.folder}/{name}/{day or 'first-build'}")
+            if not (run / "_SUCCESS").exists() and (day or "") >= last_merged:
+                if day:
+                    self._merge_once(extracts, day, sizes[day], LOOKBACK)
+                labels = F.lit(run_no).alias("run_no"), F.lit(day).cast("date").alias("extract_date")
+                publish_table(report(self.publish_facts(self.staging.rows(), history)).select(*labels, "*"), str(run))
+            if (run / "_SUCCESS").exists():
+                runs.append(str(run))
+        return self.spark.read.parquet(*runs)
+
+    def resync(self, full_extract: DataFrame, snapshots: DataFrame) -> DataFrame:
+        """Make staging and the facts equal to what the whole source gives now, and return the changed payments.
+
+        These are added to `resync_changes` before the facts are replaced, so a stop cannot lose the list.
+        """
+        synchronize(self.staging, stg_payments(full_extract))
+        facts = materialize(fct_payments(self.staging.rows(), stg_reservations(snapshots)), "facts")
+        changes = materialize(fact_changes(self.facts.read(), facts), "changes")
+        Table(self.spark, f"{self.folder}/resync_changes", changes.schema).append_missing(changes, ["payment_key"])
+        self.facts.replace(facts)
+        publish_view(self.facts.read(), "fct_payments")
+        return changes
 
     def refresh_staging(self, payments: DataFrame) -> None:
         self.staging.replace(stg_payments(payments))
 
     def update_staging(self, payments: DataFrame, extracts: DataFrame, lookback: timedelta = LOOKBACK) -> None:
         """Build staging from `payments` unless it exists, then merge each new extract in date order."""
+        self._ensure_staging(payments)
+        for day, size in _extract_sizes(extracts).items():
+            self._merge_once(extracts, day, size, lookback)
+
+    def publish_facts(self, staged: DataFrame, history: DataFrame) -> DataFrame:
+        self.facts.replace(fct_payments(staged, history))
+        return publish_view(self.facts.read(), "fct_payments")
+
+    def _ensure_staging(self, payments: DataFrame) -> None:
         if not self.staging.is_built():
             self.refresh_staging(payments)
-        merged = self._merged_extracts.child_names()
-        for day in distinct_days(extracts, "extract_date"):
-            if day not in merged:
-                merge_extract(self.staging, extracts.where(F.col("extract_date") == day), lookback)
-                (self._merged_extracts / day).touch()
-
-    def publish_staging(self, snapshots: DataFrame) -> tuple[DataFrame, DataFrame]:
-        return (
-            publish_view(self.staging.rows(), "stg_payments"),
-            publish_view(stg_reservations(snapshots), "stg_reservations"),
-        )
 
-    def publish_facts(self, staged: DataFrame, history: DataFrame) -> DataFrame:
-        stored = publish_table(fct_payments(staged, history), f"{self.folder}/fct_payments")
-        return publish_view(stored, "fct_payments")
+    def _merge_once(self, extracts: DataFrame, day: str, size: int, lookback: timedelta) -> None:
+        mark = self._merged_extracts / day
+        if not mark.exists():
+            merge_extract(self.staging, extracts.where(F.col("extract_date") == day), lookback)
+            mark.write_text(str(size))
+        elif (merged := mark.read_text()) not in ("", str(size)):
+            _LOG.warning("The extract of %s was merged with %s rows but now has %s. Run a resync.", day, merged, size)
+
+    def _publish_tested(self, snapshots: DataFrame, *other_reports: DataFrame) -> DataFrame:
+        staged = publish_view(self.staging.rows(), "stg_payments")
+        history = materialize(publish_view(stg_reservations(snapshots), "stg_reservations"), "history")
+        facts = self.publish_facts(staged, history)
+        report = suites.run_report(*other_reports, suites.staging_tests(staged, history), suites.fact_tests(facts))
+        return publish_table(report, f"{self.folder}/test_report")
+
 
-    def _publish_report(self, *reports: DataFrame) -> DataFrame:
-        return publish_table(suites.run_report(*reports), f"{self.folder}/test_report")
+def _extract_sizes(extracts: DataFrame) -> dict[str, int]:
+    """The rows of each daily extract, in date order."""
+    return dict(sorted(extracts.groupBy(F.col("extract_date").cast("string")).count().collect()))

@@ -1,45 +1,52 @@
 """Jobs on single events: replays, payloads, the entities they concern and the personal data they leak."""
 
-from datetime import date
+from typing import Unpack
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wayledger.events import deliveries, links, payloads, privacy
-from wayledger.plans.inputs import Inputs
+from wayledger.plans.inputs import Inputs, LogAndFactSource, LogSource
 from wayledger.scratch import output_folder
 from wayledger.sources.event_log import EventLog
 from wayledger.sources.tables import publish_table
 
 
-def event_dedup(
-    spark: SparkSession, data_dir: str, first_day: date | None = None, last_day: date | None = None
-) -> DataFrame:
+def event_dedup(spark: SparkSession, data_dir: str, **source: Unpack[LogSource]) -> DataFrame:
     """Each event once, as it was first delivered."""
-    return deliveries.event_dedup(Inputs(spark, data_dir).log(first_day, last_day))
+    return deliveries.event_dedup(Inputs(spark, data_dir, **source).log()).drop("line_id")
 
 
-def payload_promote(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def payload_promote(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, **source: Unpack[LogSource]
+) -> DataFrame:
     """Rebuild the table `stg_events`, which has the much-used payload fields as typed columns."""
-    promoted = payloads.promote_fields(Inputs(spark, data_dir).log())
+    promoted = payloads.promote_fields(Inputs(spark, data_dir, **source).log())
     return publish_table(promoted, f"{output_folder(spark, output_dir)}/stg_events")
 
 
 def payload_extract(
-    spark: SparkSession, data_dir: str, path: str = "price.amount", as_type: str = "money"
+    spark: SparkSession, data_dir: str, path: str = "price.amount", as_type: str = "money", **source: Unpack[LogSource]
 ) -> DataFrame:
     """Any one payload field of each event, read as text, integer, money, boolean, day or instant."""
-    return payloads.promote_fields(Inputs(spark, data_dir).log(), {"value": (path, as_type)})
+    return payloads.extract_field(Inputs(spark, data_dir, **source).log(), path, as_type)
+
+
+def payload_flatten(
+    spark: SparkSession, data_dir: str, path: str | None = None, **source: Unpack[LogSource]
+) -> DataFrame:
+    """Every payload value under its full path, or the one at a path, for querying payloads without a schema."""
+    return payloads.flatten_payloads(Inputs(spark, data_dir, **source).log(), path)
 
 
-def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def payload_field_profile(spark: SparkSession, data_dir: str, **source: Unpack[LogSource]) -> DataFrame:
     """The payload fields and types that each event type really sends, and whether they are registered."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, **source)
     return payloads.field_profile(inputs.log(), inputs.read("payload_registry"))
 
 
-def entity_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
+def entity_enrich(spark: SparkSession, data_dir: str, **source: Unpack[LogAndFactSource]) -> DataFrame:
     """Each event with the details of the hotel, user, booking or payment that it happened to."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, **source)
     bookings = inputs.history().where("is_current").withColumnRenamed("new_status", "entity_status")
     payments = inputs.payments_with_company().withColumnRenamed("final_status", "entity_status")
     return links.entity_enrich(
@@ -53,9 +60,9 @@ def entity_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def charge_booking_link(spark: SparkSession, data_dir: str) -> DataFrame:
+def charge_booking_link(spark: SparkSession, data_dir: str, **source: Unpack[LogSource]) -> DataFrame:
     """Each charge with its booking and the delay between them, which is long under pay-later."""
-    return links.charge_booking_link(Inputs(spark, data_dir).log())
+    return links.charge_booking_link(Inputs(spark, data_dir, **source).log())
 
 
 def user_pii_tokenize(spark: SparkSession, data_dir: str, salt: str = "example-salt") -> DataFrame:
@@ -64,9 +71,9 @@ def user_pii_tokenize(spark: SparkSession, data_dir: str, salt: str = "example-s
     return privacy.pii_tokenize(users.select("user_id", "company_id", *privacy.PERSONAL_FIELDS), salt)
 
 
-def payload_pii_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def payload_pii_leaks(spark: SparkSession, data_dir: str, **source: Unpack[LogSource]) -> DataFrame:
     """The services and events that put personal fields into payloads, which should never hold any."""
-    return privacy.leak_sources(Inputs(spark, data_dir).log())
+    return privacy.leak_sources(Inputs(spark, data_dir, **source).log())
 
 
 def subject_erasure_rewrite(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,22 +1,61 @@
 """The raw and derived tables that several jobs start from, as lazy DataFrames."""
 
 from datetime import date
+from typing import TypedDict
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from wayledger.functions.times import is_within_days
 from wayledger.payments.facts import company_enrich, payment_level
 from wayledger.payments.staging import stg_payments
+from wayledger.payments.warehouse import Warehouse
 from wayledger.reservations.history import stg_reservations
 from wayledger.sources.csv_exports import RESERVATION_EXPORT
 from wayledger.sources.event_feed import accepted_events, validate_lines
+from wayledger.sources.event_log import EventLog
 from wayledger.sources.raw import RawLayer
+from wayledger.sources.tables import Table
+
+
+class LogSource(TypedDict, total=False):
+    """Options of every job that analyzes events: a stored log in place of the raw one, and a range of UTC days."""
+
+    log_dir: str | None
+    first_day: date | None
+    last_day: date | None
+
+
+class FactSource(TypedDict, total=False):
+    """The option of every job that reports on payments: a warehouse's published facts in place of raw rows."""
+
+    warehouse_dir: str | None
+
+
+class LogAndFactSource(LogSource, FactSource, total=False):
+    """Both kinds of options."""
 
 
 class Inputs(RawLayer):
-    def log(self, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
-        """All deliveries, or those of the events that occurred within a range of UTC days."""
-        return self.read("bi_events").where(is_within_days("occurred_at", first_day, last_day))
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        log_dir: str | None = None,
+        first_day: date | None = None,
+        last_day: date | None = None,
+        warehouse_dir: str | None = None,
+    ):
+        super().__init__(spark, folder)
+        self._log = EventLog(spark, log_dir) if log_dir else None
+        self._days = first_day, last_day
+        self._warehouse = Warehouse(spark, warehouse_dir) if warehouse_dir else None
+
+    def log(self) -> DataFrame:
+        """The deliveries of the events that occurred on the chosen days. A stored log lists no other day's files."""
+        if self._log:
+            _built(self._log.table)
+            return self._log.between(*self._days)
+        return self.read("bi_events").where(is_within_days("occurred_at", *self._days))
 
     def snapshots(self) -> DataFrame:
         return self.read("raw_reservations")
@@ -25,14 +64,14 @@ class Inputs(RawLayer):
         return stg_reservations(self.snapshots())
 
     def staged_payments(self) -> DataFrame:
-        return stg_payments(self.read("raw_payments"))
+        return _built(self._warehouse.staging).rows() if self._warehouse else stg_payments(self.read("raw_payments"))
 
     def payments(self) -> DataFrame:
-        """The fact table's rows without the two columns that take a join: company and prior failure."""
-        return payment_level(self.staged_payments())
+        """The fact table's rows, perhaps without the two columns that take a join: company and prior failure."""
+        return _built(self._warehouse.facts).read() if self._warehouse else payment_level(self.staged_payments())
 
     def payments_with_company(self) -> DataFrame:
-        return company_enrich(self.payments(), self.history())
+        return self.payments() if self._warehouse else company_enrich(self.payments(), self.history())
 
     def landed_events(self) -> DataFrame:
         """The good lines of the event feed. They are parsed when this is called."""
@@ -41,3 +80,10 @@ class Inputs(RawLayer):
     def exported_snapshots(self) -> DataFrame:
         """The good lines of the reservation exports. They are parsed when this is called."""
         return RESERVATION_EXPORT.loaded_rows(RESERVATION_EXPORT.validate(self.read("reservation_csv_lines")))
+
+
+def _built(table: Table) -> Table:
+    """A mistyped folder must not pass for an empty table."""
+    if not table.is_built():
+        raise FileNotFoundError(f"No table has been built in {table.folder}")
+    return table

@@ -1,47 +1,43 @@
 """Jobs on travelers' journeys from search to payment."""
 
-from datetime import date
+from typing import Unpack
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wayledger.events import journeys
 from wayledger.events.stitching import stitch_journeys
-from wayledger.plans.inputs import Inputs
+from wayledger.plans.inputs import Inputs, LogSource
 
 
 def journey_timeline(
-    spark: SparkSession,
-    data_dir: str,
-    correlation_id: str | None = None,
-    first_day: date | None = None,
-    last_day: date | None = None,
+    spark: SparkSession, data_dir: str, correlation_id: str | None = None, **source: Unpack[LogSource]
 ) -> DataFrame:
     """The steps of every journey, or of one, in order and across services."""
-    return journeys.journey_timeline(Inputs(spark, data_dir).log(first_day, last_day), correlation_id)
+    return journeys.journey_timeline(Inputs(spark, data_dir, **source).log(), correlation_id)
 
 
-def journey_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def journey_summary(spark: SparkSession, data_dir: str, **source: Unpack[LogSource]) -> DataFrame:
     """One row per journey: its traveler, its span and the path it took."""
-    return journeys.journey_summary(Inputs(spark, data_dir).log())
+    return journeys.journey_summary(Inputs(spark, data_dir, **source).log())
 
 
-def journey_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def journey_funnel(spark: SparkSession, data_dir: str, **source: Unpack[LogSource]) -> DataFrame:
     """The journeys that reach search, booking, approval and payment, and the conversion between them."""
-    return journeys.journey_funnel(Inputs(spark, data_dir).log())
+    return journeys.journey_funnel(Inputs(spark, data_dir, **source).log())
 
 
-def journey_funnel_by_company(spark: SparkSession, data_dir: str) -> DataFrame:
+def journey_funnel_by_company(spark: SparkSession, data_dir: str, **source: Unpack[LogSource]) -> DataFrame:
     """The funnel for each corporate customer and week."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, **source)
     return journeys.weekly_company_funnel(inputs.log(), inputs.read("app_users"))
 
 
-def hotel_click_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+def hotel_click_conversion(spark: SparkSession, data_dir: str, **source: Unpack[LogSource]) -> DataFrame:
     """How often a click on each hotel in the search results leads to a booking of it."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, **source)
     return journeys.hotel_conversion(inputs.log(), inputs.read("hotels"))
 
 
-def journey_stitching(spark: SparkSession, data_dir: str) -> DataFrame:
+def journey_stitching(spark: SparkSession, data_dir: str, **source: Unpack[LogSource]) -> DataFrame:
     """Each event's whole journey, also where the correlation id was lost or changed on the way."""
-    return stitch_journeys(Inputs(spark, data_dir).log())
+    return stitch_journeys(Inputs(spark, data_dir, **source).log())

@@ -1,6 +1,7 @@
 """Jobs on booking and payment lifecycles in the event log: state, history, order, gaps and repair."""
 
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
+from typing import Unpack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,17 +10,15 @@ from wayledger.events import chains, reconcile, state, stays
 from wayledger.events.causal_order import causal_order
 from wayledger.events.clock_skew import order_by_status_links
 from wayledger.plans.defaults import LATE_DELIVERY_INCIDENT
-from wayledger.plans.inputs import Inputs
+from wayledger.plans.inputs import Inputs, LogAndFactSource, LogSource
 from wayledger.scratch import output_folder
 from wayledger.sources.event_log import EventLog
 from wayledger.sources.tables import publish_table
 
 
-def entity_current_state(
-    spark: SparkSession, data_dir: str, first_day: date | None = None, last_day: date | None = None
-) -> DataFrame:
+def entity_current_state(spark: SparkSession, data_dir: str, **source: Unpack[LogSource]) -> DataFrame:
     """The status that each booking and payment is in, and since when."""
-    log = Inputs(spark, data_dir).log(first_day, last_day)
+    log = Inputs(spark, data_dir, **source).log()
     return state.current_state(log).drop("last_event_id", "last_sequence_number")
 
 
@@ -32,57 +31,59 @@ def current_state_incremental_merge(spark: SparkSession, data_dir: str, output_d
     return state.merge_state(table, inputs.landed_events())
 
 
-def state_as_of_load(spark: SparkSession, data_dir: str, as_of: datetime = LATE_DELIVERY_INCIDENT) -> DataFrame:
+def state_as_of_load(
+    spark: SparkSession, data_dir: str, as_of: datetime = LATE_DELIVERY_INCIDENT, **source: Unpack[LogSource]
+) -> DataFrame:
     """What the log said at a past moment against what is now known of it, which late events have changed."""
-    return state.state_known_and_actual(Inputs(spark, data_dir).log(), as_of)
+    return state.state_known_and_actual(Inputs(spark, data_dir, **source).log(), as_of)
 
 
-def event_time_in_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_time_in_status(spark: SparkSession, data_dir: str, **source: Unpack[LogSource]) -> DataFrame:
     """When each booking and payment entered and left every status."""
-    return stays.time_in_status(Inputs(spark, data_dir).log())
+    return stays.time_in_status(Inputs(spark, data_dir, **source).log())
 
 
-def transition_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def transition_rates(spark: SparkSession, data_dir: str, **source: Unpack[LogSource]) -> DataFrame:
     """How often each status leads to each other one, which gives cancellation and failure rates."""
-    return stays.transition_rates(Inputs(spark, data_dir).log())
+    return stays.transition_rates(Inputs(spark, data_dir, **source).log())
 
 
-def status_outcome_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+def status_outcome_probabilities(spark: SparkSession, data_dir: str, **source: Unpack[LogSource]) -> DataFrame:
     """The chance that a booking or payment in one status ends up in each other, after any number of moves."""
-    return stays.outcome_probabilities(stays.time_in_status(Inputs(spark, data_dir).log()))
+    return stays.outcome_probabilities(stays.time_in_status(Inputs(spark, data_dir, **source).log()))
 
 
-def approval_latency_sla(spark: SparkSession, data_dir: str, target: timedelta = stays.APPROVAL_TARGET) -> DataFrame:
+def approval_latency_sla(
+    spark: SparkSession, data_dir: str, target: timedelta = stays.APPROVAL_TARGET, **source: Unpack[LogSource]
+) -> DataFrame:
     """Per company: approval times, approvals that missed the target, and requests still waiting."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, **source)
     return stays.approval_latency(inputs.log(), inputs.read("app_users"), target)
 
 
-def payment_retry_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_retry_events(spark: SparkSession, data_dir: str, **source: Unpack[LogSource]) -> DataFrame:
     """Each retry of a payment, read directly from the log as a move from failed to processing."""
-    return stays.payment_retries(Inputs(spark, data_dir).log())
+    return stays.payment_retries(Inputs(spark, data_dir, **source).log())
 
 
-def event_causal_order(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_causal_order(spark: SparkSession, data_dir: str, **source: Unpack[LogSource]) -> DataFrame:
     """Each entity's events numbered in causal order, with status links settling ties across services."""
-    return causal_order(Inputs(spark, data_dir).log())
+    return causal_order(Inputs(spark, data_dir, **source).log())
 
 
-def clock_skew_event_order(spark: SparkSession, data_dir: str) -> DataFrame:
+def clock_skew_event_order(spark: SparkSession, data_dir: str, **source: Unpack[LogSource]) -> DataFrame:
     """Each entity's events in the order that their status links give, even against their timestamps."""
-    return order_by_status_links(Inputs(spark, data_dir).log())
+    return order_by_status_links(Inputs(spark, data_dir, **source).log())
 
 
-def status_chain_gaps(
-    spark: SparkSession, data_dir: str, first_day: date | None = None, last_day: date | None = None
-) -> DataFrame:
+def status_chain_gaps(spark: SparkSession, data_dir: str, **source: Unpack[LogSource]) -> DataFrame:
     """Where lifecycle events were lost: transitions from another status than the one last logged."""
-    return chains.chain_gaps(Inputs(spark, data_dir).log(first_day, last_day))
+    return chains.chain_gaps(Inputs(spark, data_dir, **source).log())
 
 
-def missing_transition_inference(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_transition_inference(spark: SparkSession, data_dir: str, **source: Unpack[LogSource]) -> DataFrame:
     """The fewest legal transitions that would close each chain gap, for services to emit again."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, **source)
     return chains.missing_transitions(chains.chain_gaps(inputs.log()), inputs.read("allowed_transitions"))
 
 
@@ -93,18 +94,22 @@ def chain_gaps_after_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return chains.gap_changes(chains.chain_gaps(inputs.log()), chains.chain_gaps(extended))
 
 
-def booking_state_reconcile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def booking_state_reconcile(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, **source: Unpack[LogSource]
+) -> DataFrame:
     """Compare each booking's logged status with the newest snapshot, and store mismatches as alerts."""
-    inputs, folder = Inputs(spark, data_dir), output_folder(spark, output_dir)
+    inputs, folder = Inputs(spark, data_dir, **source), output_folder(spark, output_dir)
     compared = reconcile.reconcile_bookings(inputs.log(), inputs.snapshots()).drop("last_event_id")
     stored = publish_table(compared, f"{folder}/booking_reconciliation")
     publish_table(stored.where(F.col("outcome") == "mismatch"), f"{folder}/booking_alerts")
     return stored
 
 
-def payment_state_reconcile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def payment_state_reconcile(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, **source: Unpack[LogAndFactSource]
+) -> DataFrame:
     """Compare logged payment statuses and amounts with the fact table, and store mismatches as alerts."""
-    inputs, folder = Inputs(spark, data_dir), output_folder(spark, output_dir)
+    inputs, folder = Inputs(spark, data_dir, **source), output_folder(spark, output_dir)
     compared = reconcile.reconcile_payments(inputs.log(), inputs.payments())
     stored = publish_table(compared, f"{folder}/payment_reconciliation")
     publish_table(stored.where((F.col("outcome") == "mismatch") | F.col("amount_differs")), f"{folder}/payment_alerts")

@@ -5,9 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wayledger.events.marts import EventMarts
+from wayledger.events.reconcile import repair_and_confirm
 from wayledger.functions.times import utc_day
 from wayledger.operators.joins import lookup
 from wayledger.plans.defaults import SCAN_FIRST_DAY, SCAN_LAST_DAY
+from wayledger.plans.reservations.jobs import snapshot_history_capture
 from wayledger.reservations.nightly import snapshot_table
 from wayledger.schemas import RAW_PAYMENTS
 from wayledger.scratch import output_folder, scratch_folder
@@ -85,6 +88,39 @@ def event_log_ingest(spark: SparkSession, data_dir: str, output_dir: str | None
     )
 
 
+def event_log_daily_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The daily event run: ingest the feed, capture new nights, repair bookings in the log and confirm the repair."""
+    raw, folder = RawLayer(spark, data_dir), output_folder(spark, output_dir)
+    outputs, quarantine = FeedIngest(spark, folder), Table(spark, f"{folder}/rejected_events", REJECTED_EVENTS)
+    # The quarantine is written last, so it also shows that the log was created in full.
+    if not quarantine.is_built():
+        load_deliveries(raw.read("bi_events"), outputs.log, quarantine)
+    outputs.ingest(raw.read("event_feed"))
+    snapshots = snapshot_history_capture(spark, data_dir, folder)
+    return repair_and_confirm(outputs.log, snapshots, f"{folder}/booking_mismatches")
+
+
+def event_marts_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    first_day: date | None = None,
+    last_day: date | None = None,
+) -> DataFrame:
+    """Ingest the feed and recompute the daily and weekly figures that it touches, or backfill a range of days."""
+    raw, folder = RawLayer(spark, data_dir), output_folder(spark, output_dir)
+    outputs = FeedIngest(spark, folder)
+    outputs.log.start_from(raw.read("bi_events"))
+    marts = EventMarts(outputs.log, raw.read("payload_registry"), f"{folder}/event_marts")
+    if not marts.table.is_built():
+        marts.rebuild()
+    if first_day or last_day:
+        marts.refresh(outputs.log.table.days_between(first_day, last_day))
+    else:
+        marts.refresh(outputs.ingest(raw.read("event_feed")))
+    return marts.table.read()
+
+
 def event_log_compact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring the stored log up to date, then merge the small files that late events left in its days."""
     return compact_days(_ingest_feed(RawLayer(spark, data_dir), output_folder(spark, output_dir)).log.table)

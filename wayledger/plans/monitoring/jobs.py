@@ -1,54 +1,65 @@
 """Jobs that watch event delivery: lag, replays, volume and who produces it."""
 
 from datetime import date, timedelta
+from typing import Unpack
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wayledger.events import monitoring, sketches
 from wayledger.events.monitoring import LATE_AFTER
-from wayledger.plans.inputs import Inputs
+from wayledger.plans.inputs import Inputs, LogSource
 from wayledger.scratch import output_folder
 
 
-def event_arrival_lag(spark: SparkSession, data_dir: str, late_after: timedelta = LATE_AFTER) -> DataFrame:
+def event_arrival_lag(
+    spark: SparkSession, data_dir: str, late_after: timedelta = LATE_AFTER, **source: Unpack[LogSource]
+) -> DataFrame:
     """How long each delivery took to be received and then to be loaded."""
-    return monitoring.arrival_lag(Inputs(spark, data_dir).log(), late_after)
+    return monitoring.arrival_lag(Inputs(spark, data_dir, **source).log(), late_after)
 
 
-def service_lag_report(spark: SparkSession, data_dir: str, late_after: timedelta = LATE_AFTER) -> DataFrame:
+def service_lag_report(
+    spark: SparkSession, data_dir: str, late_after: timedelta = LATE_AFTER, **source: Unpack[LogSource]
+) -> DataFrame:
     """Per service: late events and the exact median, 95th percentile and maximum of the receipt lag."""
-    return monitoring.service_lag(Inputs(spark, data_dir).log(), late_after)
+    return monitoring.service_lag(Inputs(spark, data_dir, **source).log(), late_after)
 
 
-def service_lag_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def service_lag_quantiles_approx(spark: SparkSession, data_dir: str, **source: Unpack[LogSource]) -> DataFrame:
     """Approximate receipt-lag percentiles per service, daily and overall, in a single pass."""
-    return sketches.lag_quantiles(Inputs(spark, data_dir).log())
+    return sketches.lag_quantiles(Inputs(spark, data_dir, **source).log())
 
 
-def event_traffic_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_traffic_daily(spark: SparkSession, data_dir: str, **source: Unpack[LogSource]) -> DataFrame:
     """Daily deliveries and replays by service and environment, which show retry storms and test traffic."""
-    return monitoring.daily_traffic(Inputs(spark, data_dir).log())
+    return monitoring.daily_traffic(Inputs(spark, data_dir, **source).log())
 
 
-def event_replay_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_replay_report(spark: SparkSession, data_dir: str, **source: Unpack[LogSource]) -> DataFrame:
     """Each replayed event: how late its replays came, and whether they really repeat it."""
-    return monitoring.replayed_events(Inputs(spark, data_dir).log())
+    return monitoring.replayed_events(Inputs(spark, data_dir, **source).log())
 
 
-def feed_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_volume_anomalies(spark: SparkSession, data_dir: str, **source: Unpack[LogSource]) -> DataFrame:
     """Days on which a service landed far more or fewer events than in the two weeks before."""
-    return monitoring.volume_anomalies(Inputs(spark, data_dir).log())
+    return monitoring.volume_anomalies(Inputs(spark, data_dir, **source).log())
 
 
 def active_travelers_approx(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, refresh_from: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    refresh_from: date | None = None,
+    log_dir: str | None = None,
 ) -> DataFrame:
     """Approximate distinct travelers and journeys per day, week and month, from sketches stored per day."""
     table = sketches.activity_table(spark, f"{output_folder(spark, output_dir)}/daily_activity")
-    table.replace_days(sketches.daily_activity_sketches(Inputs(spark, data_dir).log(first_day=refresh_from)))
+    table.replace_days(sketches.daily_activity_sketches(Inputs(spark, data_dir, log_dir, refresh_from).log()))
     return sketches.activity_by_period(table.read())
 
 
-def heavy_subjects_approx(spark: SparkSession, data_dir: str, share: float = 0.005) -> DataFrame:
+def heavy_subjects_approx(
+    spark: SparkSession, data_dir: str, share: float = 0.005, **source: Unpack[LogSource]
+) -> DataFrame:
     """The accounts, journeys and entities that flood the log, a sign of a bot or a stuck id."""
-    return sketches.heavy_keys(Inputs(spark, data_dir).log(), share=share)
+    return sketches.heavy_keys(Inputs(spark, data_dir, **source).log(), share=share)

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
+from typing import Unpack
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,24 +12,24 @@ from wayledger.payments import metrics as governed
 from wayledger.payments.facts import RETRY_WINDOW, payment_level
 from wayledger.payments.staging import staged_after_extracts
 from wayledger.plans.defaults import REPORT_AS_OF
-from wayledger.plans.inputs import Inputs
+from wayledger.plans.inputs import FactSource, Inputs, LogAndFactSource
 from wayledger.scratch import materialize, output_folder
 from wayledger.sources.tables import publish_table
 
 
-def payment_metrics_overall(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_metrics_overall(spark: SparkSession, data_dir: str, **source: Unpack[FactSource]) -> DataFrame:
     """Revenue, payments, failures, revenue per attempt and failure rate, over all payments."""
-    return governed.query_metrics(Inputs(spark, data_dir).payments())
+    return governed.query_metrics(Inputs(spark, data_dir, **source).payments())
 
 
-def payment_metrics_by_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_metrics_by_dimension(spark: SparkSession, data_dir: str, **source: Unpack[FactSource]) -> DataFrame:
     """The five metrics by company, policy, method, final status and reservation in turn."""
-    return governed.metrics_by_dimension(Inputs(spark, data_dir).payments_with_company())
+    return governed.metrics_by_dimension(Inputs(spark, data_dir, **source).payments_with_company())
 
 
-def payment_metrics_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_metrics_by_time(spark: SparkSession, data_dir: str, **source: Unpack[FactSource]) -> DataFrame:
     """The five metrics by the day, week and month in which payments began."""
-    return governed.metrics_by_time(Inputs(spark, data_dir).payments())
+    return governed.metrics_by_time(Inputs(spark, data_dir, **source).payments())
 
 
 def payment_metrics_filtered(
@@ -37,14 +38,17 @@ def payment_metrics_filtered(
     metrics: Sequence[str] = ("total_revenue", "payment_count", "avg_payment_value"),
     by: Sequence[str] = ("company_id", "payment_policy"),
     where: str = "final_status = 'succeeded'",
+    **source: Unpack[FactSource],
 ) -> DataFrame:
     """Answer a metric request; by default, the value of successful payments by company and policy."""
-    return governed.query_metrics(Inputs(spark, data_dir).payments_with_company(), metrics, by, where)
+    return governed.query_metrics(Inputs(spark, data_dir, **source).payments_with_company(), metrics, by, where)
 
 
-def payment_metrics_cube(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def payment_metrics_cube(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, **source: Unpack[FactSource]
+) -> DataFrame:
     """Store the five metrics for every combination of month, company, policy and method, for dashboards."""
-    cube = governed.metrics_cube(Inputs(spark, data_dir).payments_with_company())
+    cube = governed.metrics_cube(Inputs(spark, data_dir, **source).payments_with_company())
     return publish_table(cube, f"{output_folder(spark, output_dir)}/payment_metrics_cube")
 
 
@@ -55,37 +59,47 @@ def revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     return governed.restatement(inputs.payments(), payment_level(merged))
 
 
-def prior_failure_window(spark: SparkSession, data_dir: str, within: timedelta = RETRY_WINDOW) -> DataFrame:
+def prior_failure_window(
+    spark: SparkSession, data_dir: str, within: timedelta = RETRY_WINDOW, **source: Unpack[FactSource]
+) -> DataFrame:
     """For each payment, the number of attempts on its reservation that failed shortly before it."""
-    return retries.prior_failure_counts(_attempts(spark, data_dir), within)
+    return retries.prior_failure_counts(_attempts(spark, data_dir, **source), within)
 
 
-def failed_payment_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+def failed_payment_recovery(spark: SparkSession, data_dir: str, **source: Unpack[FactSource]) -> DataFrame:
     """Each failed payment with the next successful one on its reservation, if there ever was one."""
-    return retries.failure_recoveries(_attempts(spark, data_dir))
+    return retries.failure_recoveries(_attempts(spark, data_dir, **source))
 
 
-def payment_retry_chains(spark: SparkSession, data_dir: str, within: timedelta = RETRY_WINDOW) -> DataFrame:
+def payment_retry_chains(
+    spark: SparkSession, data_dir: str, within: timedelta = RETRY_WINDOW, **source: Unpack[FactSource]
+) -> DataFrame:
     """Each payment's place in a chain of retries: the failure it follows, the first attempt, its number."""
-    return retries.retry_chains(_attempts(spark, data_dir), within)
+    return retries.retry_chains(_attempts(spark, data_dir, **source), within)
 
 
-def repeated_charges(spark: SparkSession, data_dir: str, within: timedelta = RETRY_WINDOW) -> DataFrame:
+def repeated_charges(
+    spark: SparkSession, data_dir: str, within: timedelta = RETRY_WINDOW, **source: Unpack[FactSource]
+) -> DataFrame:
     """Likely double charges: a success soon after another of the same reservation and amount."""
-    return audits.repeated_charges(Inputs(spark, data_dir).payments(), within)
+    return audits.repeated_charges(Inputs(spark, data_dir, **source).payments(), within)
 
 
-def missed_back_fills(spark: SparkSession, data_dir: str, within: timedelta = audits.CALLBACK_WINDOW) -> DataFrame:
+def missed_back_fills(
+    spark: SparkSession, data_dir: str, within: timedelta = audits.CALLBACK_WINDOW, **source: Unpack[FactSource]
+) -> DataFrame:
     """Initiations that never got a payment id, telling abandoned ones from halves of a real payment."""
-    return audits.missed_back_fills(Inputs(spark, data_dir).staged_payments(), within)
+    return audits.missed_back_fills(Inputs(spark, data_dir, **source).staged_payments(), within)
 
 
-def pay_later_outstanding(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_AS_OF) -> DataFrame:
+def pay_later_outstanding(
+    spark: SparkSession, data_dir: str, as_of: datetime = REPORT_AS_OF, **source: Unpack[LogAndFactSource]
+) -> DataFrame:
     """Approved or completed pay-later bookings that no payment has settled, so are not yet revenue."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, **source)
     return outstanding_pay_later(inputs.log(), inputs.payments(), as_of)
 
 
-def _attempts(spark: SparkSession, data_dir: str) -> DataFrame:
+def _attempts(spark: SparkSession, data_dir: str, **source: Unpack[FactSource]) -> DataFrame:
     columns = ["payment_key", "reservation_id", "final_status", "amount_usd", "initiated_at", "resolved_at"]
-    return materialize(Inputs(spark, data_dir).payments().select(columns), "payments")
+    return materialize(Inputs(spark, data_dir, **source).payments().select(columns), "payments")

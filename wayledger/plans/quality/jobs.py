@@ -2,6 +2,7 @@
 
 from datetime import datetime, timedelta
 from functools import partial
+from typing import Unpack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +13,10 @@ from wayledger.functions.times import utc_midnight
 from wayledger.operators.unions import labelled_union
 from wayledger.payments.facts import fct_payments
 from wayledger.plans.defaults import REPORT_AS_OF
-from wayledger.plans.inputs import Inputs
+from wayledger.plans.inputs import Inputs, LogSource
 from wayledger.quality import findings, suites
 from wayledger.quality.log_suite import event_log_tests
+from wayledger.scratch import materialize
 
 
 def source_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +28,8 @@ def source_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def staging_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sixteen tests of staged payments and the status history, two of which only warn."""
     inputs = Inputs(spark, data_dir)
-    return suites.staging_tests(inputs.staged_payments(), inputs.history()).drop("table_rows")
+    staged, history = materialize(inputs.staged_payments(), "staged"), materialize(inputs.history(), "history")
+    return suites.staging_tests(staged, history).drop("table_rows")
 
 
 def fact_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,9 +38,9 @@ def fact_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return suites.fact_tests(fct_payments(inputs.staged_payments(), inputs.history())).drop("table_rows")
 
 
-def event_log_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_log_test_report(spark: SparkSession, data_dir: str, **source: Unpack[LogSource]) -> DataFrame:
     """The tests of the event log: its envelope, its status chains and its payload contracts."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, **source)
     report = event_log_tests(inputs.log(), inputs.read("allowed_transitions"), inputs.read("payload_registry"))
     return report.drop("table_rows")
 
@@ -69,23 +72,27 @@ def check_orphan_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return orphans.select("payment_event_id", "payment_id", "reservation_id", "status", "amount_usd", "created_at")
 
 
-def check_allowed_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_allowed_transitions(spark: SparkSession, data_dir: str, **source: Unpack[LogSource]) -> DataFrame:
     """Lifecycle events that claim a status change which their entity type does not allow."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, **source)
     return illegal_transitions(inputs.log(), inputs.read("allowed_transitions"))
 
 
-def check_payload_contract(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_payload_contract(spark: SparkSession, data_dir: str, **source: Unpack[LogSource]) -> DataFrame:
     """Payloads that break the registered contract of their event name and version, or have none."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, **source)
     return contract_violations(inputs.log(), inputs.read("payload_registry"))
 
 
 def check_feed_freshness(
-    spark: SparkSession, data_dir: str, as_of: datetime = REPORT_AS_OF, max_age: timedelta = timedelta(hours=24)
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = REPORT_AS_OF,
+    max_age: timedelta = timedelta(hours=24),
+    log_dir: str | None = None,
 ) -> DataFrame:
     """When each feed and each event service last landed data, and whether it has gone quiet."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, log_dir)
     freshness = partial(findings.check_freshness, as_of=as_of, max_age=max_age)
     feeds = {
         "bi_events": freshness(inputs.log(), F.col("loaded_at"), by=["source_service"]),

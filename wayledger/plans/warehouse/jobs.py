@@ -1,15 +1,21 @@
 """Jobs that build the payment warehouse: staging, the status history and the fact table."""
 
+from collections.abc import Sequence
 from datetime import timedelta
+from functools import partial
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wayledger.payments.metrics import METRICS, period_dimension, query_metrics
+from wayledger.payments.resync import deleted_at_source
 from wayledger.payments.staging import LOOKBACK, lookback_needs, missed_updates, staged_after_extracts, stg_payments
 from wayledger.payments.warehouse import Warehouse
+from wayledger.reservations.balances import fct_reservations
 from wayledger.reservations.history import stg_reservations
 from wayledger.scratch import output_folder
 from wayledger.sources.raw import RawLayer
-from wayledger.sources.tables import publish_view
+from wayledger.sources.tables import publish_table, publish_view
 
 
 def warehouse_build_and_test(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -55,6 +61,48 @@ def fct_payments_build(spark: SparkSession, data_dir: str, output_dir: str | Non
     )
 
 
+def fct_reservations_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Rebuild the reservation table from the published payments: what was booked, paid, refunded and still owed."""
+    warehouse = Warehouse(spark, output_folder(spark, output_dir))
+    if not warehouse.facts.is_built():
+        fct_payments_build(spark, data_dir, warehouse.folder)
+    reservations = fct_reservations(RawLayer(spark, data_dir).read("raw_reservations"), warehouse.facts.read())
+    return publish_table(reservations, f"{warehouse.folder}/fct_reservations")
+
+
+def warehouse_metrics_history(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    metrics: Sequence[str] = METRICS,
+    by: Sequence[str] = ("company_id",),
+    grain: str = "month",
+    where: str | None = None,
+) -> DataFrame:
+    """Answer a metric request from the published facts after every daily run, and keep what each run reported."""
+    raw, warehouse = RawLayer(spark, data_dir), Warehouse(spark, output_folder(spark, output_dir))
+    request = {"metrics": list(metrics), "by": [period_dimension(grain), *by], "where": where}
+    name = f"metrics_history/request-{sha256(repr(request).encode()).hexdigest()[:12]}"
+    sources = raw.read("raw_payments"), raw.read("raw_payment_updates"), raw.read("raw_reservations")
+    return warehouse.record_runs(*sources, partial(query_metrics, **request), name)
+
+
+def source_delete_detection(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The staged interactions that a later full extract no longer holds: deletes, which no upsert can see."""
+    warehouse = Warehouse(spark, output_folder(spark, output_dir))
+    if not warehouse.staging.is_built():
+        stg_payments_incremental_merge(spark, data_dir, warehouse.folder)
+    return deleted_at_source(warehouse.staging.rows(), RawLayer(spark, data_dir).read("raw_payments_reextract"))
+
+
+def warehouse_source_resync(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Bring staging and the facts in line with a full extract, deletes included; returns each changed payment."""
+    raw, warehouse = RawLayer(spark, data_dir), Warehouse(spark, output_folder(spark, output_dir))
+    if not (warehouse.staging.is_built() and warehouse.facts.is_built()):
+        warehouse_incremental_run(spark, data_dir, warehouse.folder)
+    return warehouse.resync(raw.read("raw_payments_reextract"), raw.read("raw_reservations"))
+
+
 def lookback_missed_updates(spark: SparkSession, data_dir: str, lookback: timedelta = LOOKBACK) -> DataFrame:
     """The interactions that daily merges with this lookback lose or leave stale, against a full refresh."""
     raw = RawLayer(spark, data_dir)

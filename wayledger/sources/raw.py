@@ -10,6 +10,7 @@ RAW_SCHEMAS = {
     "event_feed": schemas.EVENT_FEED,
     "raw_payments": schemas.RAW_PAYMENTS,
     "raw_payment_updates": schemas.RAW_PAYMENT_UPDATES,
+    "raw_payments_reextract": schemas.RAW_PAYMENTS,
     "raw_reservations": schemas.RAW_RESERVATIONS,
     "payment_csv_lines": schemas.CSV_LINES,
     "reservation_csv_lines": schemas.CSV_LINES,
