@@ -15,6 +15,8 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # The JVM only interprets longer methods, and wide payload projections generate such.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Both the JVM and a Python worker hold a few batches outside the heap, so long texts need a limit in bytes.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 # On one machine, listing folders needs no job, and even small inputs should keep all cores busy.
 LOCAL_SQL_DEFAULTS = {
