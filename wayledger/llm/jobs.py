@@ -122,3 +122,17 @@ def tiered_weights(docs: DataFrame) -> DataFrame:
 
 def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+JOBS = (
+    toxicity_scores,
+    url_verdicts,
+    quality_verdicts,
+    importance_sample,
+    exact_copies,
+    near_copies,
+    repeated_passages,
+    source_mix,
+    token_digests,
+    shard_layout,
+)
