@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Working arrays take some twenty times the bytes of their text, so tasks read this much at a time.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 def text_slices(batches: Iterable[pa.Array], max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:

@@ -1,5 +1,6 @@
 """A quality filter: two fixed rules, then an isolation forest over rule statistics with a calibrated threshold."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -7,17 +8,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wayledger.llm.arrays import text_slices
 from wayledger.llm.corpus import agreed_labels
 from wayledger.llm.isolation_forest import IsolationForest
 from wayledger.llm.rows import readable_text, with_fields
 from wayledger.llm.storage import store
-from wayledger.llm.text_statistics import text_statistics
+from wayledger.llm.text_statistics import STATISTICS, text_statistics
 from wayledger.operators.joins import lookup
 
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 MAX_EXAMPLES = 16_384
 
+_MEASURES = (*STATISTICS, "base_failed")
 # The forest's features, as (part, whole). Length itself is not among them: a long document is not a bad one.
 _SHARES = (
     ("n_words", "word_chars"),
@@ -39,9 +42,7 @@ def measure(docs: DataFrame) -> DataFrame:
 
     A null text is empty, so it has all counts 0 and fails. Each row is measured on its own, however long.
     """
-    measured = with_fields(docs, text_statistics(readable_text()))
-    words, repeated = F.col("n_words"), F.col("n_repeat_words")
-    return measured.withColumn("base_failed", (words < MIN_WORDS) | (100 * repeated > MAX_REPEAT_PERCENT * words))
+    return with_fields(docs, _measures())
 
 
 @dataclass(frozen=True)
@@ -57,13 +58,13 @@ class QualityFilter:
         comes in families, whose members would make each other look ordinary. The threshold is the one that
         misjudges the fewest of all labelled rows. Unless there are both good and bad ones, it rejects nothing.
         """
-        passing = measured.where(~F.col("base_failed")).select("doc_id", _features().alias("features"))
-        labelled = store(lookup(passing, agreed_labels(labels, "quality"), ["doc_id"], "inner"), "labelled-shares")
-        drawn = labelled.where("label = 1").orderBy(F.xxhash64("doc_id"), "features").limit(max_examples)
-        sample = _as_matrix(drawn.select("features").toArrow()[0].combine_chunks())
-        forest = IsolationForest(sample, _RESOLUTION)
+        passing = measured.where(~F.col("base_failed")).select("doc_id", F.struct(*_MEASURES).alias("measures"))
+        labelled = store(lookup(passing, agreed_labels(labels, "quality"), ["doc_id"], "inner"), "labelled-counts")
+        drawn = labelled.where("label = 1").orderBy(F.xxhash64("doc_id"), "measures").limit(max_examples)
+        forest = IsolationForest(_shares(drawn.select("measures").toArrow()[0].combine_chunks()), _RESOLUTION)
 
-        step = F.ceil(_scores(forest, F.col("features")) * _THRESHOLD_STEPS).alias("step")
+        score = _verdicts(forest, 1.0, F.col("measures"))["anomaly_score"]
+        step = F.ceil(score * _THRESHOLD_STEPS).alias("step")
         histogram = np.zeros((2, _THRESHOLD_STEPS + 1), np.int64)
         for label, step_no, count in labelled.select("label", step).groupBy("label", "step").count().collect():
             histogram[label, step_no] = count
@@ -71,29 +72,40 @@ class QualityFilter:
 
     def judge(self, measured: DataFrame) -> DataFrame:
         """Add `anomaly_score` and `kept`. A score equal to the threshold passes, and equal texts fare alike."""
-        scored = measured.withColumn("anomaly_score", _scores(self.forest, _features()))
-        return scored.withColumn("kept", ~F.col("base_failed") & (F.col("anomaly_score") <= self.threshold))
+        return with_fields(measured, _verdicts(self.forest, self.threshold, F.struct(*_MEASURES)))
 
     def keep_good(self, docs: DataFrame) -> DataFrame:
         """The rows that pass, as they came. They are measured where they lie, so no text is shuffled."""
-        judged = self.judge(measure(docs.select(F.struct("*").alias("original"), "text")))
-        return judged.where("kept").select("original.*")
+        return docs.where(_verdicts(self.forest, self.threshold, _measures())["kept"])
 
 
-def _features() -> Column:
-    return F.array(*(F.col(part) / F.greatest(whole, F.lit(1)) for part, whole in _SHARES))
+def _measures() -> Column:
+    @F.arrow_udf(", ".join(f"{name} long" for name in STATISTICS) + ", base_failed boolean")
+    def measures(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for counts in map(text_statistics, text_slices(batches)):
+            words, repeated = counts["n_words"], counts["n_repeat_words"]
+            counts["base_failed"] = (words < MIN_WORDS) | (100 * repeated > MAX_REPEAT_PERCENT * words)
+            yield pa.StructArray.from_arrays([counts[name] for name in _MEASURES], _MEASURES)
 
+    # Marked so that Spark does not copy the call into a later filter and count everything twice.
+    return measures.asNondeterministic()(readable_text())
 
-def _as_matrix(features: pa.ListArray) -> np.ndarray:
-    return features.flatten().to_numpy().reshape(-1, len(_SHARES))
 
+def _verdicts(forest: IsolationForest, threshold: float, measures: Column) -> Column:
+    # It takes an iterator as `_measures` does, which lets Spark chain the two within one Python worker.
+    @F.arrow_udf("anomaly_score double, kept boolean")
+    def verdicts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            scores = forest.scores(_shares(batch))
+            kept = ~batch.field("base_failed").to_numpy(zero_copy_only=False) & (scores <= threshold)
+            yield pa.StructArray.from_arrays([scores, kept], ["anomaly_score", "kept"])
 
-def _scores(forest: IsolationForest, features: Column) -> Column:
-    @F.arrow_udf("double")
-    def anomaly_score(points: pa.Array) -> pa.Array:
-        return pa.array(forest.scores(_as_matrix(points)))
+    return verdicts(measures)
 
-    return anomaly_score(features)
+
+def _shares(measures: pa.StructArray) -> np.ndarray:
+    counts = {name: measures.field(name).to_numpy() for name in STATISTICS}
+    return np.stack([counts[part] / np.maximum(counts[whole], 1) for part, whole in _SHARES], axis=1)
 
 
 def _best_step(bad: np.ndarray, good: np.ndarray) -> int:

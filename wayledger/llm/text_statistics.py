@@ -1,15 +1,12 @@
 """The counts that quality rules look at, taken exactly over whole texts."""
 
 import string
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-from wayledger.llm.arrays import has_company, scramble, starts_run, text_slices
+from wayledger.llm.arrays import has_company, scramble, starts_run
 from wayledger.llm.words import Words, window_hashes
 
 STATISTICS = {
@@ -29,33 +26,24 @@ _PUNCTUATION = string.punctuation.encode()
 _REPEAT_WINDOW = 5
 
 
-def text_statistics(text: Column) -> Column:
-    """A struct of the STATISTICS of a text that is not null."""
-
-    @F.arrow_udf(", ".join(f"{name} long" for name in STATISTICS))
-    def statistics(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in text_slices(batches):
-            counts = _count(texts)
-            yield pa.StructArray.from_arrays([pa.array(counts[name], pa.int64()) for name in STATISTICS], STATISTICS)
-
-    # Marked so that Spark does not copy the call into a later filter and count everything twice.
-    return statistics.asNondeterministic()(text)
-
-
-def _count(texts: pa.Array) -> dict:
+def text_statistics(texts: pa.Array) -> dict[str, np.ndarray]:
+    """The STATISTICS of texts that are not null."""
     words, encoded = Words(texts), texts.cast(pa.large_binary()).to_pylist()
     lengths = pc.utf8_length(words.vocabulary)
 
     def total(per_spelling: pa.Array) -> np.ndarray:
         return words.sum_by_text(per_spelling.to_numpy(zero_copy_only=False)[words.ids])
 
+    def occurrences(characters: bytes) -> np.ndarray:
+        return np.array([len(text) - len(text.translate(None, characters)) for text in encoded])
+
     return {
         "n_words": words.counts,
         "word_chars": total(lengths),
-        "n_symbols": [len(text) - len(text.translate(None, _SYMBOLS)) for text in encoded],
-        "n_dup_lines": [_repeated_lines(text) for text in encoded],
+        "n_symbols": occurrences(_SYMBOLS),
+        "n_dup_lines": np.array([_repeated_lines(text) for text in encoded]),
         "n_repeat_words": words.sum_by_text(_in_repeated_window(words)),
-        "n_punctuation": [len(text) - len(text.translate(None, _PUNCTUATION)) for text in encoded],
+        "n_punctuation": occurrences(_PUNCTUATION),
         "n_upper_words": total(pc.and_(pc.utf8_is_upper(words.vocabulary), pc.greater(lengths, 1))),
         "n_bare_words": total(pc.invert(pc.match_substring_regex(words.vocabulary, r"[\pL\pN]"))),
         "n_echo_words": words.sum_by_text(~starts_run(words.ids) & ~starts_run(words.owners)),
