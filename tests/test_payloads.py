@@ -1,11 +1,15 @@
 """Reading payloads, against answers worked out by hand. Broken payloads are made up for the tests."""
 
-from decimal import Decimal
+import json
+from contextlib import suppress
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
+from tests.brute_force import grouped, nulls_first, read_rows
 from tests.rows import at, bag, by_key, day, event, events, frame, values
 from wayledger.events import payloads
+from wayledger.plans.events.jobs import payload_flatten
 from wayledger.schemas import PAYLOAD_REGISTRY
 
 NESTED = r'{"amount_usd": 7.5, "items": [{"id": "x"}, [], null], "a.b": {"\"\\": true, "": {}}, "n": 0, "n": 1e-9}'
@@ -77,6 +81,25 @@ def test_flattening_gives_every_leaf_under_its_path(spark):
     assert values(payloads.flatten_payloads(log, r'"a.b"."\"\\"'), "boolean_value") == [True]
 
 
+def test_flattening_equals_brute_force(spark, messy_dir):
+    def leaves(path: str, value: object) -> list[tuple]:
+        if value and isinstance(value, dict):
+            return [leaf for name, child in value.items() for leaf in leaves(f"{path}.{name}", child)]
+        if value and isinstance(value, list):
+            return [leaf for index, child in enumerate(value) for leaf in leaves(f"{path}[{index}]", child)]
+        if isinstance(value, Decimal):
+            value = value.quantize(Decimal("1e-9"), ROUND_HALF_UP) if value < 1e29 else None
+        return [(path, *(value if isinstance(value, kind) else None for kind in (str, Decimal, bool)))]
+
+    expected = []
+    for (event_id,), copies in grouped(read_rows(messy_dir, "bi_events"), "event_id").items():
+        with suppress(ValueError):
+            text = min(copies, key=nulls_first("received_at", "loaded_at"))["payload"] or ""
+            document = json.loads(text, parse_int=Decimal, parse_float=Decimal)
+            expected += [(event_id, *leaf) for leaf in leaves("$", document)]
+    assert bag(payload_flatten(spark, messy_dir).drop("event_name", "json_type")) == dict.fromkeys(expected, 1)
+
+
 def test_contract_violations(spark, registry):
     log = events(
         spark,

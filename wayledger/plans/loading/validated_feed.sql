@@ -44,5 +44,8 @@ SELECT
     (event ->> 'received_at')::TIMESTAMPTZ AS received_at,
     if(verdict = 'appended', landed_at, NULL) AS loaded_at,
     (event ->> 'sequence_number')::BIGINT AS sequence_number,
+    event ->> 'correlation_id' AS correlation_id,
+    (event ->> 'schema_version')::BIGINT AS schema_version,
+    (event -> 'payload')::VARCHAR AS payload,
     timezone('UTC', occurred_at)::DATE AS event_date
 FROM (SELECT *, if(verdict = 'appended', doc, NULL) AS event FROM validated)

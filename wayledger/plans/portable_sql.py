@@ -2,6 +2,7 @@
 
 They say what a job computes from the raw tables with no regard for scale, and the tests compare each
 job with its own. A file may read others by name after listing them in a line `-- uses: first, second`.
+An entry `first as other` stands in for the table `other` in the entries after it.
 """
 
 import re
@@ -18,8 +19,8 @@ def has_portable_sql(name: str) -> bool:
 def portable_sql(name: str) -> str:
     """One self-contained statement for the file `<name>.sql`."""
     text = _FILES[name].read_text(encoding="utf-8")
-    used = [other for line in _USES.findall(text) for other in line.split(", ")]
+    used = [entry.split(" as ") for line in _USES.findall(text) for entry in line.split(", ")]
     if not used:
         return text
-    definitions = ",\n".join(f"{other} AS (\n{portable_sql(other)})" for other in used)
+    definitions = ",\n".join(f"{names[-1]} AS (\n{portable_sql(names[0])})" for names in used)
     return f"WITH {definitions}\nSELECT * FROM (\n{text})\n"
