@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wayledger.llm.arrays import slice_bounds, starts_run, text_slices
+from wayledger.llm.arrays import slice_bounds, text_slices
 from wayledger.llm.corpus import agreed_labels, labelled_texts
 from wayledger.llm.lexicon import MAX_TERM_LETTERS, Lexicon, Term
 from wayledger.llm.storage import store
@@ -28,6 +28,8 @@ _STEM_MARK = " "
 # The log-likelihood ratio that an entry needs: about three toxic documents and no clean one, if a tenth are toxic.
 _MIN_EVIDENCE = 6.0
 _VOTES_PER_DOCUMENT = 2
+# Several forms of a stem in one document say more than one does, but no document may outweigh many others.
+_FORMS_PER_DOCUMENT = 3
 
 
 def fit_toxicity(
@@ -79,22 +81,23 @@ def _entries_of(forms: pa.Array) -> Iterator[pa.Array]:
         yield pc.if_else(pc.greater(lengths, letters), stems, None)
 
 
-def _distinct_pairs(owners: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Ascending by owner, then by value. Negative values are left out."""
+def _distinct_pairs(owners: np.ndarray, values: np.ndarray, copies: int = 1) -> tuple[np.ndarray, np.ndarray]:
+    """Up to `copies` of each pair, ascending by owner and then by value. Negative values are left out."""
     pairs = np.sort((owners << 32 | values)[values >= 0])
-    pairs = pairs[starts_run(pairs)]
+    pairs = np.delete(pairs, copies + np.flatnonzero(pairs[copies:] == pairs[:-copies]))
     return pairs >> 32, pairs & 0xFFFFFFFF
 
 
 def _count_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each word and stem in a slice, how many documents have it and how many of those are toxic."""
+    """For each word and stem in a slice, how often its forms are seen, once per document, in all and in toxic ones."""
     for batch in batches:
         for start, stop in slice_bounds(batch["text"]):
             words, forms, form_ids = bare_words(batch["text"][start:stop])
             labels = batch["label"][start:stop].to_numpy()
             owners, form_ids = _distinct_pairs(words.owners, form_ids)
             for entries in map(pc.dictionary_encode, _entries_of(forms)):
-                holders, held = _distinct_pairs(owners, entries.indices.fill_null(-1).to_numpy()[form_ids])
+                entry_ids = entries.indices.fill_null(-1).to_numpy()[form_ids]
+                holders, held = _distinct_pairs(owners, entry_ids, _FORMS_PER_DOCUMENT)
                 toxic = np.bincount(held[labels[holders] == 1], minlength=len(entries.dictionary))
                 yield pa.record_batch({"entry": entries.dictionary, "toxic": toxic, "seen": np.bincount(held)})
 
