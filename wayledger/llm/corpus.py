@@ -21,16 +21,23 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def agreed_labels(labels: DataFrame, column: str) -> DataFrame:
     """One (doc_id, label) per document. Null ids, values other than 0 and 1, and disputed labels are left out."""
-    usable = labels.select("doc_id", F.col(column).alias("label")).where("doc_id IS NOT NULL AND label IN (0, 1)")
+    named = labels.select(F.col("doc_id").cast("long"), F.col(column).alias("label"))
+    usable = named.where("doc_id IS NOT NULL AND label IN (0, 1)")
     votes = usable.groupBy("doc_id").agg(F.min("label").alias("label"), F.max("label").alias("highest"))
     return votes.where(F.col("label") == F.col("highest")).drop("highest")
 
 
+def sample_by_id(rows: DataFrame, max_rows: int) -> DataFrame:
+    """At most `max_rows` rows, those whose `doc_id` hashes lowest. Few more than that ever leave their tasks."""
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / 2**53
+    share = (max_rows + 10 * max_rows**0.5) / max(1, rows.count())
+    return rows.where(draw < share).orderBy(draw, *rows.columns).limit(max_rows)
+
+
 def labelled_texts(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     """A stored (doc_id, text, label) sample of at most `max_rows` agreed labels, drawn by a hash of the id.
 
     The drawn ids are broadcast, so the corpus is scanned but not shuffled. An id with several texts gives its least.
     """
-    drawn = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
-    matched = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+    matched = docs.select("doc_id", "text").join(F.broadcast(sample_by_id(labels, max_rows)), "doc_id")
     return store(first_per_key(matched.withColumn("text", readable_text()), ["doc_id"]), "examples")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayledger.llm.arrays import text_slices
-from wayledger.llm.corpus import agreed_labels
+from wayledger.llm.corpus import agreed_labels, sample_by_id
 from wayledger.llm.isolation_forest import IsolationForest
 from wayledger.llm.rows import readable_text, with_fields
 from wayledger.llm.storage import store
@@ -58,9 +58,10 @@ class QualityFilter:
         comes in families, whose members would make each other look ordinary. The threshold is the one that
         misjudges the fewest of all labelled rows. Unless there are both good and bad ones, it rejects nothing.
         """
-        passing = measured.where(~F.col("base_failed")).select("doc_id", F.struct(*_MEASURES).alias("measures"))
+        passing = measured.where(~F.col("base_failed"))
+        passing = passing.select(F.col("doc_id").cast("long"), F.struct(*_MEASURES).alias("measures"))
         labelled = store(lookup(passing, agreed_labels(labels, "quality"), ["doc_id"], "inner"), "labelled-counts")
-        drawn = labelled.where("label = 1").orderBy(F.xxhash64("doc_id"), "measures").limit(max_examples)
+        drawn = sample_by_id(labelled.where("label = 1"), max_examples)
         forest = IsolationForest(_shares(drawn.select("measures").toArrow()[0].combine_chunks()), _RESOLUTION)
 
         score = _verdicts(forest, 1.0, F.col("measures"))["anomaly_score"]
