@@ -76,8 +76,9 @@ def _repeated_spans(texts: DataFrame, length: int, block_suffixes: int) -> DataF
             block_nos = (scramble(keys) % np.uint64(blocks)).astype(np.int32)
             earliest, later = fragments.earliest()
             yield _parcels(fragments, earliest, block_nos[earliest], is_decided=False)
-            # Copies of an earlier fragment are repeats in full. They skip the sort, and any block can report them.
-            yield _parcels(fragments, later, np.full(len(later), hash(fragments.places[0].item()) % blocks), True)
+            # Copies of an earlier fragment are repeats in full and skip the sort. They still go to their own
+            # block, so that a task which is run again on rows in another order sends each window to the same place.
+            yield _parcels(fragments, later, block_nos[later], is_decided=True)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parcels = (parcel for batch in batches for parcel in batch.to_pylist())
