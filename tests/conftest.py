@@ -14,6 +14,8 @@ def spark() -> SparkSession:
     """A session far from UTC and with daylight-saving time, which no result may depend on."""
     settings = {
         "spark.driver.memory": "4g",
+        # Thousands of tiny jobs never repay the optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         # Hand-built tables of a few rows need several tasks, but not one per core.
         "spark.sql.leafNodeDefaultParallelism": "3",

@@ -14,7 +14,6 @@ from wayledger.sources.csv_exports import RESERVATION_EXPORT
 from wayledger.sources.event_feed import accepted_events, validate_lines
 from wayledger.sources.event_log import EventLog
 from wayledger.sources.raw import RawLayer
-from wayledger.sources.tables import Table
 
 
 class LogSource(TypedDict, total=False):
@@ -53,7 +52,7 @@ class Inputs(RawLayer):
     def log(self) -> DataFrame:
         """The deliveries of the events that occurred on the chosen days. A stored log lists no other day's files."""
         if self._log:
-            _built(self._log.table)
+            self._log.table.require_built()
             return self._log.between(*self._days)
         return self.read("bi_events").where(is_within_days("occurred_at", *self._days))
 
@@ -64,11 +63,15 @@ class Inputs(RawLayer):
         return stg_reservations(self.snapshots())
 
     def staged_payments(self) -> DataFrame:
-        return _built(self._warehouse.staging).rows() if self._warehouse else stg_payments(self.read("raw_payments"))
+        if self._warehouse:
+            return self._warehouse.staging.require_built().rows()
+        return stg_payments(self.read("raw_payments"))
 
     def payments(self) -> DataFrame:
         """The fact table's rows, perhaps without the two columns that take a join: company and prior failure."""
-        return _built(self._warehouse.facts).read() if self._warehouse else payment_level(self.staged_payments())
+        if self._warehouse:
+            return self._warehouse.facts.require_built().read()
+        return payment_level(self.staged_payments())
 
     def payments_with_company(self) -> DataFrame:
         return self.payments() if self._warehouse else company_enrich(self.payments(), self.history())
@@ -80,10 +83,3 @@ class Inputs(RawLayer):
     def exported_snapshots(self) -> DataFrame:
         """The good lines of the reservation exports. They are parsed when this is called."""
         return RESERVATION_EXPORT.loaded_rows(RESERVATION_EXPORT.validate(self.read("reservation_csv_lines")))
-
-
-def _built(table: Table) -> Table:
-    """A mistyped folder must not pass for an empty table."""
-    if not table.is_built():
-        raise FileNotFoundError(f"No table has been built in {table.folder}")
-    return table

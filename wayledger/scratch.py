@@ -48,15 +48,15 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
         folder.discard()
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute `rows` once and read them back from the shared folder.
+def materialize(rows: DataFrame, label: str, into: SparkSession | None = None) -> DataFrame:
+    """Compute `rows` once and read them back from the shared folder, `into` their own session by default.
 
     This cuts lineage like a checkpoint. A table also keeps column pruning and gives the optimizer
     its true size, so later joins broadcast it only if it really is small.
     """
     path = scratch_folder(rows.sparkSession, label)
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return (into or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:

@@ -7,6 +7,7 @@ import json
 import secrets
 from collections.abc import Collection, Sequence
 from datetime import date
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -72,16 +73,19 @@ class Table:
         self.schema = schema
 
     def is_built(self) -> bool:
-        """Whether a write has run to its end since the table was last replaced."""
+        """For a writer: whether a write has run to its end since the table was last replaced."""
         self._finish_switch()
         return (self.folder / "_SUCCESS").exists()
 
+    def require_built(self) -> Self:
+        """For a reader, to whom a mistyped folder must not look like an empty table."""
+        if not (self._current_build() / "_SUCCESS").exists():
+            raise FileNotFoundError(f"No table has been built in {self.folder}")
+        return self
+
     def read(self) -> DataFrame:
-        # A stop in the middle of a switch leaves only the new build.
-        for folder in (self.folder, self.folder.beside("next")):
-            if folder.exists():
-                return self.spark.read.schema(self.schema).parquet(str(folder))
-        return self._no_rows()
+        folder = self._current_build()
+        return self.spark.read.schema(self.schema).parquet(str(folder)) if folder.exists() else self._no_rows()
 
     def read_for_update(self) -> DataFrame:
         """The table as a writer must see it, with any write that was stopped halfway brought to its end."""
@@ -123,6 +127,10 @@ class Table:
                 rows = _not_yet_stored(rows, stored, editable)
         self.append(rows)
 
+    def _current_build(self) -> SharedPath:
+        """A stop in the middle of a switch leaves only the new build."""
+        return self.folder if self.folder.exists() else self.folder.beside("next")
+
     def _finish_switch(self) -> None:
         finished = self.folder.beside("next")
         if finished.exists():

@@ -76,7 +76,7 @@ class AlertStream(StreamJob):
         ).withColumn("now", now)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        seen = materialize(batch, "seen")
+        seen = self.stored(batch)
         was_due, is_due = map(_is_due_at, self._advance_clock(seen, batch_id))
         originals = materialize(self._new_originals(seen, batch_id), "originals")
         self.history.write(batch_id, originals)

@@ -28,7 +28,6 @@ from wayledger.functions import json_values as js
 from wayledger.functions.times import millis_between, shifted, time_bucket
 from wayledger.paths import SharedPath
 from wayledger.schemas import EVENTS, LONG, STRING, TIMESTAMP, schema_of, subset
-from wayledger.scratch import materialize
 from wayledger.sources.event_feed import FeedIngest
 from wayledger.sources.event_log import event_table
 from wayledger.sources.upsert import merge_upsert
@@ -82,7 +81,7 @@ class EventDedupStream(StreamJob):
         return stream.unionByName(news, allowMissingColumns=True)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch = materialize(batch, "batch")
+        batch = self.stored(batch)
         receipts = batch.where("is_new OR has_versions").select("event_id", "is_new")
         earliest = event_dedup(batch.where(F.isnull("is_new")).select(EVENTS.names)).join(receipts, "event_id")
         # An earlier attempt may have stored some of the new events, which only an upsert can tell.

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from wayledger.scratch import short_lived_scratch
+from wayledger.scratch import materialize, short_lived_scratch
 
 
 class StreamJob(ABC):
@@ -32,6 +32,10 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has published so far."""
 
+    def stored(self, batch: DataFrame) -> DataFrame:
+        """A batch computed once and moved out of its query's session, in which adaptive execution is off."""
+        return materialize(batch, "batch", into=self.spark)
+
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Run in the background; `trigger` is passed on to Spark, as in `processingTime="5 minutes"`."""
 
