@@ -1,8 +1,9 @@
 """Near-duplicate classes by MinHash bands, star-shaped candidates and exact confirmation.
 
 1. Documents with the same shingle set become one node, so copies are never paired.
-2. Each band of a node's signature names a bucket, and each bucket is a star around its lowest node.
-   A node is compared, on full sets, with the few centers that it meets most often.
+2. Each band of a node's signature names a bucket, and each bucket is a star around its most typical node,
+   the one with the most bucket mates in all. A node is compared, on full sets, with the few centers that it
+   meets most often.
 3. That settles most buckets: all of their nodes are now in one class. A star can miss a link between two
    of its tips, though, so the nodes of all other buckets are searched exactly for the links that remain.
 
@@ -64,10 +65,9 @@ class NearDuplicates:
 
         members = _bucket_members(nodes)
         sets = store(self._full_sets(docs, nodes.join(members.select("node"), "node", "left_semi")), "shingle-sets")
-        links = store(self._confirm(self._star_edges(members), sets), "links")
-        components = store(connected_components(links), "components")
+        components = store(connected_components(self._confirm(self._star_edges(members), sets)), "components")
         unsettled = sets.join(_in_mixed_buckets(members, components), "node", "left_semi")
-        components = self._link_remaining(store(unsettled, "unsettled-sets"), links, components)
+        components = self._link_remaining(store(unsettled, "unsettled-sets"), components)
 
         classes = store(_with_component(nodes.select("node", "digest", "doc_id"), components), "classes")
         smallest = classes.groupBy("component").agg(F.min("doc_id").alias("component_id"))
@@ -108,7 +108,9 @@ class NearDuplicates:
         return found.dropDuplicates(["digest"]).join(wanted, "digest").select("node", "shingles")
 
     def _star_edges(self, members: DataFrame) -> DataFrame:
-        meetings = members.where(F.col("node") != F.col("center")).groupBy("node", "center").count()
+        ranked = members.withColumn("mates", F.sum("size").over(Window.partitionBy("node")))
+        centers = ranked.groupBy("bucket").agg(F.max(F.struct("mates", "node"))["node"].alias("center"))
+        meetings = lookup(members, centers, ["bucket"]).where("node != center").groupBy("node", "center").count()
         choice = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "center"))
         return meetings.withColumn("choice", choice).where(F.col("choice") <= self.star_centers)
 
@@ -119,25 +121,25 @@ class NearDuplicates:
         is_link = (100 + self.min_percent) * common.cast("long") >= self.min_percent * both.cast("long")
         return paired.where(is_link).select("node", F.col("center").alias("neighbor"))
 
-    def _link_remaining(self, sets: DataFrame, links: DataFrame, components: DataFrame) -> DataFrame:
-        """The components after adding every link between `sets` that `links` do not imply.
+    def _link_remaining(self, sets: DataFrame, components: DataFrame) -> DataFrame:
+        """The components after adding every link between `sets` that they do not imply yet.
 
-        Buckets are now rare shingles. Stars are drawn around nodes outside a bucket's largest class, to the
-        other classes only, and a center then leaves its bucket. Classes merge between the passes, so
-        a bucket of many similar nodes is settled by its first stars.
+        Buckets are now rare shingles. Each pass draws a limited number of stars in each, to other classes only,
+        and a center then leaves its bucket. Classes merge between the passes, so nodes with many partners are
+        settled by the first stars. Once few enough nodes lie outside a bucket's largest class, they are its last
+        centers.
         """
         members, centers_per_bucket = store(self._rare_shingles(sets), "rare-shingles"), self.first_centers
         while True:
-            draw = F.pmod(F.xxhash64("node", F.lit(centers_per_bucket)), F.col("outsiders"))
-            is_center = F.col("is_outsider") & (draw < centers_per_bucket)
+            is_drawn = F.pmod(F.xxhash64("node", F.lit(centers_per_bucket)), F.col("nodes")) < centers_per_bucket
+            is_center = F.when(F.col("outsiders") <= centers_per_bucket, F.col("is_outsider")).otherwise(is_drawn)
             members = store(_contested(members, components).withColumn("is_center", is_center), "contested")
             centers = members.where("is_center").select("bucket", F.struct("*").alias("hub"))
             fits = "component != hub.component AND size <= hub.reach AND hub.size <= reach"
             edges = members.join(centers, "bucket").where(fits).selectExpr("node", "hub.node AS center").distinct()
             found = store(self._confirm(edges, sets), "links")
             if not found.isEmpty():
-                links = links.union(found)
-                components = store(connected_components(links), "components")
+                components = store(connected_components(found.union(components)), "components")
             members = members.where(~F.col("is_center") & (F.col("outsiders") > centers_per_bucket))
             if members.isEmpty():
                 return components
@@ -151,19 +153,20 @@ class NearDuplicates:
         detection", 2008). So nodes that merely share boilerplate are never paired.
         """
         held = sets.select("node", F.size("shingles").cast("long").alias("size"), F.explode("shingles").alias("bucket"))
-        shared = lookup(held, held.groupBy("bucket").count().where("count > 1"), ["bucket"], "inner")
+        holders = held.groupBy("bucket").agg(F.count("*").alias("count"), F.min("size").alias("least_size"))
+        shared = lookup(held, holders.where("count > 1"), ["bucket"], "inner")
         commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "bucket")
         ranked = shared.withColumn("overlap", F.row_number().over(commonest_first).cast("long"))
-        reach = f"overlap * {100 + self.min_percent} div {self.min_percent} - size AS reach"
-        return ranked.where(f"100 * overlap >= {self.min_percent} * size").selectExpr("bucket", "node", "size", reach)
+        reach = F.expr(f"overlap * {100 + self.min_percent} div {self.min_percent} - size")
+        is_in_reach = (100 * F.col("overlap") >= self.min_percent * F.col("size")) & (reach >= F.col("least_size"))
+        return ranked.where(is_in_reach).select("bucket", "node", "size", reach.alias("reach"))
 
 
 def _bucket_members(nodes: DataFrame) -> DataFrame:
-    """(bucket, node, center) for the buckets of two or more nodes."""
+    """(bucket, node, size) for the buckets of two or more nodes."""
     entries = nodes.select(F.explode("buckets").alias("bucket"), "node")
-    stars = entries.groupBy("bucket").agg(F.min("node").alias("center"), F.count("*").alias("size"))
-    stars = store(stars.where("size > 1").drop("size"), "stars")
-    return store(prefilter(entries, stars, ["bucket"], words=2**18).join(stars, "bucket"), "bucket-members")
+    shared = store(entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"), "shared-buckets")
+    return store(prefilter(entries, shared, ["bucket"], words=2**18).join(shared, "bucket"), "bucket-members")
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -177,23 +180,15 @@ def _in_mixed_buckets(members: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _contested(members: DataFrame, components: DataFrame) -> DataFrame:
-    """The members of buckets with several classes, but for those that no one in the bucket is within reach of.
-
-    `outsiders` counts a bucket's nodes outside its largest class, and `is_outsider` marks them.
-    """
-    members = store(_with_component(members.select("bucket", "node", "size", "reach"), components), "holders")
-    classes = members.groupBy("bucket", "component").agg(
-        F.count("*").alias("count"), F.min("size").alias("size"), F.max("reach").alias("reach")
-    )
-    buckets = classes.groupBy("bucket").agg(
+    """The members of buckets with several classes. `outsiders` counts those outside a bucket's largest class."""
+    members = _with_component(members.select("bucket", "node", "size", "reach"), components)
+    buckets = members.groupBy("bucket", "component").count().groupBy("bucket").agg(
         F.max(F.struct("count", "component"))["component"].alias("largest"),
+        F.sum("count").alias("nodes"),
         (F.sum("count") - F.max("count")).alias("outsiders"),
-        F.min("size").alias("least_size"),
-        F.max("reach").alias("most_reach"),
     )
     contested = lookup(members, buckets.where("outsiders > 0"), ["bucket"], "inner")
-    in_reach = contested.where("least_size <= reach AND size <= most_reach")
-    return in_reach.selectExpr(*members.columns, "outsiders", "component != largest AS is_outsider")
+    return contested.selectExpr(*members.columns, "nodes", "outsiders", "component != largest AS is_outsider")
 
 
 def _digests(sets: list[np.ndarray]) -> pa.Array:
