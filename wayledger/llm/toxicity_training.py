@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from wayledger.llm.arrays import slice_bounds, text_slices
 from wayledger.llm.corpus import agreed_labels, labelled_texts
 from wayledger.llm.lexicon import MAX_TERM_LETTERS, Lexicon, Term
+from wayledger.llm.minhash import shingle_sets
 from wayledger.llm.storage import store
 from wayledger.llm.toxicity import DEFAULT_COEFFICIENTS, ToxicityModel, bare_words, model_inputs
+from wayledger.operators.latest import first_per_key
 
 # Common English insults, which count as toxic until labels say otherwise.
 SEED_TERMS = ("asshole", "bastard", "cretin", "dumbass", "idiot", "imbecile", "jerk", "moron", "scumbag", "stupid")
@@ -41,7 +43,7 @@ def fit_toxicity(
     a quarter of the examples with a lexicon from the rest, and only the final lexicon comes from all.
     Without labels, the model is the seed terms with the default scale.
     """
-    examples = labelled_texts(docs, agreed_labels(labels, "toxic"), max_examples)
+    examples = _without_copies(labelled_texts(docs, agreed_labels(labels, "toxic"), max_examples))
     is_set_aside = F.pmod(F.hash("doc_id"), F.lit(4)) == 0
     trial = ToxicityModel(_learn_lexicon(examples.where(~is_set_aside), seed_terms))
     rows = sorted(trial.score(examples.where(is_set_aside)).select("label", *model_inputs()).collect())
@@ -49,6 +51,18 @@ def fit_toxicity(
     return ToxicityModel(_learn_lexicon(examples, seed_terms), _fit_logistic(table[:, 1:], table[:, 0]))
 
 
+def _without_copies(examples: DataFrame) -> DataFrame:
+    """One example for each label and least shingle, which all exact and most near copies of a text share."""
+
+    @F.arrow_udf("binary")
+    def least_shingle(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in text_slices(batches):
+            yield pa.array([shingles[:1].tobytes() for shingles in shingle_sets(texts, 4)], pa.binary())
+
+    distinct = first_per_key(examples.withColumn("shingle", least_shingle("text")), ["label", "shingle"])
+    return store(distinct.drop("shingle"), "distinct-examples")
+
+
 def _learn_lexicon(examples: DataFrame, seed_terms: Sequence[str]) -> Lexicon:
     partial_counts = examples.select("text", "label").mapInArrow(_count_entries, "entry string, toxic long, seen long")
     counts = partial_counts.groupBy("entry").agg(F.sum("toxic").alias("toxic"), F.sum("seen").alias("seen"))
@@ -105,7 +119,7 @@ def _count_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def _elect(examples: DataFrame, strongest_first: list[str]) -> list[str]:
     """The entries that best explain some toxic document.
 
-    When a toxic document has many copies, all of its rare words look telling. But the copies vote alike,
+    When toxic documents share a passage, all of its rare words look telling. But each document votes only
     for its strongest few, and so the rest stay out of the lexicon.
     """
 
