@@ -2,5 +2,6 @@
 
 Operators take a DataFrame with an integer `doc_id` and a string `text`. Any other column is allowed,
 whatever its name. Where an operator returns its input rows, such columns come back untouched, except
-that one named like an output column is replaced by it.
+that one named like an output column is replaced by it. Texts are read whole however long they are,
+and an empty table gives an empty result with the usual columns.
 """

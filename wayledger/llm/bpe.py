@@ -26,7 +26,8 @@ def encode(docs: DataFrame, tokenizer_path: str, round_trip: bool = False) -> Da
 
     The path names a `tokenizers` JSON file on the submitting machine. Nothing is truncated, padded or added;
     a special token that is spelled out in a text becomes its id. Null and empty texts have no ids and decode
-    to the empty string. Rows are encoded where they lie, each on its own, without a shuffle.
+    to the empty string. Rows are encoded where they lie, each on its own, so repeated rows give repeated ids
+    and an empty table stays empty. Other columns are carried along, but for one named like an output.
     """
     tokenizer = _broadcast(docs, tokenizer_path)
 

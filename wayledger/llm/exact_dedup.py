@@ -26,6 +26,7 @@ def label_copies(docs: DataFrame, digest: Digest = sha256) -> DataFrame:
 
     `kept` says that the row has its group's `keep_id`. Repeated rows each count in `group_size`, and
     share one verdict. The digest only spreads the work: the result is right even if digests collide.
+    Other columns are ignored, and an empty table gives no rows.
     """
     contents = _contents(docs, digest)
     # A group keeps its text as a witness only where its digest also names another group.

@@ -27,7 +27,8 @@ def plan_mix(
 
     Null is a source like any other. A source without a positive weight gives nothing, and the weights of one
     that is listed twice add up. A null text has no words. Repeated rows share a key; if the cut falls among
-    them they share its words evenly, and the source is short by less than one word for each of them.
+    them they share its words evenly, and the source is short by less than one word for each of them. An
+    empty table stays empty. Other columns are carried along, but for one named like an output.
     """
     key = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", whole_text()), 1)
     # Inside a struct, a null source joins like any other.

@@ -48,7 +48,8 @@ class NearDuplicates:
         """One (doc_id, n_shingles, component_id, kept) for each row, repeated ones too.
 
         `component_id` is the smallest id that the row's text can reach, and `kept` says that it is the row's own.
-        A null id is never the smallest, unless the class has no other.
+        A null id is never the smallest, unless the class has no other. A similarity of exactly `min_percent`
+        links. Other columns are ignored, and an empty table gives no rows.
         """
         return self._classify(docs).drop("record")
 

@@ -40,7 +40,8 @@ _THRESHOLD_STEPS = 1000
 def measure(docs: DataFrame) -> DataFrame:
     """Add the counts of `text_statistics.STATISTICS`, and `base_failed`: too few words, or too many repeated.
 
-    A null text is empty, so it has all counts 0 and fails. Each row is measured on its own, however long.
+    A null text is empty, so it has all counts 0 and fails. Each row is measured on its own, however long or
+    often repeated. An empty table stays empty. Other columns are carried along, but for one named like an output.
     """
     return with_fields(docs, _measures())
 

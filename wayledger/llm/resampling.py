@@ -39,7 +39,11 @@ def fit_log_ratios(raw: DataFrame, target: DataFrame, features: int = FEATURES)
 
 
 def weigh(docs: DataFrame, log_ratios: np.ndarray) -> DataFrame:
-    """Add `n_ngrams` and `log_weight`, the log importance weight of the whole text. Null and empty texts get 0."""
+    """Add `n_ngrams` and `log_weight`, the log importance weight of the whole text.
+
+    Null and empty texts get 0, and an empty table stays empty. Other columns are carried along, but for one
+    named like an output.
+    """
     ratios = docs.sparkSession.sparkContext.broadcast(log_ratios)
 
     @F.arrow_udf("n_ngrams long, log_weight double")

@@ -23,7 +23,8 @@ def place_in_slots(docs: DataFrame, slots: int = DEFAULT_SLOTS) -> DataFrame:
     """Add `size` (the text's UTF-8 bytes and a separator), `text_crc32` and `virtual_slot`.
 
     A null text is empty. The slot follows from id and text together, so copies of one text spread out,
-    as do rows that share an id or have none. Rows that repeat both stay together.
+    as do rows that share an id or have none. Rows that repeat both stay together. Other columns are carried
+    along, but for one named like an output.
     """
     checksum = F.crc32(whole_text().cast("binary"))
     measured = docs.withColumns({"size": F.octet_length(whole_text()).cast("long") + 1, "text_crc32": checksum})
@@ -55,6 +56,8 @@ class SlotMaps:
         """Store a map that evens out the bytes of `placed` over `shards`, and return its version.
 
         It is the latest map, edited no more than it takes. The first starts from slots dealt out by weight.
+        Slots of equal weight go by number, one heavier than a shard's share gets a shard to itself, and empty
+        ones, such as all of an empty table, stay spread evenly.
         """
         if not 0 < shards <= self._slots:
             raise ValueError(f"Use 1 to {self._slots} shards, not {shards}")

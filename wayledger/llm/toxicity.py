@@ -43,7 +43,9 @@ class ToxicityModel:
 
         `n_hits` counts the words that match a term and `n_misspelled` those that took an edit. Their weight
         is split into `abuse` and `quotation`; `peak_abuse` is the most within STRETCH_WORDS words. Null and
-        empty texts have no hits and score like any other text without one. Rows are scored where they lie.
+        empty texts have no hits and score like any other text without one. Rows are scored where they lie,
+        each on its own, so repeated rows and null ids score like others and an empty table stays empty. Other
+        columns are carried along, but for one named like an output.
         """
         lexicon = self.lexicon
 

@@ -29,7 +29,8 @@ def judge_urls(
     `rules` has `host`, `path` and `verdict`. A rule fits its host and all subdomains where the url's path
     starts with its own. The longest host and path together win, then the longer host, then a block. A url
     that no rule fits has a null rule and the `default` verdict. A rule's null path is empty, and a rule
-    with a null host or verdict is ignored. Every page is judged, repeated ones too.
+    with a null host or verdict is ignored. Every page is judged, repeated ones too, and no pages give no rows.
+    Other columns are carried along, but for one named like an output.
 
     Rules of more than `max_trie_chars` characters in all are not broadcast but joined, with the same result.
     """
