@@ -1,6 +1,7 @@
 """From a raw corpus to training tokens: filter, deduplicate, mix and tokenize.
 
-Each stage takes the session, all documents that the stage before it kept, and the corpus folder.
+Each stage takes the session, all documents that the stage before it kept, and the corpus folder. All
+read whole texts, carry any further columns along, and turn an empty table into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,24 +18,33 @@ from wayledger.operators.joins import prefilter
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that fail the quality rules, which are calibrated on the corpus's labels."""
+    """Drop the documents that fail the quality rules, which are calibrated on the corpus's labels.
+
+    Null and empty texts fail. Rows with a null id are judged like others, and repeated rows fare alike.
+    """
     labels = read_table(spark, sf_dir, "labels")
     labelled = prefilter(docs.select(F.col("doc_id").cast("long"), "text"), labels, ["doc_id"])
     return QualityFilter.fit(measure(labelled), labels).keep_good(docs)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the largest id of each text."""
+    """Keep one row of each text, the one with the largest id. A null text is empty, and a null id the smallest."""
     return drop_copies(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each class of documents that share 80% of their five-word shingles."""
+    """Keep the smallest id of each class of documents that share 80% of their five-word shingles.
+
+    Texts without words are linked with nothing, a null id yields to any other, and a repeated row stays once.
+    """
     return NearDuplicates(shingle_words=5, min_percent=80).drop(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat, drop and cut documents until every source has its share of the words. Repeats keep their id."""
+    """Repeat, drop and cut documents until every source has its share of the words.
+
+    Repeats keep their id. Null is a source of its own, and texts without words add nothing and are dropped.
+    """
     originals = docs.select("doc_id", "text", "source", F.struct("*").alias("original"))
     mixed = mixing.apply_mix(mixing.plan_mix(originals, tiered_weights(docs)))
     document = F.col("original").withField("text", F.col("text")).withField("n_chars", F.length("text").cast("long"))
@@ -42,7 +52,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its token ids, their count, and what they decode to."""
+    """Replace each text by its token ids, their count, and what they decode to. A null text has no tokens."""
     return bpe.encode(docs, default_tokenizer(), round_trip=True).drop("text")
 
 
