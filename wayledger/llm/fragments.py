@@ -13,14 +13,14 @@ import pyarrow as pa
 import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
 
-from wayledger.llm.arrays import bytes_and_offsets, offsets_of, ranges, starts_run
+from wayledger.llm.arrays import bytes_and_offsets, has_company, offsets_of, ranges, starts_run
 
 # Windows whose key is too common move on to the next, longer anchor, and last to the hash of the whole window.
 ANCHOR_BYTES = (16, 32)
 # Where a fragment lies. `variant` tells apart the texts of rows that share an id.
 PLACE = np.dtype([("doc_id", "<i8"), ("variant", "<i8"), ("start", "<i4"), ("length", "<i4")])
 
-_STRETCH_BYTES = 8 << 20
+_STRETCH_BYTES = 10 << 20
 _TILE_BYTES = 1 << 15
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -35,14 +35,14 @@ class Fragments:
 
     def earliest(self) -> tuple[np.ndarray, np.ndarray]:
         """The rows that have their text's smallest id, repeated ones once, and the rows that have a larger id."""
-        kinds, doc_ids = self.texts.dictionary_encode().indices.to_numpy(), self.places["doc_id"]
+        suspects = self._with_equal_ends()
+        kinds, places = self.texts.take(suspects).dictionary_encode().indices.to_numpy(), self.places[suspects]
         smallest = np.full(len(kinds), np.iinfo(np.int64).max)
-        np.minimum.at(smallest, kinds, doc_ids)
-        is_earliest = doc_ids == smallest[kinds]
-        is_tied = is_earliest & (np.bincount(kinds[is_earliest])[kinds] > 1)
-        tied = np.flatnonzero(is_tied)
-        distinct = tied[np.unique(self.places[tied].view(f"V{PLACE.itemsize}"), return_index=True)[1]]
-        return np.concatenate((np.flatnonzero(is_earliest & ~is_tied), distinct)), np.flatnonzero(~is_earliest)
+        np.minimum.at(smallest, kinds, places["doc_id"])
+        is_earliest = places["doc_id"] == smallest[kinds]
+        _, distinct = np.unique(places[is_earliest].view(f"V{PLACE.itemsize}"), return_index=True)
+        unsuspected = np.delete(np.arange(len(self.places)), suspects)
+        return np.concatenate((unsuspected, suspects[is_earliest][distinct])), suspects[~is_earliest]
 
     def compress(self, bounds: np.ndarray) -> tuple[list[bytes], list[bytes]]:
         """The texts and the places between each two `bounds`. Places go byte by byte, as most bytes never vary."""
@@ -50,12 +50,12 @@ class Fragments:
         place_bytes, compressor = self.places.view(np.uint8).reshape(-1, PLACE.itemsize), zstandard.ZstdCompressor(3)
         parts = list(zip(bounds[:-1], bounds[1:]))
         texts = [compressor.compress(data[offsets[start] : offsets[stop]]) for start, stop in parts]
-        return texts, [compressor.compress(place_bytes[start:stop].T.tobytes()) for start, stop in parts]
+        return texts, [compressor.compress(place_bytes[start:stop].T.copy()) for start, stop in parts]
 
     @staticmethod
     def decompress(texts: bytes, places: bytes) -> "Fragments":
         place_bytes = np.frombuffer(zstandard.decompress(places), np.uint8).reshape(PLACE.itemsize, -1)
-        return Fragments.from_bytes(zstandard.decompress(texts), np.frombuffer(place_bytes.T.tobytes(), PLACE))
+        return Fragments.from_bytes(zstandard.decompress(texts), place_bytes.T.copy().view(PLACE).ravel())
 
     @staticmethod
     def from_bytes(data: bytes | np.ndarray, places: np.ndarray) -> "Fragments":
@@ -66,6 +66,14 @@ class Fragments:
     def concatenate(parts: Sequence["Fragments"]) -> "Fragments":
         return Fragments(pa.concat_arrays([p.texts for p in parts]), np.concatenate([p.places for p in parts]))
 
+    def _with_equal_ends(self) -> np.ndarray:
+        """The few rows that may be copies, as their first and last eight bytes are those of another."""
+        data, offsets = bytes_and_offsets(self.texts)
+        eight_bytes = np.ndarray(len(data) - 7, "<u8", data, strides=1)
+        ends = eight_bytes[offsets[:-1]] * _ODD_MULTIPLIER + eight_bytes[offsets[1:] - 8]
+        by_ends = np.argsort(ends)
+        return by_ends[has_company(starts_run(ends[by_ends]))]
+
 
 def cut_fragments(
     batches: Iterable[pa.RecordBatch], length: int, common_keys: Sequence[np.ndarray]

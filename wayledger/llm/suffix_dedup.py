@@ -41,7 +41,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50, block_suffixes: int = B
     input, and a document's repeats of itself stay. A null text is empty. Rows that share an id do not affect
     each other, and a row with a null id neither loses bytes nor makes others lose any.
 
-    `block_suffixes` sets the memory that a task needs, some 50 bytes for each; it does not change the result.
+    `block_suffixes` sets the memory that a task needs, some 70 bytes for each; it does not change the result.
     """
     if min_bytes < 8:
         raise ValueError(f"Passages must be at least 8 bytes long, not {min_bytes}")
@@ -139,16 +139,20 @@ def _search_block(parcels: Iterable[dict], length: int, block_suffixes: int) ->
         held.append(fragments)
         held_bytes += fragments.texts.nbytes
         if held_bytes > room:
-            fragments = Fragments.concatenate(held)
-            earliest, later = fragments.earliest()
-            yield fragments.places[later]
-            held = [fragments.take(earliest)]
+            yield _weed_out(held)
             held_bytes = held[0].texts.nbytes
             room = max(room, 2 * held_bytes)
     if held:
-        fragments = Fragments.concatenate(held)
-        held.clear()
-        yield _spans_from_suffix_array(fragments, length)
+        yield _weed_out(held)
+        yield _spans_from_suffix_array(held[0], length)
+
+
+def _weed_out(held: list[Fragments]) -> np.ndarray:
+    """Merge `held` into one element without later copies, and return the places of those."""
+    fragments = Fragments.concatenate(held)
+    earliest, later = fragments.earliest()
+    held[:] = [fragments.take(earliest)]
+    return fragments.places[later]
 
 
 def _spans_from_suffix_array(fragments: Fragments, length: int) -> np.ndarray:

@@ -12,7 +12,8 @@ import numpy as np
 
 from wayledger.llm.arrays import has_company, starts_run
 
-PERIOD = 32
+_PERIOD_BITS = 5
+PERIOD = 1 << _PERIOD_BITS
 # A difference cover: every remainder modulo PERIOD is the difference of two of these.
 COVER = (0, 1, 2, 3, 7, 11, 19)
 BUCKET_SUFFIXES = 1 << 15
@@ -32,10 +33,8 @@ class SuffixSorter:
             raise ValueError(f"Cannot sort the suffixes of {len(text)} bytes at once")
         self._length = len(text)
         self._bucket_suffixes = bucket_suffixes
-        padded = np.concatenate((text, np.zeros(PERIOD + 8, np.uint8)))
-        # Overlapping big-endian views, in which numbers compare as the bytes from each position do.
-        self._two_bytes = np.ndarray(len(padded) - 1, ">u2", padded, strides=1)
-        self._eight_bytes = np.ndarray(len(padded) - 7, ">u8", padded, strides=1)
+        self._text = np.concatenate((text, np.zeros(PERIOD + 16 - len(text) % 8, np.uint8)))
+        self._words = self._text.view(">u8").astype(np.uint64)
         self._ranks = np.empty((self._length // PERIOD + 1) * len(COVER), np.int32)
         self._rank_sample()
 
@@ -45,52 +44,63 @@ class SuffixSorter:
         for bucket in self._buckets(starts):
             order = self._sort_by_prefix(bucket)
             while len(order.tied):
-                suffixes, pivots = order.tied_suffixes(), order.pivots(chance)
-                step = _COMMON_STEP[suffixes % PERIOD, pivots % PERIOD]
+                suffixes, pivots = order.tied_suffixes, order.pivots(chance)
+                step = _COMMON_STEP[suffixes & (PERIOD - 1), pivots & (PERIOD - 1)]
                 order.split(np.sign(self._rank(suffixes + step) - self._rank(pivots + step)) + 1, key_bits=2)
             yield order.suffixes
 
     def repeats_previous(self, suffixes: np.ndarray, length: int) -> np.ndarray:
         """Whether each suffix begins with the same `length` bytes, at least eight, as the one before it."""
-        alike = np.arange(1, len(suffixes))
         # Sorted neighbors are likeliest to differ at the far end, so look there first.
-        for offset in (length - 8, *range(0, length - 8, 8)):
-            ahead = self._eight_bytes[offset:]
-            alike = alike[ahead[suffixes[alike]] == ahead[suffixes[alike - 1]]]
+        alike = np.flatnonzero(~starts_run(self._eight_bytes(suffixes + (length - 8))))
+        for offset in range(0, length - 8, 8):
+            own, previous = (self._eight_bytes(suffixes[places] + offset) for places in (alike, alike - 1))
+            alike = alike[own == previous]
         repeats = np.zeros(len(suffixes), bool)
         repeats[alike] = True
         return repeats
 
+    def _eight_bytes(self, positions: np.ndarray) -> np.ndarray:
+        """Numbers that compare as the bytes from each position do. Two aligned reads beat one that is not."""
+        word_nos, skipped = positions >> 3, ((positions & 7) << 3).view(np.uint64)
+        return self._words.take(word_nos) << skipped | self._words[1:].take(word_nos) >> (64 - skipped)
+
     def _buckets(self, starts: np.ndarray) -> list[np.ndarray]:
         """Split suffixes into ascending buckets of about even size, by their first two bytes."""
-        leads = self._two_bytes[starts].astype(np.uint16)
+        leads = self._text.take(starts).astype(np.uint16) << 8 | self._text[1:].take(starts)
         counts = np.bincount(leads, minlength=1 << 16)
         opens_bucket = starts_run((np.cumsum(counts) - counts) // self._bucket_suffixes)
         bucket_of_lead = (np.cumsum(opens_bucket) - 1).astype(np.uint16)
         ends = np.cumsum(np.add.reduceat(counts, np.flatnonzero(opens_bucket)))
-        return np.split(starts[np.argsort(bucket_of_lead[leads], kind="stable")], ends[:-1])
+        return np.split(starts.take(np.argsort(bucket_of_lead.take(leads), kind="stable")), ends[:-1])
 
     def _sort_by_prefix(self, bucket: np.ndarray) -> "_PartialOrder":
         """Sort until the only ties left are between suffixes that share PERIOD bytes."""
         order, depth = _PartialOrder(bucket.astype(np.intp), np.arange(len(bucket)) == 0), 0
         while len(order.tied) and depth < PERIOD:
             width = order.spare_bits // 8
-            order.split(self._eight_bytes[depth:][order.tied_suffixes()] >> (64 - 8 * width), 8 * width)
+            order.split(self._eight_bytes(order.tied_suffixes + depth) >> (64 - 8 * width), 8 * width)
             depth += width
         return order
 
     def _rank_sample(self) -> None:
         """Rank the sample by prefix, then double the depth: PERIOD bytes on lies another sampled suffix."""
         sample = (np.arange(0, self._length, PERIOD, dtype=np.int32)[:, None] + np.int32(COVER)).ravel()
-        pieces = map(self._sort_by_prefix, self._buckets(sample[sample < self._length]))
-        order = _PartialOrder(*map(np.concatenate, zip(*((piece.suffixes, piece.is_first) for piece in pieces))))
-        places, depth = np.arange(len(order.suffixes)), PERIOD
-        while len(places):
-            run_starts = np.maximum.accumulate(places * order.is_first[places])
-            self._ranks[_sample_index(order.suffixes[places])] = run_starts
-            places = order.tied
-            order.split(self._rank(order.tied_suffixes() + depth) + depth, key_bits=31)
-            depth *= 2
+        tied_suffixes, ranked = [], 0
+        for bucket in self._buckets(sample[sample < self._length]):
+            order = self._sort_by_prefix(bucket)
+            self._ranks[_sample_index(order.suffixes)] = ranked + _run_starts(order.is_first)
+            ranked += len(bucket)
+            tied_suffixes.append(order.tied_suffixes)
+
+        tied, depth = np.concatenate(tied_suffixes), PERIOD
+        while len(tied):
+            ranks = self._rank(tied)
+            order = _PartialOrder(tied, starts_run(ranks))
+            run_starts = _run_starts(order.is_first)
+            order.split(self._rank(tied + depth) + depth, key_bits=(self._length + depth).bit_length())
+            self._ranks[_sample_index(order.suffixes)] = ranks + _run_starts(order.is_first) - run_starts
+            tied, depth = order.tied_suffixes, 2 * depth
 
     def _rank(self, positions: np.ndarray) -> np.ndarray:
         """Ranks of sampled positions. Past the end they fall below zero, which puts shorter suffixes first."""
@@ -99,8 +109,13 @@ class SuffixSorter:
 
 
 def _sample_index(positions: np.ndarray) -> np.ndarray:
-    periods = positions // PERIOD
-    return periods * len(COVER) + _PLACE_IN_COVER[positions - periods * PERIOD]
+    periods = positions >> _PERIOD_BITS
+    return periods * len(COVER) + _PLACE_IN_COVER.take(positions - periods * PERIOD)
+
+
+def _run_starts(is_first: np.ndarray) -> np.ndarray:
+    """For each place, the one at which its run starts."""
+    return np.maximum.accumulate(np.arange(len(is_first)) * is_first)
 
 
 class _PartialOrder:
@@ -109,32 +124,35 @@ class _PartialOrder:
     def __init__(self, suffixes: np.ndarray, is_first: np.ndarray):
         self.suffixes = suffixes
         self.is_first = is_first
-        self._set_tied(np.flatnonzero(has_company(is_first)))
-
-    def tied_suffixes(self) -> np.ndarray:
-        return self.suffixes[self.tied]
+        self.tied = np.arange(len(suffixes))
+        self._keep_ties(suffixes, is_first)
 
     def pivots(self, chance: np.random.Generator) -> np.ndarray:
         """For each tied suffix, one suffix drawn for its whole run."""
-        run_starts = self.tied[self.is_first[self.tied]]
-        return self.suffixes[run_starts + chance.integers(np.bincount(self._runs))][self._runs]
+        sizes = np.bincount(self._runs)
+        drawn = np.cumsum(sizes) - 1 - (chance.random(len(sizes)) * sizes).astype(np.intp)
+        return self.tied_suffixes[drawn][self._runs]
 
     def split(self, keys: np.ndarray, key_bits: int) -> None:
         """Order every run by one more key per tied suffix, which is not negative."""
         keys = self._runs.view(np.uint64) << key_bits | keys.astype(np.uint64, copy=False)
         if key_bits <= self.spare_bits:
             # Sorting keys that carry their own place is about three times faster than an indirect sort.
-            packed = np.sort(keys << self._place_bits | np.arange(len(keys), dtype=np.uint64))
-            keys, sources = packed >> self._place_bits, (packed & (1 << self._place_bits) - 1).view(np.int64)
+            keys <<= self._place_bits
+            keys |= np.arange(len(keys), dtype=np.uint64)
+            keys.sort()
+            sources = (keys & (1 << self._place_bits) - 1).view(np.int64)
+            keys >>= self._place_bits
         else:
             sources = np.argsort(keys)
             keys = keys[sources]
-        self.suffixes[self.tied] = self.suffixes[self.tied[sources]]
+        self.suffixes[self.tied] = ordered = self.tied_suffixes.take(sources)
         self.is_first[self.tied] = is_first = starts_run(keys)
-        self._set_tied(self.tied[np.flatnonzero(has_company(is_first))])
-
-    def _set_tied(self, tied: np.ndarray) -> None:
-        self.tied = tied
-        self._runs = np.cumsum(self.is_first[tied], dtype=np.int64) - 1
-        self._place_bits = len(tied).bit_length()
-        self.spare_bits = 64 - self._place_bits - int(self._runs[-1] if len(tied) else 0).bit_length()
+        self._keep_ties(ordered, is_first)
+
+    def _keep_ties(self, suffixes: np.ndarray, is_first: np.ndarray) -> None:
+        still = np.flatnonzero(has_company(is_first))
+        self.tied, self.tied_suffixes = self.tied.take(still), suffixes.take(still)
+        self._runs = np.cumsum(is_first.take(still).astype(np.int64)) - 1
+        self._place_bits = len(still).bit_length()
+        self.spare_bits = 64 - self._place_bits - int(self._runs[-1] if len(still) else 0).bit_length()
