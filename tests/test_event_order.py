@@ -92,10 +92,12 @@ def test_the_creation_leads_and_a_services_own_order_stands(spark):
 
     retried = (">new", "new>trying", "failed>trying", "trying>failed")
     rows = lifecycle("creation after a gap", False, "requested>approved", ">initialized", "approved>completed")
+    rows += lifecycle("omitted status", False, "new>trying", ">failed")
     rows += lifecycle("lost in a retry loop", True, *retried) + lifecycle("skewed in a retry loop", False, *retried)
     relinked = grouped(records(order_by_status_links(events(spark, *rows)).orderBy("true_no")), "entity_id")
     assert {name: [(row["clock_no"], row["is_linked"]) for row in found] for (name,), found in relinked.items()} == {
         "creation after a gap": [(2, True), (1, False), (3, True)],
+        "omitted status": [(1, True), (2, False)],
         "lost in a retry loop": [(1, True), (2, True), (3, False), (4, True)],
         "skewed in a retry loop": [(1, True), (2, True), (4, True), (3, True)],
     }

@@ -78,14 +78,14 @@ def test_a_stream_equals_its_batch_twin_while_its_table_grows(spark, folder):
 
 
 def test_twenty_batches_take_few_folders_and_a_repeated_one_replaces_its_own(spark, folder):
-    log = BatchLog(spark, folder, schema_of(id=LONG), ["id"])
+    log = BatchLog(spark, folder, schema_of(id=LONG, version=LONG), ["id"])
     for batch_id in range(20):
         if batch_id in (2, 15):
-            log.write(batch_id, spark.range(100, 105))
+            log.write(batch_id, spark.range(100, 105).selectExpr("id", "id AS version"))
             assert log.before(batch_id).count() == 2 * batch_id
-        log.write(batch_id, spark.range(batch_id, batch_id + 2))
+        log.write(batch_id, spark.range(batch_id, batch_id + 2).selectExpr("id", f"{batch_id}L AS version"))
     assert sorted(values(log.read(), "batch_id", "id")) == [(n, n + step) for n in range(20) for step in (0, 1)]
-    assert by_key(log.latest(), "id", "batch_id") == {n: min(n, 19) for n in range(21)}
+    assert by_key(log.latest(), "id", "version") == {n: min(n, 19) for n in range(21)}
     assert len(list(Path(folder).iterdir())) == 7
 
 

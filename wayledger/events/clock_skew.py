@@ -35,7 +35,8 @@ def order_by_status_links(log: DataFrame) -> DataFrame:
     events = materialize(events.withColumn("has_gap", has_gap), "clock-order")
 
     broken = lookup(events, events.where("has_gap").select(*ENTITY).distinct(), ENTITY, "left_semi")
-    placed = events.join(_accepted(_proposed_order(materialize(broken, "broken"))), "event_id", "left")
+    broken = materialize(_with_creations(broken, events), "broken")
+    placed = events.join(_accepted(_proposed_order(broken)), "event_id", "left")
     true_no = F.coalesce("true_no", "clock_no")
     return placed.select(
         *("entity_type", "entity_id", "event_id", "occurred_at", "previous_status", "new_status", "clock_no"),
@@ -45,6 +46,14 @@ def order_by_status_links(log: DataFrame) -> DataFrame:
     )
 
 
+def _with_creations(rows: DataFrame, events: DataFrame) -> DataFrame:
+    """Add `is_creation`. Where most `events` into a status name a previous one, a null is only an omission."""
+    by_status = events.groupBy("entity_type", "new_status")
+    statuses = by_status.agg((2 * F.count("previous_status") <= F.count("*")).alias("is_initial"))
+    marked = lookup(rows, statuses, ["entity_type", "new_status"])
+    return marked.withColumn("is_creation", F.col("is_initial") & F.isnull("previous_status"))
+
+
 def _proposed_order(events: DataFrame) -> DataFrame:
     """`events` with a `true_no` that runs walk by walk: the creation's first, the others as they began."""
     steps = _with_loops_spliced(_steps(events))
@@ -66,7 +75,8 @@ def _steps(events: DataFrame) -> DataFrame:
     """
     node, parent = (F.concat(F.lit("event "), name) for name in ("event_id", "before.event_id"))
     is_linked = F.isnotnull("before") & ~F.col("has_gap")
-    way_out = [*ENTITY, F.col("previous_status").alias("status"), node.alias("node"), "event_id", "clock_no"]
+    status = F.col("previous_status").alias("status")
+    way_out = [*ENTITY, status, node.alias("node"), "event_id", "clock_no", "is_creation"]
     ways_in = events.where(differs("new_status", "after.previous_status")).select(
         *ENTITY, F.col("new_status").alias("status"), node.alias("parent"), "clock_no"
     )
@@ -108,7 +118,7 @@ def _with_walks(steps: DataFrame) -> DataFrame:
     labelled = materialize(labelled, "components")
     walk = F.struct(
         F.bool_and(F.isnotnull("parent")).alias("is_loop"),
-        F.bool_and(F.isnotnull("status")).alias("lacks_creation"),
+        (F.count_if("is_creation") == 0).alias("lacks_creation"),
         F.min("clock_no").alias("first_no"),
     )
     walks = labelled.groupBy("component").agg(walk.alias("walk"))
@@ -127,7 +137,7 @@ def _accepted(proposed: DataFrame) -> DataFrame:
     )
     is_reversed = (F.col("latest_no") > counted_no) & (F.col("highest_counter") > F.col("sequence_number"))
     closes_gap = F.count_if(~F.col("is_linked")) < F.count_if("has_gap")
-    creation_leads = F.bool_or(F.isnull("previous_status") & (F.col("true_no") == 1) & (F.col("clock_no") > 1))
+    creation_leads = F.bool_or(F.col("is_creation") & (F.col("true_no") == 1) & (F.col("clock_no") > 1))
     is_accepted = (closes_gap | creation_leads) & (F.count_if(is_reversed) == 0)
     accepted = checked.groupBy(*ENTITY).agg(is_accepted.alias("is_accepted")).where("is_accepted")
     return lookup(checked, accepted, ENTITY, "left_semi").select("event_id", "true_no", "is_linked")
