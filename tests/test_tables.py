@@ -46,11 +46,12 @@ def test_a_failed_rebuild_leaves_the_last_build_readable(spark, folder):
     with pytest.raises(Exception, match="failed by the test"):
         table.replace(spark.range(5).select(F.raise_error("failed by the test").cast("long").alias("id")))
     assert spark.read.parquet(str(table.folder)).count() == 10
-    for renames in (1, 2):
-        with stopped_after(SharedPath, "move_to", calls=renames):
-            table.replace(spark.range(renames))
-        assert not table.read().isEmpty()
-        assert table.is_built() and table.read().count() == renames
+
+    with stopped_after(SharedPath, "touch"):
+        table.replace(spark.range(5))
+    table.overwrite(spark.range(1))
+    assert table.read().count() == 5, "a half-switched table reads as its new build"
+    assert table.is_built() and spark.read.parquet(str(table.folder)).count() == 5
 
 
 def test_an_upsert_inserts_replaces_and_ignores_older_versions(table):

@@ -20,9 +20,6 @@ class SharedPath:
     def __truediv__(self, name: str) -> SharedPath:
         return SharedPath(self._spark, f"{self._location}/{name}")
 
-    def beside(self, suffix: str) -> SharedPath:
-        return SharedPath(self._spark, f"{self._location}.{suffix}")
-
     def exists(self) -> bool:
         return self._files.exists(self._path)
 

@@ -89,20 +89,19 @@ class Table:
 
     def read_for_update(self) -> DataFrame:
         """The table as a writer must see it, with any write that was stopped halfway brought to its end."""
+        self._finish_switch()
         return self.read()
 
     def replace(self, rows: DataFrame) -> None:
-        """Rebuild the table beside the last build, which stays readable until the new one is whole.
-
-        The two then trade places, so `<name>.previous` holds the build before the current one.
-        """
+        """Rebuild the table. An earlier build stays until the new one is whole, in `<name>.next` beside it."""
         if not self.is_built():
             self.overwrite(rows)
             return
-        spare = self.folder.beside("previous")
-        self._write(rows, "overwrite", {"partitionOverwriteMode": "static"}, spare)
-        spare.move_to(self.folder.beside("next"))
+        staged = self._next_build()
+        staged.overwrite(self._conform(rows))
+        (staged.folder / _STAGED).touch()
         self._finish_switch()
+        staged.folder.discard()
 
     def overwrite(self, rows: DataFrame, rows_per_file: int | None = None) -> None:
         """Like `replace`, but in place: for working tables that nobody reads unless they are built."""
@@ -127,16 +126,19 @@ class Table:
                 rows = _not_yet_stored(rows, stored, editable)
         self.append(rows)
 
+    def _next_build(self) -> "Table":
+        return Table(self.spark, f"{self.folder}.next", self.schema)
+
     def _current_build(self) -> SharedPath:
-        """A stop in the middle of a switch leaves only the new build."""
-        return self.folder if self.folder.exists() else self.folder.beside("next")
+        """While a new build is being put in place, it is the only whole one."""
+        staged = self._next_build().folder
+        return staged if (staged / _STAGED).exists() else self.folder
 
     def _finish_switch(self) -> None:
-        finished = self.folder.beside("next")
-        if finished.exists():
-            if self.folder.exists():
-                self.folder.move_to(self.folder.beside("previous"))
-            finished.move_to(self.folder)
+        staged = self._next_build()
+        if (staged.folder / _STAGED).exists():
+            self.overwrite(staged.read())
+            (staged.folder / _STAGED).move_to(staged.folder / _PUBLISHED)
 
     def _no_rows(self) -> DataFrame:
         return self.spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema])
@@ -147,9 +149,9 @@ class Table:
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write
 
-    def _write(self, rows: DataFrame, mode: str, options: dict[str, str], folder: SharedPath | None = None) -> None:
+    def _write(self, rows: DataFrame, mode: str, options: dict[str, str]) -> None:
         writer = self._writer(self._conform(rows)).mode(mode).options(**options)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(str(folder or self.folder))
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(str(self.folder))
 
 
 class DayTable(Table):
@@ -238,6 +240,7 @@ class DayTable(Table):
         return Table(self.spark, f"{self.folder}/{_PENDING}", self.schema)
 
     def _finish_stopped_rewrite(self) -> None:
+        self._finish_switch()
         if (self.folder / _PENDING / _STAGED).exists():
             self._publish(self._staging())
 
