@@ -23,6 +23,9 @@ class SharedPath:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def is_folder(self) -> bool:
+        return self._files.getFileStatus(self._path).isDirectory()
+
     def total_bytes(self) -> int:
         return self._files.getContentSummary(self._path).getLength() if self.exists() else 0
 

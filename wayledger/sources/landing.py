@@ -78,7 +78,9 @@ def replay_table(
 
     unseen = {path: size for path, size in present.items() if path not in landed}
     if unseen or not manifests:
-        rows = raw.spark.read.schema(schema).parquet(*unseen)
+        # The table's folder as the base keeps any columns that its subfolders are named by.
+        base = {"basePath": raw.path(name)} if SharedPath(raw.spark, raw.path(name)).is_folder() else {}
+        rows = raw.spark.read.schema(schema).options(**base).parquet(*unseen)
         run = Table(raw.spark, f"{landing}/run-{len(manifests)}", schema)
         run.overwrite(rows, rows_per_file=ceil(rows.count() / batches))
         (run.folder / "_unfinished.json").write_text(json.dumps(unseen))
