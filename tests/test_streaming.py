@@ -159,6 +159,20 @@ def test_a_gap_waits_is_raised_and_is_withdrawn_by_the_lost_event(spark, folder)
     assert values(job.alerts.read().orderBy("batch_id"), "alert_state") == ["waiting", "raised", "withdrawn"]
 
 
+def test_a_late_event_revisits_only_the_days_around_it(spark, folder, monkeypatch):
+    job, sizes = alerts.ChainGapAlerts(spark, folder, wait=timedelta(0)), []
+    rule, feeder = job.findings, Feeder(job)
+    monkeypatch.setattr(job, "findings", lambda deliveries: sizes.append(deliveries.count()) or rule(deliveries))
+    chain = [event(f"{n:02}", f"s{n}>s{n + 1}", occurred_at=at(days=3 * n)) for n in range(40)]
+    assert set(values(feeder.deliver(*chain[:10], *chain[11:20], *chain[21:]), "event_id")) == {"11", "21"}
+    assert values(feeder.deliver(chain[10]), "event_id") == ["21"]
+    assert sizes == [38, 5]
+
+    # An earlier delivery moves an event to the front and leaves its day empty.
+    moved = chain[30] | {"occurred_at": at(days=-1), "received_at": None}
+    assert set(values(feeder.deliver(moved), "event_id")) == {"00", "21", "31"}
+
+
 def test_the_end_of_input_releases_waiting_gaps_for_good(spark, folder):
     job = alerts.ChainGapAlerts(spark, folder, wait=timedelta(days=365))
     feeder = Feeder(job)

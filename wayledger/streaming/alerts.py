@@ -1,9 +1,9 @@
 """Alerts on entity histories, raised while the stream runs and withdrawn when late events disprove them.
 
 An event takes its place in its entity's history however late it comes, so histories are kept in a
-table. Each batch applies the batch rule again to the entities it touches, and logs only what changed.
-The state store tells it which deliveries are mere replays, and since when each entity has been known, so
-that it reads no history from before then.
+table. Each batch applies the batch rule again around the events that it brings, and logs only what changed.
+The state store tells it which deliveries are mere replays, and on which days and since when each entity is
+known. So it reads the days next to a new event rather than all of a long history.
 
 A finding is `waiting` until the stream's clock passes its `due_at`, and is then `raised`. If it ceases
 to hold it is `withdrawn`, or `cleared` if it was never raised. One whose details change gives way to a
@@ -19,21 +19,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wayledger.events.chains import chain_gaps
-from wayledger.events.deliveries import ARRIVAL, ENTITY, EVENT_ORDER, lifecycle_filter
+from wayledger.events.deliveries import ARRIVAL, ENTITY, EVENT_ORDER, event_dedup, lifecycle_filter
 from wayledger.events.stays import APPROVAL_TARGET, approval_requests
-from wayledger.functions.times import shifted
+from wayledger.functions.times import shifted, utc_day
 from wayledger.functions.values import differs
 from wayledger.operators.joins import lookup
 from wayledger.operators.unions import union_by_name
 from wayledger.paths import SharedPath
-from wayledger.schemas import EVENTS, STRING, TIMESTAMP, schema_of, subset
+from wayledger.schemas import DATE, EVENTS, STRING, TIMESTAMP, schema_of, subset
 from wayledger.scratch import materialize
-from wayledger.sources.tables import matching
+from wayledger.sources.tables import distinct_days, matching
 from wayledger.streaming.batch_log import BatchLog
 from wayledger.streaming.job import StreamJob
 
 OUT_OF_ORDER_WAIT = timedelta(hours=1)
 
+# A history is filed by entity and UTC day.
+_FILE = ["filed_under", "filed_on"]
+
 
 class AlertStream(StreamJob):
     """Runs the rule in `findings`, and logs each change of a finding's `alert_state` in `alerts`."""
@@ -41,37 +44,43 @@ class AlertStream(StreamJob):
     reads = (*ARRIVAL, *ENTITY, *EVENT_ORDER, "event_name", "previous_status", "new_status", "environment")
     output_mode = "update"
     details: StructType
+    # The detail that holds the time of a finding's event.
+    dated_by = "occurred_at"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         entity = subset(EVENTS, *ENTITY)
         self._finding = schema_of(entity, self.details, event_id=STRING, due_at=TIMESTAMP)
         self._clock = SharedPath(spark, f"{folder}/clock")
-        filed = schema_of(subset(EVENTS, *self.reads), seen_at=TIMESTAMP, filed_under=entity, known_since=TIMESTAMP)
-        self.history = BatchLog(spark, f"{folder}/history", filed, ["seen_at", *ENTITY])
-        changes = schema_of(self._finding, alert_state=STRING, seen_at=TIMESTAMP)
-        self.alerts = BatchLog(spark, f"{folder}/alerts", changes, ["seen_at", *ENTITY])
+        filed = schema_of(subset(EVENTS, *self.reads), seen_at=TIMESTAMP, filed_under=entity, filed_on=DATE)
+        self.history = BatchLog(spark, f"{folder}/history", filed, ["filed_on", "seen_at"])
+        changes = schema_of(self._finding, alert_state=STRING, filed_on=DATE)
+        self.alerts = BatchLog(spark, f"{folder}/alerts", changes, ["filed_on"])
 
     @abstractmethod
     def findings(self, deliveries: DataFrame) -> DataFrame:
-        """The entity, `event_id`, `due_at` and `details` of each finding in these histories."""
+        """The entity, `event_id`, `due_at` and `details` of each finding in these histories.
+
+        A finding may depend only on its own event and on those just before and after it.
+        """
 
     def clock_reading(self) -> Column:
         """The time that a lifecycle delivery proves to have passed."""
         return F.col("occurred_at")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        """For each event and entity in a batch: since when it is known, and an event's earliest delivery."""
+        """For each event and entity in a batch: when it was seen, and an event's earliest delivery."""
         # A batch's start time names it, and stays the same when the batch is repeated.
         now = F.current_timestamp()
         deliveries = lifecycle_filter(stream).withColumns({"seen_at": now, "reading": self.clock_reading()})
         by_event = deliveries.select("event_id", "seen_at", "reading", F.struct(*self.reads, "seen_at").alias("row"))
-        by_entity = _filed(deliveries).select("filed_under", "seen_at")
+        by_entity = _filed(deliveries).select(*_FILE, "seen_at")
         seen = union_by_name([by_event, by_entity]).groupBy("event_id", "filed_under")
         return seen.agg(
             F.min("row").alias("earliest"),
             F.max("reading").alias("reading"),
             F.min("seen_at").alias("known_since"),
+            F.sort_array(F.collect_set("filed_on")).alias("days"),
             (F.min("seen_at") == F.max("seen_at")).alias("is_new"),
         ).withColumn("now", now)
 
@@ -81,26 +90,24 @@ class AlertStream(StreamJob):
         originals = materialize(self._new_originals(seen, batch_id), "originals")
         self.history.write(batch_id, originals)
 
-        touched, is_recent = originals.select("filed_under").distinct(), _is_seen_since(originals)
-        histories = materialize(matching(self.history.read().where(is_recent), touched, ["filed_under"]), "histories")
-        found = lookup(_filed(self.findings(histories)), touched, ["filed_under"], "left_semi")
-
-        logged = _filed(self.alerts.before(batch_id))
-        # Evidence for a finding: found now, logged for a touched entity, or logged and perhaps due by now.
+        logged = self.alerts.before(batch_id).withColumn("filed_under", F.struct(*ENTITY))
+        histories, judged = self._surroundings(originals, seen)
+        found = lookup(_filed(self.findings(histories), self.dated_by), judged, _FILE, "left_semi")
+        # Evidence for a finding: found now, logged where the rule was applied, or logged and perhaps due by now.
         evidence = [
             found.select(*self._finding.names, F.lit(True).alias("holds")),
-            matching(logged.where(is_recent), touched, ["filed_under"]).withColumn("holds", F.lit(False)),
+            matching(logged.where(_is_on_days_of(judged)), judged, _FILE).withColumn("holds", F.lit(False)),
             logged.where(~was_due),
         ]
-        changes = self._changes(union_by_name(evidence), is_due)
-        self.alerts.write(batch_id, changes.withColumn("seen_at", seen.agg(F.max("now")).scalar()))
+        self.alerts.write(batch_id, _filed(self._changes(union_by_name(evidence), is_due), self.dated_by))
 
     def raised(self) -> DataFrame:
         return self._in_state("raised")
 
     def release_waiting(self) -> None:
         """Raise every waiting finding now, as an addition to the last batch."""
-        self.alerts.extend_last_batch(self._in_state("waiting").withColumn("alert_state", F.lit("raised")))
+        waiting = _filed(self._in_state("waiting"), self.dated_by)
+        self.alerts.extend_last_batch(waiting.withColumn("alert_state", F.lit("raised")))
 
     def _advance_clock(self, seen: DataFrame, batch_id: int) -> tuple[int | None, int | None]:
         """The clock before and after this batch, in epoch microseconds. Two files take turns to hold it."""
@@ -112,20 +119,42 @@ class AlertStream(StreamJob):
     def _new_originals(self, seen: DataFrame, batch_id: int) -> DataFrame:
         """The deliveries that are the earliest of their event so far; mere replays touch no entity.
 
-        One that displaces a delivery for another entity is filed under that entity too, so that the
-        event leaves its history.
+        One that displaces a delivery for another entity or day is filed there too, so that the
+        event leaves that history.
         """
         events = seen.where(F.col("earliest.seen_at") == F.col("now"))
         originals, displacing = events.select("earliest.*"), events.where(~F.col("is_new"))
-        own_files = _filed(originals).join(seen.select("filed_under", "known_since"), "filed_under")
         displaced = matching(self.history.before(batch_id).where(_is_seen_since(displacing)), displacing, ["event_id"])
-        files = union_by_name(rows.select("event_id", "filed_under", "known_since") for rows in (own_files, displaced))
+        files = union_by_name(rows.select("event_id", *_FILE) for rows in (_filed(originals), displaced))
         return originals.join(files.distinct(), "event_id")
 
+    def _surroundings(self, originals: DataFrame, seen: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The history to apply the rule to, and the files whose findings that decides.
+
+        New events can change findings on their entity's previous and next day, and judging those takes one more
+        day on each side. If conflicting deliveries have left one of these days empty, the entity is read whole.
+        """
+        touched = originals.groupBy("filed_under").agg(F.collect_set("filed_on").alias("touched"))
+        known = touched.join(seen.select("filed_under", "days", "known_since"), "filed_under", "left")
+        days = known.select("*", F.posexplode_outer("days").alias("place", "filed_on"))
+        distance = F.expr("array_min(transform(touched, day -> abs(array_position(days, day) - 1 - place)))")
+        near = days.select(*_FILE, "known_since", F.coalesce(distance, F.lit(0)).alias("distance"))
+        near = materialize(near.where("distance <= 2"), "surroundings")
+
+        is_near = _is_on_days_of(near) & _is_seen_since(near)
+        histories = materialize(matching(self.history.read().where(is_near), near, _FILE), "histories")
+        judged = near.where("distance <= 1").select(_FILE)
+
+        filled = _filed(event_dedup(histories, *ENTITY, "occurred_at")).select(_FILE).distinct()
+        with_holes = near.join(filled, _FILE, "left_anti").select("filed_under")
+        if with_holes.isEmpty():
+            return histories, judged
+        whole = materialize(matching(self.history.read(), with_holes, ["filed_under"]), "histories")
+        return histories.unionByName(whole), judged.unionByName(whole.select(_FILE).distinct())
+
     def _in_state(self, state: str) -> DataFrame:
-        findings = self.alerts.read().groupBy(self._finding.names)
-        last = findings.agg(_last_state().alias("alert_state"), F.max("seen_at").alias("seen_at"))
-        return last.where(F.col("alert_state") == state)
+        findings = self.alerts.read().groupBy(self._finding.names).agg(_last_state().alias("alert_state"))
+        return findings.where(F.col("alert_state") == state)
 
     def _changes(self, evidence: DataFrame, is_due: Column) -> DataFrame:
         findings = evidence.groupBy(self._finding.names).agg(
@@ -170,6 +199,7 @@ class ApprovalTimeoutAlerts(AlertStream):
     """Alerts on booking requests left undecided for more than `target`, even if no further event comes."""
 
     details = schema_of(requested_at=TIMESTAMP, decided_at=TIMESTAMP)
+    dated_by = "requested_at"
 
     def __init__(self, spark: SparkSession, folder: str, target: timedelta = APPROVAL_TARGET):
         super().__init__(spark, folder)
@@ -190,8 +220,12 @@ class ApprovalTimeoutAlerts(AlertStream):
         return alerts.select("event_id", "reservation_id", "requested_at", "deadline_at", "decided_at")
 
 
-def _filed(findings: DataFrame) -> DataFrame:
-    return findings.withColumn("filed_under", F.struct(*ENTITY))
+def _filed(rows: DataFrame, dated_by: str = "occurred_at") -> DataFrame:
+    return rows.withColumns({"filed_under": F.struct(*ENTITY), "filed_on": utc_day(dated_by)})
+
+
+def _is_on_days_of(files: DataFrame) -> Column:
+    return F.col("filed_on").isin([F.lit(day).cast(DATE) for day in distinct_days(files, "filed_on") if day])
 
 
 def _is_seen_since(keys: DataFrame) -> Column:
