@@ -70,7 +70,8 @@ class Table:
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark = spark
         self.folder = SharedPath(spark, path)
-        self.schema = schema
+        # Spark reads every Parquet column as nullable, and what was read must fit the table again.
+        self.schema = schema.toNullable()
 
     def is_built(self) -> bool:
         """For a writer: whether a write has run to its end since the table was last replaced."""
