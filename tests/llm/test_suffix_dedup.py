@@ -42,15 +42,22 @@ def test_the_cover_has_every_difference():
     assert {(one - other) % PERIOD for one in COVER for other in COVER} == set(range(PERIOD))
 
 
-@pytest.mark.parametrize("length", [0, 1, 31, 32, 33, 64, 900])
-def test_suffix_arrays_match_a_plain_sort(length):
+@pytest.mark.parametrize("bucket_suffixes", [16, 4096])
+@pytest.mark.parametrize("length", [0, 1, 31, 32, 33, 64, PERIOD - 1, PERIOD, PERIOD + 1, 2 * PERIOD, 900, 4000])
+def test_suffix_arrays_match_a_plain_sort(length, bucket_suffixes):
     chance = random.Random(length)
-    for period in (1, 2, 5, 32, 70, 900):
+    for period in (1, 2, 5, 32, 70, PERIOD, 2 * PERIOD + 6, 900):
         text = (bytes(chance.choices(b"\0ab\xff", k=period)) * length)[:length]
-        buckets = SuffixSorter(np.frombuffer(text, np.uint8), bucket_suffixes=16).sorted_buckets(np.arange(length))
+        buckets = SuffixSorter(np.frombuffer(text, np.uint8), bucket_suffixes).sorted_buckets(np.arange(length))
         assert np.concatenate(list(buckets)).tolist() == sorted(range(length), key=lambda start: text[start:])
 
 
+def test_neighbors_repeat_only_if_every_byte_agrees():
+    text = b"abcdefghij" * 2 + b"Xbcdefghij" + b"XbcdXfghij" + b"XbcdXfghi\0" * 2
+    repeats = SuffixSorter(np.frombuffer(text, np.uint8)).repeats_previous(np.arange(0, len(text), 10), 10)
+    assert repeats.tolist() == [False, True, False, False, False, True]
+
+
 def test_fragments_hold_each_window_once_under_one_key(monkeypatch):
     monkeypatch.setattr(fragments, "_STRETCH_BYTES", 700)
     monkeypatch.setattr(fragments, "_TILE_BYTES", 90)

@@ -12,17 +12,19 @@ import numpy as np
 
 from wayledger.llm.arrays import has_company, starts_run
 
-_PERIOD_BITS = 5
+_PERIOD_BITS = 7
 PERIOD = 1 << _PERIOD_BITS
 # A difference cover: every remainder modulo PERIOD is the difference of two of these.
-COVER = (0, 1, 2, 3, 7, 11, 19)
+COVER = (0, 1, 3, 7, 17, 40, 55, 64, 75, 85, 104, 109, 117)
 BUCKET_SUFFIXES = 1 << 15
 
+# Suffixes that share this many bytes mostly lie in a repeat, where a few more bytes would settle nothing.
+_SHORT_TIE_BYTES = 12
 _IS_SAMPLED = np.isin(np.arange(PERIOD), COVER)
 _PLACE_IN_COVER = np.cumsum(_IS_SAMPLED) - 1
 _LANDS_IN_SAMPLE = np.array([np.roll(_IS_SAMPLED, -remainder) for remainder in range(PERIOD)])
 # At [i, j], the least step that takes both remainders into the cover.
-_COMMON_STEP = (_LANDS_IN_SAMPLE[:, None] & _LANDS_IN_SAMPLE).argmax(axis=2)
+_COMMON_STEP = (_LANDS_IN_SAMPLE[:, None] & _LANDS_IN_SAMPLE).argmax(axis=2).astype(np.uint8)
 
 
 class SuffixSorter:
@@ -50,16 +52,17 @@ class SuffixSorter:
             yield order.suffixes
 
     def repeats_previous(self, suffixes: np.ndarray, length: int) -> np.ndarray:
-        """Whether each suffix begins with the same `length` bytes, at least eight, as the one before it."""
+        """Whether each suffix begins with the same `length` bytes as the one before it."""
         # Sorted neighbors are likeliest to differ at the far end, so look there first.
-        alike = np.flatnonzero(~starts_run(self._eight_bytes(suffixes + (length - 8))))
-        for offset in range(0, length - 8, 8):
-            own, previous = (self._eight_bytes(suffixes[places] + offset) for places in (alike, alike - 1))
-            alike = alike[own == previous]
-        repeats = np.zeros(len(suffixes), bool)
-        repeats[alike] = True
+        alike = np.flatnonzero(~starts_run(self._text[length - 1 :].take(suffixes)))
+        prefixes, repeats = self._prefixes(length), np.zeros(len(suffixes), bool)
+        repeats[alike] = prefixes[suffixes.take(alike)] == prefixes[suffixes.take(alike - 1)]
         return repeats
 
+    def _prefixes(self, length: int) -> np.ndarray:
+        """A view with the `length` bytes from each position as one value."""
+        return np.ndarray(len(self._text) - length + 1, f"V{length}", self._text, strides=1)
+
     def _eight_bytes(self, positions: np.ndarray) -> np.ndarray:
         """Numbers that compare as the bytes from each position do. Two aligned reads beat one that is not."""
         word_nos, skipped = positions >> 3, ((positions & 7) << 3).view(np.uint64)
@@ -75,9 +78,16 @@ class SuffixSorter:
         return np.split(starts.take(np.argsort(bucket_of_lead.take(leads), kind="stable")), ends[:-1])
 
     def _sort_by_prefix(self, bucket: np.ndarray) -> "_PartialOrder":
-        """Sort until the only ties left are between suffixes that share PERIOD bytes."""
+        """Sort until the only ties left are between suffixes that share PERIOD bytes.
+
+        Short ties are settled a few bytes at a time, by integer keys. The rest are compared in one go, as soon
+        as they are few enough to copy out PERIOD bytes of each.
+        """
         order, depth = _PartialOrder(bucket.astype(np.intp), np.arange(len(bucket)) == 0), 0
         while len(order.tied) and depth < PERIOD:
+            if depth >= _SHORT_TIE_BYTES and len(order.tied) <= self._bucket_suffixes:
+                order.sort_ties(self._prefixes(PERIOD)[order.tied_suffixes])
+                break
             width = order.spare_bits // 8
             order.split(self._eight_bytes(order.tied_suffixes + depth) >> (64 - 8 * width), 8 * width)
             depth += width
@@ -136,18 +146,25 @@ class _PartialOrder:
     def split(self, keys: np.ndarray, key_bits: int) -> None:
         """Order every run by one more key per tied suffix, which is not negative."""
         keys = self._runs.view(np.uint64) << key_bits | keys.astype(np.uint64, copy=False)
-        if key_bits <= self.spare_bits:
-            # Sorting keys that carry their own place is about three times faster than an indirect sort.
-            keys <<= self._place_bits
-            keys |= np.arange(len(keys), dtype=np.uint64)
-            keys.sort()
-            sources = (keys & (1 << self._place_bits) - 1).view(np.int64)
-            keys >>= self._place_bits
-        else:
-            sources = np.argsort(keys)
-            keys = keys[sources]
+        if key_bits > self.spare_bits:
+            self.sort_ties(keys)
+            return
+        # Sorting keys that carry their own place is about three times faster than an indirect sort.
+        keys <<= self._place_bits
+        keys |= np.arange(len(keys), dtype=np.uint64)
+        keys.sort()
+        self._rearrange((keys & (1 << self._place_bits) - 1).view(np.int64), keys >> self._place_bits)
+
+    def sort_ties(self, keys: np.ndarray) -> None:
+        """Order all tied suffixes by keys that keep their runs apart and in order."""
+        sources = np.argsort(keys, kind="stable")
+        self._rearrange(sources, keys.take(sources))
+
+    def _rearrange(self, sources: np.ndarray, sorted_keys: np.ndarray) -> None:
+        is_first = np.ones(len(sources), bool)
+        is_first[1:] = sorted_keys[1:] != sorted_keys[:-1]
         self.suffixes[self.tied] = ordered = self.tied_suffixes.take(sources)
-        self.is_first[self.tied] = is_first = starts_run(keys)
+        self.is_first[self.tied] = is_first
         self._keep_ties(ordered, is_first)
 
     def _keep_ties(self, suffixes: np.ndarray, is_first: np.ndarray) -> None:
