@@ -9,7 +9,7 @@ from wayledger import scratch
 from wayledger.paths import SharedPath
 from wayledger.schemas import LONG, STRING, TIMESTAMP, schema_of
 from wayledger.sources.compaction import compact_days
-from wayledger.sources.tables import DayTable, Table, publish_table
+from wayledger.sources.tables import LARGE_TABLE_SETTING, DayTable, Table, publish_table
 from wayledger.sources.upsert import merge_upsert
 
 ITEMS = schema_of(id=STRING, version=LONG, made_at=TIMESTAMP)
@@ -73,6 +73,23 @@ def test_a_row_that_moves_leaves_its_old_day_even_as_the_last_one(table):
     assert by_key(table.rows(), "id", "made_at") == {"a": at(), "b": at(), "c": at(), "d": at(days=5)}
 
 
+def test_a_large_table_finds_rows_on_their_own_day_and_on_others(table, set_setting):
+    set_setting(LARGE_TABLE_SETTING, 0)
+    changes = upsert(table, ("a", 2, at()), ("c", 2, at()), ("d", 2, at()), ("e", 1, at()))
+    assert by_key(changes, "id", "replaced.id") == {"a": "a", "c": "c", "d": "d", "e": None}
+    assert bag(table.rows(), "made_at") == {at(): 5}
+
+
+def test_updates_of_a_large_table_open_no_file_of_other_days(table, folder, set_setting):
+    set_setting(LARGE_TABLE_SETTING, 0)
+    for name in data_files(folder):
+        if not name.startswith("day=2026-03-07"):
+            # Damaged for the test, so that opening the file would fail.
+            Path(folder, name).write_bytes(b"not Parquet")
+    upsert(table, ("a", 2, at()))
+    assert by_key(table.read_days(["2026-03-07"]), "id", "version") == {"a": 2, "b": 1}
+
+
 def test_a_stop_while_days_are_swapped_loses_no_row(table):
     with stopped_while_swapping_days():
         upsert(table, ("a", 2, at()), ("c", 2, at()))

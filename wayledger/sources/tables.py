@@ -11,12 +11,13 @@ from typing import Self
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, IntegralType, StringType, StructType
 
 from wayledger.functions.times import utc_day
 from wayledger.operators.joins import lookup, prefilter
 from wayledger.paths import SharedPath
 from wayledger.schemas import DATE, schema_of
+from wayledger.scratch import materialize
 
 # A day as it names a folder, yyyy-MM-dd; None stands for the rows that have no day.
 Day = str | None
@@ -207,6 +208,20 @@ class DayTable(Table):
             stored = stored.where(self.on_days(distinct_days(matching(stored, batch, key), self.day_column)))
         return matching(stored, batch, key)
 
+    def stored_versions(self, stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Like `rows_matching`, for new versions of rows whose `key` is unique in the table.
+
+        A row seldom changes its day, so a large table is first searched on the days of `rows` alone. The keys
+        still missing are sought on the other days, where Parquet's statistics skip files outside their range.
+        """
+        if not is_large(stored):
+            return matching(stored, rows, key)
+        on_own_days = self.on_days(distinct_days(self.with_day(rows), self.day_column))
+        found = materialize(matching(stored.where(on_own_days), rows, key), "matches")
+        missing = materialize(rows.select(*key).join(found, list(key), "left_anti"), "unmatched")
+        elsewhere = stored.where(~on_own_days & _within_ranges_of(missing, key))
+        return found.unionByName(self.rows_matching(elsewhere, missing, key))
+
     def append(self, rows: DataFrame) -> None:
         self._finish_stopped_rewrite()
         super().append(rows)
@@ -285,11 +300,13 @@ def _not_yet_stored(rows: DataFrame, stored: DataFrame, editable: Sequence[str])
 
 
 def _within_ranges_of(rows: DataFrame, columns: Sequence[str]) -> Column:
+    """A filter that all `rows` pass. Bounds travel as text, so only date, integer and text columns narrow it."""
+    columns = [c for c in columns if isinstance(rows.schema[c].dataType, DateType | IntegralType | StringType)]
     ranges = rows.select(
         [F.struct(F.min(c).cast("string"), F.max(c).cast("string"), F.bool_or(F.isnull(c))) for c in columns]
     ).first()
     condition = F.lit(True)
-    for name, (least, greatest, has_nulls) in zip(columns, ranges):
+    for name, (least, greatest, has_nulls) in zip(columns, ranges or ()):
         kind = rows.schema[name].dataType
         in_range = F.col(name).between(F.lit(least).cast(kind), F.lit(greatest).cast(kind))
         condition &= (in_range | F.isnull(name)) if has_nulls else in_range

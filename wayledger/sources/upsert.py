@@ -27,7 +27,7 @@ class Upsert:
             # The search of a large table refers to the rows several times.
             rows = materialize(rows, "batch")
         columns = self.stored.columns
-        matches = table.rows_matching(self.stored, rows, key).select(*key, F.struct(*columns).alias("replaced"))
+        matches = table.stored_versions(self.stored, rows, key).select(*key, F.struct(*columns).alias("replaced"))
         replaces = F.struct(*columns) != F.col("replaced")
         if version:
             replaces &= F.struct(*version) >= F.struct(*(f"replaced.{name}" for name in version))
