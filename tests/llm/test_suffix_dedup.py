@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.texts import carries_clashing_columns, documents, prose, unordered, with_clashing_columns
-from wayledger.llm import fragments
+from wayledger.llm import fragments, suffix_dedup
 from wayledger.llm.corpus import read_table
 from wayledger.llm.jobs import repeated_passages
 from wayledger.llm.suffix_dedup import remove_repeats
@@ -66,7 +66,7 @@ def test_fragments_hold_each_window_once_under_one_key(monkeypatch):
     common = np.unique(np.concatenate([keys for _, keys in fragments.cut_fragments([batch], 50, [])]))[::2]
     seen, key_of = [], {}
     for part, keys in fragments.cut_fragments([batch], 50, [common]):
-        for text, (doc_id, _, start, _), key in zip(part.texts.to_pylist(), part.places.tolist(), keys):
+        for text, (doc_id, _, start, *_), key in zip(part.texts.to_pylist(), part.places.tolist(), keys):
             assert texts[doc_id].startswith(text, start) and key not in common
             for step in range(len(text) - 49):
                 seen.append((doc_id, start + step))
@@ -87,8 +87,10 @@ def test_odd_rows_match_brute_force(spark):
     assert carries_clashing_columns(cut)
 
 
+@pytest.mark.parametrize("addresses", [3, suffix_dedup.TARGET_ADDRESSES], ids=["shared addresses", "own addresses"])
 @pytest.mark.parametrize("min_bytes", [9, 50])
-def test_floods_of_one_passage_in_tiny_blocks(spark, min_bytes):
+def test_floods_of_one_passage_in_tiny_blocks(spark, monkeypatch, min_bytes, addresses):
+    monkeypatch.setattr(suffix_dedup, "TARGET_ADDRESSES", addresses)
     chance, passage = random.Random(5), prose(0, 25)
     rows = [(no, prose(no, 6) + passage[: chance.randint(0, 120)] + prose(-no - 999, 6)) for no in range(300)]
     chance.shuffle(rows)

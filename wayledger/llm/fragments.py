@@ -17,8 +17,8 @@ from wayledger.llm.arrays import bytes_and_offsets, has_company, offsets_of, ran
 
 # Windows whose key is too common move on to the next, longer anchor, and last to the hash of the whole window.
 ANCHOR_BYTES = (16, 32)
-# Where a fragment lies. `variant` tells apart the texts of rows that share an id.
-PLACE = np.dtype([("doc_id", "<i8"), ("variant", "<i8"), ("start", "<i4"), ("length", "<i4")])
+# Where a fragment lies, and the block that it is dealt to. `variant` tells apart the texts of rows that share an id.
+PLACE = np.dtype([("doc_id", "<i8"), ("variant", "<i8"), ("start", "<i4"), ("length", "<i4"), ("block", "<i4")])
 
 _STRETCH_BYTES = 10 << 20
 _TILE_BYTES = 1 << 15
@@ -91,7 +91,7 @@ def cut_fragments(
             stretch = data[low : high + length - 1]
             starts, sizes, rows, keys = _find_runs(stretch, offsets - low, length, common_keys)
             if len(starts):
-                places = np.empty(len(starts), PLACE)
+                places = np.zeros(len(starts), PLACE)
                 places["doc_id"], places["variant"] = (batch[name].to_numpy()[rows] for name in ("doc_id", "variant"))
                 places["start"], places["length"] = low + starts - offsets[rows], sizes + length - 1
                 yield Fragments.from_bytes(_copy_out(stretch, starts, places["length"]), places), keys

@@ -24,11 +24,16 @@ from wayledger.llm.suffix_sort import SuffixSorter
 
 BLOCK_SUFFIXES = 2_000_000
 BLOCKS_PER_TASK = 4
+# Parcels for more addresses than this would be too small to compress, so further blocks share an address.
+TARGET_ADDRESSES = 4096
+# All blocks of an address go to one task, which this keeps to about 2 GB of the corpus.
+MAX_BLOCKS_PER_ADDRESS = 1024
 # For each anchor size, at most this many common keys are sent to the tasks. Others only make a block larger.
 MAX_COMMON_KEYS = 1 << 20
 
 # The sample that finds common keys holds about this many of the suffixes of one block.
 _SAMPLED_SUFFIXES = 20_000
+_PARCELS = "address int, is_decided boolean, texts binary, places binary"
 _SPANS = "doc_id long, variant long, start int, length int"
 _CUT = "n_removed long, removed_spans array<struct<start: long, end: long>>, kept_bytes binary"
 
@@ -67,28 +72,32 @@ def _with_variant(docs: DataFrame) -> DataFrame:
 
 
 def _repeated_spans(texts: DataFrame, length: int, block_suffixes: int) -> DataFrame:
-    """Spans, which may overlap, that together cover the bytes to remove."""
+    """Spans, which may overlap, that together cover the bytes to remove.
+
+    Fragments cross the one shuffle in compressed parcels. Where blocks share an address, the receiving task
+    repacks its parcels by block and sorts them on its own disk, so it still holds only one block at a time.
+    """
     blocks = ceil((texts.agg(F.sum(F.length("data") - length + 1)).first()[0] or 1) / block_suffixes)
+    blocks_per_address = min(ceil(blocks / TARGET_ADDRESSES), MAX_BLOCKS_PER_ADDRESS)
     common_keys = _common_keys(texts, length, block_suffixes)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for fragments, keys in cut_fragments(batches, length, common_keys):
-            block_nos = (scramble(keys) % np.uint64(blocks)).astype(np.int32)
-            earliest, later = fragments.earliest()
-            yield _parcels(fragments, earliest, block_nos[earliest], is_decided=False)
-            # Copies of an earlier fragment are repeats in full and skip the sort. They still go to their own
-            # block, so that a task which is run again on rows in another order sends each window to the same place.
-            yield _parcels(fragments, later, block_nos[later], is_decided=True)
+            fragments.places["block"] = scramble(keys) % np.uint64(blocks)
+            yield from _parcel_out(fragments, blocks_per_address)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parcels = (parcel for batch in batches for parcel in batch.to_pylist())
-        for _, block in groupby(parcels, itemgetter("block")):
+        for _, block in groupby(parcels, itemgetter("address")):
             for spans in _search_block(block, length, block_suffixes):
-                yield pa.record_batch({name: np.ascontiguousarray(spans[name]) for name in spans.dtype.names})
+                yield pa.record_batch({name: spans[name].copy() for name in ("doc_id", "variant", "start", "length")})
 
-    parcels = texts.mapInArrow(deal, "block int, is_decided boolean, texts binary, places binary")
-    tasks = max(ceil(blocks / BLOCKS_PER_TASK), min(blocks, texts.sparkSession.sparkContext.defaultParallelism))
-    return parcels.repartitionById(tasks, F.col("block")).sortWithinPartitions("block").mapInArrow(search, _SPANS)
+    wanted_tasks = max(ceil(blocks / BLOCKS_PER_TASK), texts.sparkSession.sparkContext.defaultParallelism)
+    tasks = min(wanted_tasks, ceil(blocks / blocks_per_address))
+    parcels = texts.mapInArrow(deal, _PARCELS).repartitionById(tasks, F.col("address"))
+    if blocks_per_address > 1:
+        parcels = parcels.mapInArrow(_repack_by_block, _PARCELS)
+    return parcels.sortWithinPartitions("address").mapInArrow(search, _SPANS)
 
 
 def _common_keys(texts: DataFrame, length: int, block_suffixes: int) -> list[np.ndarray]:
@@ -114,13 +123,22 @@ def _common_keys(texts: DataFrame, length: int, block_suffixes: int) -> list[np.
     return found
 
 
-def _parcels(fragments: Fragments, rows: np.ndarray, block_nos: np.ndarray, is_decided: bool) -> pa.RecordBatch:
-    """One compressed parcel of the `rows` for each block that gets any."""
-    by_block = np.argsort(block_nos, kind="stable")
-    firsts = np.flatnonzero(starts_run(block_nos[by_block]))
-    texts, places = fragments.take(rows[by_block]).compress(np.append(firsts, len(rows)))
+def _parcel_out(fragments: Fragments, blocks_per_address: int) -> Iterator[pa.RecordBatch]:
+    addresses = fragments.places["block"] // blocks_per_address
+    earliest, later = fragments.earliest()
+    yield _parcels(fragments, earliest, addresses[earliest], is_decided=False)
+    # Copies of an earlier fragment are repeats in full and skip the sort. They still go to their own address,
+    # so that a task which is run again on rows in another order sends each window to the same place.
+    yield _parcels(fragments, later, addresses[later], is_decided=True)
+
+
+def _parcels(fragments: Fragments, rows: np.ndarray, addresses: np.ndarray, is_decided: bool) -> pa.RecordBatch:
+    """One compressed parcel of the `rows` for each address that gets any."""
+    by_address = np.argsort(addresses, kind="stable")
+    firsts = np.flatnonzero(starts_run(addresses[by_address]))
+    texts, places = fragments.take(rows[by_address]).compress(np.append(firsts, len(rows)))
     columns = {
-        "block": pa.array(block_nos[by_block[firsts]], pa.int32()),
+        "address": pa.array(addresses[by_address[firsts]], pa.int32()),
         "is_decided": pa.array(np.full(len(firsts), is_decided)),
         "texts": pa.array(texts, pa.binary()),
         "places": pa.array(places, pa.binary()),
@@ -128,6 +146,15 @@ def _parcels(fragments: Fragments, rows: np.ndarray, block_nos: np.ndarray, is_d
     return pa.record_batch(columns)
 
 
+def _repack_by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Give every block an address of its own. Decided parcels need no block and pass as they are."""
+    for batch in batches:
+        yield batch.filter(batch["is_decided"])
+        undecided = (parcel for parcel in batch.to_pylist() if not parcel["is_decided"])
+        if opened := [Fragments.decompress(parcel["texts"], parcel["places"]) for parcel in undecided]:
+            yield from _parcel_out(Fragments.concatenate(opened), blocks_per_address=1)
+
+
 def _search_block(parcels: Iterable[dict], length: int, block_suffixes: int) -> Iterator[np.ndarray]:
     """The repeated spans of one block. Copies are weeded out as they pile up, so a flood of them is never held."""
     held, held_bytes, room = [], 0, 8 * block_suffixes
