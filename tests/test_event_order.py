@@ -1,10 +1,12 @@
 import random
 from itertools import pairwise
+from unittest.mock import Mock
 
 import pytest
 
 from tests.brute_force import causal_numbers, grouped, lifecycles, read_rows
 from tests.rows import at, by_key, event, events, records, values
+from wayledger.events import clock_skew
 from wayledger.events.causal_order import causal_order
 from wayledger.events.clock_skew import order_by_status_links
 from wayledger.operators.ordered import SLICE_ROWS_SETTING
@@ -74,6 +76,34 @@ def test_a_displaced_retry_loop_is_spliced_back_in(spark):
     assert values(order_by_status_links(log).orderBy("true_no"), "clock_no") == [1, 4, 2, 3, 5]
 
 
+def test_the_loops_of_all_entities_are_spliced_in_the_same_pass(spark, monkeypatch):
+    changes = (">new", "trying>failed", "failed>trying", "new>trying", "trying>paid")
+    entities = [{"entity_type": kind, "entity_id": name} for kind in ("booking", "payment") for name in "ab"]
+    rows = [
+        event(f"{entity_no}-{n}", change, occurred_at=at(seconds=n), **entity)
+        for entity_no, entity in enumerate(entities)
+        for n, change in enumerate(changes)
+    ]
+    search = Mock(wraps=clock_skew.connected_components)
+    monkeypatch.setattr(clock_skew, "connected_components", search)
+    relinked = order_by_status_links(events(spark, *rows)).orderBy("entity_type", "entity_id", "true_no")
+    assert values(relinked, "clock_no") == [1, 4, 2, 3, 5] * len(entities)
+    # Walks are sought once at the start and once after each pass.
+    assert search.call_count == 2
+
+
+@pytest.mark.usefixtures("any_slicing")
+def test_one_gap_relinks_a_whole_lifecycle_but_no_event_without_an_entity(spark):
+    steps = [*range(1, 20), 0]
+    rows = [
+        event(f"{entity}-{n}", f"s{n}>s{n + 1}" if n else ">s1", entity_id=entity, occurred_at=at(seconds=second))
+        for entity in ("trip", None)
+        for second, n in enumerate(steps)
+    ]
+    relinked = order_by_status_links(events(spark, *rows)).orderBy("entity_id", "clock_no")
+    assert values(relinked, "true_no") == [*range(1, 21), *(n + 1 for n in steps)]
+
+
 def test_a_long_lifecycle_is_relinked_like_a_short_one(spark, set_setting):
     set_setting(SLICE_ROWS_SETTING, 2000)
     steps = [*range(1, 19_999), 20_000, 19_999, *range(20_001, 25_000), 0]

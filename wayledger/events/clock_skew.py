@@ -14,7 +14,8 @@ from wayledger.functions.values import differs
 from wayledger.operators.graphs import connected_components, follow_parents
 from wayledger.operators.joins import lookup
 from wayledger.operators.latest import first_per_key
-from wayledger.operators.ordered import OrderedGroups, following, max_before, previous
+from wayledger.operators.ordered import OrderedGroups, following, max_before, max_overall, previous, sum_before
+from wayledger.operators.unions import union_by_name
 from wayledger.scratch import materialize
 
 _STATUS = [*ENTITY, "status"]
@@ -28,15 +29,12 @@ def order_by_status_links(log: DataFrame) -> DataFrame:
     entity keeps its clock order. `is_linked` is false wherever a gap remains.
     """
     by_clock = OrderedGroups(lifecycle_filter(log), ENTITY, EVENT_ORDER)
-    neighbor = F.struct("event_id", "previous_status", "new_status")
-    events = by_clock.number(lifecycle_events(log, "previous_status", "source_service"), "clock_no")
-    events = by_clock.annotate(events, before=previous(neighbor), after=following(neighbor))
-    has_gap = F.isnotnull("before") & differs("previous_status", "before.new_status")
-    events = materialize(events.withColumn("has_gap", has_gap), "clock-order")
-
-    broken = lookup(events, events.where("has_gap").select(*ENTITY).distinct(), ENTITY, "left_semi")
-    broken = materialize(_with_creations(broken, events), "broken")
-    placed = events.join(_accepted(_proposed_order(broken)), "event_id", "left")
+    events = _in_clock_order(lifecycle_events(log, "previous_status", "source_service"), by_clock)
+    events = materialize(events, "clock-order")
+
+    broken = materialize(_with_creations(_with_runs(events.where("is_broken"), by_clock), events), "broken")
+    relinked = events.where("is_broken").join(_accepted(_proposed_order(broken)), "event_id", "left")
+    placed = union_by_name([relinked, events.where(~F.col("is_broken"))])
     true_no = F.coalesce("true_no", "clock_no")
     return placed.select(
         *("entity_type", "entity_id", "event_id", "occurred_at", "previous_status", "new_status", "clock_no"),
@@ -46,6 +44,29 @@ def order_by_status_links(log: DataFrame) -> DataFrame:
     )
 
 
+def _in_clock_order(events: DataFrame, by_clock: OrderedGroups) -> DataFrame:
+    """Add `clock_no`, `has_gap`, and `is_broken` for all events of a known entity that has a gap anywhere."""
+    events = by_clock.annotate(events, earlier=sum_before(F.lit(1)), status=previous(F.col("new_status")))
+    has_gap = F.isnotnull("status") & differs("previous_status", "status")
+    events = events.withColumns({"clock_no": F.col("earlier") + 1, "has_gap": has_gap}).drop("earlier", "status")
+    is_known = F.isnotnull("entity_id") & F.isnotnull("entity_type")
+    return by_clock.annotate(events, is_broken=max_overall(F.col("has_gap") & is_known))
+
+
+def _with_runs(events: DataFrame, by_clock: OrderedGroups) -> DataFrame:
+    """Make each event a `node` of a `run`: a stretch that clock order already links, named after its first node.
+
+    `parent` is the node before it in the run, and `ends_run` marks the last.
+    """
+    nodes = events.withColumn("node", F.concat(F.lit("event "), "event_id"))
+    nodes = by_clock.annotate(nodes, before=previous(F.struct("node")), after=following(F.struct("previous_status")))
+    parent = F.when(~F.col("has_gap"), F.col("before.node"))
+    nodes = nodes.withColumns({"parent": parent, "ends_run": differs("new_status", "after.previous_status")})
+    start = F.when(F.isnull("parent"), F.struct("clock_no", "node"))
+    nodes = by_clock.annotate(nodes.drop("before", "after"), last_start=max_before(start))
+    return nodes.withColumn("run", F.coalesce(start, "last_start")["node"]).drop("last_start")
+
+
 def _with_creations(rows: DataFrame, events: DataFrame) -> DataFrame:
     """Add `is_creation`. Where most `events` into a status name a previous one, a null is only an omission."""
     by_status = events.groupBy("entity_type", "new_status")
@@ -63,7 +84,7 @@ def _proposed_order(events: DataFrame) -> DataFrame:
     places = steps.join(follow_parents(links), "node", "left").select(
         "event_id", "walk.lacks_creation", "walk.first_no", "distance"
     )
-    placed = materialize(events.join(places, "event_id"), "walks")
+    placed = materialize(events.drop("node", "parent", "run", "ends_run").join(places, "event_id"), "walks")
     return OrderedGroups(placed, ENTITY, places.columns[1:]).number(placed, "true_no")
 
 
@@ -71,58 +92,73 @@ def _steps(events: DataFrame) -> DataFrame:
     """Each way out of a `status` as a `node`, with the `parent` event that led into that status, if any.
 
     The n-th loose way out follows the n-th loose way in. A way in that is left over gets a node without an
-    event, so that a loop can also be spliced onto the end of a walk.
+    event, so that a loop can also be spliced onto the end of a walk. A step's `component` starts out as its
+    run, and `parent_run` is the run that the pairing puts before it.
     """
-    node, parent = (F.concat(F.lit("event "), name) for name in ("event_id", "before.event_id"))
-    is_linked = F.isnotnull("before") & ~F.col("has_gap")
     status = F.col("previous_status").alias("status")
-    way_out = [*ENTITY, status, node.alias("node"), "event_id", "clock_no", "is_creation"]
-    ways_in = events.where(differs("new_status", "after.previous_status")).select(
-        *ENTITY, F.col("new_status").alias("status"), node.alias("parent"), "clock_no"
-    )
+    way_out = [*ENTITY, status, "node", "event_id", "clock_no", "is_creation", F.col("run").alias("component")]
+    way_in = [*ENTITY, "new_status AS status", "node AS parent", "run AS parent_run", "clock_no"]
     outs, ins = (
         OrderedGroups(ways, _STATUS, ["clock_no"]).number(ways, "turn")
-        for ways in (events.where(~is_linked).select(way_out), ways_in)
+        for ways in (events.where(F.isnull("parent")).select(way_out), events.where("ends_run").selectExpr(way_in))
     )
     paired = outs.join(ins.drop("clock_no"), [*_STATUS, "turn"], "full").drop("turn")
-    paired = paired.withColumn("node", F.coalesce("node", F.concat(F.lit("end after "), "parent")))
-    return events.where(is_linked).select(*way_out, parent.alias("parent")).unionByName(paired)
+    node = F.coalesce("node", F.concat(F.lit("end after "), "parent"))
+    paired = paired.withColumns({"node": node, "component": F.coalesce("component", "parent_run")})
+    return union_by_name([events.where(F.isnotnull("parent")).select(*way_out, "parent"), paired])
 
 
 def _with_loops_spliced(steps: DataFrame) -> DataFrame:
     """The steps with their `walk`, once no loop shares a status with another walk.
 
     In each pass, every loop joins the lowest-ranking walk that it meets. The steps that meet at one status
-    pass their parents on in a ring, which makes one walk of them all.
+    pass their parents on in a ring, which makes one walk of them all. An entity with nothing to splice is
+    settled and takes no part in later passes.
     """
-    while True:
-        steps = _with_walks(materialize(steps, "steps"))
-        hosts = first_per_key(steps.select(*_STATUS, "walk", "node", "parent"), _STATUS)
-        visits = lookup(steps.where("walk.is_loop"), hosts.select(*_STATUS, F.col("walk").alias("host")), _STATUS)
-        guests = first_per_key(visits.where("host < walk"), ["walk"], ["host", "clock_no"]).select(hosts.columns)
-        guests = materialize(guests, "loops")
-        if guests.isEmpty():
-            return steps
-        rings = materialize(hosts.join(guests, _STATUS, "left_semi").unionByName(guests), "rings")
-        passed = OrderedGroups(rings, _STATUS, ["node"]).annotate(rings, passed=previous(F.struct("parent")))
-        last = rings.groupBy(_STATUS).agg(F.max_by(F.struct("parent"), "node").alias("last"))
-        rewired = lookup(passed, last, _STATUS).select("node", F.coalesce("passed", "last").alias("new"))
+    steps = materialize(steps, "steps")
+    steps = _with_walks(steps.drop("parent_run"), steps.where(F.isnotnull("parent")).select("component", "parent_run"))
+    settled = []
+    while not (guests := materialize(_guests(steps), "loops")).isEmpty():
+        spliced = guests.select(*ENTITY).distinct()
+        settled.append(lookup(steps, spliced, ENTITY, "left_anti"))
+        steps = lookup(steps, spliced, ENTITY, "left_semi").join(_rewired(guests), "node", "left")
         parent = F.when(F.isnull("new"), F.col("parent")).otherwise(F.col("new.parent"))
-        steps = steps.join(rewired, "node", "left").withColumn("parent", parent).drop("new", "walk")
-
-
-def _with_walks(steps: DataFrame) -> DataFrame:
-    """Add `walk`, a struct by which open walks rank below loops."""
-    components = connected_components(steps.select("node", F.col("parent").alias("neighbor")))
-    labelled = steps.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    labelled = materialize(labelled, "components")
+        steps = steps.withColumn("parent", parent).drop("new", "walk")
+        steps = _with_walks(steps, guests.select("component", "host_component"))
+    return union_by_name([*settled, steps])
+
+
+def _guests(steps: DataFrame) -> DataFrame:
+    """For each loop that meets a lower-ranking walk, its first step that meets the lowest, and the host's step."""
+    columns = ["walk", "node", "parent", "component"]
+    looping = lookup(steps, steps.where("walk.is_loop").select(*ENTITY).distinct(), ENTITY, "left_semi")
+    hosts = first_per_key(looping.select(*_STATUS, *columns), _STATUS)
+    visits = lookup(steps.where("walk.is_loop"), hosts.toDF(*_STATUS, *(f"host_{name}" for name in columns)), _STATUS)
+    # Loops of different entities can have equal ranks, so only `component` tells one loop from another.
+    return first_per_key(visits.where("host_walk < walk"), ["component"], ["host_walk", "clock_no"])
+
+
+def _rewired(guests: DataFrame) -> DataFrame:
+    """Each `node` of a ring, which is a host and its guests, with the parent passed on to it in `new`."""
+    hosts = guests.selectExpr(*_STATUS, "host_node AS node", "host_parent AS parent").distinct()
+    rings = hosts.unionByName(guests.select(hosts.columns))
+    passed = OrderedGroups(guests, _STATUS, ["node"]).annotate(rings, passed=previous(F.struct("parent")))
+    last = rings.groupBy(_STATUS).agg(F.max_by(F.struct("parent"), "node").alias("last"))
+    return lookup(passed, last, _STATUS).select("node", F.coalesce("passed", "last").alias("new"))
+
+
+def _with_walks(steps: DataFrame, joined: DataFrame) -> DataFrame:
+    """Merge the `joined` pairs of components and add `walk`, a struct by which open walks rank below loops."""
+    merged = connected_components(joined.toDF("node", "neighbor")).toDF("component", "merged")
+    labelled = lookup(steps, merged, ["component"]).withColumn("component", F.coalesce("merged", "component"))
+    labelled = materialize(labelled.drop("merged"), "components")
     walk = F.struct(
         F.bool_and(F.isnotnull("parent")).alias("is_loop"),
         (F.count_if("is_creation") == 0).alias("lacks_creation"),
         F.min("clock_no").alias("first_no"),
     )
     walks = labelled.groupBy("component").agg(walk.alias("walk"))
-    return materialize(lookup(labelled, walks, ["component"]).drop("component"), "steps")
+    return materialize(lookup(labelled, walks, ["component"]), "steps")
 
 
 def _accepted(proposed: DataFrame) -> DataFrame:

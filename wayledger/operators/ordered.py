@@ -73,6 +73,15 @@ def min_before(value: Column) -> Scan:
     return Scan(value, lambda v, w: F.min(v).over(_earlier_rows(w)), lambda v, _: F.min(v), F.least)
 
 
+def max_overall(value: Column) -> Scan:
+    """The greatest non-null value on any row, be it earlier, later or the row itself."""
+
+    def over(candidate: Column, window: WindowSpec) -> Column:
+        return F.max(candidate).over(window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+
+    return Scan(value, over, lambda v, _: F.max(v), F.greatest)
+
+
 class OrderedGroups:
     """Rows grouped by `key` and sorted by `order`, ascending with nulls first.
 
