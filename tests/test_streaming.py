@@ -190,6 +190,38 @@ def test_an_earlier_delivery_for_another_entity_takes_the_event_out_of_its_chain
     assert values(feeder.deliver(chain[1] | {"entity_id": "other", "received_at": None}), "event_id") == ["3"]
 
 
+@pytest.mark.parametrize("kind", [alerts.ChainGapAlerts, alerts.ApprovalTimeoutAlerts])
+def test_alerts_read_each_delivery_once(spark, folder, kind):
+    feeder, rows = Feeder(kind(spark, folder)), [event("1", ">requested"), event("3", "approved>completed")]
+    frame(spark, EVENTS, rows).write.parquet(feeder.landing)
+    query = feeder.job.start(feeder.stream(), availableNow=True)
+    query.awaitTermination()
+    assert sum(progress.numInputRows for progress in query.recentProgress) == len(rows)
+
+
+def test_gaps_among_null_keys_repeated_ids_and_empty_batches(spark, folder):
+    feeder = Feeder(alerts.ChainGapAlerts(spark, folder, wait=timedelta(0)))
+    assert feeder.deliver(event("view"), event("test", ">requested", environment=None)).isEmpty()
+    changes = {"1": ">requested", None: "requested>approved", "3": "approved>completed"}
+    first, unnamed, last = (
+        event(event_id, change, entity_id=None, occurred_at=at(minutes=n))
+        for n, (event_id, change) in enumerate(changes.items())
+    )
+    untimed = event("untimed", "requested>approved", entity_id="other") | {"occurred_at": None}
+    assert feeder.deliver(first, first, unnamed, last, last, untimed).isEmpty()
+    # The replay changes no history, but its time still moves the clock.
+    replay = first | {"occurred_at": at(hours=1), "received_at": at(hours=1)}
+    gaps = feeder.deliver_twice(replay, last | {"received_at": None})
+    assert values(gaps, "event_id", "entity_id", "expected_previous_status") == [("3", None, "requested")]
+
+
+def test_days_that_only_replays_claim_do_not_hide_an_events_neighbour(spark, folder):
+    feeder, first = Feeder(alerts.ChainGapAlerts(spark, folder, wait=timedelta(0))), event("1", ">requested")
+    replays = [event("1", ">requested", occurred_at=at(days=n)) for n in (1, 2, 3)]
+    assert feeder.deliver(first, *replays, tick(days=9)).isEmpty()
+    assert values(feeder.deliver(event("3", "approved>completed", occurred_at=at(days=4))), "event_id") == ["3"]
+
+
 def test_a_timeout_fires_by_the_streams_clock_and_follows_the_decision(spark, folder):
     feeder = Feeder(alerts.ApprovalTimeoutAlerts(spark, folder))
     requests = [event(name, ">requested", entity_id=name) for name in ("timely", "slow", "silent")]
