@@ -234,6 +234,25 @@ def test_a_timeout_fires_by_the_streams_clock_and_follows_the_decision(spark, fo
     assert by_key(standing, "reservation_id", "decided_at") == {"slow": at(hours=30), "silent": None}
 
 
+def test_timeouts_keep_and_judge_the_histories_of_bookings_only(spark, folder, monkeypatch):
+    job, judged = alerts.ApprovalTimeoutAlerts(spark, folder), []
+    rule = job.findings
+    monkeypatch.setattr(job, "findings", lambda rows: judged.extend(values(rows, "event_id")) or rule(rows))
+    others = [event("paid", ">requested", entity_type="payment"), event("untyped", ">requested", entity_type=None)]
+    Feeder(job).deliver(event("asked", ">requested"), *others)
+    assert judged == values(job.history.read(), "event_id") == ["asked"]
+
+
+@pytest.mark.parametrize("other_type", ["payment", None])
+def test_a_timeout_follows_the_earliest_delivery_across_entity_types(spark, folder, other_type):
+    feeder = Feeder(alerts.ApprovalTimeoutAlerts(spark, folder))
+    leaves, joins, never = (event(name, ">requested", entity_id=name) for name in ("leaves", "joins", "never"))
+    other, earlier = {"entity_type": other_type}, {"received_at": None}
+    standing = feeder.deliver(leaves, leaves, joins | other, never | other | earlier, tick(days=2))
+    assert values(standing, "event_id") == ["leaves"]
+    assert values(feeder.deliver(leaves | other | earlier, joins | earlier, never), "event_id") == ["joins"]
+
+
 def test_payment_changes_of_any_age_count_but_stale_ones_never_win(spark, folder):
     job = payments.PaymentUpsertStream(spark, folder)
     job.seed(interactions(spark, interaction("kept", created_at=at(days=50))))

stream_approval_timeouts: keep and reread booking histories only

Symptom: Each batch stored, reread and deduplicated the histories of payments, which can never raise an approval alert.
Evidence: With the source already read once, the job still read 9,775,806 rows for 1,327,917 deliveries. The filter on bookings stood behind the rule's deduplication, so every earlier pass carried all entity types.
Fix: An alert stream now says which entities it watches, and other entities are dropped before the batch is stored. Replays are still recognized across types, and an earlier delivery for another type still takes its event out of a booking's history.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1525 -> 1183 s, shuffle 2.73 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 4.13 -> 2.43 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 271 -> 206 MB; at 6 GB of input CPU 4723 -> 3209 s, shuffle 19.53 -> 7.16 GB, spill 0.00 -> 0.00 GB, read 23.89 -> 12.74 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 302 -> 185 MB; with hot keys, at 1 GB of input CPU 1431 -> 1136 s, shuffle 2.71 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 4.12 -> 2.40 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 271 -> 206 MB.

@@ -68,6 +68,10 @@ class AlertStream(StreamJob):
         """The time that a lifecycle delivery proves to have passed."""
         return F.col("occurred_at")
 
+    def is_watched(self) -> Column:
+        """Whether the entity in `filed_under` can have findings. No history is kept of any other."""
+        return F.lit(True)
+
     def transform(self, stream: DataFrame) -> DataFrame:
         """For each event and entity in a batch: when it was seen, and an event's earliest delivery."""
         # A batch's start time names it, and stays the same when the batch is repeated.
@@ -76,7 +80,8 @@ class AlertStream(StreamJob):
         deliveries = deliveries.withColumn("row", F.struct(*self.reads, "seen_at"))
         # A delivery counts for its event and for its entity. A union of the two would read the stream twice.
         for_event = F.col("for_event")
-        seen = deliveries.withColumn("for_event", F.explode(F.lit([True, False]))).select(
+        counted = deliveries.withColumn("for_event", F.explode(F.lit([True, False])))
+        seen = counted.where(for_event | self.is_watched()).select(
             "seen_at",
             *(F.when(for_event, F.col(name)).alias(name) for name in ("event_id", "reading", "row")),
             *(F.when(~for_event, F.col(name)).alias(name) for name in _FILE),
@@ -97,13 +102,14 @@ class AlertStream(StreamJob):
             F.max(F.unix_micros("reading")).alias("reading"),
             F.min(F.when(_is_original() & ~F.col("is_new"), F.unix_micros("known_since"))).alias("displaced_since"),
         )
-        seen = self.stored(_without_replays(batch))
+        # A delivery for an unwatched entity matters only if it displaces one, which may have been for a watched one.
+        seen = self.stored(_without_replays(batch).where(self.is_watched() | ~F.col("is_new")))
         was_due, is_due = map(_is_due_at, self._advance_clock(times.get["reading"], batch_id))
         originals, moved = self._new_originals(seen, times.get["displaced_since"], batch_id)
         self.history.write(batch_id, union_by_name([originals, moved]))
 
         logged = self.alerts.before(batch_id).withColumn("filed_under", F.struct(*ENTITY))
-        histories, judged, is_on_days = self._surroundings(seen, moved, batch_id)
+        histories, judged, is_on_days = self._surroundings(seen.where(self.is_watched()), moved, batch_id)
         # Spark infers this filter for one of the two lookups. With it on both, they share one shuffle.
         judged = judged.where(is_on_days)
         found = lookup(_filed(self.findings(histories), self.dated_by), judged, _FILE, "left_semi")
@@ -138,11 +144,12 @@ class AlertStream(StreamJob):
         One that displaces a delivery for another entity or day is filed there too, so that the
         event leaves that history.
         """
-        originals = seen.where(F.isnotnull("event_id"))
+        events = seen.where(F.isnotnull("event_id"))
+        originals = events.where(self.is_watched())
         if displaced_since is None:
             return originals, originals.limit(0)
         # Stored apart, their true size is known. If they are few, the history is searched without a shuffle.
-        displacing = materialize(originals.where(~F.col("is_new")).select(*self.reads, "seen_at"), "displacing")
+        displacing = materialize(events.where(~F.col("is_new")).select(*self.reads, "seen_at"), "displacing")
         earlier = self.history.before(batch_id).where(_is_seen_since(displaced_since))
         files = matching(earlier, displacing, ["event_id"]).select("event_id", *_FILE).distinct()
         moved = displacing.join(files, "event_id").where(_has_moved())
@@ -230,6 +237,9 @@ class ApprovalTimeoutAlerts(AlertStream):
     def clock_reading(self) -> Column:
         return F.when(F.col("entity_type") == "booking", F.col("occurred_at"))
 
+    def is_watched(self) -> Column:
+        return F.col("filed_under.entity_type") == "booking"
+
     def findings(self, deliveries: DataFrame) -> DataFrame:
         requests = approval_requests(deliveries).withColumnsRenamed(
             {"reservation_id": "entity_id", "entered_at": "requested_at", "left_at": "decided_at"}
