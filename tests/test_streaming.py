@@ -124,6 +124,32 @@ def test_dedup_ignores_replays_and_takes_up_an_earlier_delivery_that_differs(spa
     assert by_key(feeder.resume(), "event_id", "payload") == {"a": None, "b": "original", "c": None}
 
 
+def test_dedup_passes_on_receipts_for_known_events_only(spark, folder, monkeypatch):
+    job, sizes = events.EventDedupStream(spark, folder), []
+    store, feeder = job.stored, Feeder(job)
+
+    def store_and_count(batch):
+        stored = store(batch)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(job, "stored", store_and_count)
+    feeder.deliver(event("a"), event("b"))
+    assert bag(feeder.deliver(event("a"), event("c"), event("d")), "event_id") == dict.fromkeys("abcd", 1)
+    assert sizes == [2, 3 + 1]
+
+
+def test_dedup_among_null_ids_blank_rows_and_empty_batches(spark, folder):
+    feeder, blank = Feeder(events.EventDedupStream(spark, folder)), {"event_id": "blank"}
+    assert feeder.deliver().isEmpty()
+    feeder.deliver(blank, blank, event(None), event("a", payload="replay"), event("b", payload="replay"))
+    stored = feeder.deliver(blank, event(None, received_at=None, payload=""), {"event_id": "a"}, event("b"))
+    assert by_key(stored, "event_id", "payload") == {"blank": None, "a": None, "b": "replay"}
+    with stopped_after(type(feeder.job.events), "append"):
+        feeder.deliver(blank, event("a", payload="replay"), event("b", received_at=None, payload=""))
+    assert by_key(feeder.resume(), "event_id", "payload") == {"blank": None, "a": None, "b": ""}
+
+
 def test_a_late_older_event_never_turns_state_back(spark, folder):
     feeder = Feeder(events.CurrentStateStream(spark, folder))
     feeder.deliver(event("2", "requested>approved", occurred_at=at(days=40)))

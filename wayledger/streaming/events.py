@@ -6,7 +6,7 @@ in Spark's state store, where a batch looks up only its own keys.
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wayledger.events.deliveries import (
@@ -28,8 +28,10 @@ from wayledger.functions import json_values as js
 from wayledger.functions.times import millis_between, shifted, time_bucket
 from wayledger.paths import SharedPath
 from wayledger.schemas import EVENTS, LONG, STRING, TIMESTAMP, schema_of, subset
+from wayledger.scratch import materialize
 from wayledger.sources.event_feed import FeedIngest
 from wayledger.sources.event_log import event_table
+from wayledger.sources.tables import matching
 from wayledger.sources.upsert import merge_upsert
 from wayledger.streaming.batch_log import BatchLog
 from wayledger.streaming.job import StreamJob
@@ -69,7 +71,10 @@ class EventDedupStream(StreamJob):
         self._last_attempt = SharedPath(spark, f"{folder}/last_attempt")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        """The deliveries, and beside them a receipt for each event whose earliest delivery is among them."""
+        """The deliveries, and beside them a receipt for each of their events that an earlier batch has brought.
+
+        A receipt `is_outdated` if the event's earliest delivery is only now here, and may differ from the stored one.
+        """
         # A batch's start time names it, and stays the same when the batch is repeated.
         now = F.current_timestamp()
         receipts = stream.withColumns({"content": content_hash(), "seen_at": now}).groupBy("event_id").agg(
@@ -77,21 +82,25 @@ class EventDedupStream(StreamJob):
             (F.min("seen_at") == F.max("seen_at")).alias("is_new"),
             (F.min("content") != F.max("content")).alias("has_versions"),
         )
-        news = receipts.where(F.col("earliest.seen_at") == now).drop("earliest")
-        return stream.unionByName(news, allowMissingColumns=True)
+        is_outdated = (F.col("earliest.seen_at") == now) & F.col("has_versions")
+        known = receipts.where(~F.col("is_new")).select("event_id", is_outdated.alias("is_outdated"))
+        return stream.unionByName(known, allowMissingColumns=True)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch = self.stored(batch)
-        receipts = batch.where("is_new OR has_versions").select("event_id", "is_new")
-        earliest = event_dedup(batch.where(F.isnull("is_new")).select(EVENTS.names)).join(receipts, "event_id")
-        # An earlier attempt may have stored some of the new events, which only an upsert can tell.
-        is_repeated = self._last_attempt.exists() and self._last_attempt.read_text() in ("", str(batch_id))
-        needs_upsert = ~F.col("is_new") | is_repeated
-        if not is_repeated:
-            self._last_attempt.write_text(str(batch_id))
-            self.events.append(earliest.where("is_new"))
-        if not receipts.where(needs_upsert).isEmpty():
-            merge_upsert(self.events, earliest.where(needs_upsert), ["event_id"])
+        receipts = Observation()
+        batch = batch.where(F.isnotnull("event_id")).observe(receipts, F.count_if("is_outdated").alias("outdated"))
+        batch = self.stored(batch).withColumn("is_delivery", F.isnull("is_outdated"))
+        if self._last_attempt.exists() and self._last_attempt.read_text() in ("", str(batch_id)):
+            # An earlier attempt may have stored some of the new events, which only an upsert can tell.
+            merge_upsert(self.events, _without_receipt(batch.where("is_delivery OR NOT is_outdated")), ["event_id"])
+            return
+        self._last_attempt.write_text(str(batch_id))
+        self.events.append(_without_receipt(batch))
+        if receipts.get["outdated"]:
+            # Stored apart, their true size is known. If they are few, the batch is not shuffled again.
+            outdated = materialize(batch.where("is_outdated").select("event_id"), "outdated")
+            corrections = _without_receipt(matching(batch.where("is_delivery"), outdated, ["event_id"]))
+            merge_upsert(self.events, corrections, ["event_id"])
 
     def result(self) -> DataFrame:
         return self.events.rows()
@@ -188,3 +197,11 @@ class ChargeLinkStream(StreamJob):
 
     def result(self) -> DataFrame:
         return self.matches.read().drop("batch_id")
+
+
+def _without_receipt(batch: DataFrame) -> DataFrame:
+    """The earliest delivery of each event that has no receipt among these rows.
+
+    A receipt is null in all of a delivery's columns but the id, so it sorts first and no join is needed.
+    """
+    return event_dedup(batch.select(*EVENTS.names, "is_delivery")).where("is_delivery").drop("is_delivery")
